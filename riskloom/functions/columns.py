@@ -44,17 +44,21 @@ def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def doubles_sql(values: Iterable[float]) -> str:
-    """Finite numbers as an SQL array."""
-    return f"array({', '.join(map(double_sql, values))})"
+def constants_sql(values: Iterable[float | None], element_type: str = "double") -> str:
+    """Finite numbers as an SQL array, without loss. However long it is, it is one node of the plan."""
+    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
 
 
-def number_sql(name: str) -> str:
-    """A numeric column as a double that is null unless finite. Spark orders NaN above infinity."""
-    value = f"double({quote(name)})"
+def finite_sql(value: str) -> str:
+    """A double that is null unless it is finite. Spark orders NaN above infinity."""
     return f"if(abs({value}) < double('inf'), {value}, null)"
 
 
+def number_sql(name: str) -> str:
+    """A numeric column as a double that is null unless it is finite."""
+    return finite_sql(f"double({quote(name)})")
+
+
 def value_sql(field: StructField) -> str:
     """Any column in its own type, with NaN as null."""
     name = quote(field.name)
@@ -66,14 +70,6 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[f"{value_sql(f)} AS {quote(f.name)}" for f in df.schema])
 
 
-def array_of(names: Iterable[str], element_type: str = "double") -> Column:
-    """Pack the named columns into one array.
-
-    Casting by ``transform`` keeps this out of generated code, whose size limit a wide array would exceed.
-    """
-    return F.expr(f"transform(array({', '.join(map(quote, names))}), x -> cast(x AS {element_type}))")
-
-
 def cells(df: DataFrame, values_sql: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """Unpivot to one row per input row and expression: ``(*keep, position, value)``.
 

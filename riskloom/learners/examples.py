@@ -16,7 +16,8 @@ from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of, column
+from riskloom.functions.columns import column
+from riskloom.functions.packed import numbers
 from riskloom.operators.scale import ArrayStandardizer
 from riskloom.session import concurrently
 from riskloom.stage import Fitted
@@ -37,7 +38,7 @@ class Assembler(Fitted):
             *[column(name) for name in self.keep if name in df.columns],
             column(self.id_column).cast("bigint").alias("id"),
             label.cast("int").alias("label"),
-            array_of(self.feature_names).alias("features"),
+            numbers(df, self.feature_names).alias("features"),
         )
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import doubles_sql
+from riskloom.functions.columns import constants_sql
 from riskloom.learners.blocks import deal
 from riskloom.learners.examples import measure, with_margin
 from riskloom.stage import Fitted, Unfitted
@@ -113,5 +113,5 @@ class LogisticModel(Fitted):
     coefficients: Sequence[float]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        terms = F.zip_with("features", F.expr(doubles_sql(self.coefficients)), lambda x, coefficient: x * coefficient)
+        terms = F.zip_with("features", F.expr(constants_sql(self.coefficients)), lambda x, coefficient: x * coefficient)
         return with_margin(rows, F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))

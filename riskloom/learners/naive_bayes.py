@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import doubles_sql
+from riskloom.functions.columns import constants_sql
 from riskloom.learners.examples import with_margin
 from riskloom.stage import Fitted, Unfitted
 
@@ -52,7 +52,7 @@ class GaussianNaiveBayesModel(Fitted):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         def surprise(label: int, x: Column, position: Column) -> Column:
-            mean, variance = (F.expr(doubles_sql(moment[label]))[position] for moment in (self.means, self.variances))
+            mean, variance = (F.expr(constants_sql(moment[label]))[position] for moment in (self.means, self.variances))
             return (F.log(variance) + (x - mean) * (x - mean) / variance) / 2
 
         # Subtracting per feature lets a huge term that both classes share cancel exactly.

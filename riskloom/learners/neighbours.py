@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constants_sql
 from riskloom.learners.examples import as_matrix, measure, random_rows, squared_distances
 from riskloom.operators.lineage import checkpoint
 from riskloom.session import ship_package
@@ -145,7 +146,8 @@ class NearestNeighboursModel(Fitted):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         scores = self.neighbours(rows).select("id", positive_share(F.col("neighbours")).alias("probability"))
-        return rows.drop("probability").join(scores, "id").select(*rows.drop("probability").columns, "probability")
+        # Spark takes an array for a single number, and might otherwise broadcast the rows.
+        return rows.drop("probability").join(scores.hint("merge"), "id")
 
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """``(id, neighbours)``: for each row, ``(distance, id, label)`` of its neighbours, nearest first."""
@@ -157,7 +159,8 @@ class NearestNeighboursModel(Fitted):
         found = self._closest(self._visit(queries))
         if not self.approximate:
             found = checkpoint(found)
-            bounded = queries.drop("radius").join(found.groupBy("query").agg(F.max("distance").alias("radius")), "query")
+            radii = found.groupBy("query").agg(F.max("distance").alias("radius"))
+            bounded = queries.drop("radius").join(radii.hint("merge"), "query")
             unvisited = F.array_except(self._choose_cells(cells.within), "cells")
             found = self._closest(found.unionByName(self._visit(checkpoint(bounded.withColumn("cells", unvisited)))))
         neighbours = F.sort_array(F.collect_list(F.struct("distance", "id", "label")))
@@ -184,7 +187,7 @@ class NearestNeighboursModel(Fitted):
         for cell, count in visits.groupBy("cell").count().collect():
             n_visits[cell] = count
         tiles, lanes = (
-            F.from_json(F.lit(str((-(-counts // self.tile_rows)).tolist())), "array<int>")[F.col("cell")]
+            F.expr(constants_sql((-(-counts // self.tile_rows)).tolist(), "int"))[F.col("cell")]
             for counts in (self.sizes, n_visits)
         )
 

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from riskloom.functions.columns import column, quote
+from riskloom.functions.columns import column
+from riskloom.functions.packed import is_packed, names_in, packed
 from riskloom.operators.lineage import store
 from riskloom.operators.rollup import Rollup
 from riskloom.session import concurrently
@@ -34,31 +36,40 @@ class Branch:
         return self.parent_key or self.rollup.key
 
 
-def summarise(branch: Branch) -> DataFrame:
+def summarise(branch: Branch, pack: bool = False) -> DataFrame:
     """Roll a branch up, including statistics of its children's statistics.
 
-    Every row of the branch's table weighs the same, however many children it has.
+    Every row of the branch's table weighs the same, however many children it has. With ``pack`` the
+    statistics form one packed column.
     """
-    rows = flatten(branch.table, branch.children)
+    rows = flatten(branch.table, branch.children, pack=True)
     rollup = replace(branch.rollup, ignore=[*branch.rollup.ignore, *(child.link for child in branch.children)])
     hot_keys = rollup.hot_keys(rows, keys_from=branch.table)
     if hot_keys and branch.children:
         # Hot keys take several passes, which should not each repeat the levels below.
         rows = store(rows)
-    return rollup.apply(rows, hot_keys)
+    return rollup.apply(rows, hot_keys, pack)
 
 
-def flatten(parent: DataFrame, branches: Sequence[Branch]) -> DataFrame:
+def flatten(parent: DataFrame, branches: Sequence[Branch], pack: bool = False) -> DataFrame:
     """Attach each branch's summary to ``parent``, keeping exactly its rows.
 
     A parent without children gets nulls, counts included. Children without a parent are lost.
     """
-    summaries = concurrently(parent.sparkSession, summarise, branches)
-    flat, names = parent, list(parent.columns)
+    summaries = concurrently(parent.sparkSession, lambda branch: summarise(branch, pack), branches)
+    flat, projection = parent, [column(name) for name in parent.columns]
     for branch, summary in zip(branches, summaries):
-        flat = flat.join(summary.withColumnRenamed(branch.rollup.key, branch.link), branch.link, "left")
-        names += summary.columns[1:]
-    return flat if flat.columns == names else flat.selectExpr(*map(quote, names))
+        # A summary grows with the data and is already partitioned by its key, so it is never broadcast.
+        flat = flat.join(summary.withColumnRenamed(branch.rollup.key, branch.link).hint("merge"), branch.link, "left")
+        projection += map(_attached, summary.schema[1:])
+    return flat.select(*projection)
+
+
+def _attached(field: StructField) -> Column:
+    if not is_packed(field):
+        return column(field.name)
+    nothing = F.array_repeat(F.lit(None).cast("double"), len(names_in(field)))
+    return packed(F.coalesce(column(field.name), nothing), field.name, names_in(field))
 
 
 def link_report(parent: DataFrame, branches: Sequence[Branch]) -> DataFrame:

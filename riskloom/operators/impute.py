@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from riskloom.functions.columns import cells, column, double_sql, number_sql, numeric_columns, quote
+from riskloom.functions.columns import cells, column, constants_sql, double_sql, finite_sql, number_sql, quote
+from riskloom.functions.packed import all_names, is_packed, names_in, number_cells, number_names, numbers_sql, packed
 from riskloom.functions.scalar import sentinel_as_null
 from riskloom.operators.quantiles import SKETCH_ACCURACY, quantiles_by_column
-from riskloom.session import concurrently
+from riskloom.session import together
 from riskloom.sources.reports import small_table
 from riskloom.stage import Fitted, Unfitted
 
@@ -59,13 +61,14 @@ class TieredImputer(Unfitted):
     approximate: bool = False
 
     def _fit(self, train: DataFrame) -> ImputerModel:
-        names = [c for c in (train.columns if self.columns is None else self.columns) if c not in self.exclude]
-        is_number = set(numeric_columns(train))
+        names = [c for c in (all_names(train) if self.columns is None else self.columns) if c not in self.exclude]
+        is_number = set(number_names(train))
         numbers, texts = [c for c in names if c in is_number], [c for c in names if c not in is_number]
-        n_rows, number_facts, text_facts = concurrently(
+        n_rows, number_facts, text_facts = together(
             train.sparkSession,
-            lambda measure: measure(),
-            [train.count, lambda: self._measure_numbers(train, numbers), lambda: _measure_texts(train, texts)],
+            train.count,
+            lambda: self._measure_numbers(train, numbers),
+            lambda: _measure_texts(train, texts),
         )
         if n_rows == 0:
             raise ValueError("fills cannot be learned from an empty table")
@@ -83,7 +86,7 @@ class TieredImputer(Unfitted):
         if not self.approximate or not names:
             return {name: (n, *found) for name, (n, found) in quantiles_by_column(train, names, [0, 0.5]).items()}
         facts = F.count("value"), F.min("value"), F.percentile_approx("value", 0.5, SKETCH_ACCURACY)
-        rows = cells(train, map(number_sql, names)).groupBy("position").agg(*facts).collect()
+        rows = number_cells(train, names).groupBy("position").agg(*facts).collect()
         return {names[position]: tuple(found) for position, *found in rows}
 
     def _number_fill(self, name: str, n_rows: int, n_values: int, lowest: float, median: float) -> Fill:
@@ -136,14 +139,16 @@ class ImputerModel(Fitted):
         return small_table(spark, self.fills, schema)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        absent = set(self.kept).difference(df.columns)
+        absent = set(self.kept).difference(all_names(df))
         if absent:
             raise ValueError(f"columns that were there in training are absent: {sorted(absent)}")
         fills = {fill.column_name: fill for fill in self.fills}
         projection = []
-        for name in df.columns:
-            fill = fills.get(name)
-            if fill is None:
+        for field in df.schema:
+            name, fill = field.name, fills.get(field.name)
+            if is_packed(field) and not fills.keys().isdisjoint(names_in(field)):
+                projection.append(_fill_elements(df, field, fills))
+            elif fill is None:
                 projection.append(F.expr(quote(name)))
             elif fill.fill_text is not None:
                 projection.append(F.coalesce(column(name).cast("string"), F.lit(fill.fill_text)).alias(name))
@@ -151,3 +156,10 @@ class ImputerModel(Fitted):
                 filled = f"coalesce({number_sql(name)}, {double_sql(fill.fill_number)})"
                 projection.append(F.expr(f"{filled} AS {quote(name)}"))
         return df.select(*projection)
+
+
+def _fill_elements(df: DataFrame, field: StructField, fills: dict[str, Fill]) -> Column:
+    kept = [name for name in names_in(field) if name not in fills or fills[name].strategy != DROP]
+    values = constants_sql(fills[name].fill_number if name in fills else None for name in kept)
+    filled = f"zip_with({numbers_sql(df, kept)}, {values}, (x, fill) -> coalesce({finite_sql('x')}, fill))"
+    return packed(F.expr(filled), field.name, kept)

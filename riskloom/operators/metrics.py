@@ -11,7 +11,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import cells, doubles_sql, name_at, number_sql, quote
+from riskloom.functions.columns import cells, constants_sql, name_at, number_sql, quote
+from riskloom.functions.packed import number_cells
 from riskloom.operators.ordering import with_total_before
 from riskloom.operators.quantiles import quantiles_by_column
 
@@ -41,7 +42,7 @@ def roc_auc(
 
 def roc_auc_of_columns(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """The exact area of each column taken as a score: ``(column_name, n_positive, n_negative, auc)``."""
-    areas = roc_auc(cells(df, map(number_sql, columns), keep=[label]), "value", label, ["position"])
+    areas = roc_auc(number_cells(df, columns, keep=[label]), "value", label, ["position"])
     return areas.select(name_at(columns).alias("column_name"), "n_positive", "n_negative", "auc")
 
 
@@ -60,7 +61,7 @@ def approximate_roc_auc_of_columns(df: DataFrame, columns: Sequence[str], label:
     splits = [[float("-inf"), *inner, float("inf")] for inner in edges]
     bucketed = Bucketizer(splitsArray=splits, inputCols=scores, outputCols=buckets).transform(rows)
     coarse = [
-        f"2 * {bucket} - int({score} <=> get({doubles_sql(inner)}, int({bucket}) - 1))"
+        f"2 * {bucket} - int({score} <=> get({constants_sql(inner)}, int({bucket}) - 1))"
         for score, bucket, inner in zip(scores, buckets, edges)
     ]
     areas = roc_auc(cells(bucketed, coarse, keep=["_label"]), "value", "_label", ["position"], 2 * steps + 6)

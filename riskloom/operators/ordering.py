@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.lineage import checkpoint
-from riskloom.operators.skew import broadcast_if_small
 
 WINDOW_ROWS = 2_000_000
+BROADCAST_BUCKETS = 100_000
 BUCKETS_PER_LOG_UNIT = 24
 
 
@@ -51,6 +51,14 @@ def _ranks_between(ranks: Column, first: Column, count: Column) -> Column:
     return F.filter(ranks, lambda rank: (rank >= first) & (rank < first + count))
 
 
+def _gather(buckets: DataFrame) -> tuple[DataFrame, int | None]:
+    """The buckets, computed once. If they are few, they are broadcast and the size of the largest is known."""
+    few = buckets.limit(BROADCAST_BUCKETS + 1).toArrow()
+    if few.num_rows > BROADCAST_BUCKETS:
+        return checkpoint(buckets), None
+    return F.broadcast(buckets.sparkSession.createDataFrame(few, buckets.schema)), max(few["_size"].to_pylist(), default=0)
+
+
 def order_statistics(
     values: DataFrame, groups: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
@@ -74,13 +82,11 @@ def order_statistics(
     )
     wanted = F.array_distinct(F.array(*ranks(F.col("n_values"))).cast("array<bigint>"))
     located = placed.withColumn("_ranks", _ranks_between(wanted, F.col("_below"), F.col("_size")))
-    targets = checkpoint(located.where(F.size("_ranks") > 0))
-    n_targets, largest = targets.agg(F.count("*"), F.max("_size")).first()
+    targets, largest = _gather(located.where(F.size("_ranks") > 0))
 
-    small_targets = broadcast_if_small(targets, n_targets)
-    candidates = bucketed.join(small_targets, bucket, "left_semi")
+    candidates = bucketed.join(targets, bucket, "left_semi")
     distinct = candidates.groupBy(*bucket, "value").agg(F.count("*").alias("_ties"))
-    ordered = with_total_before(distinct, bucket, "value", "_ties", largest or 0).join(small_targets, bucket)
+    ordered = with_total_before(distinct, bucket, "value", "_ties", largest).join(targets, bucket)
     held = _ranks_between(F.col("_ranks"), F.col("_below") + F.col("total_before"), F.col("_ties"))
     picked = ordered.select(*groups, "n_values", F.explode(held).alias("rank"), "value")
     value_at = F.map_from_entries(F.collect_list(F.struct("rank", "value")))

@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.functions.columns import cells, name_at, numeric_columns, quote, text_columns, value_sql
+from riskloom.functions.packed import all_names, is_packed
 
 # A text column is a category when it has fewer distinct values than this share of its rows.
 CATEGORY_RATIO = 0.5
@@ -21,16 +23,30 @@ def per_table(tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], Da
     return reduce(DataFrame.unionByName, parts)
 
 
+def _gaps(df: DataFrame) -> DataFrame:
+    """``(position, value)`` for every cell, packed ones included, where the value says whether it is missing."""
+
+    def flags(field: StructField) -> str:
+        name = quote(field.name)
+        if not is_packed(field):
+            return f"array({value_sql(field)} IS NULL)"
+        # The search is false, not null, only for a complete array, and is much faster than the lambda.
+        return f"""if(NOT array_contains({name}, double('nan')), array_repeat(false, size({name})),
+                      transform({name}, x -> x IS NULL OR isnan(x)))"""
+
+    rows = df.selectExpr(f"concat({', '.join(map(flags, df.schema))}) AS gaps")
+    return rows.selectExpr("posexplode_outer(gaps) AS (position, value)")
+
+
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_missing`` (null or NaN) and ``missing_pct``. Works on streams too.
 
     An empty table gives no rows.
     """
-    gaps = cells(df, [f"{value_sql(field)} IS NULL" for field in df.schema])
-    counts = gaps.groupBy("position").agg(F.count("*").alias("n_rows"), F.count_if("value").alias("n_missing"))
+    counts = _gaps(df).groupBy("position").agg(F.count("*").alias("n_rows"), F.count_if("value").alias("n_missing"))
     percentage = 100.0 * F.col("n_missing") / F.col("n_rows")
     return counts.select(
-        name_at(df.columns).alias("column_name"), "n_rows", "n_missing", percentage.alias("missing_pct")
+        name_at(all_names(df)).alias("column_name"), "n_rows", "n_missing", percentage.alias("missing_pct")
     )
 
 
@@ -49,9 +65,8 @@ def compare_missing(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def columns_with_gaps(df: DataFrame) -> DataFrame:
     """``(column_name, n_missing)`` for each column that holds a null or NaN; no rows for a complete table."""
-    gaps = cells(df, [f"{value_sql(field)} IS NULL" for field in df.schema]).where("value")
-    counts = gaps.groupBy("position").agg(F.count("*").alias("n_missing"))
-    return counts.select(name_at(df.columns).alias("column_name"), "n_missing")
+    counts = _gaps(df).where("value").groupBy("position").agg(F.count("*").alias("n_missing"))
+    return counts.select(name_at(all_names(df)).alias("column_name"), "n_missing")
 
 
 def text_cardinality(df: DataFrame, approximate: bool = False) -> DataFrame:

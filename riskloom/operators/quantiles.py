@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import cells, number_sql
+from riskloom.functions.packed import number_cells
 from riskloom.operators.ordering import order_statistics
 
 # The sketch's rank is off by at most n / accuracy.
@@ -60,7 +60,6 @@ def quantiles_by_column(
     df: DataFrame, columns: Sequence[str], levels: Sequence[float], approximate: bool = False
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Each column's number of finite values and its quantiles, all columns sharing the same passes."""
-    values = cells(df, map(number_sql, columns))
-    found = group_quantiles(values, ["position"], levels, approximate).collect() if columns else []
+    found = group_quantiles(number_cells(df, columns), ["position"], levels, approximate).collect() if columns else []
     summary = {name: (0, [None] * len(levels)) for name in columns}
     return summary | {columns[row.position]: (row.n_values, row.quantiles) for row in found}

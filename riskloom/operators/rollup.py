@@ -19,9 +19,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from riskloom.functions.columns import column, is_floating, number_sql, numeric_columns, quote
+from riskloom.functions.columns import column, finite_sql, is_floating, number_sql, quote
+from riskloom.functions.packed import all_names, number_names, numbers, numbers_sql, packed, unpack
 from riskloom.operators.quantiles import group_quantiles
 from riskloom.operators.skew import HotKeys, find_hot_keys
 from riskloom.operators.statistics import COUNT, NUNIQUE, Statistic
@@ -41,7 +41,7 @@ def _quantile_sql(level: float) -> str:
 # NUMERIC_STATISTICS of every position in the gathered rows, one position after the other.
 _SUMMARY_SQL = f"""
 flatten(transform(
-  transform(_rows[0], (unused, i) -> sort_array(array_compact(transform(_rows, numbers -> numbers[i])))),
+  transform(_rows[0], (unused, i) -> sort_array(filter(transform(_rows, row -> row[i]), x -> abs(x) < double('inf')))),
   v -> aggregate(v, 0D, (total, x) -> total + x, total -> array(
     get(v, 0),
     get(v, size(v) - 1),
@@ -82,15 +82,18 @@ class Rollup:
         width = len(numeric) + len({name for name, _ in measures})
         return find_hot_keys(df if keys_from is None else keys_from, self.key, max(1, self.gathered_values // width))
 
-    def apply(self, df: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
-        """One row per key of ``df``. Unless ``hot_keys`` is given, they are looked for now."""
+    def apply(self, df: DataFrame, hot_keys: HotKeys | None = None, pack: bool = False) -> DataFrame:
+        """One row per key of ``df``. Unless ``hot_keys`` is given, they are looked for now.
+
+        With ``pack`` the numeric results form the packed column ``<prefix>_summary``, ordered by name.
+        """
         numeric, measures = self._choose(df)
         hot_keys = self.hot_keys(df) if hot_keys is None else hot_keys
         inputs = list(dict.fromkeys(name for name, _ in measures))
         projection = [
             f"{quote(self.key)} AS key",
-            f"array({', '.join(map(number_sql, numeric))}) AS _numbers",
-            *[f"{_measured_sql(df.schema[name])} AS _input{index}" for index, name in enumerate(inputs)],
+            f"{numbers_sql(df, numeric)} AS _numbers",
+            *[f"{_measured_sql(df, name)} AS _input{index}" for index, name in enumerate(inputs)],
         ]
         tasks = {f"_result{i}": (f"_input{inputs.index(name)}", stat) for i, (name, stat) in enumerate(measures)}
 
@@ -100,24 +103,26 @@ class Rollup:
         if hot is not None:
             summary = summary.unionByName(_summarise_hot(hot.selectExpr(*projection), bool(numeric), tasks))
 
-        standard = [(name, statistic) for name in numeric for statistic in NUMERIC_STATISTICS]
-        return summary.selectExpr(
-            f"key AS {quote(self.key)}",
-            *[f"_summary[{i}] AS {self._output(name, statistic)}" for i, (name, statistic) in enumerate(standard)],
-            *[f"_result{i} AS {self._output(name, statistic.name)}" for i, (name, statistic) in enumerate(measures)],
+        standard = [f"{self.prefix}_{name}_{statistic}" for name in numeric for statistic in NUMERIC_STATISTICS]
+        named = summary.select(
+            F.col("key").alias(self.key),
+            *([packed(F.col("_summary"), "_summary", standard)] if numeric else []),
+            *[F.col(task).alias(f"{self.prefix}_{name}_{stat.name}") for task, (name, stat) in zip(tasks, measures)],
         )
+        return self._pack(named) if pack else unpack(named)
 
-    def _output(self, name: str, statistic: str) -> str:
-        return quote(f"{self.prefix}_{name}_{statistic}")
+    def _pack(self, summary: DataFrame) -> DataFrame:
+        names = sorted(number_names(summary, exclude=[self.key]))
+        others = map(column, all_names(summary, exclude=set(names)))
+        return summary.select(*others, packed(numbers(summary, names), f"{self.prefix}_summary", names))
 
     def _choose(self, df: DataFrame) -> tuple[list[str], list[tuple[str, Statistic]]]:
         """The columns that get the numeric statistics, and every other pair of column and statistic."""
         taken = {self.key, *self.ignore, *self.custom, *(self.categorical or ())}
-        numeric = numeric_columns(df, taken) if self.numeric is None else list(self.numeric)
+        numeric = number_names(df, taken) if self.numeric is None else list(self.numeric)
         categorical = self.categorical
         if categorical is None:
-            taken.update(numeric_columns(df), numeric)
-            categorical = [name for name in df.columns if name not in taken]
+            categorical = all_names(df, exclude=taken.union(number_names(df), numeric))
         measures = [(name, statistic) for name in categorical for statistic in CATEGORICAL_STATISTICS]
         measures += [(name, statistic) for name, statistics in self.custom.items() for statistic in statistics]
         if not numeric and not measures:
@@ -125,9 +130,11 @@ class Rollup:
         return numeric, measures
 
 
-def _measured_sql(source: StructField) -> str:
-    """A column in its own type. Adding zero makes -0.0 and 0.0 the same value."""
-    return f"{number_sql(source.name)} + 0D" if is_floating(source) else quote(source.name)
+def _measured_sql(df: DataFrame, name: str) -> str:
+    """A column or packed element in its own type. Adding zero makes -0.0 and 0.0 the same value."""
+    if name not in df.columns:
+        return finite_sql(f"{numbers_sql(df, [name])}[0]") + " + 0D"
+    return f"{number_sql(name)} + 0D" if is_floating(df.schema[name]) else quote(name)
 
 
 def _summarise_ordinary(rows: DataFrame, has_numbers: bool, tasks: Mapping[str, tuple[str, Statistic]]) -> DataFrame:
@@ -155,6 +162,7 @@ def _summarise_hot(rows: DataFrame, has_numbers: bool, tasks: Mapping[str, tuple
 
 def _summarise_hot_numbers(rows: DataFrame) -> DataFrame:
     values = rows.selectExpr("key", "posexplode_outer(_numbers) AS (position, value)")
+    values = values.withColumn("value", F.expr(finite_sql("value")))
     cell = ["key", "position"]
     moments = values.groupBy(*cell).agg(
         F.expr("array(min(value), max(value), avg(value), coalesce(sum(value), 0D), stddev_samp(value)) AS moments")

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import cells, double_sql, doubles_sql, number_sql
+from riskloom.functions.columns import constants_sql, double_sql, number_sql
+from riskloom.functions.packed import number_cells
 from riskloom.stage import Fitted, Unfitted
 
 
@@ -35,7 +36,7 @@ class Standardizer(Unfitted):
     columns: Sequence[str]
 
     def _fit(self, train: DataFrame) -> StandardizerModel:
-        return StandardizerModel(self.columns, *_centres_and_scales(cells(train, map(number_sql, self.columns))))
+        return StandardizerModel(self.columns, *_centres_and_scales(number_cells(train, self.columns)))
 
 
 @dataclass(eq=False)
@@ -75,5 +76,5 @@ class ArrayStandardizerModel(Fitted):
     scales: Sequence[float]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        centres, scales = F.expr(doubles_sql(self.centres)), F.expr(doubles_sql(self.scales))
+        centres, scales = F.expr(constants_sql(self.centres)), F.expr(constants_sql(self.scales))
         return df.withColumn(self.column, F.transform(self.column, lambda x, i: (x - centres[i]) / scales[i]))

@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of
 from riskloom.functions.scalar import years_ago
 from riskloom.operators.impute import TieredImputer
 from riskloom.plans import formulas
@@ -131,15 +130,15 @@ def extended_features(spark: SparkSession, data_dir: str, packed: bool = True) -
         SIDE,
         APPLICANT,
         *formulas.amount_ratios(),
-        array_of(formulas.external_scores()).alias("score_features"),
+        F.array(*formulas.external_scores()).alias("score_features"),
         *("age_years", "employed_years", "registration_years", "id_change_years"),
         *("id_days_ratio", "employed_age_ratio", "age_outlier"),
         *formulas.household(),
         *formulas.debt_and_stability(),
         "income_bin",
-        array_of(formulas.income_indicators(), "int").alias("income_indicators"),
+        F.array(*formulas.income_indicators()).alias("income_indicators"),
         age_bin,
-        array_of(age_indicators, "int").alias("age_indicators"),
+        F.array(*age_indicators).alias("age_indicators"),
         "credit_outlier",
         *_GAP_FEATURES,
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.bands import band, band_indicators, bounded_band
 from riskloom.functions.columns import column, number_sql
+from riskloom.functions.packed import all_names
 from riskloom.functions.rowwise import row_max, row_mean, row_min, row_missing, row_std
 from riskloom.functions.scalar import clip, finite, flag, log_ratio, missing_flag, ratio, smoothed_ratio, square_root, years_ago
 from riskloom.operators.binning import OutlierFlag, QuantileBands, RelativeBands
@@ -178,7 +179,7 @@ def gaps(counted: Sequence[str], width: int) -> Features:
 
 @dataclass(eq=False)
 class _RecipeModel(Fitted):
-    """Adds a recipe's features to forms. ``edges`` are the fitted stages that band and flag them."""
+    """Adds a recipe's features to filled forms. ``edges`` are the fitted stages that band and flag them."""
 
     edges: Sequence[Fitted]
 
@@ -190,14 +191,13 @@ class _RecipeModel(Fitted):
         raise NotImplementedError
 
     def _transform(self, forms: DataFrame) -> DataFrame:
-        inputs = [field for field in forms.schema if field.name not in NOT_FEATURES]
         shared, (own, own_counted) = amount_ratios() | external_scores(), self._own_features()
-        # Filled columns cannot be null, and leaving them out lets Spark prune those that nothing else reads.
-        counted = [field.name for field in inputs if field.nullable or field.name in SENTINELS]
-        counted += [name for name in shared if name != "income_employment_ratio"] + own_counted
+        # The form is filled, so its only gaps are those that sentinels leave.
+        counted = [*SENTINELS, *(name for name in shared if name != "income_employment_ratio"), *own_counted]
         derived = PipelineModel(list(self.edges)).transform(formula_inputs(forms)).withColumns(shared).withColumns(own)
-        derived = derived.withColumns(gaps(counted, len(inputs) + self.derived_width))
-        return derived.drop(*set(FORMULA_INPUTS).difference(forms.columns))
+        dropped = set(FORMULA_INPUTS).difference(forms.columns)
+        width = len(all_names(forms, exclude=NOT_FEATURES)) + self.derived_width
+        return derived.withColumns(gaps([name for name in counted if name not in dropped], width)).drop(*dropped)
 
 
 def _fit_edges(train: DataFrame, stages: Sequence[Unfitted]) -> list[Fitted]:

@@ -9,21 +9,21 @@ applications
         credit_card_balance       by sk_id_prev
 
 A history row reaches an applicant only through its loan; its own sk_id_curr is unreliable and ignored.
-The widest results pack their statistics into arrays, ordered by name. ``packed=False`` gives each
-statistic as a column under its own name instead.
+The widest results hold their statistics in packed columns, ordered by name. ``pack=False`` gives each
+statistic as a column under its own name instead, and so does ``riskloom.functions.packed.unpack``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of, nan_as_null, numeric_columns, quote
+from riskloom.functions.columns import nan_as_null, numeric_columns
+from riskloom.functions.packed import unpack
 from riskloom.functions.scalar import finite, flag, ratio
 from riskloom.operators import statistics as stat
 from riskloom.operators.hierarchy import Branch, flatten, link_report, summarise
+from riskloom.operators.lineage import checkpoint
 from riskloom.operators.rollup import Rollup
 from riskloom.plans.tables import APPLICANT, CREDIT, HISTORY_TABLES, LOAN, applications, open_catalog, store_sides
 from riskloom.sources.catalog import Catalog
@@ -90,15 +90,8 @@ def history_branches(catalog: Catalog) -> list[Branch]:
 
 
 def with_history(forms: DataFrame, catalog: Catalog) -> DataFrame:
-    """The applications with every statistic of their history as a column."""
-    return flatten(forms, history_branches(catalog))
-
-
-def pack(df: DataFrame, arrays: Mapping[str, str], own: list[str]) -> DataFrame:
-    """The ``own`` columns, then for each array name the other columns that start with its prefix."""
-    statistics = sorted(set(df.columns).difference(own))
-    packed = [array_of(c for c in statistics if c.startswith(prefix)).alias(name) for name, prefix in arrays.items()]
-    return df.select(*map(quote, own), *packed)
+    """The applications with every statistic of their history, in two packed columns."""
+    return flatten(forms, history_branches(catalog), pack=True)
 
 
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,35 +114,32 @@ def installments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(installments_branch(open_catalog(spark, data_dir)))
 
 
-def bureau_rollup(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
+def bureau_rollup(spark: SparkSession, data_dir: str, pack: bool = True) -> DataFrame:
     """Summarise each applicant's credits at other lenders, and the summaries of their months."""
     catalog = open_catalog(spark, data_dir)
-    summary = summarise(bureau_branch(catalog["bureau"], catalog["bureau_balance"]))
-    return pack(summary, {"bureau_summary": "bureau_"}, [APPLICANT]) if packed else summary
+    return summarise(bureau_branch(catalog["bureau"], catalog["bureau_balance"]), pack)
 
 
-def previous_loans_enriched(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
+def previous_loans_enriched(spark: SparkSession, data_dir: str, pack: bool = True) -> DataFrame:
     """Give every earlier application the summaries of its balances, payments and card statements."""
     previous = previous_branch(open_catalog(spark, data_dir))
-    loans = flatten(nan_as_null(previous.table), previous.children)
-    arrays = {f"{history}_summary": f"{history}_" for history in ("pos_cash", "installments", "credit_card")}
-    return pack(loans, arrays, previous.table.columns) if packed else loans
+    loans = flatten(nan_as_null(previous.table), previous.children, pack)
+    return loans.withColumnsRenamed({f"{kind}_balance_summary": f"{kind}_summary" for kind in ("pos_cash", "credit_card")})
 
 
-def previous_rollup(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
+def previous_rollup(spark: SparkSession, data_dir: str, pack: bool = True) -> DataFrame:
     """Summarise each applicant's earlier applications, and the summaries of their histories."""
-    summary = summarise(previous_branch(open_catalog(spark, data_dir)))
-    return pack(summary, {"previous_summary": "previous_"}, [APPLICANT]) if packed else summary
+    return summarise(previous_branch(open_catalog(spark, data_dir)), pack)
 
 
 def applicant_history_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, packed: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pack: bool = True
 ) -> DataFrame:
-    """Flatten the whole history to one row per application, and write it to ``applicant_history``."""
+    """Flatten the whole history to one row per application, written unpacked to ``applicant_history``."""
     catalog = open_catalog(spark, data_dir)
-    forms = applications(catalog)
-    wide = store_sides(with_history(forms, catalog), f"{output_dir or new_folder(spark, 'history')}/applicant_history")
-    return pack(wide, {"bureau_summary": "bureau_", "previous_summary": "previous_"}, forms.columns) if packed else wide
+    flat = checkpoint(with_history(applications(catalog), catalog))
+    wide = store_sides(unpack(flat), f"{output_dir or new_folder(spark, 'history')}/applicant_history")
+    return flat if pack else wide
 
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,12 +205,11 @@ def approx_installment_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     return payments.groupBy(LOAN).agg(F.count("*").alias("n_rows"), *quartiles)
 
 
-def customer_order_rollup(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
+def customer_order_rollup(spark: SparkSession, data_dir: str, pack: bool = True) -> DataFrame:
     """Flatten a hierarchy that is not about credit in the same way: line items to orders to customers."""
     tables = open_catalog(spark, data_dir).load(["customer", "orders", "lineitem"])
     items = tables["lineitem"].select("l_orderkey", "l_quantity", "l_extendedprice", "l_returnflag")
     orders = tables["orders"].select("o_orderkey", "o_custkey", "o_totalprice", "o_orderpriority")
     item_branch = Branch("lineitem", items, Rollup("l_orderkey", "lineitem"), parent_key="o_orderkey")
     order_branch = Branch("orders", orders, Rollup("o_custkey", "orders"), [item_branch], parent_key="c_custkey")
-    customers = flatten(tables["customer"].select("c_custkey"), [order_branch])
-    return pack(customers, {"orders_summary": "orders_"}, ["c_custkey"]) if packed else customers
+    return flatten(tables["customer"].select("c_custkey"), [order_branch], pack)

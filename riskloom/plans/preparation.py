@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of, numeric_columns, quote, text_columns
+from riskloom.functions.columns import numeric_columns, quote, text_columns
+from riskloom.functions.packed import numbers
 from riskloom.operators.encode import IndicatorEncoder, LabelEncoder, unseen_values
 from riskloom.operators.impute import SentinelsAsNull, TieredImputer
 from riskloom.operators.profile import columns_with_gaps
@@ -73,7 +74,7 @@ def onehot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
     encoder = IndicatorEncoder(names).fit(side_of(filled, "train"))
     path = f"{output_dir or new_folder(spark, 'encoded')}/encoded_applications"
     encoded = store_sides(encoder.transform(filled), path)
-    return encoded.select(SIDE, APPLICANT, array_of(encoder.feature_names, "int").alias("indicators"))
+    return encoded.select(SIDE, APPLICANT, numbers(encoded, encoder.feature_names).cast("array<int>").alias("indicators"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.packed import unpack
 from riskloom.operators.hierarchy import summarise
 from riskloom.operators.lineage import checkpoint
 from riskloom.operators.skew import rows_with_keys
@@ -37,12 +38,12 @@ class BureauSummaries:
             touched = credits.join(self.records.read(delivery).select(CREDIT).distinct(), CREDIT, "left_semi")
             credits = checkpoint(rows_with_keys(credits, touched, APPLICANT))
             history = checkpoint(rows_with_keys(history, credits, CREDIT))
-        summaries = summarise(bureau_branch(credits, history))
+        summaries = summarise(bureau_branch(credits, history), pack=True)
         self.summaries.upsert(summaries.select(F.lit(delivery).alias("delivery"), "*"), delivery)
 
-    def read(self) -> DataFrame:
-        """One row per applicant: the ``delivery`` that last changed it, and a column per statistic."""
-        return self.summaries.read()
+    def read(self, pack: bool = False) -> DataFrame:
+        """One row per applicant: the ``delivery`` that last changed it, and the statistics as columns or packed."""
+        return self.summaries.read() if pack else unpack(self.summaries.read())
 
 
 def merge_bureau_delivery(spark: SparkSession, data_dir: str, output_dir: str, delivery: str) -> DataFrame:

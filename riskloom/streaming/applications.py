@@ -19,7 +19,7 @@ from riskloom.plans.intake import latest_forms, parse_forms
 from riskloom.plans.modelling import fit_numeric_inputs
 from riskloom.plans.preparation import restore_dropped
 from riskloom.plans.tables import APPLICANT, EXPORT_LINES, NOT_FEATURES, TEST, TRAIN, open_catalog
-from riskloom.session import concurrently
+from riskloom.session import together
 from riskloom.sources.csv_lines import rejected_lines
 from riskloom.sources.folders import new_folder
 from riskloom.stage import Fitted, IncompleteModelError
@@ -53,11 +53,12 @@ def stream_application_intake(spark: SparkSession, data_dir: str, output_dir: st
     """
     output_dir = output_dir or new_folder(spark, "intake")
     parsed = parse_forms(open_catalog(spark, data_dir).stream(EXPORT_LINES))
-    streams = (
+    forms, _ = together(
+        spark,
         lambda: upsert_rows(latest_forms(parsed).drop("exported_at"), output_dir, "applications", APPLICANT),
         lambda: append_rows(rejected_lines(parsed), output_dir, "quarantine"),
     )
-    return concurrently(spark, lambda run: run(), streams)[0]
+    return forms
 
 
 def stream_missing_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
