@@ -117,13 +117,13 @@ def standard_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(*[name for name in features.columns if name not in last], *last)
 
 
-def extended_features(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
+def extended_features(spark: SparkSession, data_dir: str, pack: bool = True) -> DataFrame:
     """Fill the applications and derive the second job's 60 features.
 
-    The external-score features and the band indicators are packed into arrays, unless ``packed`` is off.
+    The external-score features and the band indicators are packed into arrays, unless ``pack`` is off.
     """
     features = _derive_from_filled(spark, data_dir, formulas.ExtendedRecipe())
-    if not packed:
+    if not pack:
         return features
     age_bin, *age_indicators = formulas.decade_band()
     return features.select(

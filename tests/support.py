@@ -1,6 +1,9 @@
 """Helpers that the tests share: comparing tables, running reference SQL and making up rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -10,11 +13,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from riskloom.plans.presets import MODELS, Models
 from riskloom.plans.tables import EXPORT_LINES, SPECS
 
 REPEATABLE = {"bureau_balance", "pos_cash_balance", "installments_payments", "credit_card_balance", "lineitem"}
 NULLABLE_KEYS = {("bureau", "sk_id_curr"), ("installments_payments", "sk_id_prev"), ("orders", "o_custkey")}
 
+# For tests of how jobs are wired together; the learners themselves are tested at full size.
+QUICK_MODELS = Models(
+    selection=replace(MODELS.selection, n_trees=48),
+    selection_threshold=4,
+    main=replace(MODELS.main, n_trees=48),
+    deep=replace(MODELS.deep, n_trees=16),
+    forest=replace(MODELS.forest, n_trees=20, max_depth=8),
+    search_trials=3,
+)
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -115,3 +129,62 @@ def read_csv_parts(path) -> pd.DataFrame:
     """A folder of headed CSV parts."""
     parts = sorted(Path(str(path).removeprefix("file:")).glob("part-*"))
     return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in parts], ignore_index=True)
+
+
+def executed_plan(df) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def audit_trees(nodes, columns, labels: np.ndarray, learner) -> np.ndarray:
+    """Recompute a class-balanced model's row counts and leaf values tree by tree, and return its margins."""
+    trees = {}
+    for node in sorted(nodes):
+        trees.setdefault(node.tree_no, []).append(node)
+    assert list(trees) == list(range(1, learner.n_trees + 1))
+    weights = len(labels) / (2 * np.bincount(labels)[labels])
+    margins = np.zeros(len(labels))
+    for tree in trees.values():
+        p = 1 / (1 + np.exp(-margins))
+        reaching = {1: np.ones(len(labels), bool)}
+        for node in tree:
+            rows = reaching.pop(node.node_no)
+            assert node.n_rows == rows.sum() > 0 and node.node_no < 2 ** (learner.max_depth + 1)
+            if node.feature is not None:
+                left = np.asarray(columns[node.feature] <= node.threshold)
+                reaching |= {2 * node.node_no: rows & left, 2 * node.node_no + 1: rows & ~left}
+                continue
+            gradient, hessian = (weights * (p - labels))[rows].sum(), (weights * p * (1 - p))[rows].sum()
+            step = np.sign(gradient) * max(abs(gradient) - learner.l1, 0) / (hessian + learner.l2)
+            assert math.isclose(node.leaf_value, -learner.learning_rate * step, abs_tol=1e-10)
+            margins[rows] += node.leaf_value
+        assert not reaching
+    return margins
+
+
+def newton_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The coefficients, then the free intercept, that minimise log loss plus half the squared coefficients."""
+    design = np.c_[features, np.ones(len(features))]
+    penalty = np.diag([*[1.0] * features.shape[1], 0.0])
+    weights = np.zeros(design.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ weights))
+        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights)
+    return weights
+
+
+def bayes_log_odds(features: np.ndarray, labels: np.ndarray, asking: np.ndarray) -> np.ndarray:
+    """Gaussian naive Bayes, straight from its definition."""
+
+    def log_likelihood(members):
+        variance = members.var(axis=0) + 1e-9
+        return np.log(len(members)) - (np.log(variance) + (asking - members.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2
+
+    return log_likelihood(features[labels == 1]) - log_likelihood(features[labels == 0])
+
+
+def nearest(known: np.ndarray, asking: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the nearest known rows, by looking at every pair."""
+    return np.array([np.argsort(np.sqrt(((known - row) ** 2).sum(axis=1)), kind="stable")[:k] for row in asking])
