@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
+from riskloom.operators.lineage import checkpoint
 from riskloom.session import ship_package
 
 FAN_IN = 16
@@ -25,10 +26,10 @@ MAX_BLOCK_BYTES = 64 << 20
 Arrays = dict[str, np.ndarray]
 
 
-def count_blocks(n_rows: int, row_bytes: int) -> int:
+def count_blocks(n_rows: int, row_bytes: int, at_least: int = MIN_BLOCKS) -> int:
     """How many blocks to use. This follows the data and not the cluster, so a model does not either."""
     block_rows = max(MIN_BLOCK_ROWS, min(MAX_BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
-    return max(-(-n_rows // block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS))
+    return max(-(-n_rows // block_rows), min(at_least, n_rows // MIN_BLOCK_ROWS))
 
 
 def deal(rows: DataFrame, count: int, seed: int) -> DataFrame:
@@ -81,6 +82,20 @@ class Blocks:
 
         return cls(dealt.mapInArrow(pack_partition, _schema(names)), count)
 
+    def checkpoint(self) -> Blocks:
+        """The blocks, computed now into a reliable checkpoint."""
+        return Blocks(checkpoint(self.table), self.count)
+
+    def persist(self) -> Blocks:
+        """The blocks, cached on the executors by the next pass."""
+        return Blocks(self.table.persist(), self.count)
+
+    def spread(self, count: int) -> Blocks:
+        """Exactly ``count`` blocks, each in its own task. New block ``i`` is a copy of block ``i % self.count``."""
+        copies = F.explode(F.sequence("block", F.lit(count - 1), F.lit(self.count)))
+        table = self.table.where(F.col("block") < count).withColumn("block", copies)
+        return Blocks(table.repartitionById(count, "block"), count)
+
     def map(self, function: Callable[..., dict[str, Any]], inputs: Sequence[str], outputs: Sequence[str]) -> Blocks:
         """Make new blocks of ``outputs`` by calling ``function(block number, **inputs)``."""
 
@@ -101,14 +116,14 @@ class Blocks:
 
         return self.table.selectExpr("block", *inputs).mapInArrow(unpack_partition, schema)
 
-    def ask(self, function: Callable[..., Any], inputs: Sequence[str], blocks: Sequence[int]) -> dict[int, Any]:
-        """The small answers of a few chosen blocks. An empty block gives none."""
-        chosen = self if len(blocks) == self.count else Blocks(self.table.where(F.col("block").isin(blocks)), self.count)
+    def ask(self, function: Callable[..., Any], inputs: Sequence[str], only: Sequence[int] = ()) -> dict[int, Any]:
+        """Collect ``function(block number, **inputs)`` from a few blocks. An empty block gives nothing."""
+        chosen = Blocks(self.table.where(F.col("block").isin(only)), self.count) if 0 < len(only) < self.count else self
         answers = chosen.map(lambda block, **values: {"result": function(block, **values)}, inputs, ["result"])
         return {block: values["result"] for block, values in _unpack(answers.table.toArrow())}
 
     def total(self, function: Callable[..., Sequence[np.ndarray]], inputs: Sequence[str]) -> list[np.ndarray]:
-        """Sum ``function(**inputs)``, a list of arrays of fixed shapes, over all blocks.
+        """Sum ``function(block number, **inputs)``, a list of arrays of fixed shapes, over all blocks.
 
         The sums are formed in a tree, so no process receives more than ``FAN_IN`` terms.
         """
@@ -116,7 +131,7 @@ class Blocks:
         def add_group(key: tuple, results: pa.Table) -> pa.Table:
             return pa.table(_record(key[0].as_py(), {"result": _add(results)}))
 
-        terms = self.map(lambda block, **values: {"result": function(**values)}, inputs, ["result"]).table
+        terms = self.map(lambda block, **values: {"result": function(block, **values)}, inputs, ["result"]).table
         n_terms = self.count
         while n_terms > FAN_IN:
             groups = terms.groupBy(F.expr(f"int(block div {FAN_IN})"))

@@ -23,14 +23,14 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.learners.blocks import Arrays, Blocks, count_blocks, deal
+from riskloom.learners.binned import BINNED, bin_rows
+from riskloom.learners.blocks import Arrays, count_blocks
 from riskloom.learners.boosted_model import BoostedTreesModel
-from riskloom.learners.examples import as_matrix, logistic
-from riskloom.learners.trees import MAX_BINS, MIN_HESSIAN, Limits, SplitSearch, route, shrink
+from riskloom.learners.examples import logistic
+from riskloom.learners.trees import MIN_HESSIAN, Limits, SplitSearch, route, shrink, stacked
 from riskloom.operators.lineage import checkpoint
 from riskloom.stage import Unfitted
 
@@ -40,7 +40,7 @@ STAGES_PER_CHECKPOINT = 8
 MAX_LEAF_PAIRS = 500_000
 MAX_PAIR_WORK = 12_000_000
 
-_STATE = ("bins", "labels", "fitted", "margins", "leaves")
+_STATE = (*BINNED, "margins", "leaves")
 
 
 @dataclass(eq=False)
@@ -69,14 +69,13 @@ class BoostedTrees(Unfitted):
         return self.fit_subsets(rows, [F.lit(True)])[0]
 
     def fit_subsets(self, rows: DataFrame, subsets: Sequence[Column]) -> list[BoostedTreesModel]:
-        """One model per subset of the rows. They share bin edges, which ignore the labels."""
+        """One model per subset of the rows."""
         with closing(_Boosting(rows, [self], subsets)) as boosting:
             stages = list(boosting.stages())
         feature, cut, left, value, n_rows = (np.concatenate(arrays) for arrays in zip(*stages))
-        threshold = np.where(left > 0, boosting.edges[feature, np.minimum(cut, MAX_BINS - 2)], 0.0)
-        trees = feature, threshold, left, value, n_rows
+        trees = feature, boosting.binned.thresholds(feature, cut), left, value, n_rows
         return [
-            BoostedTreesModel(len(boosting.edges), float(start), *(array[:, fit] for array in trees))
+            BoostedTreesModel(len(boosting.binned.edges), float(start), *(array[:, fit] for array in trees))
             for fit, start in enumerate(boosting.fits.start)
         ]
 
@@ -126,22 +125,11 @@ class _Boosting:
             raise ValueError("fits that share passes need the same n_trees, seed, trees_per_stage and tolerance")
         self.settings = learners[0]
         self.learners = [learner for learner in learners for _ in subsets]
-        fitted = F.array(*[F.coalesce(subset, F.lit(False)) for subset in subsets])
-        rows = rows.select("id", "label", "features", fitted.alias("fitted"))
-        class_sizes = [f"count_if(fitted[{i}] AND label = {label})" for i in range(len(subsets)) for label in (0, 1)]
-        n_rows, width, *sizes = rows.selectExpr("count(*)", "max(size(features))", *class_sizes).first()
-        if not n_rows:
-            raise ValueError("trees cannot be fitted without rows")
-
-        count = count_blocks(n_rows, width + len(self.learners) * (8 + self.settings.trees_per_stage))
-        self.block_rows = n_rows / count
-        self.fits = _describe_fits(self.learners, np.reshape(sizes, (-1, 2)), count)
+        state_bytes = len(self.learners) * (8 + self.settings.trees_per_stage)
+        self.binned = bin_rows(rows, subsets, lambda n, width: count_blocks(n, width + state_bytes), self.settings.seed)
+        self.fits = _describe_fits(self.learners, self.binned.class_sizes, self.binned.blocks.count)
         self.values = np.zeros((0, len(self.learners), 1))
-
-        dealt = checkpoint(deal(rows, count, self.settings.seed))
-        self.edges = _bin_edges(dealt, count, width)
-        packed = Blocks.pack(dealt, count, partial(_first_state, self.edges, self.fits.start), _STATE)
-        self.blocks = Blocks(packed.table.persist(), count)
+        self.blocks = self.binned.blocks.map(partial(_first_state, self.fits.start), BINNED, _STATE).checkpoint().persist()
 
     def close(self) -> None:
         self.blocks.table.unpersist()
@@ -170,18 +158,13 @@ class _Boosting:
         turn = min(PROPOSERS, self.blocks.count, n_trees)
         places = {(stage * turn + i) % self.blocks.count: range(i, n_trees, turn) for i in range(turn)}
         proposals = self.blocks.ask(partial(_grow, self.fits, self.values, places, stage), _STATE, list(places))
-        n_nodes = max((trees.shape[-1] for trees in proposals.values()), default=1)
-        stage_trees = np.zeros((3, n_trees, len(self.learners), n_nodes), np.int32)
-        for block, trees in proposals.items():
-            stage_trees[:, places[block], :, : trees.shape[-1]] = trees
-        return stage_trees
+        trees = {place: tree for block, grown in proposals.items() for place, tree in zip(places[block], grown)}
+        return stacked([trees[place] for place in range(n_trees)])
 
     def _enter(self, stage: int, feature: np.ndarray, cut: np.ndarray, left: np.ndarray) -> None:
         """Add the finished stage to the margins, and route every row through the new trees."""
-        table = self.blocks.map(partial(_next_state, self.values, feature, cut, left), _STATE, _STATE).table
-        if (stage + 1) % STAGES_PER_CHECKPOINT == 0:
-            table = checkpoint(table)
-        self.blocks = Blocks(table.persist(), self.blocks.count)
+        blocks = self.blocks.map(partial(_next_state, self.values, feature, cut, left), _STATE, _STATE)
+        self.blocks = (blocks if (stage + 1) % STAGES_PER_CHECKPOINT else blocks.checkpoint()).persist()
 
     def _fit_leaves(self, n_trees: int, n_leaves: int) -> np.ndarray:
         """Solve ``self.values`` by ``[tree, fit, leaf]``, and return the leaves' numbers of rows.
@@ -192,7 +175,7 @@ class _Boosting:
         self.values = values = np.zeros((n_trees, n_fits, n_leaves))
         n_rows = np.zeros(values.shape, np.int64)
         l1, l2 = np.array([[learner.l1, learner.l2] for learner in self.learners]).T[:, :, None]
-        pairs = min(MAX_LEAF_PAIRS / n_leaves**2, MAX_PAIR_WORK / self.block_rows) / n_fits
+        pairs = min(MAX_LEAF_PAIRS / n_leaves**2, MAX_PAIR_WORK * self.blocks.count / self.binned.n_rows) / n_fits
         window = max(1, int(np.sqrt(2 * pairs)))
         settled = 0
         while settled < n_trees:
@@ -232,31 +215,6 @@ def _describe_fits(learners: Sequence[BoostedTrees], class_sizes: np.ndarray, n_
     )
 
 
-def _bin_edges(dealt: DataFrame, count: int, width: int) -> np.ndarray:
-    """Edges by ``[feature, bin]``, half-way between quantiles that are averaged over all the random batches."""
-
-    def sum_quantiles(batches: Iterator[pa.RecordBatch]) -> Arrays:
-        total, n_rows = np.zeros((MAX_BINS, width)), 0
-        for batch in batches:
-            ranks = np.linspace(0, batch.num_rows - 1, MAX_BINS).round().astype(int)
-            total += batch.num_rows * np.sort(as_matrix(batch["features"], width), axis=0)[ranks]
-            n_rows += batch.num_rows
-        return {"total": total, "n_rows": np.array(n_rows)}
-
-    names = ["total", "n_rows"]
-    total, n_rows = Blocks.pack(dealt, count, sum_quantiles, names).total(lambda total, n_rows: [total, n_rows], names)
-    if not np.isfinite(total).all():
-        raise ValueError("features must be finite; fill their gaps first")
-    edges = np.full((width, MAX_BINS - 1), np.finfo(float).max)
-    for feature, quantiles in enumerate(total.T / n_rows):
-        # Tied quantiles all take the next real edge, so a bin's number stays in proportion to its rank.
-        rises = np.flatnonzero(~np.isclose(quantiles[:-1], quantiles[1:], rtol=1e-12, atol=0))
-        if len(rises):
-            following = rises[np.searchsorted(rises, np.arange(rises[-1] + 1))]
-            edges[feature, : len(following)] = (quantiles[following] + quantiles[following + 1]) / 2
-    return edges
-
-
 def _is_leaf(left: np.ndarray) -> np.ndarray:
     """False for inner nodes, and for the padding beyond a tree's last node."""
     return (left == 0) & (np.arange(left.shape[-1]) <= 2 * (left > 0).sum(axis=-1, keepdims=True))
@@ -266,21 +224,9 @@ def _leaf_numbers(left: np.ndarray) -> np.ndarray:
     return np.maximum(np.cumsum(_is_leaf(left), axis=-1) - 1, 0)
 
 
-def _first_state(edges: np.ndarray, start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Arrays:
-    bins, labels, fitted = [], [], []
-    for batch in batches:
-        columns = as_matrix(batch["features"], len(edges)).T
-        bins.append(np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, columns)], axis=1))
-        labels.append(batch["label"].to_numpy().astype(np.uint8))
-        fitted.append(as_matrix(batch["fitted"], -1))
-    labels = np.concatenate(labels)
-    return {
-        "bins": np.concatenate(bins),
-        "labels": labels,
-        "fitted": np.concatenate(fitted).T.copy(),
-        "margins": np.repeat(start[:, None], len(labels), axis=1),
-        "leaves": np.zeros((0, len(start), len(labels)), np.uint8),
-    }
+def _first_state(start: np.ndarray, block: int, **binned) -> Arrays:
+    margins = np.repeat(start[:, None], len(binned["labels"]), axis=1)
+    return binned | {"margins": margins, "leaves": np.zeros((0, *margins.shape), np.uint8)}
 
 
 def _advanced(margins: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -298,31 +244,28 @@ def _next_state(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left:
     return state | {"margins": _advanced(state["margins"], state["leaves"], values), "leaves": leaves}
 
 
-def _grow(fits: _Fits, values: np.ndarray, places: dict[int, range], stage: int, block: int, **state) -> np.ndarray:
-    """Propose this block's trees of a stage: ``feature, cut, left`` by ``[tree, fit, node]``."""
+def _grow(fits: _Fits, values: np.ndarray, places: dict[int, range], stage: int, block: int, **state) -> list[np.ndarray]:
+    """Propose this block's trees of a stage, each as ``feature, cut, left`` by ``[fit, node]``."""
     searches = [SplitSearch(state["bins"][rows], stage + block) for rows in state["fitted"]]
     all_margins = _advanced(state["margins"], state["leaves"], values)
-    grown = {}
+    grown = [[] for _ in places[block]]
     for fit, limits in enumerate(fits.block_limits):
         rows = state["fitted"][fits.subset[fit]]
         labels, margins = state["labels"][rows], all_margins[fit, rows]
         weights = fits.class_weights[fit, labels]
         # Between two of this block's trees come those of the other blocks, so it steps as far as all together.
         pace = 1 - (1 - min(fits.rate[fit], 1.0)) ** len(places)
-        for tree in range(len(places[block])):
+        for trees in grown:
             p = logistic(margins)
             gradients, hessians = weights * (p - labels), weights * p * (1 - p)
-            grown[tree, fit], node = searches[fits.subset[fit]].grow(gradients, hessians, limits)
+            tree, node = searches[fits.subset[fit]].grow(gradients, hessians, limits)
+            trees.append(tree)
             step = -shrink(np.bincount(node, gradients), limits.l1) / (np.bincount(node, hessians) + limits.l2 + 1e-12)
             margins += np.clip(pace * step, -1.0, 1.0)[node]
-    n_nodes = max(nodes.shape[1] for nodes in grown.values())
-    trees = np.zeros((3, len(places[block]), len(fits.rate), n_nodes), np.int32)
-    for (tree, fit), nodes in grown.items():
-        trees[:, tree, fit, : nodes.shape[1]] = nodes
-    return trees
+    return [stacked(trees) for trees in grown]
 
 
-def _leaf_sums(fits: _Fits, values: np.ndarray, settled: int, **state) -> list[np.ndarray]:
+def _leaf_sums(fits: _Fits, values: np.ndarray, settled: int, block: int, **state) -> list[np.ndarray]:
     """One block's part of a Newton step on the trees after the ``settled`` ones.
 
     First come gradient, hessian and row count by ``[tree, which, fit, leaf]``. Then, for each tree, comes

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from riskloom.learners.blocks import Arrays, Blocks, count_blocks, deal
 from riskloom.learners.examples import as_matrix, fit_subsets, measure, probability_of, random_rows, squared_distances
 from riskloom.learners.mllib import Logistic
-from riskloom.operators.lineage import checkpoint
 from riskloom.operators.splits import fold_number
 from riskloom.session import ship_package
 from riskloom.stage import Fitted, Unfitted
 
 # The hinge is rounded off within this distance of its kink.
 KINK_WIDTH = 0.05
+# Any step of less than twice the way to the parabola's lowest point lowers the loss; long ones save passes.
+OVERSHOOT = 1.8
 
 
 @dataclass(eq=False)
@@ -73,7 +74,7 @@ class KernelSvm(Unfitted):
         n_rows, width = measure(rows)
         count = count_blocks(n_rows, 8 * (width + self.n_landmarks))
         dealt = deal(rows.select("id", "label", "features"), count, self.seed)
-        blocks = Blocks(checkpoint(Blocks.pack(dealt, count, embed, ["points", "signs"]).table).persist(), count)
+        blocks = Blocks.pack(dealt, count, embed, ["points", "signs"]).checkpoint().persist()
         try:
             weights = self._minimise(blocks, whitening.shape[1] + 1)
         finally:
@@ -84,10 +85,11 @@ class KernelSvm(Unfitted):
         """The linear classifier's weights. The last is the intercept, which is not penalised."""
         penalty = np.diag(np.r_[np.ones(size - 1), 0.0])
         weights, previous = np.zeros(size), np.inf
-        for _ in range(self.max_iterations):
+        for iteration in range(self.max_iterations):
             loss, curvature, pull = blocks.total(partial(_least_squares_terms, weights), ["points", "signs"])
             objective = self.cost * loss + weights @ penalty @ weights / 2
-            weights = np.linalg.solve(penalty + self.cost * curvature, self.cost * pull)
+            step = np.linalg.solve(penalty + self.cost * curvature, self.cost * pull) - weights
+            weights = weights + step * (OVERSHOOT if iteration else 1.0)
             if previous - objective <= self.tolerance * objective:
                 break
             previous = objective
@@ -98,7 +100,7 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
     return np.exp(-gamma * squared_distances(points, landmarks))
 
 
-def _least_squares_terms(weights: np.ndarray, points: np.ndarray, signs: np.ndarray) -> list[np.ndarray]:
+def _least_squares_terms(weights: np.ndarray, block: int, points: np.ndarray, signs: np.ndarray) -> list[np.ndarray]:
     """A block's loss, and the parabola that touches it from above at ``weights``."""
     shortfall = 1 - signs * (points @ weights)
     size = np.maximum(np.abs(shortfall), KINK_WIDTH)

@@ -1,4 +1,4 @@
-"""The learners that MLlib provides: logistic regression, random forests, and any other classifier."""
+"""The learners that MLlib provides: logistic regression, and an adapter for any of its other classifiers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +40,9 @@ class MLlibClassifier(Unfitted):
     seed: int = 42
 
     def _fit(self, rows: DataFrame) -> MLlibClassifierModel:
-        return _fit_classifier(self.classifier, _vectors(rows, self.seed)[0])
-
-
-def _fit_classifier(classifier: Estimator, vectors: DataFrame) -> MLlibClassifierModel:
-    columns = {"featuresCol": "_vector", "probabilityCol": "_shares", "predictionCol": "", "rawPredictionCol": ""}
-    settings = {classifier.getParam(name): value for name, value in columns.items()}
-    return MLlibClassifierModel(classifier.fit(vectors, settings))
+        columns = {"featuresCol": "_vector", "probabilityCol": "_shares", "predictionCol": "", "rawPredictionCol": ""}
+        settings = {self.classifier.getParam(name): value for name, value in columns.items()}
+        return MLlibClassifierModel(self.classifier.fit(_vectors(rows, self.seed)[0], settings))
 
 
 @dataclass(eq=False)
@@ -61,30 +57,6 @@ class MLlibClassifierModel(Fitted):
         return scored.withColumn("probability", share).drop("_vector", "_shares")
 
 
-@dataclass(eq=False)
-class RandomForest(Unfitted):
-    """Deep trees on bootstrap samples, split by Gini impurity among the square root of the features.
-
-    Trees that grow until they are pure grow with the data. A leaf must therefore hold at least one
-    ``max_leaves``-th of the rows, which bounds the model and changes nothing for fewer rows than that.
-    """
-
-    n_trees: int = 100
-    max_depth: int = 30
-    max_leaves: int = 20_000
-    seed: int = 42
-
-    def _fit(self, rows: DataFrame) -> MLlibClassifierModel:
-        forest = RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="sqrt",
-            minWeightFractionPerNode=1 / self.max_leaves,
-            seed=self.seed,
-        )
-        return _fit_classifier(forest, _vectors(rows, self.seed)[0])
-
-
 @dataclass(eq=False)
 class Logistic(Unfitted):
     """Minimises ``cost`` times the summed log loss plus half the squared coefficients; the intercept is free."""

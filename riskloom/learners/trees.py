@@ -1,12 +1,13 @@
-"""The per-task steps of boosting: choosing one tree's splits from a block, and routing rows through trees.
+"""The per-task steps of the tree learners: choosing one tree's splits from a block, and routing rows.
 
 Trees are arrays indexed by ``[..., node]``. A row at ``node`` moves on to ``left[node]`` if its value of
 ``feature[node]`` is at most ``cut[node]``, and otherwise to ``left[node] + 1``. A leaf has ``left`` 0.
-The gain is the second-order gain of Chen and Guestrin (2016), searched over histograms.
+Boosting uses the second-order gain of Chen and Guestrin (2016), searched over histograms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,14 @@ def shrink(gradient: np.ndarray, l1: float | np.ndarray) -> np.ndarray:
     return gradient - np.minimum(np.maximum(gradient, -l1), l1)
 
 
+def stacked(trees: Sequence[np.ndarray]) -> np.ndarray:
+    """Trees by ``[which, ..., node]`` as one array by ``[which, tree, ..., node]``, padded with unused nodes."""
+    together = np.zeros((3, len(trees), *trees[0].shape[1:-1], max(tree.shape[-1] for tree in trees)), np.int32)
+    for index, tree in enumerate(trees):
+        together[:, index, ..., : tree.shape[-1]] = tree
+    return together
+
+
 def route(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray) -> np.ndarray:
     """The leaf node that each row of ``values`` reaches in each tree, indexed by ``[..., row]``."""
     n_rows, width = values.shape
@@ -143,3 +152,52 @@ def _best_splits(sums: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarr
     # The factor keeps rounding errors from passing as gains.
     gain = scores[np.arange(len(best)), best] - score(*whole[:, :, 0, 0])[0] * (1 + 1e-5)
     return gain, *np.divmod(best, sums.shape[-1])
+
+
+def grow_by_gini(
+    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, n_tried: int, max_depth: int, max_leaves: int, seed: list[int]
+) -> np.ndarray:
+    """Grow a tree level by level until its leaves are pure. Returns ``[feature, cut, left]``.
+
+    Row ``i`` counts ``draws[i]`` times. Each node tries ``n_tried`` random features.
+    """
+    random = np.random.default_rng(seed)
+    rows = np.repeat(np.arange(len(labels)), draws)
+    feature, cut, left = tree = np.zeros((3, 2 * min(max_leaves, len(rows) + 1) - 1), np.intp)
+    node, n_nodes = np.zeros(len(rows), np.intp), 1
+    for _ in range(max_depth):
+        sizes, positives = np.bincount(node), np.bincount(node, labels[rows])
+        mixed = (positives > 0) & (positives < sizes)
+        rows, node, nodes = rows[mixed[node]], node[mixed[node]], np.flatnonzero(mixed)
+        room = (len(left) - n_nodes) // 2
+        if not len(rows) or not room:
+            break
+        tried = random.random((len(nodes), bins.shape[1]), np.float32).argpartition(n_tried - 1)[:, :n_tried]
+        group = (np.cumsum(mixed) - 1)[node]
+        purity, cuts = _purest_cuts(bins[rows, tried[group].T], labels[rows], group, sizes[nodes], positives[nodes])
+        best = purity.argmax(axis=0)
+        # A node that none of its features can split tries others at the next level.
+        chosen = np.flatnonzero(purity.max(axis=0) > 0)
+        chosen = chosen[np.argsort(-sizes[nodes[chosen]], kind="stable")[:room]]
+        split = nodes[chosen]
+        feature[split], cut[split] = tried[chosen, best[chosen]], cuts[best[chosen], chosen]
+        left[split], n_nodes = n_nodes + 2 * np.arange(len(split)), n_nodes + 2 * len(split)
+        node = np.where(left[node] > 0, left[node] + (bins[rows, feature[node]] > cut[node]), node)
+    return tree[:, :n_nodes].astype(np.int32)
+
+
+def _purest_cuts(
+    bins: np.ndarray, labels: np.ndarray, group: np.ndarray, sizes: np.ndarray, positives: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By ``[feature, group]``: the cut with the least Gini impurity, and a score that is 0 if there is no cut."""
+    ordered = np.sort((group * (2 * MAX_BINS) + labels).astype(np.int32) + 2 * bins.astype(np.int32, order="C"))
+    starts, group = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    n_below = np.arange(1, len(group) + 1) - starts[group]
+    n_above = sizes[group] - n_below
+    below = np.cumsum(ordered & 1, axis=1, dtype=np.int32) - (np.cumsum(positives) - positives)[group]
+    purity = below**2 * (1 / n_below) + (positives[group] - below) ** 2 * (1 / np.maximum(n_above, 1))
+    here = (ordered >> 1) & (MAX_BINS - 1)
+    following = np.roll(here, -1, axis=1)
+    # Score and cut share an integer, so that one maximum per group finds both.
+    coded = ((purity * 2**24).astype(np.int64) * MAX_BINS + (here + following) // 2) * ((here < following) & (n_above > 0))
+    return np.divmod(np.maximum.reduceat(coded, starts, axis=1), MAX_BINS)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.examples import standardized
+from riskloom.learners.forest import RandomForest
 from riskloom.learners.kernel_svm import KernelSvm
-from riskloom.learners.mllib import RandomForest
 from riskloom.learners.naive_bayes import GaussianNaiveBayes
 from riskloom.learners.neighbours import NearestNeighbours
 from riskloom.learners.stacking import Stack

@@ -6,8 +6,9 @@ from pyspark.ml.classification import DecisionTreeClassifier
 
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.examples import standardized
+from riskloom.learners.forest import RandomForest
 from riskloom.learners.kernel_svm import KernelSvm
-from riskloom.learners.mllib import Logistic, MLlibClassifier, RandomForest
+from riskloom.learners.mllib import Logistic, MLlibClassifier
 from riskloom.learners.naive_bayes import GaussianNaiveBayes
 from riskloom.learners.neighbours import NearestNeighbours
 from riskloom.learners.selection import SplitCountSelectorModel
@@ -94,7 +95,7 @@ def test_kernel_svm_learns_a_ring_and_calibrates_it(spark):
 
 
 @pytest.mark.parametrize("make", [lambda: RandomForest(n_trees=20), lambda: MLlibClassifier(DecisionTreeClassifier())])
-def test_mllib_learners_find_the_signal(sample, fresh, make):
+def test_a_forest_and_an_mllib_classifier_find_the_signal(sample, fresh, make):
     assert pairwise_auc(fresh[1], by_id(make().fit(sample[2]).transform(fresh[2]), "probability")) > 0.8
 
 
