@@ -250,7 +250,7 @@ def _grow(fits: _Fits, values: np.ndarray, places: dict[int, range], stage: int,
     all_margins = _advanced(state["margins"], state["leaves"], values)
     grown = [[] for _ in places[block]]
     for fit, limits in enumerate(fits.block_limits):
-        rows = state["fitted"][fits.subset[fit]]
+        rows, search = state["fitted"][fits.subset[fit]], searches[fits.subset[fit]]
         labels, margins = state["labels"][rows], all_margins[fit, rows]
         weights = fits.class_weights[fit, labels]
         # Between two of this block's trees come those of the other blocks, so it steps as far as all together.
@@ -258,7 +258,10 @@ def _grow(fits: _Fits, values: np.ndarray, places: dict[int, range], stage: int,
         for trees in grown:
             p = logistic(margins)
             gradients, hessians = weights * (p - labels), weights * p * (1 - p)
-            tree, node = searches[fits.subset[fit]].grow(gradients, hessians, limits)
+            tree, node = search.grow(gradients, hessians, limits)
+            if tree.shape[1] == 1:
+                # All rows together may outweigh the penalties even if this block does not.
+                tree, node = search.grow(gradients, hessians, limits._replace(max_leaves=2, l1=0.0, l2=0.0))
             trees.append(tree)
             step = -shrink(np.bincount(node, gradients), limits.l1) / (np.bincount(node, hessians) + limits.l2 + 1e-12)
             margins += np.clip(pace * step, -1.0, 1.0)[node]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.functions.packed import numbers
+from riskloom.operators.lineage import checkpoint
 from riskloom.operators.scale import ArrayStandardizer
 from riskloom.session import concurrently
 from riskloom.stage import Fitted
@@ -42,6 +43,11 @@ class Assembler(Fitted):
         )
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute a learner's rows once and spread them evenly, since fitting reads them many times."""
+    return checkpoint(rows.repartition("id"))
+
+
 def standardized(learner: Estimator) -> Pipeline:
     """The learner on standardised features. Each fit learns the scaling from its own rows only."""
     return Pipeline(stages=[ArrayStandardizer(), learner])
@@ -88,9 +94,8 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances by ``[point, other]``. They come from a matrix product, so they are rounded."""
-    distances = points @ (-2 * others.T)
-    distances += (points**2).sum(axis=1)[:, None]
-    distances += (others**2).sum(axis=1)
+    left = np.c_[points, (points**2).sum(axis=1), np.ones(len(points))]
+    distances = left @ np.c_[-2 * others, np.ones(len(others)), (others**2).sum(axis=1)].T
     return np.maximum(distances, 0, out=distances)
 
 

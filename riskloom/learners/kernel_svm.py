@@ -1,9 +1,9 @@
 """A support-vector classifier with a radial kernel, at a cost linear in the number of rows.
 
 The kernel is approximated through a fixed number of landmark rows (Williams and Seeger 2001), which
-turns the problem into a linear one. Its hinge loss is minimised by reweighted least squares (Polson and
-Scott 2011): each pass sums one small matrix over all rows. Unlike a quasi-Newton search on a loss with a
-kink, this reaches the same model on every run. Probabilities come from Platt scaling.
+turns the problem into a linear one. That is solved by Newton's method on a smoothed hinge loss (Chapelle
+2007), each pass summing one small matrix over all rows. Unlike a quasi-Newton search on a loss with a kink,
+this takes few passes and reaches the same model on every run. Probabilities come from Platt scaling.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from riskloom.operators.splits import fold_number
 from riskloom.session import ship_package
 from riskloom.stage import Fitted, Unfitted
 
-# The hinge is rounded off within this distance of its kink.
+# The hinge's kink is rounded off over a width that starts at 1 and is halved with each step, down to this.
 KINK_WIDTH = 0.05
-# Any step of less than twice the way to the parabola's lowest point lowers the loss; long ones save passes.
-OVERSHOOT = 1.8
 
 
 @dataclass(eq=False)
@@ -41,8 +39,8 @@ class KernelSvm(Unfitted):
     cost: float = 1.0
     n_landmarks: int = 256
     calibration_folds: int = 3
-    max_iterations: int = 100
-    tolerance: float = 1e-4
+    max_passes: int = 100
+    tolerance: float = 1e-5
     seed: int = 42
 
     def _fit(self, rows: DataFrame) -> KernelSvmModel:
@@ -84,28 +82,33 @@ class KernelSvm(Unfitted):
     def _minimise(self, blocks: Blocks, size: int) -> np.ndarray:
         """The linear classifier's weights. The last is the intercept, which is not penalised."""
         penalty = np.diag(np.r_[np.ones(size - 1), 0.0])
-        weights, previous = np.zeros(size), np.inf
-        for iteration in range(self.max_iterations):
-            loss, curvature, pull = blocks.total(partial(_least_squares_terms, weights), ["points", "signs"])
+        weights = accepted = np.zeros(size)
+        lowest, width = np.inf, 1.0
+        for _ in range(self.max_passes):
+            loss, slope, curvature = blocks.total(partial(_loss_terms, weights, width), ["points", "signs"])
             objective = self.cost * loss + weights @ penalty @ weights / 2
-            step = np.linalg.solve(penalty + self.cost * curvature, self.cost * pull) - weights
-            weights = weights + step * (OVERSHOOT if iteration else 1.0)
-            if previous - objective <= self.tolerance * objective:
-                break
-            previous = objective
-        return weights
+            if objective > lowest:
+                weights = (weights + accepted) / 2
+                continue
+            gradient = self.cost * slope + penalty @ weights
+            step = np.linalg.solve(self.cost * curvature + penalty, gradient)
+            accepted, lowest, weights = weights, objective, weights - step
+            if width == KINK_WIDTH and gradient @ step <= self.tolerance * objective:
+                return weights
+            width = max(KINK_WIDTH, width / 2)
+        return accepted
 
 
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * squared_distances(points, landmarks))
 
 
-def _least_squares_terms(weights: np.ndarray, block: int, points: np.ndarray, signs: np.ndarray) -> list[np.ndarray]:
-    """A block's loss, and the parabola that touches it from above at ``weights``."""
+def _loss_terms(weights: np.ndarray, width: float, block: int, points: np.ndarray, signs: np.ndarray) -> list[np.ndarray]:
+    """A block's smoothed hinge loss, with its first and second derivatives."""
     shortfall = 1 - signs * (points @ weights)
-    size = np.maximum(np.abs(shortfall), KINK_WIDTH)
-    scaled = points / np.sqrt(2 * size)[:, None]
-    return [np.sum((shortfall + size) ** 2 / (4 * size)), scaled.T @ scaled, (signs * (1 / size + 1) / 2) @ points]
+    size = np.hypot(shortfall, width)
+    scaled = points * (width / np.sqrt(2 * size**3))[:, None]
+    return [np.sum(shortfall + size) / 2, (-signs * (1 + shortfall / size) / 2) @ points, scaled.T @ scaled]
 
 
 @dataclass(eq=False)

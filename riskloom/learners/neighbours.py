@@ -28,10 +28,10 @@ MIN_CELLS = 16
 MAX_CENTRE_VALUES = 2_000_000
 REFINEMENTS = 2
 MIN_TASKS = 8
-DISTANCES_PER_TASK = 500_000_000
+DISTANCES_PER_TASK = 200_000_000
 _MEETING = ("cell", "tile", "lane")
 _CANDIDATES = "query bigint, distance double, id bigint, label int"
-_DISTANCES_AT_ONCE = 1 << 20
+_DISTANCES_AT_ONCE = 1 << 19
 # Covers the rounding error of distances that are computed by matrix product.
 _SLACK = 1e-9
 
@@ -50,7 +50,8 @@ class NearestNeighbours(Unfitted):
         ship_package(rows.sparkSession)
         # Of identical rows only the first k can be anyone's neighbours. Spark applies this limit before
         # the shuffle too, so a huge group of copies never meets in one task.
-        copy_number = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+        fingerprint = F.xxhash64("features"), F.xxhash64(F.lit("second half"), F.reverse("features"))
+        copy_number = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("id"))
         rows = rows.select("id", "label", "features", copy_number.alias("copy"))
         rows = checkpoint(rows.where(F.col("copy") <= self.k).drop("copy"))
         n_rows, width = measure(rows)
@@ -219,8 +220,11 @@ def _search_tile(k: int, queries: pa.Table, known: pa.Table) -> pa.Table:
         slack = _SLACK * (1 + (asking**2).sum(axis=1) + (points**2).sum(axis=1).max())
         for piece in _in_pieces(len(asking), len(points)):
             squared = squared_distances(asking[piece], points)
-            limit = np.minimum(np.partition(squared, last, axis=1)[:, last], radius[piece] ** 2) + slack[piece]
-            query, row = np.nonzero(squared <= limit[:, None])
+            near = squared <= (radius[piece] ** 2 + slack[piece])[:, None]
+            crowded = np.flatnonzero(np.count_nonzero(near, axis=1) > 4 * k)
+            kth = np.partition(squared[crowded], last, axis=1)[:, last]
+            near[crowded] = squared[crowded] <= (kth + slack[piece][crowded])[:, None]
+            query, row = np.divmod(np.flatnonzero(near), len(points))
             distance = np.sqrt(((asking[piece][query] - points[row]) ** 2).sum(axis=1))
             best = np.lexsort((ids[row], distance, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
             found.append((query[best] + piece.start, row[best], distance[best]))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import name_at, numeric_columns
-from riskloom.learners.examples import Assembler, standardized
+from riskloom.learners.examples import Assembler, materialise, standardized
 from riskloom.learners.kernel_svm import KernelSvm
 from riskloom.learners.mllib import Logistic
 from riskloom.learners.naive_bayes import GaussianNaiveBayes
@@ -26,7 +26,6 @@ from riskloom.learners.tuning import Trial, best
 from riskloom.learners.validation import cross_validate
 from riskloom.operators.encode import LabelEncoder
 from riskloom.operators.impute import SentinelsAsNull, TieredImputer
-from riskloom.operators.lineage import checkpoint
 from riskloom.operators.splits import holdout_flag
 from riskloom.plans.presets import MODELS, Models
 from riskloom.plans.tables import APPLICANT, NOT_FEATURES, SENTINELS, SIDE, TARGET, TEST, TRAIN, open_catalog
@@ -61,7 +60,7 @@ class _Inputs(NamedTuple):
 def _inputs(spark: SparkSession, data_dir: str) -> _Inputs:
     catalog = open_catalog(spark, data_dir)
     preparation = fit_numeric_inputs(catalog[TRAIN])
-    return _Inputs(catalog, preparation, checkpoint(preparation.transform(catalog[TRAIN])))
+    return _Inputs(catalog, preparation, materialise(preparation.transform(catalog[TRAIN])))
 
 
 def _score_with_holdout(inputs: _Inputs, learner: Estimator, *scores: str) -> tuple[Transformer, DataFrame]:

@@ -56,9 +56,7 @@ def ship_package(spark: SparkSession) -> None:
                     pending += [(child, f"{name}/{child.name}") for child in entry.iterdir()]
                 elif name.endswith(".py"):
                     archive.writestr(name, entry.read_bytes())
-        path = new_folder(spark, __package__) + ".zip"
-        write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(write_bytes(spark, new_folder(spark, __package__) + ".zip", content.getvalue()))
         _shipped_to.add(context.applicationId)
 
 

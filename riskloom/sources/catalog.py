@@ -81,8 +81,9 @@ class Catalog:
         return self._conform(name, read_csv(self.spark, path, None if self.infer_types else self.specs[name].types))
 
     def _conform(self, name: str, table: DataFrame) -> DataFrame:
-        """Check the keys, and widen columns that were narrowed for storage to their declared types."""
-        spec = self.specs[name]
+        """Put the names in lower case, check the keys, and widen narrowed columns to their declared types."""
+        spec, lower_case = self.specs[name], [column.lower() for column in table.columns]
+        table = table if table.columns == lower_case else table.toDF(*lower_case)
         absent = [key for key in spec.keys if key not in table.columns]
         if absent:
             raise MissingInputError(f"table {name} lacks the key column {', '.join(absent)}")

@@ -7,23 +7,36 @@ loads like any built-in stage, alone or inside a ``pyspark.ml.Pipeline``.
 from __future__ import annotations
 
 import dataclasses
+import io
+import json
 from itertools import count
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.param import Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
-from riskloom.sources.folders import is_complete
+from riskloom.sources.folders import is_complete, read_bytes, write_bytes
+
+_METADATA = "metadata/part-00000"
+_STAGE_CLASSES: dict[str, type] = {}
 
 
 class IncompleteModelError(ValueError):
     """The folder holds no stage, or one whose saving was cut short."""
 
 
+def _class_name(stage_class: type) -> str:
+    return f"{stage_class.__module__}.{stage_class.__name__}"
+
+
 class _Stage(MLWritable, MLReadable):
+    def __init_subclass__(cls) -> None:
+        super().__init_subclass__()
+        _STAGE_CLASSES[_class_name(cls)] = cls
+
     def __post_init__(self) -> None:
         Params.__init__(self)
 
@@ -44,7 +57,7 @@ class Fitted(_Stage, Model):
 
 
 class _StageWriter(MLWriter):
-    """Writes nested stages and tables first and the metadata last, so the metadata proves completeness."""
+    """Writes arrays and tables first and Spark ML's metadata last, so the metadata proves completeness."""
 
     def __init__(self, stage: _Stage):
         super().__init__()
@@ -52,24 +65,34 @@ class _StageWriter(MLWriter):
         self.part_numbers = count()
 
     def saveImpl(self, path: str) -> None:
-        fields = {f.name: self._pack(getattr(self.stage, f.name), path) for f in dataclasses.fields(self.stage)}
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"fields": fields})
+        metadata = self._pack(self.stage, path) | {"uid": self.stage.uid, "paramMap": {}}
+        write_bytes(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata).encode())
+        write_bytes(self.sparkSession, f"{path}/metadata/_SUCCESS", b"")
 
     def _pack(self, value: Any, path: str) -> Any:
-        if isinstance(value, (list, tuple)):
-            return [self._pack(item, path) for item in value]
-        if isinstance(value, dict):
-            return {"mapping": {key: self._pack(item, path) for key, item in value.items()}}
-        if isinstance(value, np.ndarray):
-            return {"array": value.ravel().tolist(), "dtype": value.dtype.name, "shape": value.shape}
-        if isinstance(value, DataFrame):
-            part = f"table-{next(self.part_numbers)}"
-            value.write.parquet(f"{path}/{part}")
-            return {"table": part}
-        if isinstance(value, MLWritable):
-            part = f"stage-{next(self.part_numbers)}"
-            value.write().session(self.sparkSession).save(f"{path}/{part}")
-            return {"stage": part}
+        match value:
+            case list() | tuple():
+                return [self._pack(item, path) for item in value]
+            case dict():
+                return {"mapping": {key: self._pack(item, path) for key, item in value.items()}}
+            case _Stage():
+                fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+                return {"class": _class_name(type(value)), "fields": self._pack(fields, path)}
+            case PipelineModel():
+                return {"pipeline": self._pack(value.stages, path)}
+            case np.ndarray():
+                part, content = f"array-{next(self.part_numbers)}.npz", io.BytesIO()
+                np.savez_compressed(content, array=value)
+                write_bytes(self.sparkSession, f"{path}/{part}", content.getvalue())
+                return {"array": part}
+            case DataFrame():
+                part = f"table-{next(self.part_numbers)}"
+                value.write.parquet(f"{path}/{part}")
+                return {"table": part}
+            case MLWritable():
+                part = f"stage-{next(self.part_numbers)}"
+                value.save(f"{path}/{part}")
+                return {"stage": part}
         return value
 
 
@@ -81,8 +104,10 @@ class _StageReader(MLReader):
     def load(self, path: str) -> _Stage:
         if not is_complete(self.sparkSession, f"{path}/metadata"):
             raise IncompleteModelError(f"{path} holds no completely saved {self.stage_class.__name__}")
-        fields = DefaultParamsReader.loadMetadata(path, self.sparkSession)["fields"]
-        return self.stage_class(**{name: self._unpack(value, path) for name, value in fields.items()})
+        stage = self._unpack(json.loads(read_bytes(self.sparkSession, f"{path}/{_METADATA}")), path)
+        if not isinstance(stage, self.stage_class):
+            raise TypeError(f"{path} holds a {type(stage).__name__}, not a {self.stage_class.__name__}")
+        return stage
 
     def _unpack(self, value: Any, path: str) -> Any:
         match value:
@@ -90,8 +115,12 @@ class _StageReader(MLReader):
                 return [self._unpack(item, path) for item in value]
             case {"mapping": mapping}:
                 return {key: self._unpack(item, path) for key, item in mapping.items()}
-            case {"array": items, "dtype": dtype, "shape": shape}:
-                return np.array(items, dtype).reshape(shape)
+            case {"class": name, "fields": fields}:
+                return _STAGE_CLASSES[name](**self._unpack(fields, path))
+            case {"pipeline": stages}:
+                return PipelineModel(self._unpack(stages, path))
+            case {"array": part}:
+                return np.load(io.BytesIO(read_bytes(self.sparkSession, f"{path}/{part}")))["array"]
             case {"table": part}:
                 return self.sparkSession.read.parquet(f"{path}/{part}")
             case {"stage": part}:

@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.learners.examples import standardized
+from riskloom.learners.examples import materialise, standardized
 from riskloom.learners.mllib import Logistic
 from riskloom.operators.encode import LabelEncoder
 from riskloom.operators.impute import TieredImputer
@@ -87,7 +87,7 @@ def stream_score_applications(spark: SparkSession, data_dir: str, output_dir: st
 
     def fit() -> list[Transformer]:
         inputs = fit_numeric_inputs(catalog[TRAIN])
-        return [*inputs.stages, *standardized(Logistic()).fit(inputs.transform(catalog[TRAIN])).stages]
+        return [*inputs.stages, *standardized(Logistic()).fit(materialise(inputs.transform(catalog[TRAIN]))).stages]
 
     scored = PinnedStages.load_or_fit(f"{output_dir}/scoring_model", fit).transform(catalog.stream(TEST))
     return append_rows(scored.selectExpr(f"id AS {APPLICANT}", "probability"), output_dir, "predictions")
