@@ -16,7 +16,9 @@ from riskloom.streaming import applications, histories
 
 log = logging.getLogger(__name__)
 
-JOB_MODULES = (scoring, matrices, history, refresh, intake, profiling, preparation, features, modelling, applications, histories)
+JOB_MODULES = (
+    scoring, matrices, history, refresh, intake, profiling, preparation, features, modelling, applications, histories
+)
 
 # The job parameters that can be set from the command line.
 OPTIONS = {
@@ -49,10 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of the input tables, as Parquet or headed CSV")
         command.add_argument("output_dir", help="the folder for all that the job writes")
-        for option in OPTIONS.keys() & inspect.signature(job).parameters.keys():
+        for option in sorted(OPTIONS.keys() & inspect.signature(job).parameters.keys()):
             command.add_argument("--" + option.replace("_", "-"), **OPTIONS[option])
     return parser
 

@@ -50,7 +50,8 @@ def bin_rows(rows: DataFrame, subsets: Sequence[Column], n_blocks: Callable[[int
     count = n_blocks(n_rows, width)
     dealt = checkpoint(deal(rows, count, seed))
     edges = _edges(dealt, count, width)
-    return BinnedRows(Blocks.pack(dealt, count, partial(_bin, edges), BINNED), edges, n_rows, np.reshape(sizes, (-1, 2)))
+    blocks = Blocks.pack(dealt, count, partial(_bin, edges), BINNED)
+    return BinnedRows(blocks, edges, n_rows, np.reshape(sizes, (-1, 2)))
 
 
 def _edges(dealt: DataFrame, count: int, width: int) -> np.ndarray:

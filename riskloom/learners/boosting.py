@@ -20,28 +20,27 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.learners import boosting_tasks as tasks
 from riskloom.learners.binned import BINNED, bin_rows
-from riskloom.learners.blocks import Arrays, count_blocks
+from riskloom.learners.blocks import count_blocks
 from riskloom.learners.boosted_model import BoostedTreesModel
-from riskloom.learners.examples import logistic
-from riskloom.learners.trees import MIN_HESSIAN, Limits, SplitSearch, route, shrink, stacked
+from riskloom.learners.trees import MIN_HESSIAN, Limits, is_leaf, leaf_numbers, shrink, stacked
 from riskloom.operators.lineage import checkpoint
 from riskloom.stage import Unfitted
 
 PROPOSERS = 8
-STAGES_PER_CHECKPOINT = 8
+RUNS_PER_CHECKPOINT = 8
+# A run is as many trees as keep the leaves that a block holds per row, over all fits, below this.
+MAX_ROUTES = 2_048
 # Bounds on the pairs of leaves, and on the pairs of trees times rows, that a task sums in one pass.
 MAX_LEAF_PAIRS = 500_000
 MAX_PAIR_WORK = 12_000_000
 
-_STATE = (*BINNED, "margins", "leaves")
-
 
 @dataclass(eq=False)
 class BoostedTrees(Unfitted):
@@ -71,8 +70,12 @@ class BoostedTrees(Unfitted):
     def fit_subsets(self, rows: DataFrame, subsets: Sequence[Column]) -> list[BoostedTreesModel]:
         """One model per subset of the rows."""
         with closing(_Boosting(rows, [self], subsets)) as boosting:
-            stages = list(boosting.stages())
-        feature, cut, left, value, n_rows = (np.concatenate(arrays) for arrays in zip(*stages))
+            runs = list(boosting.runs())
+        n_nodes = max(run[0].shape[-1] for run in runs)
+        feature, cut, left, value, n_rows = (
+            np.concatenate([np.pad(part, [(0, 0), (0, 0), (0, n_nodes - part.shape[-1])]) for part in parts])
+            for parts in zip(*runs)
+        )
         trees = feature, boosting.binned.thresholds(feature, cut), left, value, n_rows
         return [
             BoostedTreesModel(len(boosting.binned.edges), float(start), *(array[:, fit] for array in trees))
@@ -93,106 +96,95 @@ def score_left_out(rows: DataFrame, learners: Sequence[BoostedTrees], subsets: S
     The result is ``(learner, subset, label, margin)``, by position in the arguments. No model is kept.
     """
     with closing(_Boosting(rows, learners, subsets)) as boosting:
-        for _ in boosting.stages():
+        for _ in boosting.runs():
             pass
         margins = checkpoint(boosting.left_out_margins())
-    return margins.selectExpr(f"int(fit div {len(subsets)}) AS learner", f"fit % {len(subsets)} AS subset", "label", "margin")
-
-
-class _Fits(NamedTuple):
-    """What the tasks know about the fits. Every field has one entry per fit."""
-
-    subset: np.ndarray
-    class_weights: np.ndarray
-    start: np.ndarray
-    rate: np.ndarray
-    block_limits: list[Limits]
-
-    def weights(self, labels: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-        """Row weights by ``[fit, row]``; zero outside a fit's subset."""
-        return self.class_weights[:, labels] * fitted[self.subset]
+    learner, subset = f"int(fit div {len(subsets)}) AS learner", f"fit % {len(subsets)} AS subset"
+    return margins.selectExpr(learner, subset, "label", "margin")
 
 
 class _Boosting:
-    """Several fits in progress over one cached set of blocks.
-
-    A block holds its rows' ``bins`` and ``labels``, which subsets they are ``fitted`` in, their
-    ``margins`` before the latest stage, and the ``leaves`` they reach in that stage's trees.
-    """
+    """Every learner being fitted on every subset, over one cached set of blocks."""
 
     def __init__(self, rows: DataFrame, learners: Sequence[BoostedTrees], subsets: Sequence[Column]):
         if not can_share_passes(learners):
             raise ValueError("fits that share passes need the same n_trees, seed, trees_per_stage and tolerance")
         self.settings = learners[0]
         self.learners = [learner for learner in learners for _ in subsets]
-        state_bytes = len(self.learners) * (8 + self.settings.trees_per_stage)
+        n_fits = len(self.learners)
+        self.run_length = min(self.settings.trees_per_stage, max(1, MAX_ROUTES // n_fits))
+        state_bytes = n_fits * (8 + self.run_length)
         self.binned = bin_rows(rows, subsets, lambda n, width: count_blocks(n, width + state_bytes), self.settings.seed)
         self.fits = _describe_fits(self.learners, self.binned.class_sizes, self.binned.blocks.count)
-        self.values = np.zeros((0, len(self.learners), 1))
-        self.blocks = self.binned.blocks.map(partial(_first_state, self.fits.start), BINNED, _STATE).checkpoint().persist()
+        self.values = np.zeros((0, n_fits, 1))
+        self.n_runs = 0
+        first_state = self.binned.blocks.map(partial(tasks.first_state, self.fits), BINNED, tasks.STATE)
+        self.blocks = first_state.checkpoint().persist()
 
     def close(self) -> None:
         self.blocks.table.unpersist()
 
-    def stages(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Fit stage after stage, yielding ``feature, cut, left, value, n_rows`` by ``[tree, fit, node]``."""
+    def runs(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Fit all the trees, yielding ``feature, cut, left, value, n_rows`` by ``[tree, fit, node]`` in runs."""
         n_trees, per_stage = self.settings.n_trees, self.settings.trees_per_stage
-        for stage, first in enumerate(range(0, n_trees, per_stage)):
-            feature, cut, left = self._propose(stage, min(per_stage, n_trees - first))
-            earlier = self.blocks.table
-            try:
-                self._enter(stage, feature, cut, left)
-                n_rows = self._fit_leaves(len(left), (left.shape[-1] + 1) // 2)
-            finally:
-                earlier.unpersist()
-            by_node = [np.take_along_axis(a, _leaf_numbers(left), -1) * _is_leaf(left) for a in (self.values, n_rows)]
-            padding = [(0, 0), (0, 0), (0, 2 * max(f.max_leaves for f in self.fits.block_limits) - 1 - left.shape[-1])]
-            yield tuple(np.pad(array, padding) for array in (feature, cut, left, *by_node))
+        for stage, done in enumerate(range(0, n_trees, per_stage)):
+            trees = self._propose(stage, min(per_stage, n_trees - done))
+            for first in range(0, trees.shape[1], self.run_length):
+                yield self._fit_run(trees[:, first : first + self.run_length])
 
     def left_out_margins(self) -> DataFrame:
         """``(fit, label, margin)`` for each row and each fit that did not see it."""
-        return self.blocks.unpack(partial(_left_out, self.fits, self.values), _STATE[1:], "fit int, label int, margin double")
+        margins = partial(tasks.left_out_margins, self.fits, self.values)
+        return self.blocks.unpack(margins, tasks.STATE_WITHOUT_BINS, "fit int, label int, margin double")
 
     def _propose(self, stage: int, n_trees: int) -> np.ndarray:
         """Gather the stage's trees from the blocks whose turn it is, interleaving them."""
         turn = min(PROPOSERS, self.blocks.count, n_trees)
         places = {(stage * turn + i) % self.blocks.count: range(i, n_trees, turn) for i in range(turn)}
-        proposals = self.blocks.ask(partial(_grow, self.fits, self.values, places, stage), _STATE, list(places))
+        propose = partial(tasks.propose, self.fits, self.values, places, stage)
+        proposals = self.blocks.ask(propose, tasks.STATE, only=list(places))
         trees = {place: tree for block, grown in proposals.items() for place, tree in zip(places[block], grown)}
         return stacked([trees[place] for place in range(n_trees)])
 
-    def _enter(self, stage: int, feature: np.ndarray, cut: np.ndarray, left: np.ndarray) -> None:
-        """Add the finished stage to the margins, and route every row through the new trees."""
-        blocks = self.blocks.map(partial(_next_state, self.values, feature, cut, left), _STATE, _STATE)
-        self.blocks = (blocks if (stage + 1) % STAGES_PER_CHECKPOINT else blocks.checkpoint()).persist()
-
-    def _fit_leaves(self, n_trees: int, n_leaves: int) -> np.ndarray:
-        """Solve ``self.values`` by ``[tree, fit, leaf]``, and return the leaves' numbers of rows.
+    def _fit_run(self, trees: np.ndarray) -> tuple[np.ndarray, ...]:
+        left, earlier = trees[2], self.blocks
+        self.n_runs += 1
+        try:
+            routed = earlier.map(partial(tasks.next_state, self.values, trees), tasks.STATE, tasks.STATE)
+            self.blocks = (routed if self.n_runs % RUNS_PER_CHECKPOINT else routed.checkpoint()).persist()
+            self.values, n_rows = self._solve_leaves(len(left), (left.shape[-1] + 1) // 2)
+        finally:
+            earlier.table.unpersist()
+        by_node = (np.take_along_axis(by_leaf, leaf_numbers(left), -1) for by_leaf in (self.values, n_rows))
+        return *trees, *(np.where(is_leaf(left), array, 0) for array in by_node)
+
+    def _solve_leaves(self, n_trees: int, n_leaves: int) -> tuple[np.ndarray, np.ndarray]:
+        """The routed trees' leaf values and numbers of rows, by ``[tree, fit, leaf]``.
 
         A tree is settled once the trees before it have stopped moving, so each pass settles at least one.
         """
         n_fits = len(self.learners)
-        self.values = values = np.zeros((n_trees, n_fits, n_leaves))
-        n_rows = np.zeros(values.shape, np.int64)
+        values, n_rows = (np.zeros((n_trees, n_fits, n_leaves), kind) for kind in (float, np.int64))
         l1, l2 = np.array([[learner.l1, learner.l2] for learner in self.learners]).T[:, :, None]
-        pairs = min(MAX_LEAF_PAIRS / n_leaves**2, MAX_PAIR_WORK * self.blocks.count / self.binned.n_rows) / n_fits
-        window = max(1, int(np.sqrt(2 * pairs)))
+        pairs = min(MAX_LEAF_PAIRS / n_leaves**2, MAX_PAIR_WORK * self.blocks.count / self.binned.n_rows)
+        window = max(1, int(np.sqrt(2 * pairs / n_fits)))
         settled = 0
         while settled < n_trees:
             end = min(settled + window, n_trees)
-            sums, *responses = self.blocks.total(partial(_leaf_sums, self.fits, values[:end], settled), _STATE[1:])
+            leaf_sums = partial(tasks.leaf_sums, self.fits, values[:end], settled)
+            sums, *responses = self.blocks.total(leaf_sums, tasks.STATE_WITHOUT_BINS)
             moves = np.zeros((n_fits, end - settled, n_leaves))
             for i, ((gradient, hessian, count), response) in enumerate(zip(sums, responses)):
                 gradient = gradient + (response @ moves[:, :i].reshape(n_fits, -1, 1))[..., 0]
-                value = -self.fits.rate[:, None] * shrink(gradient, l1) / np.maximum(hessian + l2, MIN_HESSIAN)
+                value = self.fits.rate[:, None] * shrink(-gradient, l1) / np.maximum(hessian + l2, MIN_HESSIAN)
                 moves[:, i] = value - values[settled + i]
                 values[settled + i], n_rows[settled + i] = value, count
             still = np.abs(moves).max(axis=(0, 2)) < self.settings.tolerance
             settled = end if still.all() else settled + 1 + int(still.argmin())
-        return n_rows
+        return values, n_rows
 
 
-def _describe_fits(learners: Sequence[BoostedTrees], class_sizes: np.ndarray, n_blocks: int) -> _Fits:
+def _describe_fits(learners: Sequence[BoostedTrees], class_sizes: np.ndarray, n_blocks: int) -> tasks.Fits:
     subset = np.arange(len(learners)) % len(class_sizes)
     # Half a row stands in for an absent class, which keeps weights and margins finite.
     sizes = np.maximum(class_sizes, 0.5)[subset]
@@ -206,96 +198,10 @@ def _describe_fits(learners: Sequence[BoostedTrees], class_sizes: np.ndarray, n_
         )
         for each in learners
     ]
-    return _Fits(
+    return tasks.Fits(
         subset,
         np.where(balanced[:, None], sizes.sum(axis=1, keepdims=True) / (2 * sizes), 1.0),
         np.where(balanced, 0.0, np.log(sizes[:, 1] / sizes[:, 0])),
         np.array([learner.learning_rate for learner in learners]),
         limits,
     )
-
-
-def _is_leaf(left: np.ndarray) -> np.ndarray:
-    """False for inner nodes, and for the padding beyond a tree's last node."""
-    return (left == 0) & (np.arange(left.shape[-1]) <= 2 * (left > 0).sum(axis=-1, keepdims=True))
-
-
-def _leaf_numbers(left: np.ndarray) -> np.ndarray:
-    return np.maximum(np.cumsum(_is_leaf(left), axis=-1) - 1, 0)
-
-
-def _first_state(start: np.ndarray, block: int, **binned) -> Arrays:
-    margins = np.repeat(start[:, None], len(binned["labels"]), axis=1)
-    return binned | {"margins": margins, "leaves": np.zeros((0, *margins.shape), np.uint8)}
-
-
-def _advanced(margins: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The margins by ``[fit, row]`` after the trees whose ``values`` are given."""
-    margins = margins.copy()
-    first_leaf = np.arange(values.shape[1])[:, None] * values.shape[2]
-    for tree_leaves, tree_values in zip(leaves, values):
-        margins += tree_values.ravel()[first_leaf + tree_leaves]
-    return margins
-
-
-def _next_state(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray, block: int, **state) -> Arrays:
-    numbers = _leaf_numbers(left)
-    leaves = np.take_along_axis(numbers.astype(np.min_scalar_type(numbers.max())), route(state["bins"], feature, cut, left), -1)
-    return state | {"margins": _advanced(state["margins"], state["leaves"], values), "leaves": leaves}
-
-
-def _grow(fits: _Fits, values: np.ndarray, places: dict[int, range], stage: int, block: int, **state) -> list[np.ndarray]:
-    """Propose this block's trees of a stage, each as ``feature, cut, left`` by ``[fit, node]``."""
-    searches = [SplitSearch(state["bins"][rows], stage + block) for rows in state["fitted"]]
-    all_margins = _advanced(state["margins"], state["leaves"], values)
-    grown = [[] for _ in places[block]]
-    for fit, limits in enumerate(fits.block_limits):
-        rows, search = state["fitted"][fits.subset[fit]], searches[fits.subset[fit]]
-        labels, margins = state["labels"][rows], all_margins[fit, rows]
-        weights = fits.class_weights[fit, labels]
-        # Between two of this block's trees come those of the other blocks, so it steps as far as all together.
-        pace = 1 - (1 - min(fits.rate[fit], 1.0)) ** len(places)
-        for trees in grown:
-            p = logistic(margins)
-            gradients, hessians = weights * (p - labels), weights * p * (1 - p)
-            tree, node = search.grow(gradients, hessians, limits)
-            if tree.shape[1] == 1:
-                # All rows together may outweigh the penalties even if this block does not.
-                tree, node = search.grow(gradients, hessians, limits._replace(max_leaves=2, l1=0.0, l2=0.0))
-            trees.append(tree)
-            step = -shrink(np.bincount(node, gradients), limits.l1) / (np.bincount(node, hessians) + limits.l2 + 1e-12)
-            margins += np.clip(pace * step, -1.0, 1.0)[node]
-    return [stacked(trees) for trees in grown]
-
-
-def _leaf_sums(fits: _Fits, values: np.ndarray, settled: int, block: int, **state) -> list[np.ndarray]:
-    """One block's part of a Newton step on the trees after the ``settled`` ones.
-
-    First come gradient, hessian and row count by ``[tree, which, fit, leaf]``. Then, for each tree, comes
-    the response of its leaves to the leaves of the unsettled trees before it, by ``[fit, leaf, earlier]``.
-    """
-    labels, leaves = state["labels"], state["leaves"]
-    _, n_fits, n_leaves = values.shape
-    weights = fits.weights(labels, state["fitted"])
-    margins = _advanced(state["margins"], leaves, values[:settled])
-    first_leaf = np.arange(n_fits)[:, None] * n_leaves
-    earlier = leaves[settled : len(values) - 1] + (np.arange(len(values) - 1 - settled) * n_leaves)[:, None, None]
-    sums, responses = [], []
-    for i, tree in enumerate(range(settled, len(values))):
-        leaf = first_leaf + leaves[tree]
-        p, step = logistic(margins), values[tree].ravel()[leaf]
-        terms = weights * (p - labels), weights * p * (1 - p), weights > 0
-        sums.append([np.bincount(leaf.ravel(), term.ravel(), n_fits * n_leaves) for term in terms])
-        # A shift of the margin changes the gradient by the hessian, and the leaf's divisor by the third derivative.
-        sensitivity = terms[1] * (1 + step * (1 - 2 * p) / fits.rate[:, None])
-        pair = leaf * (i * n_leaves) + earlier[:i]
-        response = np.bincount(pair.ravel(), np.tile(sensitivity.ravel(), i), n_fits * n_leaves * i * n_leaves)
-        responses.append(response.astype(np.float32).reshape(n_fits, n_leaves, i * n_leaves))
-        margins += step
-    return [np.reshape(sums, (-1, 3, n_fits, n_leaves)), *responses]
-
-
-def _left_out(fits: _Fits, values: np.ndarray, **state) -> Arrays:
-    fit, row = np.nonzero(~state["fitted"][fits.subset])
-    margins = _advanced(state["margins"], state["leaves"], values)
-    return {"fit": fit.astype(np.int32), "label": state["labels"][row].astype(np.int32), "margin": margins[fit, row]}

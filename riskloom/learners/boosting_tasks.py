@@ -1,0 +1,113 @@
+"""What a task does with one block during boosting.
+
+Besides its binned rows, a block holds ``margins``, by ``[fit, row]``, and ``leaves``, by ``[tree, fit, row]``:
+the leaf that each row reaches in the latest run of trees. Those trees' ``values``, by ``[tree, fit, leaf]``,
+come with each pass and are not yet part of the margins.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from riskloom.learners.binned import BINNED
+from riskloom.learners.blocks import Arrays
+from riskloom.learners.examples import logistic
+from riskloom.learners.trees import Limits, SplitSearch, leaf_numbers, route, shrink, stacked
+
+STATE = (*BINNED, "margins", "leaves")
+STATE_WITHOUT_BINS = STATE[1:]
+
+
+class Fits(NamedTuple):
+    """What the tasks know about the fits. Every field has one entry per fit."""
+
+    subset: np.ndarray
+    class_weights: np.ndarray
+    start: np.ndarray
+    rate: np.ndarray
+    block_limits: list[Limits]
+
+
+def _margins_after(state: Arrays, values: np.ndarray) -> np.ndarray:
+    margins = state["margins"].copy()
+    first_leaf = np.arange(values.shape[1])[:, None] * values.shape[2]
+    for tree_leaves, tree_values in zip(state["leaves"], values):
+        margins += tree_values.ravel()[first_leaf + tree_leaves]
+    return margins
+
+
+def first_state(fits: Fits, block: int, **binned: np.ndarray) -> Arrays:
+    """The block before any tree."""
+    margins = np.repeat(fits.start[:, None], len(binned["labels"]), axis=1)
+    return binned | {"margins": margins, "leaves": np.zeros((0, *margins.shape), np.uint8)}
+
+
+def next_state(values: np.ndarray, trees: np.ndarray, block: int, **state: np.ndarray) -> Arrays:
+    """Add the finished run to the margins, and route the rows through the next ``trees``."""
+    numbers = leaf_numbers(trees[2])
+    leaves = np.take_along_axis(numbers.astype(np.min_scalar_type(numbers.max())), route(state["bins"], *trees), -1)
+    return state | {"margins": _margins_after(state, values), "leaves": leaves}
+
+
+def propose(
+    fits: Fits, values: np.ndarray, places: dict[int, range], stage: int, block: int, **state: np.ndarray
+) -> list[np.ndarray]:
+    """Grow a tree per fit for each of this block's ``places`` in the stage, by boosting on the block alone."""
+    searches = [SplitSearch(state["bins"][rows], shift=stage + block) for rows in state["fitted"]]
+    all_margins = _margins_after(state, values)
+    grown = [[] for _ in places[block]]
+    for fit, limits in enumerate(fits.block_limits):
+        rows, search = state["fitted"][fits.subset[fit]], searches[fits.subset[fit]]
+        labels, margins = state["labels"][rows], all_margins[fit, rows]
+        weights = fits.class_weights[fit, labels]
+        # Between two of this block's trees come those of the other blocks, so it steps as far as all together.
+        pace = 1 - (1 - min(fits.rate[fit], 1.0)) ** len(places)
+        for trees in grown:
+            p = logistic(margins)
+            gradients, hessians = weights * (p - labels), weights * p * (1 - p)
+            tree, node = search.grow(gradients, hessians, limits)
+            if tree.shape[1] == 1:
+                # All rows together may outweigh the penalties even if this block does not.
+                tree, node = search.grow(gradients, hessians, limits._replace(max_leaves=2, l1=0.0, l2=0.0))
+            trees.append(tree)
+            step = -shrink(np.bincount(node, gradients), limits.l1) / (np.bincount(node, hessians) + limits.l2 + 1e-12)
+            margins += np.clip(pace * step, -1.0, 1.0)[node]
+    return [stacked(trees) for trees in grown]
+
+
+def leaf_sums(fits: Fits, values: np.ndarray, settled: int, block: int, **state: np.ndarray) -> list[np.ndarray]:
+    """This block's part of a Newton step on the trees after the ``settled`` ones.
+
+    First come gradient, hessian and row count by ``[tree, which, fit, leaf]``. Then, for each tree, comes
+    the response of its leaves to the leaves of the unsettled trees before it, by ``[fit, leaf, earlier]``.
+    """
+    labels, leaves = state["labels"], state["leaves"][settled : len(values)]
+    _, n_fits, n_leaves = values.shape
+    weights = fits.class_weights[:, labels] * state["fitted"][fits.subset]
+    margins = _margins_after(state, values[:settled])
+    first_leaf = np.arange(n_fits)[:, None] * n_leaves
+    earlier = leaves[:-1] + np.arange(len(leaves) - 1)[:, None, None] * n_leaves
+    sums, responses = [], []
+    for tree, tree_values in enumerate(values[settled:]):
+        leaf = first_leaf + leaves[tree]
+        p, step = logistic(margins), tree_values.ravel()[leaf]
+        gradients, hessians = weights * (p - labels), weights * p * (1 - p)
+        terms = gradients, hessians, weights > 0
+        sums.append([np.bincount(leaf.ravel(), term.ravel(), n_fits * n_leaves) for term in terms])
+        # A shift of the margin changes the gradient by the hessian, and the leaf's divisor by the third derivative.
+        sensitivity = hessians * (1 + step * (1 - 2 * p) / fits.rate[:, None])
+        n_earlier = tree * n_leaves
+        pair = leaf * n_earlier + earlier[:tree]
+        response = np.bincount(pair.ravel(), np.tile(sensitivity.ravel(), tree), n_fits * n_leaves * n_earlier)
+        responses.append(response.astype(np.float32).reshape(n_fits, n_leaves, n_earlier))
+        margins += step
+    return [np.reshape(sums, (-1, 3, n_fits, n_leaves)), *responses]
+
+
+def left_out_margins(fits: Fits, values: np.ndarray, **state: np.ndarray) -> Arrays:
+    """``fit``, ``label`` and ``margin`` for each row and each fit that did not see it."""
+    fit, row = np.nonzero(~state["fitted"][fits.subset])
+    margins = _margins_after(state, values)
+    return {"fit": fit.astype(np.int32), "label": state["labels"][row].astype(np.int32), "margin": margins[fit, row]}

@@ -71,10 +71,14 @@ def measure(rows: DataFrame) -> tuple[int, int]:
     return n_rows, width
 
 
-def random_rows(rows: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The features of ``count`` random rows; the same ones however the input is laid out."""
-    drawn = rows.orderBy(F.xxhash64(F.lit(f"draw {seed}"), "id")).limit(count)
-    return as_matrix(drawn.select("features").toArrow()["features"], -1)
+def random_sample(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """``count`` random rows; the same ones however the input is laid out."""
+    return rows.orderBy(F.xxhash64(F.lit(f"draw {seed}"), "id")).limit(count)
+
+
+def random_points(rows: DataFrame, count: int, seed: int) -> np.ndarray:
+    """The features of ``count`` random rows, to serve as centres or landmarks."""
+    return as_matrix(random_sample(rows, count, seed).select("features").toArrow()["features"], -1)
 
 
 def with_margin(rows: DataFrame, log_odds: Column) -> DataFrame:

@@ -8,7 +8,6 @@ as a task can hold. In the second, the bootstrap samples of **all** blocks are c
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +25,7 @@ from riskloom.session import concurrently, ship_package
 from riskloom.stage import Fitted, Unfitted
 
 MIN_GROWERS = 8
+ROWS_PER_GROWER = 10_000
 
 
 @dataclass(eq=False)
@@ -47,29 +47,31 @@ class RandomForest(Unfitted):
         return concurrently(rows.sparkSession, partial(self._fit_subset, binned), range(len(subsets)))
 
     def _fit_subset(self, binned: BinnedRows, subset: int) -> RandomForestModel:
-        blocks = binned.blocks
-        n_growers = min(self.n_trees, max(MIN_GROWERS, binned.n_rows // 10_000))
+        blocks, n_blocks = binned.blocks, binned.blocks.count
+        n_growers = min(self.n_trees, max(MIN_GROWERS, binned.n_rows // ROWS_PER_GROWER))
 
         def draws(tree: int, block: int, fitted: np.ndarray) -> np.ndarray:
             """How often the tree's sample holds each row of a block. Poisson counts need no coordination."""
             return np.random.default_rng([self.seed, tree, block + 1]).poisson(1.0, fitted.shape[1]) * fitted[subset]
 
         def grow(grower: int, bins: np.ndarray, labels: np.ndarray, fitted: np.ndarray) -> dict[int, np.ndarray]:
-            limits = math.isqrt(bins.shape[1]), self.max_depth, self.max_leaves
+            limits = self.max_depth, self.max_leaves
             return {
                 tree: grow_by_gini(bins, labels, draws(tree, grower % n_blocks, fitted), *limits, [self.seed, tree])
                 for tree in range(grower, self.n_trees, n_growers)
             }
 
-        def count(block: int, bins: np.ndarray, labels: np.ndarray, fitted: np.ndarray) -> list[np.ndarray]:
-            cells = (2 * nodes.astype(np.intp) + labels for nodes in route(bins, feature, cut, left))
-            counts = [np.bincount(cell, draws(tree, block, fitted), 2 * left.shape[1]) for tree, cell in enumerate(cells)]
+        grown = blocks.spread(n_growers).ask(grow, BINNED)
+        feature, cut, left = stacked([grown[tree % n_growers][tree] for tree in range(self.n_trees)])
+
+        def count_classes(block: int, bins: np.ndarray, labels: np.ndarray, fitted: np.ndarray) -> list[np.ndarray]:
+            counts = [
+                np.bincount(2 * nodes.astype(np.intp) + labels, draws(tree, block, fitted), 2 * left.shape[1])
+                for tree, nodes in enumerate(route(bins, feature, cut, left))
+            ]
             return [np.array(counts, np.float32).reshape(*left.shape, 2)]
 
-        n_blocks = blocks.count
-        grown = {tree: nodes for part in blocks.spread(n_growers).ask(grow, BINNED).values() for tree, nodes in part.items()}
-        feature, cut, left = stacked([grown[tree] for tree in range(self.n_trees)])
-        [counts] = blocks.total(count, BINNED)
+        [counts] = blocks.total(count_classes, BINNED)
         sizes, classes = counts.sum(axis=-1, dtype=float), binned.class_sizes[subset]
         share = np.where(sizes > 0, counts[..., 1] / np.maximum(sizes, 1), classes[1] / max(classes.sum(), 1))
         return RandomForestModel(len(binned.edges), feature, binned.thresholds(feature, cut), left, share)

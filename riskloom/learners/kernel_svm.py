@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.learners.blocks import Arrays, Blocks, count_blocks, deal
-from riskloom.learners.examples import as_matrix, fit_subsets, measure, probability_of, random_rows, squared_distances
+from riskloom.learners.examples import as_matrix, fit_subsets, measure, probability_of, random_points, squared_distances
 from riskloom.learners.mllib import Logistic
 from riskloom.operators.splits import fold_number
 from riskloom.session import ship_package
@@ -59,7 +59,7 @@ class KernelSvm(Unfitted):
     def _fit_margins(self, rows: DataFrame) -> KernelSvmModel:
         ranges = rows.select(F.posexplode("features")).groupBy("pos").agg(F.expr("min(col) < max(col) AS varies"))
         gamma = 1 / max(1, ranges.where("varies").count())
-        landmarks = random_rows(rows, self.n_landmarks, self.seed)
+        landmarks = random_points(rows, self.n_landmarks, self.seed)
         spectrum, axes = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
         distinct = spectrum > 1e-8 * spectrum[-1]
         whitening = axes[:, distinct] / np.sqrt(spectrum[distinct])
@@ -103,7 +103,9 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
     return np.exp(-gamma * squared_distances(points, landmarks))
 
 
-def _loss_terms(weights: np.ndarray, width: float, block: int, points: np.ndarray, signs: np.ndarray) -> list[np.ndarray]:
+def _loss_terms(
+    weights: np.ndarray, width: float, block: int, points: np.ndarray, signs: np.ndarray
+) -> list[np.ndarray]:
     """A block's smoothed hinge loss, with its first and second derivatives."""
     shortfall = 1 - signs * (points @ weights)
     size = np.hypot(shortfall, width)

@@ -2,7 +2,8 @@
 
 The training rows are divided into cells around a bounded number of centres. A query first visits its
 nearest cells, which gives candidates and a radius. The exact search then also visits every cell that
-geometry cannot rule out within that radius; the approximate search visits more cells at first, and stops.
+geometry cannot rule out within that radius. The approximate search stops after the nearest cells, of
+which it visits as many as a trial of the exact search shows to be needed.
 
 Large cells are cut into tiles and a popular cell's queries into lanes, so a task's work is bounded.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constants_sql
-from riskloom.learners.examples import as_matrix, measure, random_rows, squared_distances
+from riskloom.learners.examples import as_matrix, measure, random_points, random_sample, squared_distances
 from riskloom.operators.lineage import checkpoint
 from riskloom.session import ship_package
 from riskloom.stage import Fitted, Unfitted
@@ -27,6 +28,7 @@ from riskloom.stage import Fitted, Unfitted
 MIN_CELLS = 16
 MAX_CENTRE_VALUES = 2_000_000
 REFINEMENTS = 2
+TRIAL_ROWS = 200
 MIN_TASKS = 8
 DISTANCES_PER_TASK = 200_000_000
 _MEETING = ("cell", "tile", "lane")
@@ -38,10 +40,13 @@ _SLACK = 1e-9
 
 @dataclass(eq=False)
 class NearestNeighbours(Unfitted):
-    """Scores a row by the share of label 1 among the ``k`` nearest training rows; ties go to the smaller id."""
+    """Scores a row by the share of label 1 among the ``k`` nearest training rows; ties go to the smaller id.
+
+    A ``recall`` below 1 makes the search approximate: it then finds about that share of the true neighbours.
+    """
 
     k: int = 9
-    approximate: bool = False
+    recall: float = 1.0
     cell_rows: int = 1_000
     tile_rows: int = 8_000
     seed: int = 42
@@ -56,7 +61,7 @@ class NearestNeighbours(Unfitted):
         rows = checkpoint(rows.where(F.col("copy") <= self.k).drop("copy"))
         n_rows, width = measure(rows)
         n_cells = max(n_rows // self.cell_rows, min(MIN_CELLS, math.isqrt(n_rows)))
-        centres = random_rows(rows, min(n_cells, MAX_CENTRE_VALUES // width), self.seed)
+        centres = random_points(rows, min(n_cells, MAX_CENTRE_VALUES // width), self.seed)
         for _ in range(REFINEMENTS):
             centres = _cell_means(rows, centres)
 
@@ -64,7 +69,18 @@ class NearestNeighbours(Unfitted):
         sizes, reaches = np.zeros(len(centres), np.int64), np.zeros(len(centres))
         for cell, size, reach in placed.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
             sizes[cell], reaches[cell] = size, reach
-        return NearestNeighboursModel(self.k, self.approximate, self.tile_rows, placed.drop("reach"), centres, sizes, reaches)
+        exact = NearestNeighboursModel(self.k, self.tile_rows, placed.drop("reach"), centres, sizes, reaches)
+        return exact if self.recall >= 1 else replace(exact, n_visited=self._cells_needed(exact))
+
+    def _cells_needed(self, exact: NearestNeighboursModel) -> int:
+        """How many of their nearest cells hold the wanted share of some random rows' true neighbours."""
+        trial = checkpoint(random_sample(exact.known, TRIAL_ROWS, self.seed + 1))
+        labelled_by_cell = replace(exact, k=self.k + 1, known=exact.known.withColumn("label", F.col("cell")))
+        found = labelled_by_cell.neighbours(trial).join(trial, "id").select("features", "neighbours.label").toArrow()
+        nearness = squared_distances(as_matrix(found["features"], -1), exact.centres).argsort(axis=1).argsort(axis=1)
+        # A row's first neighbour is the row itself.
+        needed = np.take_along_axis(nearness, as_matrix(found["label"], -1)[:, 1:], 1) + 1
+        return int(np.quantile(needed, self.recall, method="higher")) if needed.size else 1
 
 
 def _in_pieces(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -135,15 +151,15 @@ class _Cells:
 
 @dataclass(eq=False)
 class NearestNeighboursModel(Fitted):
-    """Adds ``probability``. The training rows stay a distributed table."""
+    """Adds ``probability``. The training rows stay a distributed table. Without ``n_visited`` the search is exact."""
 
     k: int
-    approximate: bool
     tile_rows: int
     known: DataFrame
     centres: np.ndarray
     sizes: np.ndarray
     reaches: np.ndarray
+    n_visited: int | None = None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         scores = self.neighbours(rows).select("id", positive_share(F.col("neighbours")).alias("probability"))
@@ -153,12 +169,11 @@ class NearestNeighboursModel(Fitted):
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """``(id, neighbours)``: for each row, ``(distance, id, label)`` of its neighbours, nearest first."""
         ship_package(rows.sparkSession)
-        n_first = math.ceil(1.5 * math.sqrt(len(self.centres))) if self.approximate else 1
-        cells = _Cells(self.centres, self.sizes, self.reaches, self.k, n_first)
+        cells = _Cells(self.centres, self.sizes, self.reaches, self.k, self.n_visited or 1)
         queries = rows.select(F.col("id").alias("query"), "features", F.lit(math.inf).alias("radius"))
         queries = checkpoint(queries.withColumn("cells", self._choose_cells(cells.first)))
         found = self._closest(self._visit(queries))
-        if not self.approximate:
+        if self.n_visited is None:
             found = checkpoint(found)
             radii = found.groupBy("query").agg(F.max("distance").alias("radius"))
             bounded = queries.drop("radius").join(radii.hint("merge"), "query")

@@ -7,6 +7,7 @@ Boosting uses the second-order gain of Chen and Guestrin (2016), searched over h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -33,6 +34,16 @@ def shrink(gradient: np.ndarray, l1: float | np.ndarray) -> np.ndarray:
     return gradient - np.minimum(np.maximum(gradient, -l1), l1)
 
 
+def is_leaf(left: np.ndarray) -> np.ndarray:
+    """False for inner nodes, and for the padding beyond a tree's last node."""
+    return (left == 0) & (np.arange(left.shape[-1]) <= 2 * (left > 0).sum(axis=-1, keepdims=True))
+
+
+def leaf_numbers(left: np.ndarray) -> np.ndarray:
+    """Number each tree's leaves from 0. The numbers of other nodes mean nothing."""
+    return np.maximum(np.cumsum(is_leaf(left), axis=-1) - 1, 0)
+
+
 def stacked(trees: Sequence[np.ndarray]) -> np.ndarray:
     """Trees by ``[which, ..., node]`` as one array by ``[which, tree, ..., node]``, padded with unused nodes."""
     together = np.zeros((3, len(trees), *trees[0].shape[1:-1], max(tree.shape[-1] for tree in trees)), np.int32)
@@ -155,13 +166,13 @@ def _best_splits(sums: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarr
 
 
 def grow_by_gini(
-    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, n_tried: int, max_depth: int, max_leaves: int, seed: list[int]
+    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, max_depth: int, max_leaves: int, seed: list[int]
 ) -> np.ndarray:
     """Grow a tree level by level until its leaves are pure. Returns ``[feature, cut, left]``.
 
-    Row ``i`` counts ``draws[i]`` times. Each node tries ``n_tried`` random features.
+    Row ``i`` counts ``draws[i]`` times. Each node tries the square root of the features, drawn at random.
     """
-    random = np.random.default_rng(seed)
+    random, n_tried = np.random.default_rng(seed), math.isqrt(bins.shape[1])
     rows = np.repeat(np.arange(len(labels)), draws)
     feature, cut, left = tree = np.zeros((3, 2 * min(max_leaves, len(rows) + 1) - 1), np.intp)
     node, n_nodes = np.zeros(len(rows), np.intp), 1
@@ -199,5 +210,6 @@ def _purest_cuts(
     here = (ordered >> 1) & (MAX_BINS - 1)
     following = np.roll(here, -1, axis=1)
     # Score and cut share an integer, so that one maximum per group finds both.
-    coded = ((purity * 2**24).astype(np.int64) * MAX_BINS + (here + following) // 2) * ((here < following) & (n_above > 0))
-    return np.divmod(np.maximum.reduceat(coded, starts, axis=1), MAX_BINS)
+    coded = (purity * 2**24).astype(np.int64) * MAX_BINS + (here + following) // 2
+    can_cut = (here < following) & (n_above > 0)
+    return np.divmod(np.maximum.reduceat(coded * can_cut, starts, axis=1), MAX_BINS)

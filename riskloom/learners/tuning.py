@@ -10,7 +10,7 @@ from statistics import fmean
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.learners.examples import standardized
@@ -19,6 +19,7 @@ from riskloom.learners.validation import cross_validate
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.splits import fold_number
 from riskloom.session import concurrently
+from riskloom.sources.reports import small_table
 
 Parameters = dict[str, Any]
 
@@ -41,6 +42,15 @@ def best(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: -1.0 if trial.mean_auc is None else trial.mean_auc)
 
 
+def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """One row per trial: its number, its parameters, its AUCs and whether it won."""
+    winner = best(trials)
+    kinds = [f"{name} {'int' if isinstance(value, int) else 'double'}" for name, value in winner.parameters.items()]
+    rows = [(n, *t.parameters.values(), t.fold_aucs, t.mean_auc, t is winner) for n, t in enumerate(trials, 1)]
+    schema = f"trial_no int, {', '.join(kinds)}, fold_aucs array<double>, mean_auc double, is_best boolean"
+    return small_table(spark, rows, schema)
+
+
 def grid(**choices: Sequence) -> list[Parameters]:
     """Every combination of the given values."""
     return [dict(zip(choices, values)) for values in product(*choices.values())]
@@ -56,19 +66,21 @@ def random_draws(ranges: Mapping[str, tuple[float, float]], count: int, seed: in
     return [{name: draw(*limits) for name, limits in ranges.items()} for _ in range(count)]
 
 
-def search(rows: DataFrame, learner_for: Callable[..., Estimator], choices: Sequence[Parameters], folds: int) -> list[Trial]:
+def search(
+    rows: DataFrame, learner_for: Callable[..., Estimator], choices: Sequence[Parameters], folds: int
+) -> list[Trial]:
     """Cross-validate ``learner_for(**parameters)`` for each choice, all on the same folds."""
     areas = cross_validate(rows, [learner_for(**parameters) for parameters in choices], folds)
     return _trials(choices, areas, folds)
 
 
-def search_neighbours(rows: DataFrame, ks: Sequence[int], folds: int, approximate: bool = False) -> list[Trial]:
+def search_neighbours(rows: DataFrame, ks: Sequence[int], folds: int, recall: float = 1.0) -> list[Trial]:
     """Try each number of neighbours on standardised features. One search for the largest serves them all."""
     fold = fold_number(rows, "id", "label", folds)
     shares = F.array(*[positive_share(F.slice("neighbours", 1, k)) for k in ks])
 
     def score(number: int) -> DataFrame:
-        scaler, model = standardized(NearestNeighbours(max(ks), approximate)).fit(rows.where(fold != number)).stages
+        scaler, model = standardized(NearestNeighbours(max(ks), recall)).fit(rows.where(fold != number)).stages
         left_out = rows.where(fold == number)
         found = model.neighbours(scaler.transform(left_out)).join(left_out.select("id", "label"), "id")
         return found.select(F.lit(number).alias("fold"), "label", F.posexplode(shares).alias("learner", "share"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import name_at
 from riskloom.learners.boosting import can_share_passes, score_left_out
 from riskloom.learners.examples import fit_subsets
 from riskloom.operators.metrics import roc_auc
@@ -41,7 +42,8 @@ def cross_validate(rows: DataFrame, learners: Sequence[Estimator], folds: int, s
     else:
         scores = reduce(DataFrame.unionByName, concurrently(spark, score_folds, range(len(learners))))
     areas = roc_auc(scores.withColumnRenamed("subset", "fold"), "margin", "label", ["learner", "fold"])
-    all_folds = Window.partitionBy("learner").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy("learner").orderBy("fold")
+    all_folds = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return areas.select(
         "learner",
         "fold",
@@ -51,3 +53,9 @@ def cross_validate(rows: DataFrame, learners: Sequence[Estimator], folds: int, s
         F.avg("auc").over(all_folds).alias("mean_auc"),
         F.stddev_pop("auc").over(all_folds).alias("std_auc"),
     )
+
+
+def compare(rows: DataFrame, rivals: Mapping[str, Estimator], folds: int) -> DataFrame:
+    """Cross-validate named learners on the same folds. The result names each as ``model``."""
+    areas = cross_validate(rows, list(rivals.values()), folds)
+    return areas.select(name_at(rivals, "learner").alias("model"), "*").drop("learner")

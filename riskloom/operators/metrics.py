@@ -55,7 +55,8 @@ def approximate_roc_auc_of_columns(df: DataFrame, columns: Sequence[str], label:
     """
     scores = [f"_score{i}" for i in range(len(columns))]
     buckets = [f"_bucket{i}" for i in range(len(columns))]
-    rows = df.selectExpr(f"{quote(label)} AS _label", *[f"{number_sql(c)} + 0D AS {s}" for c, s in zip(columns, scores)])
+    values = [f"{number_sql(name)} + 0D AS {score}" for name, score in zip(columns, scores)]
+    rows = df.selectExpr(f"{quote(label)} AS _label", *values)
     sketched = quantiles_by_column(rows.where("_label = 1"), scores, [i / steps for i in range(steps + 1)], True)
     edges = [sorted({0.0, *(edge for edge in sketched[name][1] if edge is not None)}) for name in scores]
     splits = [[float("-inf"), *inner, float("inf")] for inner in edges]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,10 @@ from riskloom.operators.lineage import checkpoint
 
 WINDOW_ROWS = 2_000_000
 BROADCAST_BUCKETS = 100_000
-BUCKETS_PER_LOG_UNIT = 24
+
+# A bucket number that never falls as the value rises. Buckets are 4% wide, so under 70,000 exist.
+# No positive double has a logarithm below -746, and that of zero is null.
+_BUCKET_SQL = "coalesce(int(signum(value) * (ln(abs(double(value))) + 746) * 24), 0)"
 
 
 def _total_before(amount: str, groups: Sequence[str], order: str) -> Column:
@@ -39,55 +42,41 @@ def with_total_before(
     return sliced.join(offsets, piece).withColumn("total_before", total).drop("_slice", "_offset")
 
 
-def _bucket(value: Column) -> Column:
-    """A bucket number that never falls as the value rises. Buckets are 4% wide, so under 70,000 exist."""
-    number = value.cast("double")
-    # No positive double has a logarithm below -746.
-    magnitude = F.floor((F.log(F.abs(number)) + 746) * BUCKETS_PER_LOG_UNIT)
-    return F.when(number > 0, magnitude).when(number < 0, -magnitude).otherwise(0)
-
-
-def _ranks_between(ranks: Column, first: Column, count: Column) -> Column:
-    return F.filter(ranks, lambda rank: (rank >= first) & (rank < first + count))
-
-
 def _gather(buckets: DataFrame) -> tuple[DataFrame, int | None]:
     """The buckets, computed once. If they are few, they are broadcast and the size of the largest is known."""
     few = buckets.limit(BROADCAST_BUCKETS + 1).toArrow()
     if few.num_rows > BROADCAST_BUCKETS:
         return checkpoint(buckets), None
-    return F.broadcast(buckets.sparkSession.createDataFrame(few, buckets.schema)), max(few["_size"].to_pylist(), default=0)
+    largest = max(few["_size"].to_pylist(), default=0)
+    return F.broadcast(buckets.sparkSession.createDataFrame(few, buckets.schema)), largest
 
 
-def order_statistics(
-    values: DataFrame, groups: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
-) -> DataFrame:
+def order_statistics(values: DataFrame, groups: Sequence[str], ranks_sql: str) -> DataFrame:
     """Pick values of given ranks from each group, exactly and without sorting the group.
 
-    ``values`` has the group columns and a finite numeric ``value``; nulls are skipped. ``ranks`` turns
-    a group's number of values into the wanted ranks, counted from 0. The result has a row per group
-    that has a wanted rank: ``(*groups, n_values, value_at)``, where ``value_at`` maps rank to value.
+    ``values`` has the group columns and a finite numeric ``value``; nulls are skipped. ``ranks_sql`` is an
+    array of ranks, counted from 0, in terms of the group's ``n_values``. The result has a row per group
+    that has such a rank: ``(*groups, n_values, value_at)``, where ``value_at`` maps rank to value.
 
     A first pass counts values per logarithmic bucket, which shows in which bucket each rank lies.
     A second pass orders the distinct values of just those buckets. Both aggregate before shuffling.
     """
-    bucketed = values.where(F.col("value").isNotNull()).withColumn("_bucket", _bucket(F.col("value")))
+    bucketed = values.where("value IS NOT NULL").selectExpr("*", f"{_BUCKET_SQL} AS _bucket")
     bucket = [*groups, "_bucket"]
-    histogram = bucketed.groupBy(*bucket).agg(F.count("*").alias("_size"))
+    histogram = bucketed.groupBy(*bucket).agg(F.expr("count(*) AS _size"))
     placed = histogram.withColumns(
         {
             "_below": _total_before("_size", groups, "_bucket"),
             "n_values": F.sum("_size").over(Window.partitionBy(*groups)),
         }
     )
-    wanted = F.array_distinct(F.array(*ranks(F.col("n_values"))).cast("array<bigint>"))
-    located = placed.withColumn("_ranks", _ranks_between(wanted, F.col("_below"), F.col("_size")))
-    targets, largest = _gather(located.where(F.size("_ranks") > 0))
-
-    candidates = bucketed.join(targets, bucket, "left_semi")
-    distinct = candidates.groupBy(*bucket, "value").agg(F.count("*").alias("_ties"))
-    ordered = with_total_before(distinct, bucket, "value", "_ties", largest).join(targets, bucket)
-    held = _ranks_between(F.col("_ranks"), F.col("_below") + F.col("total_before"), F.col("_ties"))
-    picked = ordered.select(*groups, "n_values", F.explode(held).alias("rank"), "value")
-    value_at = F.map_from_entries(F.collect_list(F.struct("rank", "value")))
-    return picked.groupBy(*groups, "n_values").agg(value_at.alias("value_at"))
+    inside = f"filter(array_distinct(cast({ranks_sql} AS array<bigint>)), r -> r >= _below AND r < _below + _size)"
+    targets, largest = _gather(placed.selectExpr("*", f"{inside} AS _ranks").where("size(_ranks) > 0"))
+
+    # A join that shuffles comes after the counting instead, where a very common value is a single row.
+    candidates = bucketed if largest is None else bucketed.join(targets, bucket, "left_semi")
+    distinct = candidates.groupBy(*bucket, "value").agg(F.expr("count(*) AS _ties")).join(targets, bucket)
+    ordered = with_total_before(distinct, bucket, "value", "_ties", largest).selectExpr("*", "explode(_ranks) AS rank")
+    picked = ordered.where("rank - _below - total_before BETWEEN 0 AND _ties - 1")
+    value_at = F.expr("map_from_entries(collect_list(struct(rank, value))) AS value_at")
+    return picked.groupBy(*groups, "n_values").agg(value_at)

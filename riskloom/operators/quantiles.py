@@ -6,7 +6,7 @@ interpolated linearly. The approximate ones come from a mergeable sketch and tak
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +19,11 @@ from riskloom.operators.ordering import order_statistics
 SKETCH_ACCURACY = 10_000
 
 
-def _position(n_values: Column, level: float) -> Column:
-    """In decimal arithmetic, so that a position that should be whole is whole."""
-    return (n_values - 1) * F.lit(Decimal(str(level)))
-
-
-def interpolate(value_at: Callable[[Column], Column], n_values: Column, level: float) -> Column:
-    """The quantile at ``level``, given a way to look a value up by its rank."""
-    position = _position(n_values, level)
-    lower, upper = value_at(F.floor(position).cast("bigint")), value_at(F.ceil(position).cast("bigint"))
-    return lower + (upper - lower) * (position % 1).cast("double")
-
-
 def quantile_of_sorted(values: Column, level: float) -> Column:
     """The quantile of a sorted array without nulls; null if it is empty."""
-    return interpolate(lambda rank: F.get(values, rank.cast("int")), F.size(values), level)
+    position = (F.size(values) - 1) * F.lit(Decimal(str(level)))
+    lower, upper = (F.get(values, step(position).cast("int")) for step in (F.floor, F.ceil))
+    return lower + (upper - lower) * (position % 1).cast("double")
 
 
 def group_quantiles(
@@ -48,12 +38,12 @@ def group_quantiles(
         present = values.where(F.col("value").isNotNull())
         return present.groupBy(*groups).agg(F.count("*").alias("n_values"), sketch.alias("quantiles"))
 
-    def neighbours(n_values: Column) -> list[Column]:
-        return [step(_position(n_values, level)) for level in levels for step in (F.floor, F.ceil)]
-
-    quantiles = [interpolate(lambda rank: F.col("value_at")[rank], F.col("n_values"), level) for level in levels]
-    picked = order_statistics(values, groups, neighbours)
-    return picked.select(*groups, "n_values", F.array(*quantiles).alias("quantiles"))
+    # In decimal arithmetic, so that a position that should be whole is whole.
+    positions = f"transform(array({', '.join(f'{level}BD' for level in levels)}), level -> (n_values - 1) * level)"
+    picked = order_statistics(values, groups, f"flatten(transform({positions}, p -> array(floor(p), ceil(p))))")
+    lower, upper = "value_at[bigint(floor(p))]", "value_at[bigint(ceil(p))]"
+    quantiles = F.expr(f"transform({positions}, p -> {lower} + ({upper} - {lower}) * double(p % 1)) AS quantiles")
+    return picked.select(*groups, "n_values", quantiles)
 
 
 def quantiles_by_column(

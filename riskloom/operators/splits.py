@@ -7,8 +7,7 @@ shuffled or joined, and it does not matter how they are divided into files. Ids
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -32,12 +31,12 @@ def _random_order(id_column: str, purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose} {seed}"), column(id_column))
 
 
-def _cuts_passed(df: DataFrame, label: str, order: Column, ranks: Callable[[Column], Sequence[Column]]) -> Column:
-    """How many of its class's cut ranks a row is at or beyond."""
+def _cuts_passed(df: DataFrame, label: str, order: Column, ranks_sql: Sequence[str]) -> Column:
+    """How many of its class's cuts a row is at or beyond. Their ranks are given in terms of ``n_values``."""
     values = df.select(column(label).alias("label"), order.alias("value"))
-    cuts = F.array(*[F.try_element_at("value_at", rank.cast("bigint")) for rank in ranks(F.col("n_values"))])
+    cuts = F.array(*[F.expr(f"try_element_at(value_at, {rank})") for rank in ranks_sql])
     # Asking for rank 0 as well keeps a class that is too small to reach any cut.
-    picked = order_statistics(values, ["label"], lambda n: [F.lit(0), *ranks(n)])
+    picked = order_statistics(values, ["label"], f"array(0, {', '.join(ranks_sql)})")
     passed = F.when(F.lit(False), 0)
     for row in _per_class(picked.select("label", cuts), label):
         beyond = [(order >= cut).cast("int") for cut in row[1] if cut is not None]
@@ -48,7 +47,7 @@ def _cuts_passed(df: DataFrame, label: str, order: Column, ranks: Callable[[Colu
 def holdout_flag(df: DataFrame, id_column: str, label: str, share: float = 0.2, seed: int = SEED) -> Column:
     """An expression that is true for a random ``share`` of each class of ``df``, to the nearest row."""
     order = _random_order(id_column, "holdout", seed)
-    return _cuts_passed(df, label, order, lambda n: [F.round(n * F.lit(Decimal(str(share))))]) == 0
+    return _cuts_passed(df, label, order, [f"bigint(round(n_values * {share}BD))"]) == 0
 
 
 def fold_number(df: DataFrame, id_column: str, label: str, folds: int, seed: int | None = None) -> Column:
@@ -59,10 +58,7 @@ def fold_number(df: DataFrame, id_column: str, label: str, folds: int, seed: int
     if folds < 2:
         raise ValueError("at least two folds are needed")
     order = column(id_column) if seed is None else _random_order(id_column, "folds", seed)
-
-    def first_ranks(n: Column) -> list[Column]:
-        return [F.call_function("div", n * fold + folds - 1, F.lit(folds)) for fold in range(1, folds)]
-
+    first_ranks = [f"(n_values * {fold} + {folds - 1}) div {folds}" for fold in range(1, folds)]
     return _cuts_passed(df, label, order, first_ranks)
 
 

@@ -69,11 +69,6 @@ def quantile(name: str, level: float) -> Statistic:
     return from_quantiles(name, [level], lambda value: value)
 
 
-def approximate_quantile(name: str, level: float, accuracy: int = 1_000) -> Statistic:
-    """A quantile whose rank is off by at most ``1 / accuracy`` of the group."""
-    return Statistic(name, lambda value: F.percentile_approx(value.cast("double"), level, accuracy))
-
-
 MEDIAN = quantile("p50", 0.5)
 IQR = from_quantiles("iqr", [0.25, 0.75], lambda lower, upper: upper - lower)
 

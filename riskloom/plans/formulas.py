@@ -17,7 +17,17 @@ from riskloom.functions.bands import band, band_indicators, bounded_band
 from riskloom.functions.columns import column, number_sql
 from riskloom.functions.packed import all_names
 from riskloom.functions.rowwise import row_max, row_mean, row_min, row_missing, row_std
-from riskloom.functions.scalar import clip, finite, flag, log_ratio, missing_flag, ratio, smoothed_ratio, square_root, years_ago
+from riskloom.functions.scalar import (
+    clip,
+    finite,
+    flag,
+    log_ratio,
+    missing_flag,
+    ratio,
+    smoothed_ratio,
+    square_root,
+    years_ago,
+)
 from riskloom.operators.binning import OutlierFlag, QuantileBands, RelativeBands
 from riskloom.operators.impute import SentinelsAsNull
 from riskloom.plans.tables import EXTERNAL_SCORES, NOT_FEATURES, SENTINELS, SIDE

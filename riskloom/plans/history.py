@@ -124,7 +124,8 @@ def previous_loans_enriched(spark: SparkSession, data_dir: str, pack: bool = Tru
     """Give every earlier application the summaries of its balances, payments and card statements."""
     previous = previous_branch(open_catalog(spark, data_dir))
     loans = flatten(nan_as_null(previous.table), previous.children, pack)
-    return loans.withColumnsRenamed({f"{kind}_balance_summary": f"{kind}_summary" for kind in ("pos_cash", "credit_card")})
+    shorter = {"pos_cash_balance_summary": "pos_cash_summary", "credit_card_balance_summary": "credit_card_summary"}
+    return loans.withColumnsRenamed(shorter)
 
 
 def previous_rollup(spark: SparkSession, data_dir: str, pack: bool = True) -> DataFrame:

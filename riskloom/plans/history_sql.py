@@ -64,7 +64,9 @@ POS_CASH_ROLLUP = _grouped("pos_cash_balance", "sk_id_prev", _POS_CASH)
 CREDIT_CARD_ROLLUP = _grouped("credit_card_balance", "sk_id_prev", _CARDS)
 INSTALLMENTS_ROLLUP = _grouped(_PAYMENTS, "sk_id_prev", _INSTALLMENTS)
 PAYMENT_BEHAVIOUR = _grouped(_PAYMENTS, "sk_id_prev", _BEHAVIOUR)
-COUNT_ONLY_ROLLUP = _grouped(_PAYMENTS, "sk_id_prev", _statistics("installments", [], measures_of("installments_payments")))
+COUNT_ONLY_ROLLUP = _grouped(
+    _PAYMENTS, "sk_id_prev", _statistics("installments", [], measures_of("installments_payments"))
+)
 
 PAYMENT_FLAGS = f"""
 SELECT sk_id_prev, num_instalment_number, overdue_days, payment_ratio, is_overdue, is_late FROM {_PAYMENTS}"""
@@ -102,7 +104,8 @@ FROM {FLAT_APPLICATIONS}"""
 
 LATE_PAYMENT_BEHAVIOUR = f"""
 WITH loans AS (
-  SELECT sk_id_prev, count(*) AS payments, sum(is_late) AS late, max(-overdue_days) AS worst, avg(-overdue_days) AS usual
+  SELECT sk_id_prev, count(*) AS payments, sum(is_late) AS late,
+         max(-overdue_days) AS worst, avg(-overdue_days) AS usual
   FROM {_PAYMENTS} GROUP BY sk_id_prev)
 SELECT sk_id_curr, count(*) AS n_loans, sum(payments)::BIGINT AS n_payments, sum(late)::BIGINT AS n_late,
        max(worst) AS days_late_max, avg(usual) AS days_late_mean,

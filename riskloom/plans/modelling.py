@@ -14,7 +14,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import name_at, numeric_columns
+from riskloom.functions.columns import numeric_columns
 from riskloom.learners.examples import Assembler, materialise, standardized
 from riskloom.learners.kernel_svm import KernelSvm
 from riskloom.learners.mllib import Logistic
@@ -22,12 +22,12 @@ from riskloom.learners.naive_bayes import GaussianNaiveBayes
 from riskloom.learners.neighbours import NearestNeighbours, positive_share
 from riskloom.learners.selection import SplitCountSelector, learning_curve
 from riskloom.learners.stacking import Stack
-from riskloom.learners.tuning import Trial, best
-from riskloom.learners.validation import cross_validate
+from riskloom.learners.tuning import trial_table
+from riskloom.learners.validation import compare, cross_validate
 from riskloom.operators.encode import LabelEncoder
 from riskloom.operators.impute import SentinelsAsNull, TieredImputer
 from riskloom.operators.splits import holdout_flag
-from riskloom.plans.presets import MODELS, Models
+from riskloom.plans.presets import APPROXIMATE_NEIGHBOURS, MODELS, Models
 from riskloom.plans.tables import APPLICANT, NOT_FEATURES, SENTINELS, SIDE, TARGET, TEST, TRAIN, open_catalog
 from riskloom.sources.catalog import Catalog
 from riskloom.sources.folders import new_folder
@@ -92,7 +92,9 @@ def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_with_holdout(_inputs(spark, data_dir), standardized(KernelSvm()), "margin")[1]
 
 
-def stack_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS) -> DataFrame:
+def stack_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
+) -> DataFrame:
     """Score every application with the five-learner stack, and report the learners' weights."""
     stack, scores = _score_with_holdout(_inputs(spark, data_dir), models.stack())
     publish_report(stack.weights(spark), output_dir or new_folder(spark, "stack"), "stack_weights")
@@ -122,7 +124,9 @@ def logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return model.transform(inputs.test).selectExpr(f"id AS {APPLICANT}", "probability")
 
 
-def custom_stack_scores(spark: SparkSession, data_dir: str, learners: Mapping[str, Estimator] | None = None) -> DataFrame:
+def custom_stack_scores(
+    spark: SparkSession, data_dir: str, learners: Mapping[str, Estimator] | None = None
+) -> DataFrame:
     """Score the test applicants with a stack of any named learners; by default two cheap ones."""
     cheap = {"naive_bayes": standardized(GaussianNaiveBayes()), "logistic": standardized(Logistic())}
     inputs = _inputs(spark, data_dir)
@@ -147,7 +151,7 @@ def neighbour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_neighbour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``neighbour_scores``, but looking only in the most promising cells, which finds most neighbours."""
-    return _neighbour_scores(_inputs(spark, data_dir), replace(MODELS.neighbours, approximate=True))
+    return _neighbour_scores(_inputs(spark, data_dir), APPROXIMATE_NEIGHBOURS)
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
@@ -170,9 +174,7 @@ def naive_bayes_cross_validation(
 
 def stack_cross_validation(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
     """Cross-validate the stack and the main model alone on the same folds, to see whether stacking pays."""
-    rivals = {"stack": models.stack(), "main_boosted": models.main}
-    areas = cross_validate(_inputs(spark, data_dir).train, list(rivals.values()), folds=3)
-    return areas.select(name_at(rivals, "learner").alias("model"), "*").drop("learner")
+    return compare(_inputs(spark, data_dir).train, {"stack": models.stack(), "main_boosted": models.main}, folds=3)
 
 
 def selection_learning_curve(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
@@ -188,15 +190,6 @@ def top_application_features(spark: SparkSession, data_dir: str, models: Models
     return SplitCountSelector(APPLICANT, TARGET, names, models.selection).fit(encoded).top(spark)
 
 
-def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    """One row per trial: its number, its parameters, its AUCs and whether it won."""
-    winner = best(trials)
-    kinds = [f"{name} {'int' if isinstance(value, int) else 'double'}" for name, value in winner.parameters.items()]
-    rows = [(n, *t.parameters.values(), t.fold_aucs, t.mean_auc, t is winner) for n, t in enumerate(trials, 1)]
-    schema = f"trial_no int, {', '.join(kinds)}, fold_aucs array<double>, mean_auc double, is_best boolean"
-    return small_table(spark, rows, schema)
-
-
 def tune_main_model(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
     """Try random parameters for the main model. All trials and folds are boosted in the same passes."""
     return trial_table(spark, models.search_main(_inputs(spark, data_dir).train))

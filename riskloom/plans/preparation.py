@@ -14,7 +14,18 @@ from riskloom.operators.impute import SentinelsAsNull, TieredImputer
 from riskloom.operators.profile import columns_with_gaps
 from riskloom.operators.scale import Standardizer
 from riskloom.operators.splits import SEED, balanced_weight, fold_number, holdout_flag
-from riskloom.plans.tables import APPLICANT, NOT_FEATURES, SENTINELS, SIDE, TARGET, TRAIN, applications, open_catalog, side_of, store_sides
+from riskloom.plans.tables import (
+    APPLICANT,
+    NOT_FEATURES,
+    SENTINELS,
+    SIDE,
+    TARGET,
+    TRAIN,
+    applications,
+    open_catalog,
+    side_of,
+    store_sides,
+)
 from riskloom.session import concurrently
 from riskloom.sources.folders import new_folder
 from riskloom.sources.reports import publish_report
@@ -74,7 +85,8 @@ def onehot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
     encoder = IndicatorEncoder(names).fit(side_of(filled, "train"))
     path = f"{output_dir or new_folder(spark, 'encoded')}/encoded_applications"
     encoded = store_sides(encoder.transform(filled), path)
-    return encoded.select(SIDE, APPLICANT, numbers(encoded, encoder.feature_names).cast("array<int>").alias("indicators"))
+    indicators = numbers(encoded, encoder.feature_names).cast("array<int>")
+    return encoded.select(SIDE, APPLICANT, indicators.alias("indicators"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def filling(name: str, numbers: str, texts: str) -> str:
 {name}_raw_texts AS MATERIALIZED ({texts}),
 {name}_plan AS MATERIALIZED (
   SELECT column_name, (count(*) - count(value)) / count(*) AS missing_rate,
-         CASE WHEN missing_rate < 0.1 THEN 'median' WHEN missing_rate < 0.8 THEN 'min_minus_1' ELSE 'drop' END AS strategy,
+         CASE WHEN missing_rate < 0.1 THEN 'median'
+              WHEN missing_rate < 0.8 THEN 'min_minus_1'
+              ELSE 'drop' END AS strategy,
          CASE strategy WHEN 'median' THEN median(value) WHEN 'min_minus_1' THEN min(value) - 1 END AS fill_number,
          NULL::VARCHAR AS fill_text
   FROM {name}_raw_numbers WHERE side = 'train' GROUP BY column_name

@@ -65,12 +65,11 @@ class Models:
     def search_main(self, rows: DataFrame) -> list[Trial]:
         """Random draws of the main model's parameters, on five folds."""
         draws = random_draws(MAIN_RANGES, self.search_trials, self.main.seed)
-        # Short stages keep the blocks small while hundreds of fits share them.
-        return search(rows, lambda **draw: replace(self.main, trees_per_stage=8, **draw), draws, folds=5)
+        return search(rows, lambda **draw: replace(self.main, **draw), draws, folds=5)
 
     def search_neighbours(self, rows: DataFrame) -> list[Trial]:
         """Each number of neighbours, on three folds."""
-        return search_neighbours(rows, NEIGHBOUR_COUNTS, 3, self.neighbours.approximate)
+        return search_neighbours(rows, NEIGHBOUR_COUNTS, 3, self.neighbours.recall)
 
     def search_svm(self, rows: DataFrame) -> list[Trial]:
         """Each cost of the support-vector classifier, on three folds."""
@@ -78,3 +77,4 @@ class Models:
 
 
 MODELS = Models()
+APPROXIMATE_NEIGHBOURS = replace(MODELS.neighbours, recall=0.92)

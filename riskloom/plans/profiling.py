@@ -14,7 +14,16 @@ from riskloom.operators.metrics import approximate_roc_auc_of_columns, roc_auc_o
 from riskloom.operators.narrow import narrow, plan_narrowing
 from riskloom.operators.profile import columns_with_gaps, compare_missing, per_table, text_cardinality
 from riskloom.operators.quantiles import quantiles_by_column
-from riskloom.plans.tables import CREDIT_TABLES, EXTERNAL_SCORES, NOT_FEATURES, SENTINELS, TARGET, TEST, TRAIN, open_catalog
+from riskloom.plans.tables import (
+    CREDIT_TABLES,
+    EXTERNAL_SCORES,
+    NOT_FEATURES,
+    SENTINELS,
+    TARGET,
+    TEST,
+    TRAIN,
+    open_catalog,
+)
 from riskloom.session import concurrently
 from riskloom.sources.folders import new_folder
 from riskloom.sources.reports import publish_report, small_table

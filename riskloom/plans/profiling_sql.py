@@ -3,7 +3,15 @@
 from __future__ import annotations
 
 from riskloom.plans.tables import CREDIT_TABLES, SPECS, TEST
-from riskloom.plans.tables_sql import FORM_NUMBERS, FORMS, FORMS_WITHOUT_SENTINEL, columns_of, union_all, unpivoted, without_nan
+from riskloom.plans.tables_sql import (
+    FORM_NUMBERS,
+    FORMS,
+    FORMS_WITHOUT_SENTINEL,
+    columns_of,
+    union_all,
+    unpivoted,
+    without_nan,
+)
 
 
 def area_under_curve(scores: str, groups: str) -> str:
@@ -72,7 +80,8 @@ _WIDTH = "MAP {'tinyint': 1, 'smallint': 2, 'int': 4, 'float': 4, 'bigint': 8, '
 NARROW_NUMERIC_TYPES = f"""
 SELECT table_name, column_name, from_type,
        CASE WHEN min_value IS NULL THEN from_type
-            WHEN from_type = 'double' THEN if(greatest(-min_value, max_value) < 3.4028234663852886e38, 'float', 'double')
+            WHEN from_type = 'double'
+              THEN if(greatest(-min_value, max_value) < 3.4028234663852886e38, 'float', 'double')
             WHEN min_value > -128 AND max_value < 127 THEN 'tinyint'
             WHEN min_value > -32768 AND max_value < 32767 THEN 'smallint'
             WHEN min_value > -2147483648 AND max_value < 2147483647 THEN 'int'

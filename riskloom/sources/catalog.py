@@ -62,8 +62,9 @@ class Catalog:
         path = f"{self.folder}/{entry}"
         reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        rows = reader.parquet(path) if is_folder(self.spark, path) else reader.parquet(self.folder, pathGlobFilter=entry)
-        return self._conform(name, rows)
+        if is_folder(self.spark, path):
+            return self._conform(name, reader.parquet(path))
+        return self._conform(name, reader.parquet(self.folder, pathGlobFilter=entry))
 
     def _entry(self, name: str, endings: Sequence[str]) -> str:
         if exists(self.spark, f"{self.folder}/{name}{endings[0]}"):

@@ -171,7 +171,8 @@ def newton_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     weights = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights)
+        gradient = design.T @ (p - labels) + penalty @ weights
+        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, gradient)
     return weights
 
 
@@ -180,7 +181,8 @@ def bayes_log_odds(features: np.ndarray, labels: np.ndarray, asking: np.ndarray)
 
     def log_likelihood(members):
         variance = members.var(axis=0) + 1e-9
-        return np.log(len(members)) - (np.log(variance) + (asking - members.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2
+        surprise = np.log(variance) + (asking - members.mean(axis=0)) ** 2 / variance
+        return np.log(len(members)) - surprise.sum(axis=1) / 2
 
     return log_likelihood(features[labels == 1]) - log_likelihood(features[labels == 0])
 

@@ -37,7 +37,8 @@ def test_leaves_equal_those_of_fitting_one_tree_after_the_other_on_all_rows(spar
 def test_many_blocks_summed_in_a_tree_and_checkpointed_are_still_exact(spark, sample, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "RUNS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MAX_ROUTES", 5)
     features, labels, rows = sample
     learner = replace(PENALISED, n_trees=20, trees_per_stage=8)
     audit_trees(learner.fit(rows).node_table(spark, NAMES).collect(), dict(zip(NAMES, features.T)), labels, learner)
@@ -56,6 +57,17 @@ def test_the_model_does_not_depend_on_the_layout_and_survives_saving(sample, mod
     assert np.array_equal(again.threshold, model.threshold) and np.array_equal(again.value, model.value)
 
 
+def test_losing_the_cached_blocks_changes_nothing(spark, sample, model, monkeypatch):
+    total = blocks.Blocks.total
+
+    def total_after_a_loss(self, *arguments):
+        spark.catalog.clearCache()
+        return total(self, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
+    assert np.array_equal(PENALISED.fit(sample[2]).value, model.value)
+
+
 def test_shared_passes_ignore_the_labels_outside_each_subset(sample):
     rows, inside = sample[2], F.col("id") < 1_000
     flipped = rows.withColumn("label", F.when(inside, F.col("label")).otherwise(1 - F.col("label")))
@@ -82,7 +94,8 @@ def test_a_split_is_the_best_of_all_that_the_bins_allow():
     gradients, hessians = random.normal(size=200) + (bins[:, 2] > 100), random.random(200)
 
     def score(rows):
-        return max(abs(gradients[rows].sum()) - 0.5, 0) ** 2 / (hessians[rows].sum() + 1) if rows.sum() >= 10 else -np.inf
+        pull = max(abs(gradients[rows].sum()) - 0.5, 0)
+        return pull**2 / (hessians[rows].sum() + 1) if rows.sum() >= 10 else -np.inf
 
     sides = [bins[:, feature] <= cut for feature in range(4) for cut in range(256)]
     _, node = SplitSearch(bins, 0).grow(gradients, hessians, Limits(2, 1, 10, 0, 0.5, 1))

@@ -20,12 +20,27 @@ def evaluate(spark, expression, rows):
 @pytest.mark.parametrize(
     ("expression", "rows", "expected"),
     [
-        (lambda x, y: scalar.ratio(x, y), [(1.0, 2.0), (1.0, 0.0), (None, 1.0), (1e308, 1e-9)], [0.5, None, None, None]),
+        (
+            lambda x,
+            y: scalar.ratio(x, y),
+            [(1.0, 2.0), (1.0, 0.0), (None, 1.0), (1e308, 1e-9)],
+            [0.5, None, None, None],
+        ),
         (lambda x, y: scalar.smoothed_ratio(x, y), [(1.0, 0.0), (1.0, -1.0)], [1.0, None]),
         (lambda x, y: scalar.log_ratio(x, y), [(2.0, 1.0), (-1.0, 0.0), (-5.0, 0.0)], [math.log(2), None, None]),
         (lambda x, y: scalar.square_root(x), [(4.0, None), (-1.0, None)], [2.0, None]),
-        (lambda x, y: scalar.clip(x, 0.0, 1.0), [(-1.0, None), (0.5, None), (2.0, None), (None, None)], [0, 0.5, 1, None]),
-        (lambda x, y: scalar.finite(x, 0.0), [(math.nan, None), (-math.inf, None), (None, None), (3.0, None)], [0, 0, 0, 3]),
+        (
+            lambda x,
+            y: scalar.clip(x, 0.0, 1.0),
+            [(-1.0, None), (0.5, None), (2.0, None), (None, None)],
+            [0, 0.5, 1, None],
+        ),
+        (
+            lambda x,
+            y: scalar.finite(x, 0.0),
+            [(math.nan, None), (-math.inf, None), (None, None), (3.0, None)],
+            [0, 0, 0, 3],
+        ),
         (lambda x, y: scalar.flag(x > 1), [(2.0, None), (1.0, None), (None, None)], [1, 0, 0]),
         (lambda x, y: scalar.sentinel_as_null(x, 365243), [(365243.0, None), (-3.0, None)], [None, -3.0]),
         (lambda x, y: scalar.years_ago(x), [(-730.0, None), (None, None)], [2.0, None]),

@@ -13,6 +13,7 @@ from riskloom.learners.naive_bayes import GaussianNaiveBayes
 from riskloom.learners.neighbours import NearestNeighbours
 from riskloom.learners.selection import SplitCountSelectorModel
 from riskloom.learners.stacking import Stack, StackModel
+from riskloom.learners.trees import grow_by_gini, route
 from riskloom.learners.tuning import Trial, best, grid, random_draws, search
 from riskloom.learners.validation import cross_validate
 from tests.support import bayes_log_odds, by_id, learner_rows, nearest, newton_logistic, pairwise_auc, planted
@@ -21,7 +22,7 @@ QUICK = {
     "boosted": BoostedTrees(n_trees=16, learning_rate=0.3),
     "forest": RandomForest(n_trees=10),
     "bayes": standardized(GaussianNaiveBayes()),
-    "neighbours": standardized(NearestNeighbours(approximate=True)),
+    "neighbours": standardized(NearestNeighbours(recall=0.92)),
 }
 
 
@@ -67,17 +68,17 @@ def test_exact_neighbours_match_brute_force_across_cells_tiles_and_lanes(spark,
     assert np.array_equal(neighbour_ids(model, learner_rows(spark, asking, np.zeros(200))), nearest(known, asking, 9))
 
 
-@pytest.mark.parametrize("approximate", [False, True])
-def test_fewer_rows_than_neighbours_all_vote(spark, approximate):
+@pytest.mark.parametrize("recall", [1.0, 0.92])
+def test_fewer_rows_than_neighbours_all_vote(spark, recall):
     rows = learner_rows(spark, np.array([[0.0], [1.0], [2.0], [9.0]]), np.array([0, 1, 1, 0]))
     query = learner_rows(spark, np.array([[1.2]]), np.zeros(1))
-    shares = [NearestNeighbours(k, approximate).fit(rows).transform(query).first().probability for k in (3, 9)]
+    shares = [NearestNeighbours(k, recall).fit(rows).transform(query).first().probability for k in (3, 9)]
     assert shares == pytest.approx([2 / 3, 0.5])
 
 
 def test_approximate_neighbours_find_most_of_the_true_ones(spark):
     points = np.random.default_rng(6).normal(size=(4_200, 12))
-    model = NearestNeighbours(approximate=True, cell_rows=50).fit(learner_rows(spark, points[:4_000], np.zeros(4_000)))
+    model = NearestNeighbours(recall=0.92, cell_rows=50).fit(learner_rows(spark, points[:4_000], np.zeros(4_000)))
     found = neighbour_ids(model, learner_rows(spark, points[4_000:], np.zeros(200)))
     assert np.mean([np.isin(a, b) for a, b in zip(found, nearest(points[:4_000], points[4_000:], 9))]) > 0.85
 
@@ -99,12 +100,33 @@ def test_a_forest_and_an_mllib_classifier_find_the_signal(sample, fresh, make):
     assert pairwise_auc(fresh[1], by_id(make().fit(sample[2]).transform(fresh[2]), "probability")) > 0.8
 
 
+def test_a_gini_tree_takes_the_purest_cut_and_grows_until_its_leaves_are_pure():
+    random = np.random.default_rng(10)
+    bins = random.permutation(256)[:120, None].astype(np.uint8)
+    labels, draws = (random.random(120) < bins[:, 0] / 255).astype(np.uint8), random.poisson(1.0, 120)
+
+    def impurity(left):
+        counts = np.array([np.bincount(labels[side], draws[side], 2) for side in (left, ~left)])
+        return (counts.prod(axis=1) / np.maximum(counts.sum(axis=1), 1)).sum()
+
+    feature, cut, left = grow_by_gini(bins, labels, draws, max_depth=64, max_leaves=1_000, seed=[0])
+    assert impurity(bins[:, 0] <= cut[0]) == pytest.approx(min(impurity(bins[:, 0] <= c) for c in range(256)))
+    leaves = route(bins, feature, cut, left)[draws > 0]
+    assert len(set(zip(leaves, labels[draws > 0]))) == len(set(leaves)) == (left == 0).sum()
+    assert grow_by_gini(bins, labels, draws, max_depth=64, max_leaves=5, seed=[0]).shape == (3, 9)
+
+
 def test_a_forest_does_not_depend_on_the_layout(sample, fresh):
-    scores = [by_id(QUICK["forest"].fit(rows).transform(fresh[2]), "probability") for rows in (sample[2], sample[2].repartition(5))]
+    scores = [
+        by_id(QUICK["forest"].fit(rows).transform(fresh[2]), "probability")
+        for rows in (sample[2], sample[2].repartition(5))
+    ]
     assert np.array_equal(*scores)
 
 
-@pytest.mark.parametrize("learner", [Logistic(), GaussianNaiveBayes(), RandomForest(n_trees=3)], ids=lambda x: type(x).__name__)
+@pytest.mark.parametrize(
+    "learner", [Logistic(), GaussianNaiveBayes(), RandomForest(n_trees=3)], ids=lambda x: type(x).__name__
+)
 def test_a_fold_without_positives_still_gives_probabilities(spark, sample, learner):
     rows = learner_rows(spark, sample[0][:50], np.zeros(50))
     assert by_id(learner.fit(rows).transform(rows), "probability").max() < 0.05
@@ -129,7 +151,8 @@ def test_a_stack_scores_well_and_the_same_after_saving(spark, sample, fresh, tmp
     assert pairwise_auc(fresh[1], probabilities) > 0.88
     assert [row.learner for row in model.weights(spark).collect()] == list(QUICK)
     model.save(str(tmp_path / "stack"))
-    assert by_id(StackModel.load(str(tmp_path / "stack")).transform(fresh[2]), "probability") == pytest.approx(probabilities)
+    loaded = StackModel.load(str(tmp_path / "stack"))
+    assert by_id(loaded.transform(fresh[2]), "probability") == pytest.approx(probabilities)
 
 
 def test_search_prefers_the_parameters_that_can_learn(sample):

@@ -16,10 +16,14 @@ from tests.support import QUICK_MODELS, audit_trees, bayes_log_odds, nearest, ne
 def inputs(small_dir):
     """The filled training inputs, their labels and the filled test inputs, in id order."""
     train, test = (
-        pd.read_parquet(f"{small_dir}/application_{side}.parquet").set_index("sk_id_curr").sort_index() for side in ("train", "test")
+        pd.read_parquet(
+            f"{small_dir}/application_{side}.parquet"
+        ).set_index("sk_id_curr").sort_index() for side in ("train", "test")
     )
     labels = train.pop("target").to_numpy()
-    train, test = (table.select_dtypes("number").replace({"days_employed": {365243: np.nan}}) for table in (train, test))
+    train, test = (
+        table.select_dtypes("number").replace({"days_employed": {365243: np.nan}}) for table in (train, test)
+    )
     rates = train.isna().mean()
     fills = train.median().where(rates < 0.1, train.min() - 1)[rates < 0.8]
     return train[fills.index].fillna(fills), labels, test[fills.index].fillna(fills)
@@ -49,7 +53,9 @@ def bayes_probabilities(train, labels, other):
 
 @pytest.mark.parametrize("job", [modelling.logistic_scores, stream_score_applications])
 def test_logistic_scores_match_newtons_method(spark, small_dir, inputs, job):
-    assert result(job, spark, small_dir).probability.to_numpy() == pytest.approx(logistic_probabilities(*inputs), abs=1e-5)
+    assert result(job, spark, small_dir).probability.to_numpy() == pytest.approx(
+        logistic_probabilities(*inputs), abs=1e-5
+    )
 
 
 def test_the_cheap_stack_matches_a_stack_built_by_hand(spark, small_dir, inputs):

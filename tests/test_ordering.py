@@ -29,7 +29,9 @@ def many_slices(spark):
 @pytest.mark.parametrize("groups", [["g"], []])
 def test_running_totals_continue_across_slices(spark, many_slices, groups):
     random = np.random.default_rng(0)
-    rows = pd.DataFrame({"g": random.choice(4, 900, p=[0.7, 0.2, 0.09, 0.01]), "o": range(900), "n": random.integers(0, 9, 900)})
+    rows = pd.DataFrame(
+        {"g": random.choice(4, 900, p=[0.7, 0.2, 0.09, 0.01]), "o": range(900), "n": random.integers(0, 9, 900)}
+    )
     found = ordering.with_total_before(spark.createDataFrame(rows.sample(frac=1, random_state=1)), groups, "o", "n")
     expected = (rows.groupby("g").n if groups else rows.n).cumsum() - rows.n
     assert [row.total_before for row in found.orderBy("o").collect()] == expected.tolist()
@@ -46,7 +48,8 @@ def test_exact_quantiles_match_numpy(spark, values):
 
 def test_quantiles_skip_what_is_not_finite(spark):
     values = [1.0, 2.0, 3.0, 10.0, math.nan, math.inf, None]
-    assert quantiles_by_column(spark.createDataFrame(zip(values), "x double"), ["x"], [0.25, 0.5]) == {"x": (4, [1.75, 2.5])}
+    df = spark.createDataFrame(zip(values), "x double")
+    assert quantiles_by_column(df, ["x"], [0.25, 0.5]) == {"x": (4, [1.75, 2.5])}
 
 
 def test_a_whole_position_is_not_blurred_by_rounding(spark):
@@ -65,7 +68,7 @@ def test_quantiles_without_broadcast_and_with_sliced_buckets(spark, many_slices,
 
 def test_order_statistics_keep_all_64_bits(spark):
     values = spark.range(2**62, 2**62 + 50).select(F.lit(0).alias("g"), F.col("id").alias("value"))
-    picked = ordering.order_statistics(values, ["g"], lambda n: [F.lit(1), n - 1]).first()
+    picked = ordering.order_statistics(values, ["g"], "array(1, n_values - 1)").first()
     assert picked.value_at == {1: 2**62 + 1, 49: 2**62 + 49}
 
 

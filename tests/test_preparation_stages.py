@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.packed import numbers, packed, unpack
 from riskloom.operators.binning import OutlierFlag, QuantileBands, RelativeBands
-from riskloom.operators.encode import IndicatorEncoder, LabelEncoder, LabelEncoderModel, clean_name, encoder_named, unique_names
+from riskloom.operators.encode import (
+    IndicatorEncoder,
+    LabelEncoder,
+    LabelEncoderModel,
+    clean_name,
+    encoder_named,
+    unique_names,
+)
 from riskloom.operators.impute import TieredImputer
 from riskloom.operators.narrow import narrow, narrowest_type
 from riskloom.operators.profile import columns_with_gaps, text_cardinality
@@ -128,7 +135,9 @@ def test_without_training_values_nothing_is_an_outlier(spark):
 
 
 def test_stages_work_and_persist_inside_a_spark_pipeline(gappy, tmp_path):
-    stages = [TieredImputer(), QuantileBands("whole", "band", [0.5], ["lo", "hi"]), IndicatorEncoder(), Standardizer(["most"])]
+    stages = [
+        TieredImputer(), QuantileBands("whole", "band", [0.5], ["lo", "hi"]), IndicatorEncoder(), Standardizer(["most"])
+    ]
     Pipeline(stages=stages).save(str(tmp_path / "unfitted"))
     model = Pipeline.load(str(tmp_path / "unfitted")).fit(gappy)
     model.save(str(tmp_path / "fitted"))

@@ -23,7 +23,7 @@ def skewed(spark):
     rows = [
         (
             int(key),
-            None if key == 1 else random.choice([None, math.nan, 0.0, -0.0, float(random.normal()), float(random.normal())]),
+            None if key == 1 else random.choice([None, math.nan, 0.0, -0.0, *random.normal(size=2).tolist()]),
             int(random.integers(-5, 5)),
             random.choice([None, "", "a", "A", str(random.integers(100))]),
         )
@@ -33,8 +33,12 @@ def skewed(spark):
 
 
 def test_statistics_by_type_and_what_is_left_of_empty_groups(spark):
-    rows = [(1, 1.0, "a"), (1, 2.0, "a"), (1, 3.0, "b"), (1, 10.0, None), (2, None, None), (2, math.nan, None), (3, 5.0, "")]
-    found = Rollup("k", "p").apply(spark.createDataFrame([*rows, (3, math.inf, None), (None, 1.0, "z")], "k int, x double, t string"))
+    rows = [
+        (1, 1.0, "a"), (1, 2.0, "a"), (1, 3.0, "b"), (1, 10.0, None), (2, None, None), (2, math.nan, None), (3, 5.0, "")
+    ]
+    found = Rollup("k", "p").apply(
+        spark.createDataFrame([*rows, (3, math.inf, None), (None, 1.0, "z")], "k int, x double, t string")
+    )
     assert found.columns == "k p_x_min p_x_max p_x_mean p_x_sum p_x_std p_x_p25 p_x_p75 p_t_count p_t_nunique".split()
     expected = [
         (1, 1.0, 10.0, 4.0, 16.0, math.sqrt(50 / 3), 1.75, 4.75, 3, 2),

@@ -37,20 +37,29 @@ def test_the_main_job_delivers_both_files_and_a_rerun_replaces_them_with_the_sam
         assert sorted(delivered.itertuples(index=False)) == sorted(zip(table.sk_id_curr, table[probability]))
     sizes = {path.name: len(read_csv_parts(path)) for path in (output / "reports").iterdir()}
     assert sizes.pop("feature_names") > 500
-    assert sizes == {"missing_after_first_fill": 0, "missing_after_second_fill": 0, "selection": 1, "top_features": 20, "stack_weights": 5}
+    assert sizes == {
+        "missing_after_first_fill": 0,
+        "missing_after_second_fill": 0,
+        "selection": 1,
+        "top_features": 20,
+        "stack_weights": 5,
+    }
 
 
 def test_the_second_job_reads_headed_csv_and_can_deliver_single_files(spark, small_dir, tmp_path):
     for name, table in open_catalog(spark, small_dir).load(CREDIT_TABLES).items():
         write_csv(table.toDF(*map(str.upper, table.columns)), str(tmp_path / "csv" / f"{name}.csv"), single_file=True)
-    scores = scoring.score_applicants_extended(spark, str(tmp_path / "csv"), str(tmp_path), QUICK_MODELS, single_file=True)
+    scores = scoring.score_applicants_extended(
+        spark, str(tmp_path / "csv"), str(tmp_path), QUICK_MODELS, single_file=True
+    )
     assert_follows_external_scores(scores.toPandas(), small_dir)
     assert len(pd.read_csv(tmp_path / "sub_stacking.csv")) == len(pd.read_csv(tmp_path / "sub_LGB.csv")) == 400
 
 
 def test_the_tuned_job_reports_its_searches_and_scores_odd_tables(spark, odd_dir, tmp_path):
     scores = scoring.score_applicants_tuned(spark, odd_dir, str(tmp_path), QUICK_MODELS, evaluate=True).toPandas()
-    assert len(scores) == 40 and scores.stack_probability.between(0, 1).all() and scores.main_probability.between(0, 1).all()
+    assert len(scores) == 40
+    assert scores.stack_probability.between(0, 1).all() and scores.main_probability.between(0, 1).all()
     for search, n_trials in (("main", 3), ("neighbours", 8), ("svm", 3)):
         trials = read_csv_parts(tmp_path / "reports" / f"search_{search}")
         assert (len(trials), trials.is_best.sum()) == (n_trials, 1)
@@ -68,20 +77,29 @@ def test_a_saved_model_scores_without_the_training_table_unless_it_is_incomplete
         shutil.copy(f"{small_dir}/{name}.parquet", later)
     command = ["apply_model", str(later), str(later), "--model-dir", str(tmp_path / "model"), "--single-file"]
     cli.main(command)
-    assert_same_rows(pd.read_csv(later / "sub_LGB.csv").itertuples(index=False), zip(both.sk_id_curr, both.fitted_probability))
+    assert_same_rows(
+        pd.read_csv(later / "sub_LGB.csv").itertuples(index=False), zip(both.sk_id_curr, both.fitted_probability)
+    )
 
     (tmp_path / "model" / "metadata" / "_SUCCESS").unlink()
     with pytest.raises(IncompleteModelError):
         cli.main(command)
 
 
+def test_evaluation_sets_the_stack_beside_the_main_model(spark, tiny_dir):
+    folds = scoring.evaluate_scoring_models(spark, tiny_dir, models=QUICK_MODELS).toPandas()
+    assert folds.groupby("model").n_rows.sum().to_dict() == {"main_boosted": 200, "stack": 200}
+    assert (folds.mean_auc > 0.6).all()
+
+
 def test_selection_writes_the_kept_features_most_important_first(spark, small_dir, tmp_path):
     ranking = matrices.select_features(spark, small_dir, str(tmp_path), QUICK_MODELS).toPandas()
     assert ranking.importance.is_monotonic_decreasing and 0.72 < ranking.holdout_auc[0] < 0.98
     assert ranking.feature[0].startswith("ext_source") and ranking.set_index("feature").importance["flag_mobile"] == 0
     for side, n_rows in (("train", 2_000), ("test", 400)):
         matrix = pd.read_parquet(tmp_path / "selected_matrix" / f"side={side}")
-        assert len(matrix) == n_rows and list(matrix.columns) == ["sk_id_curr", "target", *ranking.feature[ranking.kept]]
+        assert len(matrix) == n_rows
+        assert list(matrix.columns) == ["sk_id_curr", "target", *ranking.feature[ranking.kept]]
 
 
 def test_the_command_line_stores_a_jobs_result(spark, tiny_dir, tmp_path):

@@ -14,7 +14,9 @@ from riskloom.sources.stored import BatchLog, KeyedTable
 
 
 def as_lines(spark, texts):
-    return spark.createDataFrame([(n, n, text) for n, text in enumerate(texts, 1)], "line_id int, line_no int, line_text string")
+    return spark.createDataFrame(
+        [(n, n, text) for n, text in enumerate(texts, 1)], "line_id int, line_no int, line_text string"
+    )
 
 
 def test_each_line_gets_the_first_verdict_that_applies(spark):
@@ -31,7 +33,9 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
         **{f"1,a,{number}": ("bad_number",) for number in (" 2", "1e999", "Infinity", "2d", "0x10", ".", "1e")},
         "null,a,2": ("no_id",),
     }
-    parsed = parse_lines(as_lines(spark, ["ID,T,X", "", *cases]), StructType.fromDDL("id bigint, t string, x double"), "id")
+    parsed = parse_lines(
+        as_lines(spark, ["ID,T,X", "", *cases]), StructType.fromDDL("id bigint, t string, x double"), "id"
+    )
     found = {row.line_text: row[3:] for row in parsed.collect()}
     assert found == {text: (*expected, None, None, None)[:4] for text, expected in cases.items()}
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import features, history, history_sql, intake, intake_sql, preparation, profiling
-from riskloom.plans.refresh import BureauSummaries
+from riskloom.plans.refresh import BureauSummaries, merge_bureau_delivery
 from riskloom.plans.tables import CREDIT_TABLES, EXPORT_LINES, TEST, open_catalog
 from riskloom.sources.csv_files import write_csv
-from tests.support import assert_matches_sql, executed_plan, read_csv_parts
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, read_csv_parts
 
 
 def is_near_quantile(estimate, values: pd.Series, level: float, error: float) -> bool:
@@ -34,7 +34,9 @@ def test_sketched_installment_quartiles_are_within_a_hundredth_of_the_rank(spark
     for loan, rows in payments.groupby("sk_id_prev"):
         assert found[loan].n_rows == len(rows)
         for name in history.PAYMENT_COLUMNS:
-            assert all(is_near_quantile(found[loan][f"installments_{name}_p{p}"], rows[name], p / 100, 0.01) for p in (25, 75))
+            assert all(
+                is_near_quantile(found[loan][f"installments_{name}_p{p}"], rows[name], p / 100, 0.01) for p in (25, 75)
+            )
 
 
 def test_sketched_fills_differ_from_exact_ones_only_in_the_median(spark, small_dir, train):
@@ -65,7 +67,8 @@ def test_sketched_distinct_counts_are_within_two_percent(spark, small_dir):
 
 
 def test_random_splits_are_stratified_and_unrelated_to_the_ids(spark, small_dir):
-    splits = preparation.stratified_holdout(spark, small_dir).toPandas().merge(preparation.stratified_folds(spark, small_dir).toPandas())
+    holdout = preparation.stratified_holdout(spark, small_dir).toPandas()
+    splits = holdout.merge(preparation.stratified_folds(spark, small_dir).toPandas())
     for _, members in splits.sort_values("sk_id_curr").groupby("target"):
         assert abs(members.held_out.sum() - len(members) / 5) < 1
         assert members.ordered_fold.tolist() == [3 * i // len(members) for i in range(len(members))]
@@ -110,7 +113,9 @@ def test_tables_loaded_from_csv_can_feed_the_other_jobs(spark, odd_dir, tmp_path
         write_csv(table, f"{tmp_path}/csv/{name}.csv")
     assert intake.load_csv_tables(spark, f"{tmp_path}/csv", str(tmp_path)).count() == 108
     assert ("months_balance", "tinyint") in spark.read.parquet(f"{tmp_path}/tables/bureau_balance.parquet").dtypes
-    assert_matches_sql(history.installments_rollup(spark, f"{tmp_path}/tables"), history_sql.INSTALLMENTS_ROLLUP, odd_dir)
+    assert_matches_sql(
+        history.installments_rollup(spark, f"{tmp_path}/tables"), history_sql.INSTALLMENTS_ROLLUP, odd_dir
+    )
 
 
 def test_every_parsed_line_is_either_accepted_or_quarantined(spark, small_dir, tmp_path):
@@ -144,6 +149,12 @@ def test_a_delivery_rewrites_only_the_applicants_it_touches_and_counts_once(spar
     assert stored.summaries.batches.read("latest").count() == touched.count() < stored.read().count()
 
 
+def test_a_first_delivery_gives_the_whole_summary_in_named_columns(spark, tiny_dir, tmp_path):
+    stored = merge_bureau_delivery(spark, tiny_dir, str(tmp_path), "2024-01")
+    expected = history.bureau_rollup(spark, tiny_dir, pack=False)
+    assert_same_rows(stored.select(*expected.columns).collect(), expected.collect())
+
+
 def test_feature_jobs_read_only_their_columns_and_shuffle_nothing(spark, tiny_dir):
     plan = executed_plan(features.income_bins(spark, tiny_dir))
     assert plan.count("ReadSchema: struct<sk_id_curr:bigint,amt_income_total:double>") == 2
