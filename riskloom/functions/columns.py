@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 
-def quote(name: str) -> str:
-    """``name`` as an SQL identifier, whatever characters it holds."""
+def _backticked(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote(name: str) -> str:
+    """``name`` as an identifier in SQL text, whatever characters it holds."""
+    if "${" not in name:
+        return _backticked(name)
+    # Spark substitutes ${...} even between backticks, but not where an escape spells the brace.
+    escaped = _backticked(name).replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\u007B")
+    return f"IDENTIFIER('{escaped}')"
+
+
 def column(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots."""
-    return F.col(quote(name))
+    return F.col(_backticked(name))
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:

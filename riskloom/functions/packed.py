@@ -13,9 +13,9 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StructField, StructType
 
-from riskloom.functions.columns import finite_sql, quote
+from riskloom.functions.columns import column, finite_sql, quote
 
 _NAMES = "element_names"
 
@@ -55,6 +55,13 @@ def unpack(df: DataFrame) -> DataFrame:
     return df.selectExpr(*projection)
 
 
+def repack(df: DataFrame, schema: StructType) -> DataFrame:
+    """Undo ``unpack``, given the schema from before it."""
+    return df.select(
+        *[packed(numbers(df, names_in(f)), f.name, names_in(f)) if is_packed(f) else column(f.name) for f in schema]
+    )
+
+
 def numbers_sql(df: DataFrame, names: Sequence[str]) -> str:
     """The named numeric columns and packed elements as one array of doubles, in the given order."""
     places = {name: (f.name, i) for f in df.schema if is_packed(f) for i, name in enumerate(names_in(f))}

@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quote
+from riskloom.functions.columns import column
 from riskloom.learners.examples import fit_subsets, standardized
 from riskloom.learners.mllib import Logistic
 from riskloom.operators.lineage import checkpoint
@@ -46,7 +46,7 @@ class Stack(Unfitted):
 
     def weights(self, rows: DataFrame) -> DataFrame:
         """The meta-learner's weights alone, which spares the final refit of the base learners."""
-        scored = self.out_of_fold(rows).withColumn("features", F.array(*map(quote, self.learners)))
+        scored = self.out_of_fold(rows).withColumn("features", F.array(*map(column, self.learners)))
         return _weights_table(rows.sparkSession, list(self.learners), standardized(Logistic()).fit(scored))
 
     def _fit(self, rows: DataFrame) -> StackModel:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from riskloom.functions.columns import cells, name_at, numeric_columns, quote, text_columns, value_sql
 from riskloom.functions.packed import all_names, is_packed
+from riskloom.sources.reports import small_table
 
 # A text column is a category when it has fewer distinct values than this share of its rows.
 CATEGORY_RATIO = 0.5
@@ -85,9 +86,11 @@ def text_cardinality(df: DataFrame, approximate: bool = False) -> DataFrame:
     else:
         distinct = values.groupBy("position", "value").count()
         counts = distinct.groupBy("position").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"))
-    ratio = F.col("n_distinct") / F.col("n_rows")
-    return counts.select(
-        name_at(names).alias("column_name"),
+    columns = small_table(df.sparkSession, enumerate(names), "position int, column_name string")
+    counted = columns.join(counts, "position", "left").fillna(0)
+    ratio = F.try_divide("n_distinct", "n_rows")
+    return counted.select(
+        "column_name",
         "n_rows",
         "n_distinct",
         ratio.alias("distinct_ratio"),

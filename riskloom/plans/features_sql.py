@@ -20,8 +20,8 @@ def _log_ratio(numerator: str, denominator: str) -> str:
 
 
 def _band(value: str, upper_edges: Sequence, labels: Sequence[str], lowest: str = "'-inf'::DOUBLE") -> str:
-    edges = [*upper_edges, "'inf'::DOUBLE"]
-    cases = " ".join(f"WHEN {value} <= {edge} THEN '{label}'" for edge, label in zip(edges, labels))
+    tests = [*(f"<= {edge}" for edge in upper_edges), f"> {upper_edges[-1]}"]
+    cases = " ".join(f"WHEN {value} {test} THEN '{label}'" for test, label in zip(tests, labels))
     return f"CASE WHEN {value} < {lowest} THEN NULL {cases} END"
 
 
@@ -35,11 +35,12 @@ def _indicators(prefix: str, column: str, labels: Iterable[str]) -> Formulas:
 
 
 def _gaps(counted: Iterable[str], width: str) -> Formulas:
+    n_missing = each("({0} IS NULL)::INT", counted, " + ")
     return {
         "days_employed_missing": "(days_employed IS NULL)::INT",
         "amt_income_total_missing": "(amt_income_total IS NULL)::INT",
-        "total_missing_count": each("({0} IS NULL)::INT", counted, " + "),
-        "missing_ratio": f"total_missing_count / {width}",
+        "total_missing_count": n_missing,
+        "missing_ratio": f"({n_missing}) / {width}",
     }
 
 
@@ -104,17 +105,18 @@ _COMPOSITES = {
     "ext_debt_interaction": "debt_burden_score * ext_source_mean",
 }
 _OCTILES = [_trained("amt_income_total", eighth / 8) for eighth in range(9)]
-_OWN_DENSITY = "quantile_cont(region_population_relative, {0}) OVER (PARTITION BY side)"
+_OWN_DENSITY = [f"quantile_cont(region_population_relative, {q}) OVER (PARTITION BY side)" for q in (0.33, 0.66)]
 _AGE_BIN = {"age_bin": _band("days_birth / -365", [18, 25, 40, 60, 70], AGE_LABELS)}
 _DECADE_BIN = {"age_bin": _band("days_birth / -365", [20, 30, 40, 50, 60, 200], DECADE_LABELS, "0")}
 _INCOME_BIN = {"income_bin": _band("amt_income_total", _OCTILES[1:-1], INCOME_LABELS)}
 _OCTILE_BIN = {"income_bin": _band("amt_income_total", _OCTILES[1:], OCTILE_LABELS, _OCTILES[0])}
-_DENSITY_BIN = {"rpr_bin": _band("region_population_relative", map(_OWN_DENSITY.format, (0.33, 0.66)), DENSITY_LABELS)}
+_DENSITY_BIN = {"rpr_bin": _band("region_population_relative", _OWN_DENSITY, DENSITY_LABELS)}
 _DECADES = _indicators("age_", "age_bin", DECADE_LABELS)
 _INCOMES = _indicators("income_", "income_bin", OCTILE_LABELS)
 _OUTLIER = {"credit_outlier": f"if(amt_credit > {_trained('amt_credit', 0.99)}, 1, 0)"}
 
-_COUNTED = [*FORM_TEXTS, "days_employed", *_without(_RATIOS, "income_employment_ratio"), *_SCORES]
+_JOB_IF_KEPT = "if('days_employed' IN (SELECT column_name FROM filled_plan WHERE strategy = 'drop'), 0, days_employed)"
+_COUNTED = [*FORM_TEXTS, _JOB_IF_KEPT, *_without(_RATIOS, "income_employment_ratio"), *_SCORES]
 _KEPT = "(SELECT count(*) + {0} FROM filled_plan WHERE strategy != 'drop')"
 _EXTENDED_AGES = {
     name.replace("employment_ratio", "employed_age_ratio"): sql

@@ -78,7 +78,7 @@ def amount_ratios() -> Features:
         "credit_income_ratio": log_ratio(credit, income),
         "annuity_income_ratio": log_ratio(annuity, income),
         "amt_annuity_goods_ratio": log_ratio(annuity, goods),
-        # Existing reports know this feature under this spelling.
+        # This spelling is part of the output format.
         "income_goods_raito": log_ratio(income, goods),
         "credit_goods_ratio": log_ratio(credit, goods),
         "credit_annuity_ratio": log_ratio(credit, annuity),

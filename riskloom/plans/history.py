@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import nan_as_null, numeric_columns
-from riskloom.functions.packed import unpack
+from riskloom.functions.packed import repack, unpack
 from riskloom.functions.scalar import finite, flag, ratio
 from riskloom.operators import statistics as stat
 from riskloom.operators.hierarchy import Branch, flatten, link_report, summarise
-from riskloom.operators.lineage import checkpoint
 from riskloom.operators.rollup import Rollup
 from riskloom.plans.tables import APPLICANT, CREDIT, HISTORY_TABLES, LOAN, applications, open_catalog, store_sides
 from riskloom.sources.catalog import Catalog
@@ -138,9 +137,9 @@ def applicant_history_table(
 ) -> DataFrame:
     """Flatten the whole history to one row per application, written unpacked to ``applicant_history``."""
     catalog = open_catalog(spark, data_dir)
-    flat = checkpoint(with_history(applications(catalog), catalog))
+    flat = with_history(applications(catalog), catalog)
     wide = store_sides(unpack(flat), f"{output_dir or new_folder(spark, 'history')}/applicant_history")
-    return flat if pack else wide
+    return repack(wide, flat.schema) if pack else wide
 
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

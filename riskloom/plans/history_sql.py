@@ -63,7 +63,6 @@ BUREAU_BALANCE_ROLLUP = _grouped("bureau_balance", "sk_id_bureau", _BALANCES)
 POS_CASH_ROLLUP = _grouped("pos_cash_balance", "sk_id_prev", _POS_CASH)
 CREDIT_CARD_ROLLUP = _grouped("credit_card_balance", "sk_id_prev", _CARDS)
 INSTALLMENTS_ROLLUP = _grouped(_PAYMENTS, "sk_id_prev", _INSTALLMENTS)
-PAYMENT_BEHAVIOUR = _grouped(_PAYMENTS, "sk_id_prev", _BEHAVIOUR)
 COUNT_ONLY_ROLLUP = _grouped(
     _PAYMENTS, "sk_id_prev", _statistics("installments", [], measures_of("installments_payments"))
 )
@@ -79,7 +78,6 @@ LEFT JOIN ({CREDIT_CARD_ROLLUP}) USING (sk_id_prev)"""
 _BUREAU_COLUMNS = _grouped(_CREDITS, "sk_id_curr", _BUREAU)
 _PREVIOUS_COLUMNS = _grouped(_LOANS, "sk_id_curr", _PREVIOUS)
 
-CREDITS_WITH_BALANCES = f"SELECT sk_id_bureau, sk_id_curr, {', '.join(_BALANCES)} FROM {_CREDITS}"
 BUREAU_ROLLUP = f"SELECT sk_id_curr, {_array(_BUREAU)} AS bureau_summary FROM ({_BUREAU_COLUMNS})"
 PREVIOUS_ROLLUP = f"SELECT sk_id_curr, {_array(_PREVIOUS)} AS previous_summary FROM ({_PREVIOUS_COLUMNS})"
 

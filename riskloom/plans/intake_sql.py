@@ -39,12 +39,12 @@ parsed AS (
 PARSE_APPLICATION_CSV = f"""{_PARSED}
 SELECT line_id, verdict, {each("if(verdict = 'ok', {0}, NULL) AS {0}", columns_of(TEST))} FROM parsed"""
 
-LATEST_FORMS = f"""{_PARSED}
-SELECT {_FORM}, line_id, count(*) OVER (PARTITION BY sk_id_curr) AS n_versions FROM parsed WHERE verdict = 'ok'
+WINNING_LINES = f"""{_PARSED}
+SELECT *, count(*) OVER (PARTITION BY sk_id_curr) AS n_versions FROM parsed WHERE verdict = 'ok'
 QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY exported_at DESC, line_id DESC) = 1"""
 
 UPSERT_APPLICATIONS = f"""
-WITH winners AS MATERIALIZED ({LATEST_FORMS})
+WITH winners AS MATERIALIZED ({WINNING_LINES})
 SELECT {_FORM}, line_id AS source_line_id,
        if(sk_id_curr IN (SELECT sk_id_curr FROM application_test), 'updated', 'inserted') AS origin
 FROM winners

@@ -29,6 +29,7 @@ from riskloom.operators.impute import SentinelsAsNull, TieredImputer
 from riskloom.operators.splits import holdout_flag
 from riskloom.plans.presets import APPROXIMATE_NEIGHBOURS, MODELS, Models
 from riskloom.plans.tables import APPLICANT, NOT_FEATURES, SENTINELS, SIDE, TARGET, TEST, TRAIN, open_catalog
+from riskloom.session import concurrently
 from riskloom.sources.catalog import Catalog
 from riskloom.sources.folders import new_folder
 from riskloom.sources.reports import publish_report, small_table
@@ -67,8 +68,12 @@ def _score_with_holdout(inputs: _Inputs, learner: Estimator, *scores: str) -> tu
     """Fit on four fifths of each class, and score the fitted, the held-out and the test rows."""
     train = inputs.train.withColumn("held_out", holdout_flag(inputs.train, "id", "label"))
     model = learner.fit(train.where("NOT held_out"))
-    test = inputs.test.withColumns({"held_out": F.lit(False), SIDE: F.lit("test")})
-    scored = model.transform(train.withColumn(SIDE, F.lit("train")).unionByName(test)).withColumnsRenamed(_NAMES)
+    # An id is unique only within its side, so the sides are scored apart.
+    sides = {"train": train, "test": inputs.test.withColumn("held_out", F.lit(False))}
+    parts = concurrently(
+        train.sparkSession, lambda side: model.transform(sides[side].withColumn(SIDE, F.lit(side))), sides
+    )
+    scored = DataFrame.unionByName(*parts).withColumnsRenamed(_NAMES)
     return model, scored.select(SIDE, APPLICANT, TARGET, "held_out", *scores, "probability")
 
 

@@ -86,9 +86,6 @@ IMPUTE_PLAN = f"{_FILLED} SELECT * FROM filled_plan"
 IMPUTE_APPLICATIONS = f"{_FILLED} SELECT * FROM {as_forms('filled_texts', 'filled_numbers')}"
 LABEL_ENCODE = f"{_ENCODED} SELECT * EXCLUDE (target) FROM {pivoted('codes', FORM_TEXTS)}"
 
-PREPARED_TEST_APPLICATIONS = f"""{_ENCODED}
-SELECT * EXCLUDE (side, target) FROM {as_forms("codes", "filled_numbers")} WHERE side = 'test'"""
-
 ONEHOT_ENCODE = f"""{_ENCODED}
 SELECT side, sk_id_curr, list(value ORDER BY column_name, category) AS indicators FROM indicators GROUP BY ALL"""
 

@@ -34,11 +34,6 @@ SELECT column_name,
        100 * test_missing / count(*) FILTER (side = 'test') AS test_pct
 FROM ({unpivoted(FORMS, columns_of(TEST), "VARCHAR", "side")}) GROUP BY column_name"""
 
-MISSING_RATE_DRIFT = f"""
-SELECT column_name, (SELECT count(*) FROM application_test) AS n_rows, test_missing AS n_missing,
-       test_pct AS stream_pct, train_pct, test_pct - train_pct AS gap_pct
-FROM ({MISSING_RATES})"""
-
 _GAPS = union_all(
     unpivoted(without_nan(table), columns_of(table), "VARCHAR", f"'{table}' AS table_name") for table in CREDIT_TABLES
 )
@@ -50,7 +45,7 @@ CATEGORICAL_COLUMNS = union_all(
     f"""
 SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows,
        count(DISTINCT {name}) + (count({name}) < count(*))::INT AS n_distinct,
-       n_distinct / n_rows AS distinct_ratio, distinct_ratio < 0.5 AS is_categorical
+       n_distinct / nullif(n_rows, 0) AS distinct_ratio, distinct_ratio < 0.5 AS is_categorical
 FROM {table}"""
     for table in CREDIT_TABLES
     for name in columns_of(table, "string")

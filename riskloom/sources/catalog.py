@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.columns import quote
+from riskloom.functions.columns import column
 from riskloom.session import concurrently
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.folders import exists, is_folder, list_names
@@ -83,10 +83,10 @@ class Catalog:
 
     def _conform(self, name: str, table: DataFrame) -> DataFrame:
         """Put the names in lower case, check the keys, and widen narrowed columns to their declared types."""
-        spec, lower_case = self.specs[name], [column.lower() for column in table.columns]
+        spec, lower_case = self.specs[name], [c.lower() for c in table.columns]
         table = table if table.columns == lower_case else table.toDF(*lower_case)
         absent = [key for key in spec.keys if key not in table.columns]
         if absent:
             raise MissingInputError(f"table {name} lacks the key column {', '.join(absent)}")
         wider = {c: spec.types[c] for c, stored in table.dtypes if stored in _NARROWER.get(spec.types.get(c), ())}
-        return table.withColumns({c: table[quote(c)].cast(kind) for c, kind in wider.items()}) if wider else table
+        return table.withColumns({c: column(c).cast(kind) for c, kind in wider.items()}) if wider else table

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import cells, quote
+from riskloom.functions.columns import cells, column, quote
 from riskloom.sources.csv_fields import INTEGER_TYPES, infer_types, text_sql, typed_sql
 from riskloom.sources.folders import StagingFolder, is_folder, list_names, replace_file
 
@@ -45,11 +45,11 @@ def read_csv(
 def _typed_or_error(name: str, type_name: str) -> Column:
     text = quote(name)
     if type_name == "string":
-        return F.col(text)
+        return column(name)
     # Exports often write the whole numbers of a column with gaps as "3.0".
     digits = rf"regexp_replace({text}, r'\.0*\z', '')" if type_name in INTEGER_TYPES else text
-    error = F.raise_error(F.concat(F.lit(f"column {name} is declared {type_name} but holds "), F.col(text)))
-    return F.when(F.col(text).isNotNull(), F.coalesce(F.expr(typed_sql(digits, type_name)), error)).alias(name)
+    error = F.raise_error(F.concat(F.lit(f"column {name} is declared {type_name} but holds "), column(name)))
+    return F.when(column(name).isNotNull(), F.coalesce(F.expr(typed_sql(digits, type_name)), error)).alias(name)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

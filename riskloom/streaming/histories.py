@@ -34,13 +34,15 @@ def stream_payment_behaviour(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_bureau_balance_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each bureau credit's monthly summary in ``credit_summaries``, and return it with its applicant.
+    """Keep each bureau credit's monthly summary, with its applicant, in ``credit_summaries``.
 
     Exact quartiles need all of a credit's records. As stream state those would gather in one task without
     bound, so they are kept in a table instead, and the credits that a batch touches are summarised anew.
+    The result has a row for every known credit, also one without records.
     """
     output_dir = output_dir or new_folder(spark, "bureau-balances")
     catalog = open_catalog(spark, data_dir)
+    owners = catalog["bureau"].select(CREDIT, APPLICANT)
     records = BatchLog(spark, f"{output_dir}/monthly_records")
     summaries = KeyedTable(spark, f"{output_dir}/credit_summaries", CREDIT)
 
@@ -48,9 +50,9 @@ def stream_bureau_balance_rollup(spark: SparkSession, data_dir: str, output_dir:
         if not summaries.has(label):
             records.append(arrivals, label)
             touched = checkpoint(rows_with_keys(records.read(), records.read(label), CREDIT))
-            summaries.upsert(summarise(balance_branch(touched)), label)
+            summaries.upsert(summarise(balance_branch(touched)).join(owners, CREDIT, "left"), label)
 
     balances = catalog.stream("bureau_balance")
     handle_changes(balances, output_dir, "credit_summaries", refresh)
     current = summaries.read() if summaries.exists() else summarise(balance_branch(catalog["bureau_balance"].limit(0)))
-    return catalog["bureau"].select(CREDIT, APPLICANT).join(current, CREDIT, "left")
+    return owners.join(current.drop(APPLICANT), CREDIT, "left")

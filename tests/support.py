@@ -1,4 +1,4 @@
-"""Helpers that the tests share: comparing tables, running reference SQL and making up rows."""
+"""Helpers that the tests share: comparing tables, running DuckDB SQL and making up rows."""
 
 import io
 import math

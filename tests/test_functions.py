@@ -85,6 +85,13 @@ def test_nan_becomes_null_in_awkwardly_named_columns(spark):
     assert nan_as_null(df).first().asDict() == {"a.b": None, "c`d": "NaN"}
 
 
+def test_a_name_that_looks_like_a_variable_is_not_substituted(spark):
+    row = {"x": 1.0, "x${y}": 2.0, "x${spark.master} it's `a` \\": 3.0}
+    df = spark.createDataFrame([tuple(row.values())], list(row))
+    assert nan_as_null(df).first().asDict() == row
+    assert df.select(numbers(df, list(row))).first()[0] == [1.0, 2.0, 3.0]
+
+
 def test_packed_elements_act_as_columns_also_after_storage(spark):
     df = store(spark.range(1).select("id", packed(F.expr("array(1D, null, 3D, 4D)"), "p", ["a", "b", "c.x", "d"])))
     assert all_names(df) == ["id", "a", "b", "c.x", "d"]

@@ -165,6 +165,10 @@ def test_null_and_empty_text_are_values_and_one_half_is_not_a_category(spark, ap
         assert (found.n_distinct, found.is_categorical) == (3, expected)
 
 
+def test_the_text_columns_of_an_empty_table_are_still_listed(spark):
+    assert text_cardinality(one_column(spark, [], "string")).collect() == [("x", 0, 0, None, None)]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     return spark.range(2**60, 2**60 + 120).selectExpr("id", "int(id % 4 = 0) AS y")

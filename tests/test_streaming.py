@@ -6,9 +6,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.plans import history_sql, intake_sql, preparation_sql, profiling_sql
+from riskloom.plans import intake_sql
 from riskloom.plans.tables import EXPORT_LINES, TEST, TRAIN
-from riskloom.streaming import applications, histories
+from riskloom.streaming import applications, applications_sql, histories, histories_sql
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_parts
 
 
@@ -40,10 +40,10 @@ def run_in_instalments(spark, job, streamed, source_dir, folder, after_first_run
 @pytest.mark.parametrize(
     ("job", "streamed", "sql"),
     [
-        (applications.stream_missing_rates, TEST, profiling_sql.MISSING_RATE_DRIFT),
-        (applications.stream_prepare_applications, TEST, preparation_sql.PREPARED_TEST_APPLICATIONS),
-        (histories.stream_payment_behaviour, "installments_payments", history_sql.PAYMENT_BEHAVIOUR),
-        (histories.stream_bureau_balance_rollup, "bureau_balance", history_sql.CREDITS_WITH_BALANCES),
+        (applications.stream_missing_rates, TEST, applications_sql.MISSING_RATE_DRIFT),
+        (applications.stream_prepare_applications, TEST, applications_sql.PREPARED_TEST_APPLICATIONS),
+        (histories.stream_payment_behaviour, "installments_payments", histories_sql.PAYMENT_BEHAVIOUR),
+        (histories.stream_bureau_balance_rollup, "bureau_balance", histories_sql.CREDITS_WITH_BALANCES),
     ],
     ids=["missing rates", "preparation", "payments", "bureau balances"],
 )
@@ -53,7 +53,7 @@ def test_a_resumed_stream_neither_loses_nor_repeats_rows(spark, tiny_dir, tmp_pa
 
 def test_intake_keeps_the_latest_forms_and_quarantines_each_bad_line_once(spark, small_dir, tmp_path):
     forms = run_in_instalments(spark, applications.stream_application_intake, EXPORT_LINES, small_dir, tmp_path)
-    assert_matches_sql(forms, intake_sql.LATEST_FORMS, small_dir)
+    assert_matches_sql(forms, applications_sql.LATEST_FORMS, small_dir)
     bad = run_sql(f"SELECT line_id, verdict FROM ({intake_sql.PARSE_APPLICATION_CSV}) WHERE verdict != 'ok'", small_dir)
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("line_id", "reason")
     assert_same_rows(quarantined.collect(), zip(*bad.to_pydict().values()))
