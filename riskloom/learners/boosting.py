@@ -47,7 +47,7 @@ class BoostedTrees(Unfitted):
     """Boosted trees. A leaf's value is ``-learning_rate * shrink(G, l1) / (H + l2)``.
 
     ``balanced`` gives both classes the same total weight. ``min_leaf_rows`` and ``min_leaf_hessian`` are
-    judged on the proposing block's share of the rows. Leaf values are refined until a step moves them
+    applied to the proposing block's share of the rows. Leaf values are refined until a step moves them
     by less than ``tolerance``, which leaves an error of about its square.
     """
 

@@ -24,7 +24,7 @@ def tiny_dir():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    """2,000 training applications, which is enough to judge a model."""
+    """2,000 training applications, which is enough to evaluate a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -11,6 +11,8 @@ from riskloom.plans.presets import MAIN_RANGES, MODELS
 from riskloom.streaming.applications import stream_score_applications
 from tests.support import QUICK_MODELS, audit_trees, bayes_log_odds, nearest, newton_logistic, pairwise_auc
 
+pytestmark = pytest.mark.jobs
+
 
 @pytest.fixture(scope="module")
 def inputs(small_dir):

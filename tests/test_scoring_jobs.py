@@ -13,6 +13,8 @@ from riskloom.sources.csv_files import write_csv
 from riskloom.stage import IncompleteModelError
 from tests.support import QUICK_MODELS, assert_same_rows, read_csv_parts
 
+pytestmark = pytest.mark.jobs
+
 
 def assert_follows_external_scores(scores: pd.DataFrame, data_dir: str):
     forms = pd.read_parquet(f"{data_dir}/application_test.parquet").set_index("sk_id_curr")

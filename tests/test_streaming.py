@@ -11,6 +11,8 @@ from riskloom.plans.tables import EXPORT_LINES, TEST, TRAIN
 from riskloom.streaming import applications, applications_sql, histories, histories_sql
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_parts
 
+pytestmark = pytest.mark.jobs
+
 
 def forget_last_commits(output):
     """Leave the checkpoints as if each stream had stopped after writing its last batch."""

@@ -13,6 +13,8 @@ from riskloom.plans.tables import CREDIT_TABLES, EXPORT_LINES, TEST, open_catalo
 from riskloom.sources.csv_files import write_csv
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan, read_csv_parts
 
+pytestmark = pytest.mark.jobs
+
 
 def is_near_quantile(estimate, values: pd.Series, level: float, error: float) -> bool:
     ordered = np.sort(values.dropna())
