@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from riskloom.sources.folders import new_folder, write_bytes
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,7 +30,6 @@ SETTINGS = {
 }
 
 _shipping = threading.Lock()
-_shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,13 +39,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package, whether or not it is installed there."""
-    context = spark.sparkContext
+    """Let the executors' Python workers import this package, whether or not it is installed there.
+
+    The archive lies in the session's own folder, from which Spark serves it to executors that start later too.
+    """
+    path = Path(SparkFiles.getRootDirectory(), "shipped", f"{__package__}-sources.zip")
     with _shipping:
-        if context.applicationId in _shipped_to:
+        if path.exists():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             pending = [(files(__package__), __package__)]
             while pending:
                 entry, name = pending.pop()
@@ -56,8 +56,7 @@ def ship_package(spark: SparkSession) -> None:
                     pending += [(child, f"{name}/{child.name}") for child in entry.iterdir()]
                 elif name.endswith(".py"):
                     archive.writestr(name, entry.read_bytes())
-        context.addPyFile(write_bytes(spark, new_folder(spark, __package__) + ".zip", content.getvalue()))
-        _shipped_to.add(context.applicationId)
+        spark.sparkContext.addPyFile(str(path))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
