@@ -32,27 +32,30 @@ QUARTILES = (0.25, 0.75)
 GATHERED_VALUES = 500_000
 
 
-def _quantile_sql(level: float) -> str:
-    position = f"(size(v) - 1) * {level}D"
-    lower, upper = f"get(v, int(floor({position})))", f"get(v, int(ceil({position})))"
-    return f"{lower} + ({upper} - {lower}) * ({position} % 1)"
+def _quartile_sql(number: int) -> str:
+    """The first or third quartile of ``v``, a sorted array of at least two values."""
+    quarters = f"(size(v) - 1) * {number}"
+    lower, upper = f"v[shiftright({quarters}, 2)]", f"v[shiftright({quarters}, 2) + 1]"
+    return f"{lower} + ({upper} - {lower}) * ({quarters} & 3) * 0.25D"
 
 
 # NUMERIC_STATISTICS of every position in the gathered rows, one position after the other.
 _SUMMARY_SQL = f"""
 flatten(transform(
   transform(_rows[0], (unused, i) -> sort_array(filter(transform(_rows, row -> row[i]), x -> abs(x) < double('inf')))),
-  v -> aggregate(v, 0D, (total, x) -> total + x, total -> array(
-    get(v, 0),
-    get(v, size(v) - 1),
-    try_divide(total, size(v)),
-    total,
-    CASE
-      WHEN size(v) < 2 THEN null
-      WHEN v[0] = v[size(v) - 1] THEN 0D
-      ELSE sqrt(aggregate(v, 0D, (squares, x) -> squares + pow(x - total / size(v), 2)) / (size(v) - 1))
-    END,
-    {", ".join(map(_quantile_sql, QUARTILES))}))))
+  v -> CASE size(v)
+    WHEN 0 THEN array(null, null, null, 0D, null, null, null)
+    WHEN 1 THEN array(v[0], v[0], v[0], v[0], null, v[0], v[0])
+    ELSE aggregate(v, 0D, (total, x) -> total + x, total -> array(
+      v[0],
+      element_at(v, -1),
+      total / size(v),
+      total,
+      if(v[0] = element_at(v, -1), 0D,
+         sqrt(aggregate(v, 0D, (squares, x) -> squares + pow(x - total / size(v), 2)) / (size(v) - 1))),
+      {_quartile_sql(1)},
+      {_quartile_sql(3)}))
+  END))
 """
 
 
