@@ -189,12 +189,14 @@ def _describe_fits(learners: Sequence[BoostedTrees], class_sizes: np.ndarray, n_
     # Half a row stands in for an absent class, which keeps weights and margins finite.
     sizes = np.maximum(class_sizes, 0.5)[subset]
     balanced = np.array([learner.balanced for learner in learners])
+    # A block gets its share of the limits, but never so little that it would give single rows their own leaves.
+    parts = min(n_blocks, PROPOSERS)
     limits = [
         Limits(
             min(each.max_leaves, 2**each.max_depth),
             each.max_depth,
-            max(1.0, each.min_leaf_rows / n_blocks),
-            *(total / n_blocks for total in (each.min_leaf_hessian, each.l1, each.l2)),
+            max(1.0, each.min_leaf_rows / parts),
+            *(total / parts for total in (each.min_leaf_hessian, each.l1, each.l2)),
         )
         for each in learners
     ]

@@ -56,7 +56,7 @@ class RelativeBands(Fitted):
     """Adds bands cut at the quantiles of the very rows being transformed, so nothing is learned.
 
     ``per`` names a column that divides the rows into a few parts, such as training and test rows,
-    each of which gets its own edges.
+    each of which gets its own edges. A table without that column is one part.
     """
 
     source: str
@@ -66,7 +66,7 @@ class RelativeBands(Fitted):
     per: str | None = None
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        value, part = finite(column(self.source)), column(self.per) if self.per else F.lit(0)
+        value, part = finite(column(self.source)), column(self.per) if self.per in df.columns else F.lit(0)
         quantiles = group_quantiles(df.select(part.alias("part"), value.alias("value")), ["part"], self.levels)
         parts = quantiles.limit(MAX_PARTS + 1).collect()
         if len(parts) > MAX_PARTS:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import features, history, history_sql, intake, intake_sql, preparation, profiling
+from riskloom.plans.formulas import DENSITY_LABELS, StandardRecipe
 from riskloom.plans.refresh import BureauSummaries, merge_bureau_delivery
 from riskloom.plans.tables import CREDIT_TABLES, EXPORT_LINES, TEST, open_catalog
 from riskloom.sources.csv_files import write_csv
@@ -157,6 +158,14 @@ def test_a_first_delivery_gives_the_whole_summary_in_named_columns(spark, tiny_d
     assert_same_rows(stored.select(*expected.columns).collect(), expected.collect())
 
 
+@pytest.mark.parametrize("from_train", [False, True])
+def test_density_edges_from_training_make_a_band_independent_of_the_other_rows(spark, tiny_dir, from_train):
+    forms = open_catalog(spark, tiny_dir)[TEST]
+    recipe = StandardRecipe(density_from_train=from_train).fit(forms)
+    densest = forms.dropna(subset="region_population_relative").orderBy(F.desc("region_population_relative")).limit(1)
+    assert recipe.transform(densest).first().rpr_bin == DENSITY_LABELS[-1 if from_train else 0]
+
+
 def test_feature_jobs_read_only_their_columns_and_shuffle_nothing(spark, tiny_dir):
     plan = executed_plan(features.income_bins(spark, tiny_dir))
     assert plan.count("ReadSchema: struct<sk_id_curr:bigint,amt_income_total:double>") == 2
