@@ -1,88 +1,127 @@
-"""The tree learners' view of the rows: random blocks in which each feature is one byte, its quantile bin."""
+"""The tree learners' view of the rows, in which each feature is one byte: its quantile bin.
+
+Every subset of the rows gets its own bins, from its own exact quantiles, so rows outside it cannot shape its model.
+"""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.learners.blocks import Arrays, Blocks, deal
 from riskloom.learners.examples import as_matrix
 from riskloom.learners.trees import MAX_BINS
-from riskloom.operators.lineage import checkpoint
+from riskloom.operators.ordering import order_statistics
+from riskloom.session import concurrently, ship_package
 
-BINNED = ("bins", "labels", "fitted")
+_SLICE_WIDTH = 16
 
 
-class BinnedRows(NamedTuple):
-    """Blocks of ``bins`` by ``[row, feature]``, ``labels``, and ``fitted``, by ``[subset, row]``.
+class Subset(NamedTuple):
+    """The rows that one model is fitted on."""
 
-    ``edges``, by ``[feature, bin]``, holds each bin's upper end. ``class_sizes`` is by ``[subset, label]``.
-    """
+    condition: Column
+    class_sizes: tuple[int, int]
+    width: int
+
+    @property
+    def n_rows(self) -> int:
+        """The number of fitted rows."""
+        return sum(self.class_sizes)
+
+
+class BinnedRows(NamedTuple):
+    """``bins`` by ``[feature, row]`` and ``labels``, in id order. ``edges`` holds each bin's upper end."""
 
-    blocks: Blocks
     edges: np.ndarray
-    n_rows: int
-    class_sizes: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
 
-    def thresholds(self, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
-        """The feature values that divide the rows just as the cuts between bins do."""
-        return self.edges[feature, np.minimum(cut, MAX_BINS - 2)]
 
+def fitted_subsets(rows: DataFrame, conditions: Sequence[Column], max_rows: int | None, seed: int) -> list[Subset]:
+    """Measure the rows that meet each condition. Of more than ``max_rows``, a random ``max_rows`` are left."""
+    label, draw = F.col("label"), F.xxhash64(F.lit(f"fitted {seed}"), "id")
+    is_sound = label.isin(0, 1) & (F.array_min("features") > -np.inf) & (F.array_max("features") < np.inf)
+    counts = [F.count_if(condition & (label == value)) for condition in conditions for value in (0, 1)]
+    n_unsound, width, *sizes = rows.agg(F.count("*") - F.count_if(is_sound), F.max(F.size("features")), *counts).first()
+    subsets = [Subset(condition, pair, width) for condition, pair in zip(conditions, zip(sizes[::2], sizes[1::2]))]
+    if n_unsound or not width or not all(subset.n_rows for subset in subsets):
+        raise ValueError("trees need a row and a feature, finite features, and a label of 0 or 1 in every row")
+    if max_rows is None or all(subset.n_rows <= max_rows for subset in subsets):
+        return subsets
 
-def bin_rows(rows: DataFrame, subsets: Sequence[Column], n_blocks: Callable[[int, int], int], seed: int) -> BinnedRows:
-    """Bin the rows into ``n_blocks(number of rows, number of features)`` blocks.
+    def bounded(subset: Subset) -> Column:
+        draws = rows.where(subset.condition).select(F.lit(0).alias("all"), draw.alias("value"))
+        beyond = order_statistics(draws, ["all"], f"array({max_rows})").first()
+        return subset.condition & (draw < beyond.value_at[max_rows]) if beyond else subset.condition
+
+    return fitted_subsets(rows, concurrently(rows.sparkSession, bounded, subsets), None, seed)
+
+
+def distributed_edges(rows: DataFrame, subset: Subset, max_bins: int) -> np.ndarray:
+    """The edges of a subset of any size. They equal those that ``run_on_binned`` finds."""
+    ranks = _quantile_ranks(subset.n_rows, max_bins)
+    cells = rows.where(subset.condition).select(F.posexplode("features").alias("position", "value"))
+    picked = sorted(order_statistics(cells, ["position"], f"array({', '.join(map(str, ranks))})").collect())
+    return _edges_between(np.array([[row.value_at[rank] for rank in ranks] for row in picked]))
 
-    All subsets share the edges, which are learned without looking at the labels.
-    """
-    fitted = F.array(*[F.coalesce(subset, F.lit(False)) for subset in subsets])
-    rows = rows.select("id", "label", "features", fitted.alias("fitted"))
-    class_sizes = [f"count_if(fitted[{i}] AND label = {label})" for i in range(len(subsets)) for label in (0, 1)]
-    measures = rows.selectExpr("count(*)", "count_if(label IN (0, 1))", "max(size(features))", *class_sizes)
-    n_rows, n_labelled, width, *sizes = measures.first()
-    if not n_rows or not width or n_labelled < n_rows:
-        raise ValueError("trees need at least one row and one feature, and a label of 0 or 1 in every row")
-    count = n_blocks(n_rows, width)
-    dealt = checkpoint(deal(rows, count, seed))
-    edges = _edges(dealt, count, width)
-    blocks = Blocks.pack(dealt, count, partial(_bin, edges), BINNED)
-    return BinnedRows(blocks, edges, n_rows, np.reshape(sizes, (-1, 2)))
-
-
-def _edges(dealt: DataFrame, count: int, width: int) -> np.ndarray:
-    """Edges lie half-way between quantiles, which are averaged over all the random batches of rows."""
-
-    def sum_quantiles(batches: Iterator[pa.RecordBatch]) -> dict[str, list]:
-        total, n_rows = np.zeros((MAX_BINS, width)), 0
-        for batch in batches:
-            ranks = np.linspace(0, batch.num_rows - 1, MAX_BINS).round().astype(int)
-            total += batch.num_rows * np.sort(as_matrix(batch["features"], width), axis=0)[ranks]
-            n_rows += batch.num_rows
-        return {"sums": [total, n_rows]}
-
-    total, n_rows = Blocks.pack(dealt, count, sum_quantiles, ["sums"]).total(lambda block, sums: sums, ["sums"])
-    if not np.isfinite(total).all():
-        raise ValueError("features must be finite; fill their gaps first")
-    edges = np.full((width, MAX_BINS - 1), np.finfo(float).max)
-    for feature, quantiles in enumerate(total.T / n_rows):
-        # Tied quantiles all take the next real edge, so a bin's number stays in proportion to its rank.
-        rises = np.flatnonzero(~np.isclose(quantiles[:-1], quantiles[1:], rtol=1e-12, atol=0))
-        if len(rises):
-            following = rises[np.searchsorted(rises, np.arange(rises[-1] + 1))]
-            edges[feature, : len(following)] = (quantiles[following] + quantiles[following + 1]) / 2
-    return edges
 
+def to_bins(edges: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The bin of each value, by ``[feature, row]``."""
+    return np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, columns)])
 
-def _bin(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Arrays:
-    bins, labels, fitted = [], [], []
-    for batch in batches:
-        columns = as_matrix(batch["features"], len(edges)).T
-        bins.append(np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, columns)], axis=1))
-        labels.append(batch["label"].to_numpy().astype(np.uint8))
-        fitted.append(as_matrix(batch["fitted"], -1))
-    return {"bins": np.concatenate(bins), "labels": np.concatenate(labels), "fitted": np.concatenate(fitted).T.copy()}
+
+def run_on_binned(
+    rows: DataFrame, subsets: Sequence[Subset], max_bins: int, n_tasks: int, work: Callable[[int, int, BinnedRows], Any]
+) -> list[list]:
+    """Collect ``work(subset number, task number, binned rows)`` from ``n_tasks`` tasks for each subset.
+
+    The caller bounds the subsets' sizes. They are binned in parallel, a few features at a time, so a task
+    receives one byte per value.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    numbers = F.array_compact(F.array(*[F.when(subset.condition, n) for n, subset in enumerate(subsets)]))
+    slices = rows.select("id", "label", "features", F.explode(numbers).alias("subset"))
+    slices = slices.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("features"), F.lit(_SLICE_WIDTH))))
+    slices = slices.withColumn("features", F.slice("features", F.col("first"), _SLICE_WIDTH))
+
+    def bin_slice(key: tuple, part: pa.Table) -> pa.Table:
+        part = part.sort_by("id")
+        columns = as_matrix(part["features"], -1).T.copy()
+        edges = _edges_between(np.sort(columns)[:, _quantile_ranks(len(part), max_bins)])
+        binned = BinnedRows(edges, to_bins(edges, columns), part["label"].to_numpy().astype(np.uint8))
+        return pa.table({"subset": [key[0]], "first": [key[1]], "binned": [pickle.dumps(binned)]})
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = pa.Table.from_batches(batches).sort_by("first")
+        task = received["task"][0].as_py()
+        edges, bins, labels = zip(*(pickle.loads(blob.as_buffer()) for blob in received["binned"]))
+        result = work(*divmod(task, n_tasks), BinnedRows(np.concatenate(edges), np.concatenate(bins), labels[0]))
+        yield pa.record_batch({"task": [task], "result": [pickle.dumps(result)]})
+
+    binned = slices.groupBy("subset", "first").applyInArrow(bin_slice, "subset int, first int, binned binary")
+    tasks = F.explode(F.sequence(F.col("subset") * n_tasks, (F.col("subset") + 1) * n_tasks - 1))
+    copies = binned.withColumn("task", tasks).repartitionById(len(subsets) * n_tasks, "task")
+    done = copies.mapInArrow(run_task, "task long, result binary").toArrow().sort_by("task")
+    results = [pickle.loads(blob.as_buffer()) for blob in done["result"]]
+    return [results[start : start + n_tasks] for start in range(0, len(results), n_tasks)]
+
+
+def _quantile_ranks(n_rows: int, max_bins: int) -> list[int]:
+    if not 2 <= max_bins <= MAX_BINS:
+        raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}")
+    return [step * (n_rows - 1) // (max_bins - 1) for step in range(max_bins)]
+
+
+def _edges_between(quantiles: np.ndarray) -> np.ndarray:
+    """Edges half-way between each feature's distinct quantiles. Unused bins end at the largest number."""
+    edges = np.full(quantiles.shape, np.finfo(float).max)
+    for ends, values in zip(edges, map(np.unique, quantiles)):
+        ends[: len(values) - 1] = values[:-1] / 2 + values[1:] / 2
+    return edges

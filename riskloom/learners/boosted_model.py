@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.learners.examples import as_arrays, as_matrix, with_margin
 from riskloom.learners.trees import route
-from riskloom.session import ship_package
+from riskloom.session import share
 from riskloom.sources.reports import small_table
 from riskloom.stage import Fitted
 
@@ -21,7 +21,7 @@ from riskloom.stage import Fitted
 class BoostedTreesModel(Fitted):
     """Adds ``margin``, the sum of ``start`` and one leaf value per tree, and its ``probability``.
 
-    The arrays are indexed by ``[tree, node]`` as in ``trees``. ``value`` and ``n_rows`` are set at leaves.
+    The arrays are indexed by ``[tree, node]`` as in ``trees``. ``value`` is set at leaves.
     """
 
     n_features: int
@@ -33,21 +33,27 @@ class BoostedTreesModel(Fitted):
     n_rows: np.ndarray
 
     def _transform(self, rows: DataFrame) -> DataFrame:
+        shared = share(rows.sparkSession, self)
+
         @F.arrow_udf("double")
         def margin(features: pa.Array) -> pa.Array:
-            return pa.array(sum(self._leaf_values(features), self.start))
+            return pa.array(shared.value.margins(features))
 
-        ship_package(rows.sparkSession)
         return with_margin(rows, margin("features"))
 
+    def margins(self, features: pa.Array) -> np.ndarray:
+        """The margins of one batch of rows."""
+        return sum(self._leaf_values(features), self.start)
+
     def staged_margins(self, rows: DataFrame) -> DataFrame:
         """``(label, n_trees, margin)`` for each row after each number of trees."""
+        shared = share(rows.sparkSession, self)
 
         @F.arrow_udf("array<double>")
         def margins(features: pa.Array) -> pa.Array:
-            return as_arrays(self.start + np.cumsum(np.stack(list(self._leaf_values(features)), axis=1), axis=1))
+            model = shared.value
+            return as_arrays(model.start + np.cumsum(np.stack(list(model._leaf_values(features)), axis=1), axis=1))
 
-        ship_package(rows.sparkSession)
         staged = rows.select("label", F.posexplode(margins("features")).alias("tree", "margin"))
         return staged.select("label", (F.col("tree") + 1).alias("n_trees"), "margin")
 
@@ -67,8 +73,8 @@ class BoostedTreesModel(Fitted):
         if not left:
             return [(tree + 1, number, None, None, int(self.n_rows[at]), float(self.value[at]))]
         below, above = (self._describe(tree, left + side, 2 * number + side, names) for side in (0, 1))
-        n_rows = below[0][4] + above[0][4]
-        return [(tree + 1, number, names[self.feature[at]], float(self.threshold[at]), n_rows, None), *below, *above]
+        root = (tree + 1, number, names[self.feature[at]], float(self.threshold[at]), int(self.n_rows[at]), None)
+        return [root, *below, *above]
 
     def _leaf_values(self, features: pa.Array) -> Iterator[np.ndarray]:
         reached = route(as_matrix(features, self.n_features), self.feature, self.threshold, self.left)

@@ -1,54 +1,48 @@
-"""Gradient-boosted trees on log loss, with leaf limits and L1 and L2 leaf penalties.
+"""Gradient-boosted trees on log loss, with the leaf limits and leaf penalties that MLlib's boosting lacks.
 
-MLlib's boosting has none of these, and runs a Spark job per level of every tree. Here the rows are
-dealt into random blocks of bounded size, and trees are added a stage of many at a time:
+Every split is the best one by histograms over all fitted rows. Where those are summed depends on the size of
+the table, and has no effect on the model:
 
-1. *Splits.* The blocks take turns to propose trees, each from its own rows, as in stochastic gradient
-   boosting (Friedman 2002). A block is a large random sample, and no histogram leaves its task.
-2. *Leaves.* Leaf values are fitted on **all** rows, each tree on what the trees before it leave over.
-   A pass sums every leaf's gradients, and how they respond to the values of earlier leaves. Newton's
-   method on those sums gives the values of a whole run of trees in a few passes, and they equal
-   those of fitting the trees one by one.
-
-Only trees and sums per leaf are collected. Fits on different folds, or with different parameters,
-share the same passes.
+* A large table is dealt into blocks, and each level of a tree is one Spark job over all of them.
+* For a table that one task can hold, a thousand rounds of such jobs would be nothing but overhead. There the
+  fits are what runs in parallel: a task for each fold and each trial of a search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.learners import boosting_tasks as tasks
-from riskloom.learners.binned import BINNED, bin_rows
-from riskloom.learners.blocks import count_blocks
+from riskloom.learners.binned import BinnedRows, Subset, distributed_edges, fitted_subsets, run_on_binned
 from riskloom.learners.boosted_model import BoostedTreesModel
-from riskloom.learners.trees import MIN_HESSIAN, Limits, is_leaf, leaf_numbers, shrink, stacked
-from riskloom.operators.lineage import checkpoint
+from riskloom.learners.examples import as_arrays
+from riskloom.learners.gradients import GradientBlock, GradientBlocks, LogLoss
+from riskloom.learners.trees import MIN_HESSIAN, Limits, grow_by_gain, shrink, stacked
+from riskloom.session import concurrently, share
 from riskloom.stage import Unfitted
 
-PROPOSERS = 8
-RUNS_PER_CHECKPOINT = 8
-# A run is as many trees as keep the leaves that a block holds per row, over all fits, below this.
-MAX_ROUTES = 2_048
-# Bounds on the pairs of leaves, and on the pairs of trees times rows, that a task sums in one pass.
-MAX_LEAF_PAIRS = 500_000
-MAX_PAIR_WORK = 12_000_000
+_BLOCKS_PER_TASK_LOAD = 8
+_VALUES_PER_THREAD = 400_000
+# Boosting ends early when no split gains and a lone leaf would move the margins by less than this.
+_SETTLED = 1e-9
 
 
 @dataclass(eq=False)
 class BoostedTrees(Unfitted):
     """Boosted trees. A leaf's value is ``-learning_rate * shrink(G, l1) / (H + l2)``.
 
-    ``balanced`` gives both classes the same total weight. ``min_leaf_rows`` and ``min_leaf_hessian`` are
-    applied to the proposing block's share of the rows. Leaf values are refined until a step moves them
-    by less than ``tolerance``, which leaves an error of about its square.
+    There are ``n_trees`` of them, and fewer only if no split gains any more. ``balanced`` gives both classes
+    the same total weight. All rows are fitted, unless ``max_rows`` asks for a random sample of at most so many.
+    ``task_values`` is the most rows times features that one task holds.
     """
 
     n_trees: int = 100
@@ -61,149 +55,95 @@ class BoostedTrees(Unfitted):
     min_leaf_hessian: float = MIN_HESSIAN
     balanced: bool = False
     seed: int = 42
-    trees_per_stage: int = 64
-    tolerance: float = 1e-3
+    max_bins: int = 64
+    max_rows: int | None = None
+    task_values: int = 64_000_000
 
     def _fit(self, rows: DataFrame) -> BoostedTreesModel:
         return self.fit_subsets(rows, [F.lit(True)])[0]
 
     def fit_subsets(self, rows: DataFrame, subsets: Sequence[Column]) -> list[BoostedTreesModel]:
         """One model per subset of the rows."""
-        with closing(_Boosting(rows, [self], subsets)) as boosting:
-            runs = list(boosting.runs())
-        n_nodes = max(run[0].shape[-1] for run in runs)
-        feature, cut, left, value, n_rows = (
-            np.concatenate([np.pad(part, [(0, 0), (0, 0), (0, n_nodes - part.shape[-1])]) for part in parts])
-            for parts in zip(*runs)
-        )
-        trees = feature, boosting.binned.thresholds(feature, cut), left, value, n_rows
-        return [
-            BoostedTreesModel(len(boosting.binned.edges), float(start), *(array[:, fit] for array in trees))
-            for fit, start in enumerate(boosting.fits.start)
-        ]
-
-
-def can_share_passes(learners: Sequence[object]) -> bool:
-    """Whether these are all boosted trees that advance in step."""
+        return [model for [model] in _fit_all(rows, [self], subsets)]
+
+    def _boost(
+        self, rows: GradientBlock | GradientBlocks, edges: np.ndarray, start: float, run: Callable = map
+    ) -> BoostedTreesModel:
+        sizes = max(self.min_leaf_rows, 1), self.min_leaf_hessian
+        limits = Limits(min(self.max_leaves, 2**self.max_depth), self.max_depth, *sizes, self.l1, self.l2)
+        trees = []
+        while len(trees) < self.n_trees:
+            tree, (gradient, hessian, n_rows) = grow_by_gain(rows.histograms, limits, run)
+            feature, cut, left = tree
+            step = shrink(-gradient, self.l1) / np.maximum(hessian + self.l2, MIN_HESSIAN)
+            values = np.where(left == 0, self.learning_rate * step, 0.0)
+            if trees and len(left) == 1 and abs(values[0]) < _SETTLED:
+                break
+            rows.add(tree, values)
+            trees.append((feature, edges[feature, cut], left, values, n_rows.astype(np.int64)))
+        return BoostedTreesModel(len(edges), start, *stacked(trees))
+
+
+def can_share_bins(learners: Sequence[object]) -> bool:
+    """Whether these are all boosted trees that see the same rows in the same bins."""
     if not all(isinstance(learner, BoostedTrees) for learner in learners):
         return False
-    return len({(each.n_trees, each.seed, each.trees_per_stage, each.tolerance) for each in learners}) == 1
+    return len({(each.max_bins, each.max_rows, each.seed) for each in learners}) == 1
 
 
 def score_left_out(rows: DataFrame, learners: Sequence[BoostedTrees], subsets: Sequence[Column]) -> DataFrame:
     """Fit every learner on every subset, and score the rows outside that subset.
 
-    The result is ``(learner, subset, label, margin)``, by position in the arguments. No model is kept.
+    The result is ``(learner, subset, label, margin)``, by position in the arguments.
     """
-    with closing(_Boosting(rows, learners, subsets)) as boosting:
-        for _ in boosting.runs():
-            pass
-        margins = checkpoint(boosting.left_out_margins())
-    learner, subset = f"int(fit div {len(subsets)}) AS learner", f"fit % {len(subsets)} AS subset"
-    return margins.selectExpr(learner, subset, "label", "margin")
-
-
-class _Boosting:
-    """Every learner being fitted on every subset, over one cached set of blocks."""
-
-    def __init__(self, rows: DataFrame, learners: Sequence[BoostedTrees], subsets: Sequence[Column]):
-        if not can_share_passes(learners):
-            raise ValueError("fits that share passes need the same n_trees, seed, trees_per_stage and tolerance")
-        self.settings = learners[0]
-        self.learners = [learner for learner in learners for _ in subsets]
-        n_fits = len(self.learners)
-        self.run_length = min(self.settings.trees_per_stage, max(1, MAX_ROUTES // n_fits))
-        state_bytes = n_fits * (8 + self.run_length)
-        self.binned = bin_rows(rows, subsets, lambda n, width: count_blocks(n, width + state_bytes), self.settings.seed)
-        self.fits = _describe_fits(self.learners, self.binned.class_sizes, self.binned.blocks.count)
-        self.values = np.zeros((0, n_fits, 1))
-        self.n_runs = 0
-        first_state = self.binned.blocks.map(partial(tasks.first_state, self.fits), BINNED, tasks.STATE)
-        self.blocks = first_state.checkpoint().persist()
-
-    def close(self) -> None:
-        self.blocks.table.unpersist()
-
-    def runs(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Fit all the trees, yielding ``feature, cut, left, value, n_rows`` by ``[tree, fit, node]`` in runs."""
-        n_trees, per_stage = self.settings.n_trees, self.settings.trees_per_stage
-        for stage, done in enumerate(range(0, n_trees, per_stage)):
-            trees = self._propose(stage, min(per_stage, n_trees - done))
-            for first in range(0, trees.shape[1], self.run_length):
-                yield self._fit_run(trees[:, first : first + self.run_length])
-
-    def left_out_margins(self) -> DataFrame:
-        """``(fit, label, margin)`` for each row and each fit that did not see it."""
-        margins = partial(tasks.left_out_margins, self.fits, self.values)
-        return self.blocks.unpack(margins, tasks.STATE_WITHOUT_BINS, "fit int, label int, margin double")
-
-    def _propose(self, stage: int, n_trees: int) -> np.ndarray:
-        """Gather the stage's trees from the blocks whose turn it is, interleaving them."""
-        turn = min(PROPOSERS, self.blocks.count, n_trees)
-        places = {(stage * turn + i) % self.blocks.count: range(i, n_trees, turn) for i in range(turn)}
-        propose = partial(tasks.propose, self.fits, self.values, places, stage)
-        proposals = self.blocks.ask(propose, tasks.STATE, only=list(places))
-        trees = {place: tree for block, grown in proposals.items() for place, tree in zip(places[block], grown)}
-        return stacked([trees[place] for place in range(n_trees)])
-
-    def _fit_run(self, trees: np.ndarray) -> tuple[np.ndarray, ...]:
-        left, earlier = trees[2], self.blocks
-        self.n_runs += 1
-        try:
-            routed = earlier.map(partial(tasks.next_state, self.values, trees), tasks.STATE, tasks.STATE)
-            self.blocks = (routed if self.n_runs % RUNS_PER_CHECKPOINT else routed.checkpoint()).persist()
-            self.values, n_rows = self._solve_leaves(len(left), (left.shape[-1] + 1) // 2)
-        finally:
-            earlier.table.unpersist()
-        by_node = (np.take_along_axis(by_leaf, leaf_numbers(left), -1) for by_leaf in (self.values, n_rows))
-        return *trees, *(np.where(is_leaf(left), array, 0) for array in by_node)
-
-    def _solve_leaves(self, n_trees: int, n_leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        """The routed trees' leaf values and numbers of rows, by ``[tree, fit, leaf]``.
-
-        A tree is settled once the trees before it have stopped moving, so each pass settles at least one.
-        """
-        n_fits = len(self.learners)
-        values, n_rows = (np.zeros((n_trees, n_fits, n_leaves), kind) for kind in (float, np.int64))
-        l1, l2 = np.array([[learner.l1, learner.l2] for learner in self.learners]).T[:, :, None]
-        pairs = min(MAX_LEAF_PAIRS / n_leaves**2, MAX_PAIR_WORK * self.blocks.count / self.binned.n_rows)
-        window = max(1, int(np.sqrt(2 * pairs / n_fits)))
-        settled = 0
-        while settled < n_trees:
-            end = min(settled + window, n_trees)
-            leaf_sums = partial(tasks.leaf_sums, self.fits, values[:end], settled)
-            sums, *responses = self.blocks.total(leaf_sums, tasks.STATE_WITHOUT_BINS)
-            moves = np.zeros((n_fits, end - settled, n_leaves))
-            for i, ((gradient, hessian, count), response) in enumerate(zip(sums, responses)):
-                gradient = gradient + (response @ moves[:, :i].reshape(n_fits, -1, 1))[..., 0]
-                value = self.fits.rate[:, None] * shrink(-gradient, l1) / np.maximum(hessian + l2, MIN_HESSIAN)
-                moves[:, i] = value - values[settled + i]
-                values[settled + i], n_rows[settled + i] = value, count
-            still = np.abs(moves).max(axis=(0, 2)) < self.settings.tolerance
-            settled = end if still.all() else settled + 1 + int(still.argmin())
-        return values, n_rows
-
-
-def _describe_fits(learners: Sequence[BoostedTrees], class_sizes: np.ndarray, n_blocks: int) -> tasks.Fits:
-    subset = np.arange(len(learners)) % len(class_sizes)
-    # Half a row stands in for an absent class, which keeps weights and margins finite.
-    sizes = np.maximum(class_sizes, 0.5)[subset]
-    balanced = np.array([learner.balanced for learner in learners])
-    # A block gets its share of the limits, but never so little that it would give single rows their own leaves.
-    parts = min(n_blocks, PROPOSERS)
-    limits = [
-        Limits(
-            min(each.max_leaves, 2**each.max_depth),
-            each.max_depth,
-            max(1.0, each.min_leaf_rows / parts),
-            *(total / parts for total in (each.min_leaf_hessian, each.l1, each.l2)),
-        )
-        for each in learners
-    ]
-    return tasks.Fits(
-        subset,
-        np.where(balanced[:, None], sizes.sum(axis=1, keepdims=True) / (2 * sizes), 1.0),
-        np.where(balanced, 0.0, np.log(sizes[:, 1] / sizes[:, 0])),
-        np.array([learner.learning_rate for learner in learners]),
-        limits,
-    )
+
+    def score(number: int, models: list[BoostedTreesModel]) -> DataFrame:
+        shared = share(rows.sparkSession, models)
+
+        @F.arrow_udf("array<double>")
+        def margins(features: pa.Array) -> pa.Array:
+            return as_arrays(np.stack([model.margins(features) for model in shared.value], axis=1))
+
+        scored = rows.where(~subsets[number]).select("label", F.posexplode_outer(margins("features")))
+        return scored.selectExpr("pos AS learner", f"{number} AS subset", "label", "col AS margin")
+
+    return reduce(DataFrame.unionByName, map(score, range(len(subsets)), _fit_all(rows, learners, subsets)))
+
+
+def _fit_all(rows: DataFrame, learners: Sequence[BoostedTrees], conditions: Sequence[Column]) -> list[list]:
+    """The models by ``[subset][learner]``."""
+    if not can_share_bins(learners):
+        raise ValueError("learners that are fitted together need the same max_bins, max_rows and seed")
+    subsets = fitted_subsets(rows, conditions, learners[0].max_rows, learners[0].seed)
+    if any(subset.n_rows * subset.width > learners[0].task_values for subset in subsets):
+        return concurrently(rows.sparkSession, partial(_fit_over_blocks, rows, learners), subsets)
+
+    class_sizes = [subset.class_sizes for subset in subsets]
+    cores = _cores_per_task(rows.sparkSession, len(subsets) * len(learners))
+
+    def fit(subset: int, number: int, binned: BinnedRows) -> BoostedTreesModel:
+        learner, n_threads = learners[number], min(cores, math.ceil(binned.bins.size / _VALUES_PER_THREAD))
+        loss = LogLoss.of(class_sizes[subset], learner.balanced)
+        with ThreadPoolExecutor(n_threads) as pool:
+            run = pool.map if n_threads > 1 else map
+            block = GradientBlock(binned.bins, binned.labels, learner.max_bins, loss, run)
+            return learner._boost(block, binned.edges, loss.start, run)
+
+    return run_on_binned(rows, subsets, learners[0].max_bins, len(learners), fit)
+
+
+def _fit_over_blocks(rows: DataFrame, learners: Sequence[BoostedTrees], subset: Subset) -> list[BoostedTreesModel]:
+    edges, models = distributed_edges(rows, subset, learners[0].max_bins), []
+    count = math.ceil(_BLOCKS_PER_TASK_LOAD * subset.n_rows * subset.width / learners[0].task_values)
+    for learner in learners:
+        loss = LogLoss.of(subset.class_sizes, learner.balanced)
+        with closing(GradientBlocks(rows.where(subset.condition), edges, loss, count)) as blocks:
+            models.append(learner._boost(blocks, edges, loss.start))
+    return models
+
+
+def _cores_per_task(spark: SparkSession, n_tasks: int) -> int:
+    """On a cluster, what ``spark.task.cpus`` grants. In a local session, a share of the cores that would idle."""
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return max(1, spark.sparkContext.defaultParallelism // n_tasks)
+    return int(spark.conf.get("spark.task.cpus", "1"))

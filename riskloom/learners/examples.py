@@ -72,8 +72,12 @@ def measure(rows: DataFrame) -> tuple[int, int]:
 
 
 def random_sample(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    """``count`` random rows; the same ones however the input is laid out."""
-    return rows.orderBy(F.xxhash64(F.lit(f"draw {seed}"), "id")).limit(count)
+    """``count`` random rows; the same ones however the input is laid out.
+
+    A threshold on the hash goes first, so only about that many rows meet, however many partitions there are.
+    """
+    draw = F.xxhash64(F.lit(f"draw {seed}"), "id")
+    return rows.where((draw / 2.0**64 + 0.5) * rows.count() <= 1.5 * count + 100).orderBy(draw).limit(count)
 
 
 def random_points(rows: DataFrame, count: int, seed: int) -> np.ndarray:

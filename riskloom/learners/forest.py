@@ -1,80 +1,64 @@
-"""A random forest whose cost grows in proportion to the rows, and whose size does not grow with them.
-
-MLlib's forest sends the whole forest to every task at every level, and shuffles a histogram per node and
-partition, so deep trees cost the square of the rows. Here it takes two passes. In the first, each tree
-grows until its leaves are pure on its bootstrap sample of one random block: half the rows, or as many
-as a task can hold. In the second, the bootstrap samples of **all** blocks are counted into its leaves.
-"""
+"""A random forest whose trees grow side by side, each on its own bootstrap sample of all the fitted rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.learners.binned import BINNED, BinnedRows, bin_rows
-from riskloom.learners.blocks import count_blocks
-from riskloom.learners.examples import as_matrix
-from riskloom.learners.trees import grow_by_gini, route, stacked
-from riskloom.session import concurrently, ship_package
+from riskloom.learners.binned import BinnedRows, fitted_subsets, run_on_binned
+from riskloom.learners.examples import as_matrix, fit_subsets
+from riskloom.learners.mllib import MLlibClassifier
+from riskloom.learners.trees import MAX_BINS, grow_by_gini, route, stacked
+from riskloom.session import share
 from riskloom.stage import Fitted, Unfitted
 
-MIN_GROWERS = 8
-ROWS_PER_GROWER = 10_000
+_MLLIB_MAX_DEPTH = 30
 
 
 @dataclass(eq=False)
 class RandomForest(Unfitted):
-    """Trees on rows drawn with replacement, split by Gini impurity among the square root of the features."""
+    """Trees on rows drawn with replacement, split by Gini impurity among the square root of the features.
+
+    A fully grown tree is as large as its rows, so a random ``max_rows`` of them are fitted if there are more.
+    That bounds both a task's input and the model. With ``max_rows=None``, MLlib's forest is fitted on all rows
+    instead; it shuffles histograms at every level, stops at depth 30, and is far slower on small tables.
+    """
 
     n_trees: int = 100
     max_depth: int = 64
-    max_leaves: int = 16_384
     seed: int = 42
+    max_rows: int | None = 500_000
 
-    def _fit(self, rows: DataFrame) -> RandomForestModel:
+    def _fit(self, rows: DataFrame) -> Transformer:
         return self.fit_subsets(rows, [F.lit(True)])[0]
 
-    def fit_subsets(self, rows: DataFrame, subsets: Sequence[Column]) -> list[RandomForestModel]:
-        """One forest per subset of the rows, which are binned only once."""
-        binned = bin_rows(rows, subsets, partial(count_blocks, at_least=2), self.seed)
-        binned = binned._replace(blocks=binned.blocks.checkpoint())
-        return concurrently(rows.sparkSession, partial(self._fit_subset, binned), range(len(subsets)))
-
-    def _fit_subset(self, binned: BinnedRows, subset: int) -> RandomForestModel:
-        blocks, n_blocks = binned.blocks, binned.blocks.count
-        n_growers = min(self.n_trees, max(MIN_GROWERS, binned.n_rows // ROWS_PER_GROWER))
-
-        def draws(tree: int, block: int, fitted: np.ndarray) -> np.ndarray:
-            """How often the tree's sample holds each row of a block. Poisson counts need no coordination."""
-            return np.random.default_rng([self.seed, tree, block + 1]).poisson(1.0, fitted.shape[1]) * fitted[subset]
+    def fit_subsets(self, rows: DataFrame, subsets: Sequence[Column]) -> list[Transformer]:
+        """One forest per subset of the rows."""
+        if self.max_rows is None:
+            depth = min(self.max_depth, _MLLIB_MAX_DEPTH)
+            forest = RandomForestClassifier(numTrees=self.n_trees, maxDepth=depth, featureSubsetStrategy="sqrt")
+            return fit_subsets(MLlibClassifier(forest.setSeed(self.seed), self.seed), rows, subsets)
 
-        def grow(grower: int, bins: np.ndarray, labels: np.ndarray, fitted: np.ndarray) -> dict[int, np.ndarray]:
-            limits = self.max_depth, self.max_leaves
-            return {
-                tree: grow_by_gini(bins, labels, draws(tree, grower % n_blocks, fitted), *limits, [self.seed, tree])
-                for tree in range(grower, self.n_trees, n_growers)
-            }
+        fitted = fitted_subsets(rows, subsets, self.max_rows, self.seed)
+        n_tasks = min(self.n_trees, -(-rows.sparkSession.sparkContext.defaultParallelism // len(subsets)))
+        numbers = np.array_split(np.arange(self.n_trees), n_tasks)
+        grown = run_on_binned(
+            rows, fitted, MAX_BINS, n_tasks, lambda _, task, binned: [self._grow(n, binned) for n in numbers[task]]
+        )
+        return [RandomForestModel(fitted[0].width, *stacked(sum(parts, []))) for parts in grown]
 
-        grown = blocks.spread(n_growers).ask(grow, BINNED)
-        feature, cut, left = stacked([grown[tree % n_growers][tree] for tree in range(self.n_trees)])
-
-        def count_classes(block: int, bins: np.ndarray, labels: np.ndarray, fitted: np.ndarray) -> list[np.ndarray]:
-            counts = [
-                np.bincount(2 * nodes.astype(np.intp) + labels, draws(tree, block, fitted), 2 * left.shape[1])
-                for tree, nodes in enumerate(route(bins, feature, cut, left))
-            ]
-            return [np.array(counts, np.float32).reshape(*left.shape, 2)]
-
-        [counts] = blocks.total(count_classes, BINNED)
-        sizes, classes = counts.sum(axis=-1, dtype=float), binned.class_sizes[subset]
-        share = np.where(sizes > 0, counts[..., 1] / np.maximum(sizes, 1), classes[1] / max(classes.sum(), 1))
-        return RandomForestModel(len(binned.edges), feature, binned.thresholds(feature, cut), left, share)
+    def _grow(self, number: int, binned: BinnedRows) -> tuple[np.ndarray, ...]:
+        random = np.random.default_rng([self.seed, number])
+        drawn = np.sort(random.integers(len(binned.labels), size=len(binned.labels)))
+        feature, cut, left, shares = grow_by_gini(binned.bins, binned.labels, drawn, self.max_depth, random)
+        return feature, binned.edges[feature, cut], left, shares
 
 
 @dataclass(eq=False)
@@ -88,10 +72,12 @@ class RandomForestModel(Fitted):
     share: np.ndarray
 
     def _transform(self, rows: DataFrame) -> DataFrame:
+        shared = share(rows.sparkSession, self)
+
         @F.arrow_udf("double")
         def probability(features: pa.Array) -> pa.Array:
-            reached = route(as_matrix(features, self.n_features), self.feature, self.threshold, self.left)
-            return pa.array(sum(shares[nodes] for shares, nodes in zip(self.share, reached)) / len(reached))
+            model = shared.value
+            reached = route(as_matrix(features, model.n_features), model.feature, model.threshold, model.left)
+            return pa.array(sum(shares[nodes] for shares, nodes in zip(model.share, reached)) / len(reached))
 
-        ship_package(rows.sparkSession)
         return rows.withColumn("probability", probability("features"))

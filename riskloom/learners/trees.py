@@ -1,4 +1,4 @@
-"""The per-task steps of the tree learners: choosing one tree's splits from a block, and routing rows.
+"""Choosing a tree's splits, and routing rows through trees.
 
 Trees are arrays indexed by ``[..., node]``. A row at ``node`` moves on to ``left[node]`` if its value of
 ``feature[node]`` is at most ``cut[node]``, and otherwise to ``left[node] + 1``. A leaf has ``left`` 0.
@@ -8,14 +8,14 @@ Boosting uses the second-order gain of Chen and Guestrin (2016), searched over h
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_BINS = 256
 MIN_HESSIAN = 1e-3
-_CELLS_AT_ONCE = 1 << 18
+CELLS_AT_ONCE = 1 << 15
 
 
 class Limits(NamedTuple):
@@ -23,32 +23,24 @@ class Limits(NamedTuple):
 
     max_leaves: int
     max_depth: int
-    min_leaf_rows: float
+    min_leaf_rows: int
     min_leaf_hessian: float
     l1: float
     l2: float
 
 
-def shrink(gradient: np.ndarray, l1: float | np.ndarray) -> np.ndarray:
+def shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
     """Move towards zero by ``l1``, stopping there."""
-    return gradient - np.minimum(np.maximum(gradient, -l1), l1)
+    return gradient - np.minimum(np.maximum(gradient, -l1), l1) if l1 else gradient
 
 
-def is_leaf(left: np.ndarray) -> np.ndarray:
-    """False for inner nodes, and for the padding beyond a tree's last node."""
-    return (left == 0) & (np.arange(left.shape[-1]) <= 2 * (left > 0).sum(axis=-1, keepdims=True))
-
-
-def leaf_numbers(left: np.ndarray) -> np.ndarray:
-    """Number each tree's leaves from 0. The numbers of other nodes mean nothing."""
-    return np.maximum(np.cumsum(is_leaf(left), axis=-1) - 1, 0)
-
-
-def stacked(trees: Sequence[np.ndarray]) -> np.ndarray:
-    """Trees by ``[which, ..., node]`` as one array by ``[which, tree, ..., node]``, padded with unused nodes."""
-    together = np.zeros((3, len(trees), *trees[0].shape[1:-1], max(tree.shape[-1] for tree in trees)), np.int32)
-    for index, tree in enumerate(trees):
-        together[:, index, ..., : tree.shape[-1]] = tree
+def stacked(trees: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Each of the trees' arrays by ``[tree, node]``, padded with unused nodes."""
+    sizes = np.array([len(tree[0]) for tree in trees])
+    used = np.arange(sizes.max()) < sizes[:, None]
+    together = [np.zeros(used.shape, array.dtype) for array in trees[0]]
+    for padded, arrays in zip(together, zip(*trees)):
+        padded[used] = np.concatenate(arrays)
     return together
 
 
@@ -63,7 +55,7 @@ def route(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.nda
     feature, cut, inner, flat = feature.ravel(), cut.ravel(), inner.ravel(), values.ravel()
     starts = np.arange(n_rows) * width
     reached = np.empty((len(roots), n_rows), np.min_scalar_type(n_nodes))
-    at_once = max(1, _CELLS_AT_ONCE // 8 // max(n_rows, 1))
+    at_once = max(1, CELLS_AT_ONCE // max(n_rows, 1))
     for first in range(0, len(roots), at_once):
         root = roots[first : first + at_once]
         node = root
@@ -73,128 +65,100 @@ def route(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.nda
     return reached.reshape(*trees, n_rows)
 
 
-class SplitSearch:
-    """Grows trees on one block's binned rows.
+def grow_by_gain(histograms: Callable, limits: Limits, run: Callable = map) -> tuple[np.ndarray, np.ndarray]:
+    """Split the most rewarding leaves first. Returns ``[feature, cut, left]`` and ``[gradient, hessian, count]``.
 
-    A small block cannot tell 256 bins apart, so neighbouring bins are merged until about the square root
-    of its rows remain. ``shift`` moves the merged bins, which lets successive trees use every edge.
+    ``histograms(tree so far, nodes)`` gives those three sums over the rows at or below each bin, indexed by
+    ``[node, which, feature, bin]``. It is called once per level, and may sum over a cluster. ``run`` is a ``map``.
     """
-
-    def __init__(self, bins: np.ndarray, shift: int):
-        self.n_rows, self.width = bins.shape
-        self.merged = -(-MAX_BINS // max(16, int(np.sqrt(self.n_rows))))
-        self.shift = shift % self.merged
-        self.n_bins = (MAX_BINS - 1 + self.shift) // self.merged + 1
-        self.bins = ((np.arange(MAX_BINS) + self.shift) // self.merged).astype(np.uint8)[bins]
-
-    def grow(self, gradients: np.ndarray, hessians: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-        """Split the most rewarding leaves first. Returns ``[feature, cut, left]`` and each row's leaf node."""
-        size = 2 * limits.max_leaves - 1
-        feature, cut, left, depth = np.zeros((4, size), np.intp)
-        gain = np.zeros(size)
-        sums = np.empty((3, size, self.n_bins, self.width), np.float32)
-        node = np.zeros(self.n_rows, np.intp)
-        sums[:, :1] = self._sums_up_to_bin(np.arange(self.n_rows), node, 1, gradients, hessians)
-        first, n_nodes = 0, 1
-        while True:
-            fresh = slice(first, n_nodes)
-            if first < n_nodes:
-                gain[fresh], cut[fresh], feature[fresh] = _best_splits(sums[:, fresh], limits)
-            waiting = np.flatnonzero((gain > 0) & (left == 0) & (depth < limits.max_depth))
-            room = (size - n_nodes) // 2
-            # Half the room is kept back, in case these leaves' children gain more than the other leaves.
-            allowed = room if limits.max_leaves >= 2**limits.max_depth else (room + 1) // 2
-            parents = waiting[np.argsort(-gain[waiting], kind="stable")[:allowed]]
-            if not len(parents):
-                fine_cut = (cut + 1) * self.merged - 1 - self.shift
-                return np.stack([feature, fine_cut, left])[:, :n_nodes], node
-
-            first, n_nodes = n_nodes, n_nodes + 2 * len(parents)
-            left[parents] = lefts = np.arange(first, n_nodes, 2)
-            depth[first:n_nodes] = np.repeat(depth[parents] + 1, 2)
-            rows = np.flatnonzero(left[node])
-            at = node[rows]
-            node[rows] = left[at] + (self.bins[rows, feature[at]] > cut[at])
-            if n_nodes == size or depth[first:n_nodes].min() >= limits.max_depth:
-                first = n_nodes
-                continue
-
-            # Only the smaller child's rows are read; its sibling's sums are the parent's minus those.
-            sizes = np.bincount(node, minlength=n_nodes)
-            smaller = lefts + (sizes[lefts + 1] < sizes[lefts])
-            place = np.full(n_nodes, -1)
-            place[smaller] = np.arange(len(smaller))
-            rows = np.flatnonzero(place[node] >= 0)
-            counted = self._sums_up_to_bin(rows, place[node[rows]], len(smaller), gradients, hessians)
-            sums[:, smaller], sums[:, 2 * lefts + 1 - smaller] = counted, sums[:, parents] - counted
-
-    def _sums_up_to_bin(
-        self, rows: np.ndarray, groups: np.ndarray, n_groups: int, gradients: np.ndarray, hessians: np.ndarray
-    ) -> np.ndarray:
-        """Gradient, hessian and row count at or below each bin, indexed by ``[which, group, bin, feature]``."""
-        sums = np.zeros((3, n_groups, self.n_bins, self.width), np.float32)
-        group_bins = (groups * self.n_bins)[:, None]
-        bins = self.bins[rows]
-        at_once = min(self.width, max(1, _CELLS_AT_ONCE // max(len(rows), 1)))
-        for first in range(0, self.width, at_once):
-            part = bins[:, first : first + at_once]
-            width = part.shape[1]
-            if first == 0 or width < at_once:
-                weights = np.repeat(gradients[rows], width), np.repeat(hessians[rows], width), None
-            cell = ((part + group_bins) * width + np.arange(width)).ravel()
-            for which, weight in enumerate(weights):
-                counted = np.bincount(cell, weight, n_groups * self.n_bins * width)
-                sums[which, :, :, first : first + width] = counted.reshape(n_groups, self.n_bins, width)
-        return np.tri(self.n_bins, dtype=np.float32) @ sums
+    size = 2 * limits.max_leaves - 1
+    feature, cut, left = tree = np.zeros((3, size), np.int32)
+    sums = {0: histograms(tree[:, :1], [0])[0]}
+    totals, depths, gains = [sums[0][:, 0, -1].tolist()], [0], {}
+    at_once = max(1, CELLS_AT_ONCE // sums[0].size)
+
+    def may_split(node: int) -> bool:
+        _, hessian, count = totals[node]
+        large = count >= 2 * limits.min_leaf_rows and hessian >= 2 * limits.min_leaf_hessian
+        return large and depths[node] < limits.max_depth and len(totals) < size
+
+    def search(nodes: list[int]) -> dict[int, float]:
+        gain, feature[nodes], cut[nodes] = _best_splits(np.stack([sums[node] for node in nodes], axis=1), limits)
+        return {node: value for node, value in zip(nodes, gain.tolist()) if value > 0}
+
+    first = 0
+    while True:
+        fresh = list(filter(may_split, range(first, len(totals))))
+        for found in run(search, [fresh[start : start + at_once] for start in range(0, len(fresh), at_once)]):
+            gains |= found
+        first, room = len(totals), (size - len(totals)) // 2
+        # Half the room is kept back, in case these leaves' children gain more than the other leaves.
+        allowed = room if limits.max_leaves >= 2**limits.max_depth else (room + 1) // 2
+        parents = sorted(gains, key=gains.get, reverse=True)[:allowed]
+        if not parents:
+            return tree[:, :first], np.array(totals).T
+
+        families = []
+        for parent in parents:
+            del gains[parent]
+            below, child = sums[parent][:, feature[parent], cut[parent]].tolist(), len(totals)
+            left[parent] = child
+            totals += [below, [whole - part for whole, part in zip(totals[parent], below)]]
+            depths += [depths[parent] + 1] * 2
+            if may_split(child) or may_split(child + 1):
+                families.append((parent, *sorted([child, child + 1], key=lambda node: totals[node][2])))
+        # Only the smaller child's rows are read; its sibling's sums are the parent's minus those.
+        counted = histograms(tree[:, : len(totals)], [smaller for _, smaller, _ in families]) if families else []
+        for (parent, smaller, larger), part in zip(families, counted):
+            sums[smaller], sums[larger] = part, sums.pop(parent)
+            sums[larger] -= part
 
 
 def _best_splits(sums: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's highest gain, with the bin and the feature that give it."""
+    """Each node's highest gain, with the first feature and bin that give it."""
 
-    def score(gradient: np.ndarray, hessian: np.ndarray, n_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pull = shrink(gradient, limits.l1) if limits.l1 else gradient
-        allowed = (n_rows >= limits.min_leaf_rows) & (hessian >= limits.min_leaf_hessian)
-        return pull * pull / (np.abs(hessian) + (limits.l2 + 1e-12)), allowed
+    def score(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        return np.square(shrink(gradient, limits.l1)) / (hessian + (limits.l2 + 1e-15))
 
-    whole = sums[:, :, -1:]
-    (below, below_allowed), (above, above_allowed) = score(*sums), score(*(whole - sums))
-    scores = ((below + above) * (below_allowed & above_allowed)).reshape(sums.shape[1], -1)
+    whole = sums[:, :, :1, -1:]
+    above = whole - sums
+    least = np.minimum(sums[1:], above[1:])
+    scores = score(sums[0], sums[1]) + score(above[0], above[1])
+    scores *= (least[0] >= limits.min_leaf_hessian) & (least[1] >= limits.min_leaf_rows)
+    scores = scores.reshape(len(scores), -1)
     best = scores.argmax(axis=1)
     # The factor keeps rounding errors from passing as gains.
-    gain = scores[np.arange(len(best)), best] - score(*whole[:, :, 0, 0])[0] * (1 + 1e-5)
+    gain = scores[np.arange(len(best)), best] - score(whole[0], whole[1]).ravel() * (1 + 1e-9)
     return gain, *np.divmod(best, sums.shape[-1])
 
 
-def grow_by_gini(
-    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, max_depth: int, max_leaves: int, seed: list[int]
-) -> np.ndarray:
-    """Grow a tree level by level until its leaves are pure. Returns ``[feature, cut, left]``.
+def grow_by_gini(bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, max_depth: int, random) -> list[np.ndarray]:
+    """Grow a tree level by level until its leaves are pure. Returns ``[feature, cut, left, share of label 1]``.
 
-    Row ``i`` counts ``draws[i]`` times. Each node tries the square root of the features, drawn at random.
+    ``bins`` is by ``[feature, row]``, and ``rows`` lists the drawn rows with their repeats. Each node tries the
+    square root of the features, drawn by the generator ``random``.
     """
-    random, n_tried = np.random.default_rng(seed), math.isqrt(bins.shape[1])
-    rows = np.repeat(np.arange(len(labels)), draws)
-    feature, cut, left = tree = np.zeros((3, 2 * min(max_leaves, len(rows) + 1) - 1), np.intp)
-    node, n_nodes = np.zeros(len(rows), np.intp), 1
-    for _ in range(max_depth):
+    n_tried = math.isqrt(len(bins))
+    feature, cut, left = tree = np.zeros((3, 2 * len(rows) - 1), np.int32)
+    share, node, n_nodes = np.zeros(len(left)), np.zeros(len(rows), np.intp), 1
+    for depth in range(max_depth + 1):
         sizes, positives = np.bincount(node), np.bincount(node, labels[rows])
+        np.divide(positives, sizes, out=share[: len(sizes)], where=sizes > 0)
         mixed = (positives > 0) & (positives < sizes)
         rows, node, nodes = rows[mixed[node]], node[mixed[node]], np.flatnonzero(mixed)
-        room = (len(left) - n_nodes) // 2
-        if not len(rows) or not room:
+        if not len(rows) or depth == max_depth:
             break
-        tried = random.random((len(nodes), bins.shape[1]), np.float32).argpartition(n_tried - 1)[:, :n_tried]
+        tried = random.random((len(nodes), len(bins)), np.float32).argpartition(n_tried - 1)[:, :n_tried]
         group = (np.cumsum(mixed) - 1)[node]
-        purity, cuts = _purest_cuts(bins[rows, tried[group].T], labels[rows], group, sizes[nodes], positives[nodes])
+        purity, cuts = _purest_cuts(bins[tried[group].T, rows], labels[rows], group, sizes[nodes], positives[nodes])
         best = purity.argmax(axis=0)
         # A node that none of its features can split tries others at the next level.
         chosen = np.flatnonzero(purity.max(axis=0) > 0)
-        chosen = chosen[np.argsort(-sizes[nodes[chosen]], kind="stable")[:room]]
         split = nodes[chosen]
         feature[split], cut[split] = tried[chosen, best[chosen]], cuts[best[chosen], chosen]
         left[split], n_nodes = n_nodes + 2 * np.arange(len(split)), n_nodes + 2 * len(split)
-        node = np.where(left[node] > 0, left[node] + (bins[rows, feature[node]] > cut[node]), node)
-    return tree[:, :n_nodes].astype(np.int32)
+        node = np.where(left[node] > 0, left[node] + (bins[feature[node], rows] > cut[node]), node)
+    return [array[:n_nodes].copy() for array in (*tree, share)]
 
 
 def _purest_cuts(

@@ -10,34 +10,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import name_at
-from riskloom.learners.boosting import can_share_passes, score_left_out
+from riskloom.learners.boosting import can_share_bins, score_left_out
 from riskloom.learners.examples import fit_subsets
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.splits import fold_number
 from riskloom.session import concurrently
 
 
-def cross_validate(rows: DataFrame, learners: Sequence[Estimator], folds: int, seed: int | None = None) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, learners: Sequence[Estimator], folds: int, seed: int | None = None, first: Estimator | None = None
+) -> DataFrame:
     """Score each stratified fold with each learner, fitted and scaled on the other folds only.
 
     The result is ``(learner, fold, n_rows, n_positive, auc, mean_auc, std_auc)``, where ``learner`` is a
-    position in ``learners``. Folds follow the order of the ids, or are shuffled by ``seed``.
+    position in ``learners``. Folds follow the order of the ids, or are shuffled by ``seed``. A ``first`` step,
+    such as a feature selection, is fitted once within each fold and serves all the learners.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("_outer_fold", fold_number(rows, "id", "label", folds, seed))
     subsets = [F.col("_outer_fold") != fold for fold in range(folds)]
+    prepared = [step.transform(rows) for step in fit_subsets(first, rows, subsets)] if first else [rows] * folds
 
     def score_folds(number: int) -> DataFrame:
-        models = fit_subsets(learners[number], rows, subsets)
-        scored = reduce(
-            DataFrame.unionByName,
-            concurrently(spark, lambda fold: models[fold].transform(rows.where(~subsets[fold])), range(folds)),
-        )
+        learner = learners[number]
+        if first:
+            models = concurrently(spark, lambda fold: learner.fit(prepared[fold].where(subsets[fold])), range(folds))
+        else:
+            models = fit_subsets(learner, rows, subsets)
+        parts = concurrently(spark, lambda n: models[n].transform(prepared[n].where(~subsets[n])), range(folds))
+        scored = reduce(DataFrame.unionByName, parts)
         # A margin still tells rows apart whose probabilities have rounded to 0 or 1.
         score = "margin" if "margin" in scored.columns else "probability"
         return scored.selectExpr(f"{number} AS learner", "_outer_fold AS subset", "label", f"{score} AS margin")
 
-    if can_share_passes(learners):
+    if can_share_bins(learners) and not first:
         scores = score_left_out(rows, learners, subsets)
     else:
         scores = reduce(DataFrame.unionByName, concurrently(spark, score_folds, range(len(learners))))
@@ -55,7 +61,7 @@ def cross_validate(rows: DataFrame, learners: Sequence[Estimator], folds: int, s
     )
 
 
-def compare(rows: DataFrame, rivals: Mapping[str, Estimator], folds: int) -> DataFrame:
+def compare(rows: DataFrame, rivals: Mapping[str, Estimator], folds: int, first: Estimator | None = None) -> DataFrame:
     """Cross-validate named learners on the same folds. The result names each as ``model``."""
-    areas = cross_validate(rows, list(rivals.values()), folds)
+    areas = cross_validate(rows, list(rivals.values()), folds, first=first)
     return areas.select(name_at(rivals, "learner").alias("model"), "*").drop("learner")

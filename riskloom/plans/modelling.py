@@ -7,7 +7,6 @@ numeric columns with sentinels as gaps, filled from the training rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -109,7 +108,7 @@ def stack_scores(
 def main_boosted_trees(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
     """Fit the main model on all training rows and list its nodes, precisely enough to be recomputed in an audit."""
     inputs = _inputs(spark, data_dir)
-    return replace(models.main, tolerance=1e-6).fit(inputs.train).node_table(spark, inputs.names)
+    return models.main.fit(inputs.train).node_table(spark, inputs.names)
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +195,7 @@ def top_application_features(spark: SparkSession, data_dir: str, models: Models
 
 
 def tune_main_model(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
-    """Try random parameters for the main model. All trials and folds are boosted in the same passes."""
+    """Try random parameters for the main model. All trials and folds are fitted side by side."""
     return trial_table(spark, models.search_main(_inputs(spark, data_dir).train))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 
@@ -26,30 +27,42 @@ MAIN_RANGES = {
 NEIGHBOUR_COUNTS = range(2, 10)
 SVM_COSTS = (0.1, 1.0, 10.0)
 
+# The winner of the last search over the main model, unrounded.
+RECORDED_WINNER = {
+    "learning_rate": 0.08169314570885453,
+    "max_depth": 3,
+    "max_leaves": 57,
+    "l1": 0.8631034258755935,
+    "l2": 0.6232981268275579,
+}
+
 
 @dataclass(frozen=True)
 class Models:
     """Every learner of the scoring jobs. Pass a changed copy to a job to use other ones."""
 
-    selection: BoostedTrees = BoostedTrees(n_trees=1_000, learning_rate=0.1, max_leaves=31)
+    selection: BoostedTrees = BoostedTrees(n_trees=1_000, learning_rate=0.1, max_leaves=31, max_bins=32)
     selection_threshold: int = 20
     main: BoostedTrees = BoostedTrees(
         n_trees=1_000, learning_rate=0.08, max_leaves=57, max_depth=3, l1=0.86, l2=0.62, balanced=True
     )
     deep: BoostedTrees = BoostedTrees(
-        n_trees=100,
-        learning_rate=0.3,
-        max_leaves=64,
-        max_depth=6,
-        l2=1.0,
-        min_leaf_rows=1,
-        min_leaf_hessian=1.0,
-        trees_per_stage=16,
+        n_trees=100, learning_rate=0.3, max_leaves=64, max_depth=6, l2=1.0, min_leaf_rows=1, min_leaf_hessian=1.0
     )
     forest: RandomForest = RandomForest(n_trees=100)
     neighbours: NearestNeighbours = NearestNeighbours(k=9)
     search_trials: int = 40
 
+    def with_settings(self, main: Mapping[str, float] | None = None, neighbours: int | None = None) -> Models:
+        """These models with other parameters of the main model, and another number of neighbours."""
+        unknown = sorted(set(main or ()).difference(field.name for field in fields(self.main)))
+        if unknown:
+            raise ValueError(f"the main model has no parameter {', '.join(unknown)}")
+        k = self.neighbours.k if neighbours is None else neighbours
+        if k < 1:
+            raise ValueError("at least one neighbour is needed")
+        return replace(self, main=replace(self.main, **(main or {})), neighbours=replace(self.neighbours, k=k))
+
     def stack(self, folds: int = 3, scale_naive_bayes: bool = True) -> Stack:
         """The five base learners under a logistic regression."""
         bayes = GaussianNaiveBayes()

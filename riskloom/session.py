@@ -10,7 +10,7 @@ from importlib.resources import files
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -59,6 +59,12 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(str(path))
 
 
+def share(spark: SparkSession, model: Item) -> Broadcast[Item]:
+    """Send a model, whose size its parameters bound, once to each executor instead of with every task."""
+    ship_package(spark)
+    return spark.sparkContext.broadcast(model)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on each item from its own thread, so that Spark can overlap the jobs they submit.
 

@@ -19,7 +19,7 @@ from riskloom.plans.tables import EXPORT_LINES, SPECS
 REPEATABLE = {"bureau_balance", "pos_cash_balance", "installments_payments", "credit_card_balance", "lineitem"}
 NULLABLE_KEYS = {("bureau", "sk_id_curr"), ("installments_payments", "sk_id_prev"), ("orders", "o_custkey")}
 
-# For tests of how jobs are wired together; the learners themselves are tested at full size.
+# For tests of options and reruns; each job is also tested once with its own settings.
 QUICK_MODELS = Models(
     selection=replace(MODELS.selection, n_trees=48),
     selection_threshold=4,
@@ -143,7 +143,7 @@ def audit_trees(nodes, columns, labels: np.ndarray, learner) -> np.ndarray:
     trees = {}
     for node in sorted(nodes):
         trees.setdefault(node.tree_no, []).append(node)
-    assert list(trees) == list(range(1, learner.n_trees + 1))
+    assert list(trees) == list(range(1, len(trees) + 1))
     weights = len(labels) / (2 * np.bincount(labels)[labels])
     margins = np.zeros(len(labels))
     for tree in trees.values():
@@ -161,6 +161,17 @@ def audit_trees(nodes, columns, labels: np.ndarray, learner) -> np.ndarray:
             assert math.isclose(node.leaf_value, -learner.learning_rate * step, abs_tol=1e-10)
             margins[rows] += node.leaf_value
         assert not reaching
+    if len(trees) != learner.n_trees:
+        p = 1 / (1 + np.exp(-margins))
+
+        def score(rows):
+            pull = max(abs((weights * (p - labels))[rows].sum()) - learner.l1, 0)
+            return pull**2 / ((weights * p * (1 - p))[rows].sum() + learner.l2)
+
+        splits = {(node.feature, node.threshold) for node in nodes if node.feature is not None}
+        sides = [np.asarray(columns[feature] <= threshold) for feature, threshold in splits]
+        assert len(trees) < learner.n_trees, "there are too many trees"
+        assert all(score(s) + score(~s) <= score(s | ~s) + 1e-9 for s in sides), "boosting stopped while a split gains"
     return margins
 
 

@@ -1,18 +1,21 @@
 """Boosted trees, checked by recomputing them one tree at a time."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.learners import blocks, boosting
+from riskloom.learners import blocks, gradients
+from riskloom.learners.binned import distributed_edges, fitted_subsets
 from riskloom.learners.boosted_model import BoostedTreesModel
 from riskloom.learners.boosting import BoostedTrees, score_left_out
-from riskloom.learners.trees import Limits, SplitSearch, route
+from riskloom.learners.gradients import GradientBlock, LogLoss
+from riskloom.learners.trees import Limits, grow_by_gain, route
 from tests.support import audit_trees, by_id, learner_rows, pairwise_auc, planted
 
-PENALISED = BoostedTrees(40, 0.08, 57, 3, l1=0.86, l2=0.62, balanced=True, trees_per_stage=16, tolerance=1e-6)
+PENALISED = BoostedTrees(40, 0.08, 57, 3, l1=0.86, l2=0.62, balanced=True)
 NAMES = list("abcdef")
 
 
@@ -34,14 +37,44 @@ def test_leaves_equal_those_of_fitting_one_tree_after_the_other_on_all_rows(spar
     assert by_id(model.transform(rows), "margin") == pytest.approx(margins, abs=1e-9)
 
 
-def test_many_blocks_summed_in_a_tree_and_checkpointed_are_still_exact(spark, sample, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
+def assert_same_trees(one, other, n_trees=None):
+    for name in ("feature", "threshold", "left", "value", "n_rows"):
+        assert np.array_equal(getattr(one, name)[:n_trees], getattr(other, name)[:n_trees])
+
+
+def test_histograms_summed_over_blocks_give_the_same_model_even_if_the_cache_is_lost(spark, sample, model, monkeypatch):
+    total, block_counts = blocks.Blocks.total, set()
+
+    def total_after_a_loss(self, *arguments):
+        spark.catalog.clearCache()
+        block_counts.add(self.count)
+        return total(self, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    monkeypatch.setattr(boosting, "RUNS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "MAX_ROUTES", 5)
+    monkeypatch.setattr(gradients, "TREES_PER_CHECKPOINT", 2)
+    assert_same_trees(replace(PENALISED, n_trees=4, task_values=8_999).fit(sample[2]), model, 4)
+    assert block_counts == {9}
+
+
+def test_the_root_split_is_the_best_over_all_rows_and_no_leaf_is_too_small(sample, model):
     features, labels, rows = sample
-    learner = replace(PENALISED, n_trees=20, trees_per_stage=8)
-    audit_trees(learner.fit(rows).node_table(spark, NAMES).collect(), dict(zip(NAMES, features.T)), labels, learner)
+    weights = len(labels) / (2 * np.bincount(labels)[labels])
+
+    def score(side):
+        pull = max(abs((weights * (0.5 - labels))[side].sum()) - PENALISED.l1, 0)
+        return pull**2 / (weights[side].sum() / 4 + PENALISED.l2) if side.sum() >= 20 else -np.inf
+
+    edges = distributed_edges(rows, fitted_subsets(rows, [F.lit(True)], None, 0)[0], PENALISED.max_bins)
+    sides = [values <= edge for values, ends in zip(features.T, edges) for edge in ends]
+    best = max(sides, key=lambda side: score(side) + score(~side))
+    assert np.array_equal(features[:, model.feature[0, 0]] <= model.threshold[0, 0], best)
+    assert model.n_rows[model.n_rows > 0].min() >= 20 and set(model.n_rows[:, 0]) == {1_500}
+
+
+def test_max_rows_bounds_each_subset_exactly_and_leaves_smaller_ones_whole(sample):
+    models = replace(PENALISED, n_trees=1, max_rows=700).fit_subsets(sample[2], [F.lit(True), F.col("id") < 300])
+    assert [model.n_rows[0, 0] for model in models] == [700, 300]
 
 
 def test_the_signal_is_found_and_a_constant_is_never_split_on(spark, model):
@@ -57,28 +90,16 @@ def test_the_model_does_not_depend_on_the_layout_and_survives_saving(sample, mod
     assert np.array_equal(again.threshold, model.threshold) and np.array_equal(again.value, model.value)
 
 
-def test_losing_the_cached_blocks_changes_nothing(spark, sample, model, monkeypatch):
-    total = blocks.Blocks.total
-
-    def total_after_a_loss(self, *arguments):
-        spark.catalog.clearCache()
-        return total(self, *arguments)
-
-    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
-    assert np.array_equal(PENALISED.fit(sample[2]).value, model.value)
-
-
-def test_shared_passes_ignore_the_labels_outside_each_subset(sample):
+def test_rows_outside_a_subset_and_other_fits_have_no_effect_on_its_model(sample):
     rows, inside = sample[2], F.col("id") < 1_000
-    flipped = rows.withColumn("label", F.when(inside, F.col("label")).otherwise(1 - F.col("label")))
+    changed = rows.where(~inside).selectExpr("id", "1 - label", "transform(features, x -> 1.5 * x)")
     learner = replace(PENALISED, n_trees=16)
-    first, second = (learner.fit_subsets(df, [inside, F.lit(True)])[0] for df in (rows, flipped))
-    assert first.value == pytest.approx(second.value, abs=1e-9)
-    assert first.n_rows[0].sum() == 1_000
+    alone = learner.fit(rows.where(inside))
+    assert_same_trees(alone, learner.fit_subsets(rows.where(inside).union(changed), [inside, F.lit(True)])[0])
 
     left_out = score_left_out(rows, [replace(learner, max_depth=5), learner], [inside]).where("learner = 1")
-    expected = np.sort(by_id(first.transform(rows.where(~inside)), "margin"))
-    assert sorted(row.margin for row in left_out.collect()) == pytest.approx(expected, abs=1e-8)
+    expected = np.sort(by_id(alone.transform(rows.where(~inside)), "margin"))
+    assert sorted(row.margin for row in left_out.collect()) == expected.tolist()
 
 
 @pytest.mark.parametrize("labels", [[0, 0, 0], [1], [0, 1]])
@@ -88,26 +109,30 @@ def test_tiny_and_one_class_tables_give_probabilities(spark, labels):
     assert abs(probabilities.mean() - np.mean(labels)) < 0.2
 
 
-def test_a_split_is_the_best_of_all_that_the_bins_allow():
-    random = np.random.default_rng(3)
-    bins = (random.integers(0, 16, (200, 4)) * 16).astype(np.uint8)
-    gradients, hessians = random.normal(size=200) + (bins[:, 2] > 100), random.random(200)
-
-    def score(rows):
-        pull = max(abs(gradients[rows].sum()) - 0.5, 0)
-        return pull**2 / (hessians[rows].sum() + 1) if rows.sum() >= 10 else -np.inf
-
-    sides = [bins[:, feature] <= cut for feature in range(4) for cut in range(256)]
-    _, node = SplitSearch(bins, 0).grow(gradients, hessians, Limits(2, 1, 10, 0, 0.5, 1))
-    assert np.array_equal(node == 1, max(sides, key=lambda left: score(left) + score(~left)))
+def test_gaps_in_the_features_are_refused(spark):
+    with pytest.raises(ValueError, match="finite"):
+        BoostedTrees().fit(learner_rows(spark, np.array([[1.0], [np.nan]]), np.array([0, 1])))
 
 
-@pytest.mark.parametrize(("max_leaves", "max_depth", "n_leaves"), [(31, 30, 31), (8, 3, 8), (11, 6, 11)])
-def test_trees_respect_their_limits_and_route_as_they_were_grown(max_leaves, max_depth, n_leaves):
+@pytest.mark.parametrize(("max_leaves", "max_depth"), [(31, 30), (8, 3), (11, 6)])
+def test_every_split_is_the_best_for_its_node_within_the_limits(max_leaves, max_depth):
     random = np.random.default_rng(4)
-    bins = random.integers(0, 256, (3_000, 100)).astype(np.uint8)
-    gradients = random.normal(size=3_000) + (bins[:, :3] > 128).sum(axis=1)
-    tree, node = SplitSearch(bins, 3).grow(gradients, np.ones(3_000), Limits(max_leaves, max_depth, 20, 0, 0, 0))
-    assert np.array_equal(route(bins, *tree), node)
-    sizes = np.unique(node, return_counts=True)[1]
-    assert len(sizes) == n_leaves and sizes.min() >= 20
+    bins = random.integers(0, 16, (30, 3_000)).astype(np.uint8)
+    labels = (random.normal(size=3_000) + (bins[:3] > 8).sum(axis=0) > 1.5).astype(np.uint8)
+    with ThreadPoolExecutor(3) as pool:
+        block = GradientBlock(bins, labels, 16, LogLoss.of(np.bincount(labels).tolist(), True), pool.map)
+        tree, totals = grow_by_gain(block.histograms, Limits(max_leaves, max_depth, 20, 0, 0, 0), pool.map)
+
+    def score(rows):
+        return block.gradients[rows].sum() ** 2 / block.hessians[rows].sum() if len(rows) >= 20 else -np.inf
+
+    reaching = {0: np.arange(3_000)}
+    for node, (feature, cut, left) in enumerate(tree.T):
+        rows = reaching[node]
+        assert totals[2, node] == len(rows) >= 20
+        if left:
+            reaching[left], reaching[left + 1] = rows[bins[feature, rows] <= cut], rows[bins[feature, rows] > cut]
+            best = max(score(rows[v <= c]) + score(rows[v > c]) for v in bins[:, rows] for c in range(15))
+            assert score(reaching[left]) + score(reaching[left + 1]) == pytest.approx(best)
+    leaves, sizes = np.unique(route(bins.T, *tree), return_counts=True)
+    assert len(leaves) == max_leaves and np.array_equal(sizes, totals[2, leaves])

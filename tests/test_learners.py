@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from riskloom.learners.boosting import BoostedTrees
 from riskloom.learners.examples import standardized
@@ -95,11 +96,28 @@ def test_kernel_svm_learns_a_ring_and_calibrates_it(spark):
     assert (np.diff(probabilities[np.argsort(margins)]) >= 0).all()
 
 
-@pytest.mark.parametrize("make", [lambda: RandomForest(n_trees=20), lambda: MLlibClassifier(DecisionTreeClassifier())])
+@pytest.mark.parametrize(
+    "make",
+    [
+        lambda: RandomForest(n_trees=20),
+        lambda: RandomForest(n_trees=5, max_depth=4, max_rows=None),
+        lambda: MLlibClassifier(DecisionTreeClassifier()),
+    ],
+)
 def test_a_forest_and_an_mllib_classifier_find_the_signal(sample, fresh, make):
     assert pairwise_auc(fresh[1], by_id(make().fit(sample[2]).transform(fresh[2]), "probability")) > 0.8
 
 
+def test_a_forest_draws_from_all_its_rows_and_from_no_others(sample):
+    rows, inside = sample[2], F.col("id") < 600
+    changed = rows.where(~inside).selectExpr("id", "1 - label", "transform(features, x -> 1.5 * x)")
+    alone = RandomForest(n_trees=200).fit(rows.where(inside))
+    among_others = RandomForest(n_trees=200).fit_subsets(rows.where(inside).union(changed), [inside, F.lit(True)])[0]
+    assert np.array_equal(alone.threshold, among_others.threshold) and np.array_equal(alone.share, among_others.share)
+    # A row lies in a pure leaf of each tree that drew it, and 63% of the trees do.
+    assert np.array_equal(by_id(alone.transform(rows.where(inside)), "probability") > 0.5, sample[1][:600])
+
+
 def test_a_gini_tree_takes_the_purest_cut_and_grows_until_its_leaves_are_pure():
     random = np.random.default_rng(10)
     bins = random.permutation(256)[:120, None].astype(np.uint8)
@@ -109,11 +127,14 @@ def test_a_gini_tree_takes_the_purest_cut_and_grows_until_its_leaves_are_pure():
         counts = np.array([np.bincount(labels[side], draws[side], 2) for side in (left, ~left)])
         return (counts.prod(axis=1) / np.maximum(counts.sum(axis=1), 1)).sum()
 
-    feature, cut, left = grow_by_gini(bins, labels, draws, max_depth=64, max_leaves=1_000, seed=[0])
+    drawn = np.repeat(np.arange(120), draws)
+    feature, cut, left, shares = grow_by_gini(bins.T, labels, drawn, 64, random)
     assert impurity(bins[:, 0] <= cut[0]) == pytest.approx(min(impurity(bins[:, 0] <= c) for c in range(256)))
     leaves = route(bins, feature, cut, left)[draws > 0]
     assert len(set(zip(leaves, labels[draws > 0]))) == len(set(leaves)) == (left == 0).sum()
-    assert grow_by_gini(bins, labels, draws, max_depth=64, max_leaves=5, seed=[0]).shape == (3, 9)
+    assert np.array_equal(shares[leaves], labels[draws > 0])
+    stump = grow_by_gini(bins.T, labels, drawn, 1, random)[3]
+    assert stump[:2] == pytest.approx([labels[drawn].mean(), labels[drawn][bins[drawn, 0] <= cut[0]].mean()])
 
 
 def test_a_forest_does_not_depend_on_the_layout(sample, fresh):
