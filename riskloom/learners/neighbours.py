@@ -1,9 +1,10 @@
 """Nearest neighbours by Euclidean distance, without comparing every row with every other.
 
-The training rows are divided into cells around a bounded number of centres. A query first visits its
-nearest cells, which gives candidates and a radius. The exact search then also visits every cell that
-geometry cannot rule out within that radius. The approximate search stops after the nearest cells, of
-which it visits as many as a trial of the exact search shows to be needed.
+The training rows are divided on two levels: into cells, of which there are at most the square root of the rows,
+and within each task into leaves. A query first visits its nearest cells, which gives candidates and a radius.
+The exact search then also visits every cell and leaf that geometry cannot rule out within that radius. The
+approximate search visits a fixed number of cells, and of leaves in each: as many as a trial of the exact search
+shows to be needed.
 
 Large cells are cut into tiles and a popular cell's queries into lanes, so a task's work is bounded.
 """
@@ -11,7 +12,7 @@ Large cells are cut into tiles and a popular cell's queries into lanes, so a tas
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,29 +21,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constants_sql
+from riskloom.learners.cells import REFINEMENTS, Cells, in_pieces, nearest_centre, search_tile
 from riskloom.learners.examples import as_matrix, measure, random_points, random_sample, squared_distances
 from riskloom.operators.lineage import checkpoint
-from riskloom.session import ship_package
+from riskloom.session import share
 from riskloom.stage import Fitted, Unfitted
 
 MIN_CELLS = 16
-MAX_CENTRE_VALUES = 2_000_000
-REFINEMENTS = 2
-TRIAL_ROWS = 200
 MIN_TASKS = 8
 DISTANCES_PER_TASK = 200_000_000
 _MEETING = ("cell", "tile", "lane")
-_CANDIDATES = "query bigint, distance double, id bigint, label int"
-_DISTANCES_AT_ONCE = 1 << 19
-# Covers the rounding error of distances that are computed by matrix product.
-_SLACK = 1e-9
+_CANDIDATES = "query bigint, distance double, id bigint, label int, leaf_place bigint"
 
 
 @dataclass(eq=False)
 class NearestNeighbours(Unfitted):
     """Scores a row by the share of label 1 among the ``k`` nearest training rows; ties go to the smaller id.
 
-    A ``recall`` below 1 makes the search approximate: it then finds about that share of the true neighbours.
+    A ``recall`` below 1 makes the search approximate: it then finds about that share of the true neighbours,
+    as measured on ``trial_rows`` random training rows.
     """
 
     k: int = 9
@@ -50,9 +47,9 @@ class NearestNeighbours(Unfitted):
     cell_rows: int = 1_000
     tile_rows: int = 8_000
     seed: int = 42
+    trial_rows: int = 500
 
     def _fit(self, rows: DataFrame) -> NearestNeighboursModel:
-        ship_package(rows.sparkSession)
         # Of identical rows only the first k can be anyone's neighbours. Spark applies this limit before
         # the shuffle too, so a huge group of copies never meets in one task.
         fingerprint = F.xxhash64("features"), F.xxhash64(F.lit("second half"), F.reverse("features"))
@@ -60,8 +57,8 @@ class NearestNeighbours(Unfitted):
         rows = rows.select("id", "label", "features", copy_number.alias("copy"))
         rows = checkpoint(rows.where(F.col("copy") <= self.k).drop("copy"))
         n_rows, width = measure(rows)
-        n_cells = max(n_rows // self.cell_rows, min(MIN_CELLS, math.isqrt(n_rows)))
-        centres = random_points(rows, min(n_cells, MAX_CENTRE_VALUES // width), self.seed)
+        n_cells = min(max(n_rows // self.cell_rows, MIN_CELLS), math.isqrt(n_rows))
+        centres = random_points(rows, n_cells, self.seed)
         for _ in range(REFINEMENTS):
             centres = _cell_means(rows, centres)
 
@@ -70,37 +67,38 @@ class NearestNeighbours(Unfitted):
         for cell, size, reach in placed.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
             sizes[cell], reaches[cell] = size, reach
         exact = NearestNeighboursModel(self.k, self.tile_rows, placed.drop("reach"), centres, sizes, reaches)
-        return exact if self.recall >= 1 else replace(exact, n_visited=self._cells_needed(exact))
+        return exact if self.recall >= 1 else self._calibrated(exact)
 
-    def _cells_needed(self, exact: NearestNeighboursModel) -> int:
-        """How many of their nearest cells hold the wanted share of some random rows' true neighbours."""
-        trial = checkpoint(random_sample(exact.known, TRIAL_ROWS, self.seed + 1))
+    def _calibrated(self, exact: NearestNeighboursModel) -> NearestNeighboursModel:
+        """The cheapest numbers of cells and leaves that hold the wanted share of the trial rows' neighbours."""
+        trial = checkpoint(random_sample(exact.known, self.trial_rows, self.seed + 1))
         labelled_by_cell = replace(exact, k=self.k + 1, known=exact.known.withColumn("label", F.col("cell")))
-        found = labelled_by_cell.neighbours(trial).join(trial, "id").select("features", "neighbours.label").toArrow()
-        nearness = squared_distances(as_matrix(found["features"], -1), exact.centres).argsort(axis=1).argsort(axis=1)
-        # A row's first neighbour is the row itself.
-        needed = np.take_along_axis(nearness, as_matrix(found["label"], -1)[:, 1:], 1) + 1
-        return int(np.quantile(needed, self.recall, method="higher")) if needed.size else 1
-
-
-def _in_pieces(n_rows: int, n_columns: int) -> Iterator[slice]:
-    step = max(1, _DISTANCES_AT_ONCE // max(n_columns, 1))
-    return (slice(first, first + step) for first in range(0, n_rows, step))
-
-
-def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    pieces = _in_pieces(len(points), len(centres))
-    return np.concatenate([squared_distances(points[piece], centres).argmin(axis=1) for piece in pieces])
+        found = labelled_by_cell.candidates(trial).where("id != query")
+        found = found.join(trial.selectExpr("id AS query", "features"), "query").toArrow()
+        if not found.num_rows:
+            return exact
+        squared = squared_distances(as_matrix(found["features"], -1), exact.centres)
+        cell_place = (squared < np.take_along_axis(squared, found["label"].to_numpy()[:, None], 1)).sum(axis=1)
+        leaf_place, wanted, options = found["leaf_place"].to_numpy(), math.ceil(self.recall * found.num_rows), []
+        for n_cells in np.unique(cell_place + 1).tolist():
+            reached = np.sort(leaf_place[cell_place < n_cells])
+            if len(reached) >= wanted:
+                options.append((n_cells, int(reached[wanted - 1]) + 1))
+        # Comparing a query with the centres of a tile's leaves costs as much as one more leaf.
+        n_cells, n_leaves = min(options, key=lambda option: option[0] * (option[1] + 1))
+        return replace(exact, n_visited=n_cells, n_leaves=n_leaves)
 
 
 def _placed(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each row's ``cell`` and its ``reach``, the distance to that cell's centre."""
+    shared = share(rows.sparkSession, centres)
 
     @F.arrow_udf("struct<cell: int, reach: double>")
     def place(features: pa.Array) -> pa.Array:
-        points = as_matrix(features, centres.shape[1])
-        cell = _nearest_centre(points, centres).astype(np.int32)
-        return pa.StructArray.from_arrays([cell, np.linalg.norm(points - centres[cell], axis=1)], ["cell", "reach"])
+        points = as_matrix(features, shared.value.shape[1])
+        cell = nearest_centre(points, shared.value).astype(np.int32)
+        reach = np.linalg.norm(points - shared.value[cell], axis=1)
+        return pa.StructArray.from_arrays([cell, reach], ["cell", "reach"])
 
     return rows.withColumn("place", place("features")).select(*rows.columns, "place.*")
 
@@ -114,41 +112,6 @@ def _cell_means(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
     return moved
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """Each cell's centre, number of rows and farthest row. Tasks use them to decide where a query goes."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    reaches: np.ndarray
-    k: int
-    n_first: int
-
-    def first(self, points: np.ndarray, unused_radius: np.ndarray) -> np.ndarray:
-        """By ``[query, cell]``: the ``n_first`` nearest cells, and further ones until they hold ``k`` rows."""
-        distances = np.where(self.sizes > 0, squared_distances(points, self.centres), np.inf)
-        count = min(len(self.centres), max(self.n_first, self.k))
-        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(1, kind="stable"), 1)
-        sizes = self.sizes[nearest]
-        needed = (np.arange(count) < self.n_first) | (sizes.cumsum(axis=1) - sizes < self.k)
-        chosen = np.zeros(distances.shape, bool)
-        np.put_along_axis(chosen, nearest, needed & (sizes > 0), 1)
-        return chosen
-
-    def within(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """By ``[query, cell]``: the cells that may hold a row within the query's radius.
-
-        A cell lies inside a ball around its centre, and beyond the plane half-way to any other centre.
-        """
-        squared = squared_distances(points, self.centres)
-        slack = _SLACK * (1 + (points**2).sum(axis=1, keepdims=True) + (self.centres**2).sum(axis=1).max())
-        between = np.sqrt(squared_distances(self.centres[squared.argmin(axis=1)], self.centres) + slack)
-        radius = radius[:, None] * (1 + _SLACK)
-        reaches_plane = squared - squared.min(axis=1, keepdims=True) - slack <= 2 * radius * between
-        return reaches_plane & (squared - slack <= (radius + self.reaches) ** 2) & (self.sizes > 0)
-
-
 @dataclass(eq=False)
 class NearestNeighboursModel(Fitted):
     """Adds ``probability``. The training rows stay a distributed table. Without ``n_visited`` the search is exact."""
@@ -160,6 +123,7 @@ class NearestNeighboursModel(Fitted):
     sizes: np.ndarray
     reaches: np.ndarray
     n_visited: int | None = None
+    n_leaves: int | None = None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         scores = self.neighbours(rows).select("id", positive_share(F.col("neighbours")).alias("probability"))
@@ -168,28 +132,33 @@ class NearestNeighboursModel(Fitted):
 
     def neighbours(self, rows: DataFrame) -> DataFrame:
         """``(id, neighbours)``: for each row, ``(distance, id, label)`` of its neighbours, nearest first."""
-        ship_package(rows.sparkSession)
-        cells = _Cells(self.centres, self.sizes, self.reaches, self.k, self.n_visited or 1)
+        neighbours = F.sort_array(F.collect_list(F.struct("distance", "id", "label"))).alias("neighbours")
+        return self.candidates(rows).groupBy("query").agg(neighbours).withColumnRenamed("query", "id")
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The neighbours as one row each, with the asking row's id as ``query``."""
+        count, k = self.n_visited or 1, self.k
+        nearest = self._choose_cells(lambda cells, squared, radius: cells.nearest(squared, count, k))
         queries = rows.select(F.col("id").alias("query"), "features", F.lit(math.inf).alias("radius"))
-        queries = checkpoint(queries.withColumn("cells", self._choose_cells(cells.first)))
+        queries = checkpoint(queries.withColumn("cells", nearest))
         found = self._closest(self._visit(queries))
         if self.n_visited is None:
             found = checkpoint(found)
             radii = found.groupBy("query").agg(F.max("distance").alias("radius"))
             bounded = queries.drop("radius").join(radii.hint("merge"), "query")
-            unvisited = F.array_except(self._choose_cells(cells.within), "cells")
+            unvisited = F.array_except(self._choose_cells(Cells.within), "cells")
             found = self._closest(found.unionByName(self._visit(checkpoint(bounded.withColumn("cells", unvisited)))))
-        neighbours = F.sort_array(F.collect_list(F.struct("distance", "id", "label")))
-        return found.groupBy("query").agg(neighbours.alias("neighbours")).withColumnRenamed("query", "id")
+        return found
 
-    def _choose_cells(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
+    def _choose_cells(self, choose: Callable[[Cells, np.ndarray, np.ndarray], np.ndarray]) -> Column:
         n_cells, width = self.centres.shape
+        shared = share(self.known.sparkSession, Cells(self.centres, self.sizes, self.reaches))
 
         @F.arrow_udf("array<int>")
         def chosen_cells(features: pa.Array, radius: pa.Array) -> pa.Array:
             points, radii, lists = as_matrix(features, width), radius.to_numpy(), []
-            for piece in _in_pieces(len(points), n_cells):
-                chosen = choose(points[piece], radii[piece])
+            for piece in in_pieces(len(points), n_cells):
+                chosen = choose(shared.value, squared_distances(points[piece], shared.value.centres), radii[piece])
                 offsets = np.r_[0, chosen.sum(axis=1).cumsum()].astype(np.int32)
                 lists.append(pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1].astype(np.int32)))
             return pa.concat_arrays(lists)
@@ -218,36 +187,14 @@ class NearestNeighboursModel(Fitted):
         # A task's time follows its distances, not its bytes, so Spark is not left to size the partitions.
         n_tasks = max(MIN_TASKS, math.ceil(self.sizes.astype(float) @ n_visits / DISTANCES_PER_TASK))
         asking, known = (side.repartition(n_tasks, *_MEETING).groupBy(*_MEETING) for side in (asking, known))
-        k = self.k
-        return asking.cogroup(known).applyInArrow(lambda left, right: _search_tile(k, left, right), _CANDIDATES)
+        k, n_leaves = self.k, self.n_leaves
+        return asking.cogroup(known).applyInArrow(lambda lane, tile: search_tile(lane, tile, k, n_leaves), _CANDIDATES)
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
         return candidates.withColumn("place", place).where(F.col("place") <= self.k).drop("place")
 
 
-def _search_tile(k: int, queries: pa.Table, known: pa.Table) -> pa.Table:
-    """Shortlist by matrix product, then measure the shortlist exactly so that ties are real ties."""
-    found = [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))]
-    if queries.num_rows and known.num_rows:
-        asking, points = as_matrix(queries["features"], -1), as_matrix(known["features"], -1)
-        radius, ids, last = queries["radius"].to_numpy(), known["id"].to_numpy(), min(k, known.num_rows) - 1
-        slack = _SLACK * (1 + (asking**2).sum(axis=1) + (points**2).sum(axis=1).max())
-        for piece in _in_pieces(len(asking), len(points)):
-            squared = squared_distances(asking[piece], points)
-            near = squared <= (radius[piece] ** 2 + slack[piece])[:, None]
-            crowded = np.flatnonzero(np.count_nonzero(near, axis=1) > 4 * k)
-            kth = np.partition(squared[crowded], last, axis=1)[:, last]
-            near[crowded] = squared[crowded] <= (kth + slack[piece][crowded])[:, None]
-            query, row = np.divmod(np.flatnonzero(near), len(points))
-            distance = np.sqrt(((asking[piece][query] - points[row]) ** 2).sum(axis=1))
-            best = np.lexsort((ids[row], distance, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
-            found.append((query[best] + piece.start, row[best], distance[best]))
-    query, row, distance = map(np.concatenate, zip(*found))
-    columns = queries["query"].take(query), distance, known["id"].take(row), known["label"].take(row)
-    return pa.table(list(columns), names=["query", "distance", "id", "label"])
-
-
 def positive_share(neighbours: Column) -> Column:
     """The share of label 1 in an array of neighbours."""
     return F.size(F.array_remove(neighbours["label"], 0)) / F.size(neighbours)
