@@ -9,30 +9,24 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import cells, column, quote
 from riskloom.sources.csv_fields import INTEGER_TYPES, infer_types, text_sql, typed_sql
-from riskloom.sources.folders import StagingFolder, is_folder, list_names, replace_file
+from riskloom.sources.csv_records import is_one_record_per_line, read_records
+from riskloom.sources.folders import StagingFolder, list_names, swap_in
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field holds a line break, which shows as a line with an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a headed CSV file, or a folder of them, with lower-case column names.
 
     ``types`` declares columns as ``int``, ``bigint``, ``double`` or ``string``; the others are inferred
     from all their values. The usual spellings of null are missing, and an unreadable number fails the job.
 
-    A file whose fields span lines cannot be divided among tasks. Unless ``multiline`` says whether that
-    is so, a parallel scan finds out, so that only such files pay the price.
+    Every record is checked first, so broken quoting or a wrong number of fields fails the job too, instead of
+    losing or padding rows. Large files are divided among tasks even if their fields span lines.
     """
-    multiline = spans_lines(spark, path) if multiline is None else multiline
-    raw = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
+    raw = spark.read.csv(path, enforceSchema=False, **_DIALECT)
+    if not is_one_record_per_line(spark, path, len(raw.columns)):
+        raw = read_records(spark, path, raw.columns)
     texts = raw.selectExpr(*[f"{text_sql(quote(name))} AS {quote(name.lower())}" for name in raw.columns])
     types = dict(types or {})
     undeclared = [name for name in texts.columns if name not in types]
@@ -55,16 +49,13 @@ def _typed_or_error(name: str, type_name: str) -> Column:
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write headed CSV, creating the parent folder and replacing an earlier result.
 
-    By default ``path`` becomes a folder of parts, written in parallel. With ``single_file`` one task
-    writes one plain file, which replaces the earlier file only once it is complete.
+    By default ``path`` becomes a folder of parts, written in parallel; with ``single_file``, one plain file
+    written by one task. Either replaces either, and only once it is complete.
     """
-    spark = df.sparkSession
-    if not single_file:
-        df.write.csv(path, mode="overwrite", **_DIALECT)
-        return
-    if is_folder(spark, path):
-        raise IsADirectoryError(f"{path} is a folder; a single file cannot replace it")
+    spark, path = df.sparkSession, path.rstrip("/")
     with StagingFolder(spark, path.rpartition("/")[0] or ".") as staging:
-        df.repartition(1).write.csv(staging, **_DIALECT)
-        [part] = [name for name in list_names(spark, staging) if name.startswith("part-")]
-        replace_file(spark, f"{staging}/{part}", path)
+        written = f"{staging}/parts"
+        (df.repartition(1) if single_file else df).write.csv(written, **_DIALECT)
+        if single_file:
+            [written] = [f"{written}/{name}" for name in list_names(spark, written) if name.startswith("part-")]
+        swap_in(spark, written, path)

@@ -9,6 +9,7 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+REPLACED = ".replaced"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -55,11 +56,23 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def replace_file(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file over ``destination``, in one step where the file system can."""
+def swap_in(spark: SparkSession, source: str, destination: str) -> None:
+    """Put a finished file or folder in the place of whatever is at ``destination``.
+
+    A file replaces a file in one step where the file system can. No file system does that for folders, so
+    otherwise the earlier result moves to the folder ``.replaced`` beside it, where it is kept.
+    """
     file_system, target = _locate(spark, destination)
     origin = _locate(spark, source)[1]
-    if not file_system.rename(origin, target):
+    if file_system.exists(target) and (file_system.isDirectory(target) or file_system.isDirectory(origin)):
+        parent = file_system.makeQualified(target).getParent().toString()
+        aside = _locate(spark, f"{parent}/{REPLACED}/{uuid.uuid4().hex}-{target.getName()}")[1]
+        if not (file_system.mkdirs(aside.getParent()) and file_system.rename(target, aside)):
+            raise OSError(f"the earlier {destination} cannot be moved aside")
+        if not file_system.rename(origin, target):
+            file_system.rename(aside, target)
+            raise OSError(f"{source} cannot be renamed to {destination}")
+    elif not file_system.rename(origin, target):
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
@@ -100,3 +113,8 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> StagingFolder:
+    """A new folder under the shared one, for tables that are needed only within a ``with`` block."""
+    return StagingFolder(spark, shared_folder(spark))

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources.catalog import Catalog, MissingInputError, TableSpec
 from riskloom.sources.csv_fields import NULL_SPELLINGS
-from riskloom.sources.csv_files import read_csv, spans_lines, write_csv
+from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.csv_lines import infer_line_schema, parse_lines
+from riskloom.sources.csv_records import DamagedCsvError, is_one_record_per_line
 from riskloom.sources.stored import BatchLog, KeyedTable
 
 
@@ -61,11 +62,39 @@ def test_awkward_text_and_numbers_survive_csv(spark, tmp_path, single_file, brea
     write_csv(df, path, single_file)
     assert os.path.isfile(path) == single_file
     assert [name for name in os.listdir(tmp_path / "new") if not name.startswith(".")] == ["table.csv"]
-    assert spans_lines(spark, path) == bool(breaks)
+    assert is_one_record_per_line(spark, path, 3) != bool(breaks)
     found = read_csv(spark, path)
     assert (found.dtypes, sorted(found.collect())) == ([("id", "bigint"), ("note", "string"), ("x", "double")], rows)
 
 
+# The damaged lines are made up for this test.
+@pytest.mark.parametrize("damage", ['10,"unclosed', "10,a,extra", "10", '10,5" disk\n11,3" disk', '10,"a"b'])
+def test_a_damaged_line_fails_the_load_instead_of_losing_rows(spark, tmp_path, damage):
+    lines = [f"{n},text" for n in range(1_000)]
+    (tmp_path / "t.csv").write_text("\n".join(["N,T", *lines[:10], damage, *lines[11:]]))
+    with pytest.raises(DamagedCsvError, match="t.csv has .*: '10"):
+        read_csv(spark, str(tmp_path / "t.csv"))
+
+
+def test_a_large_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    texts = ['a "quoted"\r\n\nN,T\n7,' + "more\n" * (n % 7 + 900 * (n == 50)) if n % 3 else "plain" for n in range(600)]
+    records = ['{},"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts)]
+    (tmp_path / "t.csv").write_bytes("\r\n".join(["N,T", *records, ""]).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    assert session.read.text(str(tmp_path / "t.csv")).rdd.getNumPartitions() > 10
+    assert sorted(read_csv(session, str(tmp_path / "t.csv")).collect()) == list(enumerate(texts))
+
+
+def test_files_and_folders_replace_each_other_and_a_failed_write_leaves_the_earlier_one(spark, tmp_path):
+    path = str(tmp_path / "scores.csv")
+    for n_rows, single_file in enumerate([False, True, False], 1):
+        write_csv(spark.range(n_rows), path, single_file)
+        with pytest.raises(Exception, match="stopped"):
+            write_csv(spark.range(1).select(F.raise_error("stopped").cast("int")), path, single_file)
+        assert (os.path.isfile(path), spark.read.csv(path, header=True).count()) == (single_file, n_rows)
+
+
 def test_null_spellings_load_as_null_and_other_text_in_a_number_fails(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_text("N,T\n3.0,x\n" + "".join(f'{spelling},"{spelling}"\n' for spelling in NULL_SPELLINGS))
