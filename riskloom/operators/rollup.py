@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, finite_sql, is_floating, number_sql, quote
 from riskloom.functions.packed import all_names, number_names, numbers, numbers_sql, packed, unpack
+from riskloom.operators.lineage import checkpoint
 from riskloom.operators.quantiles import group_quantiles
 from riskloom.operators.skew import HotKeys, find_hot_keys
 from riskloom.operators.statistics import COUNT, NUNIQUE, Statistic
@@ -150,10 +151,13 @@ def _summarise_ordinary(rows: DataFrame, has_numbers: bool, tasks: Mapping[str,
 
 
 def _summarise_hot(rows: DataFrame, has_numbers: bool, tasks: Mapping[str, tuple[str, Statistic]]) -> DataFrame:
+    if has_numbers or any(statistic.merged is None for _, statistic in tasks.values()):
+        # Several passes follow, which then read only the hot rows and not the whole source.
+        rows = checkpoint(rows)
     mergeable, parts = [F.count("*").alias("_rows")], []
     for name, (source, statistic) in tasks.items():
-        if statistic.for_hot_keys is None:
-            mergeable.append(statistic.aggregate(F.col(source)).alias(name))
+        if statistic.merged is not None:
+            mergeable.append(statistic.merged(F.col(source)).alias(name))
         else:
             result = statistic.for_hot_keys(rows.select("key", F.col(source).alias("value")))
             parts.append(result.select("key", F.col("result").alias(name)))

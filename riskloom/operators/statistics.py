@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,29 +19,51 @@ from riskloom.operators.skew import broadcast_if_small
 class Statistic:
     """A named statistic of one group's values.
 
-    ``aggregate`` turns the value column into an aggregate expression. That is all that a statistic
-    with a small partial result needs, such as a sum, a skewness or a sketch.
-
-    One that gathers the group's values should add ``for_hot_keys``, which is used for groups too large
-    to gather. It turns rows ``(key, value)`` into rows ``(key, result)``.
+    ``aggregate`` turns the value column into an aggregate expression, for groups that one task can hold. For
+    hot keys a statistic must also have one of two forms, so that it never fails or gathers once a key grows:
+    ``merged``, an aggregate expression whose partial results stay small, or ``for_hot_keys``, which turns rows
+    ``(key, value)`` into rows ``(key, result)``. The functions of this module derive them from one definition.
     """
 
     name: str
     aggregate: Callable[[Column], Column]
     for_hot_keys: Callable[[DataFrame], DataFrame] | None = None
+    merged: Callable[[Column], Column] | None = None
+
+    def __post_init__(self) -> None:
+        if self.for_hot_keys is None and self.merged is None:
+            raise ValueError(f"define {self.name!r} by mergeable, from_counts, from_quantiles or from_python")
+
+
+def mergeable(name: str, aggregate: Callable[[Column], Column]) -> Statistic:
+    """A statistic with a small partial result, such as a sum, a skewness or a sketch."""
+    return Statistic(name, aggregate, merged=aggregate)
+
+
+def _value_counts(values: DataFrame) -> DataFrame:
+    return values.groupBy("key", "value").count()
+
+
+def from_counts(name: str, aggregate: Callable[[Column, Column], Column]) -> Statistic:
+    """A statistic given as ``aggregate(value, count)`` over rows that each stand for ``count`` equal values.
 
+    A hot key's values are counted across the cluster first, so the aggregate sees each of them once. It must
+    also allow a value to come in several rows, as ``percentile`` with a frequency does.
+    """
+
+    def for_hot_keys(values: DataFrame) -> DataFrame:
+        return _value_counts(values).groupBy("key").agg(aggregate(F.col("value"), F.col("count")).alias("result"))
+
+    return Statistic(name, lambda value: aggregate(value, F.lit(1).cast("bigint")), for_hot_keys)
 
-MIN = Statistic("min", F.min)
-MAX = Statistic("max", F.max)
-MEAN = Statistic("mean", F.avg)
-SUM = Statistic("sum", lambda value: F.coalesce(F.sum(value), F.lit(0)))
-STD = Statistic("std", F.stddev_samp)
-COUNT = Statistic("count", F.count)
-NUNIQUE = Statistic(
-    "nunique",
-    lambda value: F.size(F.collect_set(value)).cast("bigint"),
-    lambda values: values.groupBy("key").agg(F.count_distinct("value").alias("result")),
-)
+
+MIN = mergeable("min", F.min)
+MAX = mergeable("max", F.max)
+MEAN = mergeable("mean", F.avg)
+SUM = mergeable("sum", lambda value: F.coalesce(F.sum(value), F.lit(0)))
+STD = mergeable("std", F.stddev_samp)
+COUNT = mergeable("count", F.count)
+NUNIQUE = Statistic("nunique", lambda value: F.size(F.collect_set(value)).cast("bigint"), merged=F.count_distinct)
 
 
 def _gathered(value: Column) -> Column:
@@ -93,14 +116,22 @@ def from_python(
 ) -> Statistic:
     """Any Python function of a group's sorted, present values; null for a group without values.
 
-    The function needs the whole group at once. A hot key is therefore refused unless ``for_hot_keys``
-    says how to compute the statistic without gathering.
+    The function needs the whole group at once. A hot key travels as distinct values with their counts, but is
+    spelled out for the call, at eight bytes a row. Where that is too much, give ``for_hot_keys``.
     """
 
     def apply(groups: pd.Series) -> pd.Series:
         return pd.Series([function(pd.Series(values)) if len(values) else None for values in groups], dtype="float64")
 
-    def refuse(values: DataFrame) -> DataFrame:
-        raise ValueError(f"statistic {name!r} needs for_hot_keys: a key has too many rows to gather")
+    def apply_to_counts(values: pd.Series, counts: pd.Series) -> pd.Series:
+        return apply(map(np.repeat, values, counts))
+
+    def from_value_counts(values: DataFrame) -> DataFrame:
+        counted = F.sort_array(F.collect_list(F.struct("value", "count")))
+        result = F.pandas_udf(apply_to_counts, "double")(counted["value"], counted["count"])
+        return _value_counts(_as_doubles(values).dropna()).groupBy("key").agg(result.alias("result"))
+
+    def aggregate(value: Column) -> Column:
+        return F.pandas_udf(apply, "double")(_gathered(value))
 
-    return Statistic(name, lambda value: F.pandas_udf(apply, "double")(_gathered(value)), for_hot_keys or refuse)
+    return Statistic(name, aggregate, for_hot_keys or from_value_counts)

@@ -58,9 +58,11 @@ def test_numbers_counted_as_categories_take_both_zeros_as_one(spark):
     [
         Rollup("k", "p"),
         Rollup("k", "p", numeric=[], categorical=["x", "n"]),
-        Rollup("k", "p", [], [], {"x": [stat.IQR, stat.MAD], "n": [stat.MEDIAN, stat.Statistic("skew", F.skewness)]}),
+        Rollup("k", "p", [], [], {"x": [stat.IQR, stat.MAD], "n": [stat.MEDIAN, stat.mergeable("skew", F.skewness)]}),
+        Rollup("k", "p", [], [], dict.fromkeys("xn", [stat.from_counts("p30", lambda v, n: F.percentile(v, 0.3, n))])),
+        Rollup("k", "p", [], [], dict.fromkeys("xn", [stat.from_python("upper", lambda v: v[len(v) // 10 :].mean())])),
     ],
-    ids=["standard", "counts", "custom"],
+    ids=["standard", "counts", "custom", "counted", "python"],
 )
 def test_hot_keys_get_the_same_results_as_gathered_ones(skewed, rollup):
     splitting = replace(rollup, gathered_values=150)
@@ -82,12 +84,15 @@ def test_semi_join_with_hot_keys(spark, skewed, wanted):
     assert_same_rows(found.drop("x").collect(), skewed.where(F.col("k").isin(wanted)).drop("x").collect())
 
 
-def test_python_statistic_runs_on_bounded_groups_and_refuses_hot_ones(spark, skewed):
+def test_a_python_statistic_sees_the_present_values(spark):
     rollup = Rollup("k", "p", [], [], {"x": [stat.from_python("spread", lambda v: v.max() - v.min()), stat.COUNT]})
     df = spark.createDataFrame([(1, 1.0), (1, 4.0), (2, None)], "k int, x double")
     assert sorted(rollup.apply(df).collect()) == [(1, 3.0, 2), (2, None, 0)]
-    with pytest.raises(ValueError, match="too many rows"):
-        replace(rollup, gathered_values=50).apply(skewed)
+
+
+def test_a_statistic_without_a_form_for_hot_keys_is_refused_at_once():
+    with pytest.raises(ValueError, match="mergeable"):
+        stat.Statistic("values", F.collect_list)
 
 
 def test_results_do_not_depend_on_the_order_of_rows(skewed):
