@@ -5,18 +5,30 @@ A record may come months late and must still count, so these streams have no wat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.hierarchy import summarise
-from riskloom.operators.lineage import checkpoint
-from riskloom.operators.skew import rows_with_keys
-from riskloom.plans.history import PAYMENT_BEHAVIOUR, balance_branch, with_payment_behaviour
+from riskloom.functions.columns import column, numeric_columns
+from riskloom.functions.scalar import finite
+from riskloom.operators import statistics as stat
+from riskloom.operators.rollup import CATEGORICAL_STATISTICS
+from riskloom.plans.history import PAYMENT_BEHAVIOUR, with_payment_behaviour
 from riskloom.plans.tables import APPLICANT, CREDIT, LOAN, open_catalog
 from riskloom.sources.folders import new_folder
-from riskloom.sources.stored import BatchLog, KeyedTable
+from riskloom.sources.stored import KeyedTable
 from riskloom.streaming.sinks import handle_changes, upsert_rows
 
+# The state of an exact percentile is a count per distinct value.
+_RUNNING_STATISTICS = (
+    stat.MIN,
+    stat.MAX,
+    stat.MEAN,
+    stat.SUM,
+    stat.STD,
+    stat.from_counts("p25", lambda value, count: F.percentile(value, [0.25, 0.75], count)[0]),
+    stat.from_counts("p75", lambda value, count: F.percentile(value, [0.25, 0.75], count)[1]),
+)
+
 
 def stream_payment_behaviour(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each loan's payment statistics in ``payment_behaviour``.
@@ -36,23 +48,30 @@ def stream_payment_behaviour(spark: SparkSession, data_dir: str, output_dir: str
 def stream_bureau_balance_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each bureau credit's monthly summary, with its applicant, in ``credit_summaries``.
 
-    Exact quartiles need all of a credit's records. As stream state those would gather in one task without
-    bound, so they are kept in a table instead, and the credits that a batch touches are summarised anew.
-    The result has a row for every known credit, also one without records.
+    A credit's state is a count for each distinct month and its distinct statuses, which is enough for exact
+    quartiles and does not grow with repeated reports. A batch therefore reads no earlier record. The result has
+    a row for every known credit, also one without records.
     """
     output_dir = output_dir or new_folder(spark, "bureau-balances")
     catalog = open_catalog(spark, data_dir)
-    owners = catalog["bureau"].select(CREDIT, APPLICANT)
-    records = BatchLog(spark, f"{output_dir}/monthly_records")
+    owners, balances = catalog["bureau"].select(CREDIT, APPLICANT), catalog.stream("bureau_balance")
+    credits = balances.where(F.col(CREDIT).isNotNull()).groupBy(CREDIT).agg(*_monthly_statistics(balances))
     summaries = KeyedTable(spark, f"{output_dir}/credit_summaries", CREDIT)
 
-    def refresh(arrivals: DataFrame, label: str) -> None:
-        if not summaries.has(label):
-            records.append(arrivals, label)
-            touched = checkpoint(rows_with_keys(records.read(), records.read(label), CREDIT))
-            summaries.upsert(summarise(balance_branch(touched)).join(owners, CREDIT, "left"), label)
+    def refresh(changed: DataFrame, label: str) -> None:
+        summaries.upsert(changed.join(owners, CREDIT, "left"), label)
 
-    balances = catalog.stream("bureau_balance")
-    handle_changes(balances, output_dir, "credit_summaries", refresh)
-    current = summaries.read() if summaries.exists() else summarise(balance_branch(catalog["bureau_balance"].limit(0)))
+    handle_changes(credits, output_dir, "credit_summaries", refresh)
+    current = summaries.read() if summaries.exists() else spark.createDataFrame([], credits.schema)
     return owners.join(current.drop(APPLICANT), CREDIT, "left")
+
+
+def _monthly_statistics(balances: DataFrame) -> list[Column]:
+    numbers = numeric_columns(balances, exclude=[CREDIT])
+    measures = [(name, finite(column(name)), _RUNNING_STATISTICS) for name in numbers]
+    measures += [(name, column(name), CATEGORICAL_STATISTICS) for name in balances.drop(CREDIT, *numbers).columns]
+    return [
+        statistic.aggregate(value).alias(f"bureau_balance_{name}_{statistic.name}")
+        for name, value, statistics in measures
+        for statistic in statistics
+    ]
