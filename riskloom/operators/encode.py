@@ -18,6 +18,7 @@ from riskloom.functions.columns import cells, column, name_at, quote, text_colum
 from riskloom.functions.scalar import flag
 from riskloom.operators.lineage import checkpoint, store
 from riskloom.operators.ordering import with_total_before
+from riskloom.operators.skew import JOINED_ROWS, find_hot_keys
 from riskloom.sources.reports import small_table
 from riskloom.stage import Fitted, Unfitted
 
@@ -90,8 +91,9 @@ class LabelEncoderModel(Fitted):
                 encoded = self._join_codes(encoded, name)
         return encoded
 
-    def _held_code(self, name: str) -> Column:
-        return F.try_element_at(F.from_json(F.lit(json.dumps(self.codes[name])), "map<string,bigint>"), column(name))
+    def _held_code(self, name: str, more: dict[str, int] | None = None) -> Column:
+        codes = json.dumps(self.codes[name] | (more or {}))
+        return F.try_element_at(F.from_json(F.lit(codes), "map<string,bigint>"), column(name))
 
     def _or_unseen(self, name: str, code: Column) -> Column:
         unseen = F.lit(self.sizes[name])
@@ -101,9 +103,13 @@ class LabelEncoderModel(Fitted):
 
     def _join_codes(self, df: DataFrame, name: str) -> DataFrame:
         rare = self.rare_codes.where(F.col("column_name") == name).selectExpr("category AS _category", "code AS _code")
-        looked_up = df.withColumn("_code", self._held_code(name))
-        others = looked_up.where("_code IS NULL").drop("_code").join(rare, column(name) == F.col("_category"), "left")
-        coded = looked_up.where("_code IS NOT NULL").unionByName(others.drop("_category"))
+        # A value that was rare or absent in training may be frequent here, and must not meet in one task.
+        hot = [] if df.isStreaming else find_hot_keys(df, name, JOINED_ROWS).largest
+        hot_codes = dict(rare.where(F.col("_category").isin(hot)).collect()) if hot else {}
+        looked_up = df.withColumn("_code", self._held_code(name, hot_codes))
+        is_settled = F.col("_code").isNotNull() | column(name).isNull() | column(name).isin(hot)
+        others = looked_up.where(~is_settled).drop("_code").join(rare, column(name) == F.col("_category"), "left")
+        coded = looked_up.where(is_settled).unionByName(others.drop("_category"))
         return coded.withColumn(name, self._or_unseen(name, F.col("_code"))).drop("_code")
 
 

@@ -50,7 +50,7 @@ class TieredImputer(Unfitted):
     Any other column is text: it takes its most frequent value, or ``unknown`` if it is often missing.
 
     ``columns`` defaults to all that are not in ``exclude``. With ``approximate`` the medians come from
-    a sketch, in one pass instead of two.
+    a sketch, in the first pass.
     """
 
     columns: Sequence[str] | None = None
@@ -64,11 +64,8 @@ class TieredImputer(Unfitted):
         names = [c for c in (all_names(train) if self.columns is None else self.columns) if c not in self.exclude]
         is_number = set(number_names(train))
         numbers, texts = [c for c in names if c in is_number], [c for c in names if c not in is_number]
-        n_rows, number_facts, text_facts = together(
-            train.sparkSession,
-            train.count,
-            lambda: self._measure_numbers(train, numbers),
-            lambda: _measure_texts(train, texts),
+        (n_rows, number_facts), text_facts = together(
+            train.sparkSession, lambda: self._measure_numbers(train, numbers), lambda: _measure_texts(train, texts)
         )
         if n_rows == 0:
             raise ValueError("fills cannot be learned from an empty table")
@@ -81,13 +78,19 @@ class TieredImputer(Unfitted):
             ]
         )
 
-    def _measure_numbers(self, train: DataFrame, names: Sequence[str]) -> dict[str, tuple]:
-        """Each column's number of values, minimum and median."""
-        if not self.approximate or not names:
-            return {name: (n, *found) for name, (n, found) in quantiles_by_column(train, names, [0, 0.5]).items()}
-        facts = F.count("value"), F.min("value"), F.percentile_approx("value", 0.5, SKETCH_ACCURACY)
-        rows = number_cells(train, names).groupBy("position").agg(*facts).collect()
-        return {names[position]: tuple(found) for position, *found in rows}
+    def _measure_numbers(self, train: DataFrame, names: Sequence[str]) -> tuple[int, dict[str, tuple]]:
+        """The number of rows, and each column's number of values, minimum and, if it will be used, median."""
+        if not names:
+            return train.count(), {}
+        sketch = F.percentile_approx("value", 0.5, SKETCH_ACCURACY) if self.approximate else F.lit(None)
+        measures = F.count("*"), F.count("value"), F.min("value"), sketch
+        rows = number_cells(train, names).groupBy("position").agg(*measures).collect()
+        n_rows, facts = rows[0][1] if rows else 0, {names[row[0]]: row[2:] for row in rows}
+        if n_rows and not self.approximate:
+            wanted = [name for name in names if (n_rows - facts[name][0]) / n_rows < self.rare_rate]
+            for name, (_, [median]) in quantiles_by_column(train, wanted, [0.5]).items():
+                facts[name] = (*facts[name][:2], median)
+        return n_rows, facts
 
     def _number_fill(self, name: str, n_rows: int, n_values: int, lowest: float, median: float) -> Fill:
         rate = (n_rows - n_values) / n_rows

@@ -198,3 +198,10 @@ def test_ordered_folds_of_classes_smaller_than_the_number_of_folds(spark):
 def test_balanced_weights(spark):
     df = spark.range(10).select((F.col("id") < 2).cast("int").alias("y"))
     assert set(df.select("y", balanced_weight(df, "y")).collect()) == {(0, 0.625), (1, 2.5)}
+
+
+def test_values_that_are_frequent_only_in_new_rows_get_their_codes_outside_the_join(spark, monkeypatch):
+    model = LabelEncoder(held_values=2).fit(spark.createDataFrame(zip("aaaaaabcd"), "t string"))
+    monkeypatch.setattr("riskloom.operators.encode.JOINED_ROWS", 3)
+    encoded = model.transform(spark.createDataFrame(zip("a" + "b" + "c" * 5 + "z" * 6 + "y"), "t string"))
+    assert dict(encoded.groupBy("t").count().collect()) == {0: 1, 1: 1, 2: 5, 4: 7}
