@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import band, bounded_band
@@ -65,15 +65,36 @@ class RelativeBands(Fitted):
     labels: Sequence[str | int]
     per: str | None = None
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        value, part = finite(column(self.source)), column(self.per) if self.per in df.columns else F.lit(0)
-        quantiles = group_quantiles(df.select(part.alias("part"), value.alias("value")), ["part"], self.levels)
-        parts = quantiles.limit(MAX_PARTS + 1).collect()
+    def frozen(self, df: DataFrame) -> BandsByPart:
+        """The bands with the edges that ``df`` gives them, to be applied again without measuring anything."""
+        values = df.select(_part(df, self.per).alias("part"), finite(column(self.source)).alias("value"))
+        parts = group_quantiles(values, ["part"], self.levels).limit(MAX_PARTS + 1).collect()
         if len(parts) > MAX_PARTS:
             raise ValueError(f"{self.per} divides the rows into more than {MAX_PARTS} parts")
+        return BandsByPart(self.source, self.output, [(row.part, row.quantiles) for row in parts], self.labels, self.per)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return self.frozen(df).transform(df)
+
+
+def _part(df: DataFrame, per: str | None) -> Column:
+    return column(per) if per in df.columns else F.lit(0)
+
+
+@dataclass(eq=False)
+class BandsByPart(Fitted):
+    """Adds bands whose ``edges`` are paired with values of the column ``per``. Rows of other parts get no band."""
+
+    source: str
+    output: str
+    edges: Sequence[tuple]
+    labels: Sequence[str | int]
+    per: str | None = None
+
+    def _transform(self, df: DataFrame) -> DataFrame:
         label = F.when(F.lit(False), self.labels[0])
-        for row in parts:
-            label = label.when(part == row.part, band(value, row.quantiles, self.labels))
+        for part, edges in self.edges:
+            label = label.when(_part(df, self.per) == part, band(finite(column(self.source)), edges, self.labels))
         return df.withColumn(self.output, label)
 
 

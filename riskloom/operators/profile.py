@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,8 +24,8 @@ def per_table(tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def _gaps(df: DataFrame) -> DataFrame:
-    """``(position, value)`` for every cell, packed ones included, where the value says whether it is missing."""
+def gap_flags_sql(df: DataFrame) -> str:
+    """An array that says for each cell of a row, packed ones included, whether it is missing."""
 
     def flags(field: StructField) -> str:
         name = quote(field.name)
@@ -35,20 +35,25 @@ def _gaps(df: DataFrame) -> DataFrame:
         return f"""if(NOT array_contains({name}, double('nan')), array_repeat(false, size({name})),
                       transform({name}, x -> x IS NULL OR isnan(x)))"""
 
-    rows = df.selectExpr(f"concat({', '.join(map(flags, df.schema))}) AS gaps")
-    return rows.selectExpr("posexplode_outer(gaps) AS (position, value)")
+    return f"concat({', '.join(map(flags, df.schema))})"
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """Per column: ``n_rows``, ``n_missing`` (null or NaN) and ``missing_pct``. Works on streams too.
+def _gaps(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, position, value)`` for every other cell, where the value says whether it is missing."""
+    kept = [quote(name) for name in by]
+    rows = df.selectExpr(*kept, f"{gap_flags_sql(df.drop(*by))} AS gaps")
+    return rows.selectExpr(*kept, "posexplode_outer(gaps) AS (position, value)")
 
-    An empty table gives no rows.
+
+def missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per column, and per group of ``by``: ``n_rows``, ``n_missing`` (null or NaN) and ``missing_pct``.
+
+    It works on streams too. An empty table gives no rows.
     """
-    counts = _gaps(df).groupBy("position").agg(F.count("*").alias("n_rows"), F.count_if("value").alias("n_missing"))
-    percentage = 100.0 * F.col("n_missing") / F.col("n_rows")
-    return counts.select(
-        name_at(all_names(df)).alias("column_name"), "n_rows", "n_missing", percentage.alias("missing_pct")
-    )
+    counts = F.count("*").alias("n_rows"), F.count_if("value").alias("n_missing")
+    name = name_at(all_names(df, exclude=by)).alias("column_name")
+    percentage = (100.0 * F.col("n_missing") / F.col("n_rows")).alias("missing_pct")
+    return _gaps(df, by).groupBy(*by, "position").agg(*counts).select(*by, name, "n_rows", "n_missing", percentage)
 
 
 def compare_missing(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -64,10 +69,10 @@ def compare_missing(train: DataFrame, test: DataFrame) -> DataFrame:
     return counted.select("column_name", "train_missing", "test_missing", "train_pct", "test_pct")
 
 
-def columns_with_gaps(df: DataFrame) -> DataFrame:
-    """``(column_name, n_missing)`` for each column that holds a null or NaN; no rows for a complete table."""
-    counts = _gaps(df).where("value").groupBy("position").agg(F.count("*").alias("n_missing"))
-    return counts.select(name_at(all_names(df)).alias("column_name"), "n_missing")
+def columns_with_gaps(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, column_name, n_missing)`` for each column that holds a null or NaN; no rows for a complete table."""
+    counts = _gaps(df, by).where("value").groupBy(*by, "position").agg(F.count("*").alias("n_missing"))
+    return counts.select(*by, name_at(all_names(df, exclude=by)).alias("column_name"), "n_missing")
 
 
 def text_cardinality(df: DataFrame, approximate: bool = False) -> DataFrame:

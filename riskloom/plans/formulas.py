@@ -6,7 +6,7 @@ The formulas read the columns as ``formula_inputs`` leaves them, and work on fil
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.ml import PipelineModel
@@ -200,6 +200,11 @@ class _RecipeModel(Fitted):
         """The features beyond those that both recipes have, and the ones whose gaps are counted."""
         raise NotImplementedError
 
+    def frozen(self, forms: DataFrame) -> _RecipeModel:
+        """The recipe with any edges that follow the rows fixed at those of ``forms``."""
+        inputs = formula_inputs(forms)
+        return replace(self, edges=[e.frozen(inputs) if isinstance(e, RelativeBands) else e for e in self.edges])
+
     def _transform(self, forms: DataFrame) -> DataFrame:
         shared, (own, own_counted) = amount_ratios() | external_scores(), self._own_features()
         # The form is filled, so its only gaps are those that sentinels leave.

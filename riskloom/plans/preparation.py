@@ -60,7 +60,7 @@ def impute_applications(spark: SparkSession, data_dir: str, output_dir: str | No
     forms = applications(open_catalog(spark, data_dir))
     fills = TieredImputer(exclude=NOT_FEATURES).fit(side_of(forms, "train"))
     filled = store_sides(fills.transform(forms), f"{output_dir}/filled_applications")
-    publish_report(columns_with_gaps(filled.drop(TARGET)), output_dir, "missing_after_fill")
+    publish_report(columns_with_gaps(filled.drop(TARGET), [SIDE]), output_dir, "missing_after_fill")
     return restore_dropped(filled, forms.columns)
 
 
