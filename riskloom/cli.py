@@ -4,20 +4,43 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom.operators.lineage import store
-from riskloom.plans import features, history, intake, matrices, modelling, preparation, profiling, refresh, scoring
+from riskloom.plans import (
+    features,
+    history,
+    intake,
+    matrices,
+    modelling,
+    preparation,
+    profiling,
+    refresh,
+    rescoring,
+    scoring,
+)
 from riskloom.session import build_session
 from riskloom.streaming import applications, histories
 
 log = logging.getLogger(__name__)
 
 JOB_MODULES = (
-    scoring, matrices, history, refresh, intake, profiling, preparation, features, modelling, applications, histories
+    scoring,
+    rescoring,
+    matrices,
+    history,
+    refresh,
+    intake,
+    profiling,
+    preparation,
+    features,
+    modelling,
+    applications,
+    histories,
 )
 
 # The job parameters that can be set from the command line.
@@ -26,6 +49,11 @@ OPTIONS = {
     "evaluate": {"action": "store_true", "help": "also cross-validate the stack"},
     "infer_types": {"action": "store_true", "help": "infer all CSV column types instead of using the declared ones"},
     "pack": {"action": argparse.BooleanOptionalAction, "default": True, "help": "hold wide results in arrays"},
+    "narrow": {"action": "store_true", "help": "also write the matrices in their narrowest types"},
+    "encoder": {"choices": ["label", "onehot"], "default": "label", "help": "how text becomes numbers"},
+    "main": {"type": json.loads, "help": """parameters of the main model as JSON, such as '{"max_depth": 4}'"""},
+    "neighbours": {"type": int, "help": "the number of nearest neighbours"},
+    "search_dir": {"help": "the output folder of score_applicants_tuned, whose winners are used"},
     "model_dir": {"required": True, "help": "the folder called model that train_model wrote"},
     "delivery": {"required": True, "help": "a name for this delivery, such as its month"},
 }

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructField
 
 from riskloom.functions.columns import column
 from riskloom.functions.packed import is_packed, names_in, packed
-from riskloom.operators.lineage import store
+from riskloom.operators.lineage import checkpoint
 from riskloom.operators.rollup import Rollup
+from riskloom.operators.skew import rows_with_keys
 from riskloom.session import concurrently
 
 
@@ -47,7 +48,7 @@ def summarise(branch: Branch, pack: bool = False) -> DataFrame:
     hot_keys = rollup.hot_keys(rows, keys_from=branch.table)
     if hot_keys and branch.children:
         # Hot keys take several passes, which should not each repeat the levels below.
-        rows = store(rows)
+        rows = checkpoint(rows)
     return rollup.apply(rows, hot_keys, pack)
 
 
@@ -65,6 +66,13 @@ def flatten(parent: DataFrame, branches: Sequence[Branch], pack: bool = False) -
     return flat.select(*projection)
 
 
+def pruned(branch: Branch, parent: DataFrame) -> Branch:
+    """The branch with only the rows that belong to ``parent``, at every level. Hot keys skip the shuffle."""
+    key = branch.rollup.key
+    table = checkpoint(rows_with_keys(branch.table, parent.select(column(branch.link).alias(key)), key))
+    return replace(branch, table=table, children=[pruned(child, table) for child in branch.children])
+
+
 def _attached(field: StructField) -> Column:
     if not is_packed(field):
         return column(field.name)

@@ -22,10 +22,11 @@ from riskloom.functions.columns import nan_as_null, numeric_columns
 from riskloom.functions.packed import unpack
 from riskloom.functions.scalar import finite, flag, ratio
 from riskloom.operators import statistics as stat
-from riskloom.operators.hierarchy import Branch, flatten, link_report, summarise
+from riskloom.operators.hierarchy import Branch, flatten, link_report, pruned, summarise
 from riskloom.operators.lineage import checkpoint
 from riskloom.operators.rollup import Rollup
 from riskloom.plans.tables import APPLICANT, CREDIT, HISTORY_TABLES, LOAN, applications, open_catalog, store_sides
+from riskloom.session import concurrently
 from riskloom.sources.catalog import Catalog
 from riskloom.sources.folders import new_folder
 
@@ -94,6 +95,12 @@ def with_history(forms: DataFrame, catalog: Catalog) -> DataFrame:
     return flatten(forms, history_branches(catalog), pack=True)
 
 
+def with_own_history(forms: DataFrame, catalog: Catalog) -> DataFrame:
+    """Like ``with_history``, for a small part of the applicants: nobody else's history is summarised."""
+    branches = concurrently(catalog.spark, lambda branch: pruned(branch, forms), history_branches(catalog))
+    return flatten(forms, branches, pack=True)
+
+
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the monthly records of each credit held at another lender."""
     return summarise(balance_branch(open_catalog(spark, data_dir)["bureau_balance"]))
