@@ -8,6 +8,12 @@ from riskloom.session import build_session
 from tests.support import write_odd_tables
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables as sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
@@ -19,13 +25,13 @@ def spark():
 @pytest.fixture(scope="session")
 def tiny_dir():
     """200 training applications."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """2,000 training applications, which is enough to evaluate a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

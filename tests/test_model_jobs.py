@@ -1,15 +1,13 @@
 """The modelling jobs on the sample applications, by brute force where possible and else by held-out accuracy."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.plans import modelling
+from riskloom.plans import modelling, profiling
 from riskloom.plans.presets import MAIN_RANGES, MODELS
 from riskloom.streaming.applications import stream_score_applications
-from tests.support import QUICK_MODELS, audit_trees, bayes_log_odds, nearest, newton_logistic, pairwise_auc
+from tests.support import audit_trees, bayes_log_odds, nearest, newton_logistic, pairwise_auc, read_csv_parts
 
 pytestmark = pytest.mark.jobs
 
@@ -60,6 +58,22 @@ def test_logistic_scores_match_newtons_method(spark, small_dir, inputs, job):
     )
 
 
+def test_the_reported_coefficients_match_newtons_method(spark, small_dir, inputs, tmp_path):
+    modelling.logistic_scores(spark, small_dir, str(tmp_path))
+    expected = zip([*inputs[0], "(intercept)"], newton_logistic(scaled(inputs[0], inputs[2])[0], inputs[1]))
+    report = read_csv_parts(tmp_path / "reports" / "coefficients")
+    assert dict(zip(report.term, report.coefficient)) == pytest.approx(dict(expected), abs=1e-4)
+
+
+def test_the_approximate_auc_takes_low_scores_for_high_risks(spark, small_dir):
+    train = pd.read_parquet(f"{small_dir}/application_train.parquet")
+    found = profiling.approx_roc_auc(spark, small_dir).collect()
+    assert len(found) == 3
+    for row in found:
+        known = train.dropna(subset=row.column_name)
+        assert row.auc == pytest.approx(pairwise_auc(known.target, -known[row.column_name]), abs=0.002)
+
+
 def test_the_cheap_stack_matches_a_stack_built_by_hand(spark, small_dir, inputs):
     train, labels, test = inputs
     classes = pd.Series(labels).groupby(labels)
@@ -109,38 +123,38 @@ def test_models_rank_held_out_defaulters(spark, small_dir, inputs, job, lowest_a
 
 
 def test_out_of_fold_scores_cover_every_row_in_even_folds(spark, small_dir):
-    scores = result(modelling.out_of_fold_scores, spark, small_dir, models=QUICK_MODELS)
+    scores = result(modelling.out_of_fold_scores, spark, small_dir)
     assert len(scores) == 2_000 and np.ptp(pd.crosstab(scores.target, scores.fold).to_numpy(), axis=1).max() <= 1
-    floors = {"deep_boosted": 0.75, "main_boosted": 0.75, "forest": 0.7, "naive_bayes": 0.7, "neighbours": 0.58}
+    floors = {"deep_boosted": 0.75, "main_boosted": 0.75, "forest": 0.75, "naive_bayes": 0.7, "neighbours": 0.58}
     assert all(floor < pairwise_auc(scores.target, scores[name]) < 0.95 for name, floor in floors.items())
 
 
 def test_stack_weights_add_up_to_about_one(spark, small_dir):
-    weights = result(modelling.stack_weights, spark, small_dir, models=QUICK_MODELS)
+    weights = result(modelling.stack_weights, spark, small_dir)
     assert len(weights) == 5 and 0.5 < weights.weight.sum() < 2 and (weights.intercept < 0).all()
 
 
 def test_the_stack_and_the_main_model_are_validated_on_the_same_folds(spark, small_dir):
-    folds = result(modelling.stack_cross_validation, spark, small_dir, models=QUICK_MODELS)
+    folds = result(modelling.stack_cross_validation, spark, small_dir)
     assert folds.groupby("model").n_rows.sum().to_dict() == {"main_boosted": 2_000, "stack": 2_000}
     assert folds.mean_auc.between(0.75, 0.95).all()
     assert folds.std_auc.to_numpy() == pytest.approx(folds.groupby("model").auc.transform("std", ddof=0))
 
 
 def test_the_learning_curve_has_a_row_per_tree_and_a_falling_loss(spark, small_dir):
-    curve = result(modelling.selection_learning_curve, spark, small_dir, models=QUICK_MODELS).sort_values("round_no")
-    assert curve.round_no.tolist() == list(range(1, QUICK_MODELS.selection.n_trees + 1))
+    curve = result(modelling.selection_learning_curve, spark, small_dir).sort_values("round_no")
+    assert curve.round_no.tolist() == list(range(1, MODELS.selection.n_trees + 1))
     assert curve.fit_log_loss.is_monotonic_decreasing and curve.holdout_auc.iloc[-1] > 0.75
 
 
 def test_the_external_scores_lead_the_features(spark, small_dir):
-    top = result(modelling.top_application_features, spark, small_dir, models=QUICK_MODELS)
+    top = result(modelling.top_application_features, spark, small_dir)
     assert top.importance_rank.tolist() == list(range(1, 21)) and top.importance.is_monotonic_decreasing
     assert {"ext_source_2", "ext_source_3"} <= set(top.feature[:5])
 
 
 def test_the_main_search_draws_in_range_and_marks_one_winner(spark, small_dir):
-    trials = result(modelling.tune_main_model, spark, small_dir, models=replace(QUICK_MODELS, search_trials=40))
+    trials = result(modelling.tune_main_model, spark, small_dir)
     assert trials.trial_no.tolist() == list(range(1, 41)) and set(trials.fold_aucs.map(len)) == {5}
     assert all(trials[name].between(*limits).all() for name, limits in MAIN_RANGES.items())
     assert trials[trials.is_best].mean_auc.tolist() == [trials.mean_auc.max()] and trials.mean_auc.max() > 0.78

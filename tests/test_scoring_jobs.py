@@ -3,12 +3,14 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from riskloom import cli
-from riskloom.plans import matrices, scoring
-from riskloom.plans.tables import CREDIT_TABLES, TRAIN, open_catalog
+from riskloom.plans import intake, matrices, rescoring, scoring
+from riskloom.plans.presets import RECORDED_WINNER
+from riskloom.plans.tables import CREDIT_TABLES, EXPORT_LINES, HISTORY_TABLES, TRAIN, open_catalog
 from riskloom.sources.csv_files import write_csv
 from riskloom.stage import IncompleteModelError
 from tests.support import QUICK_MODELS, assert_same_rows, read_csv_parts
@@ -25,11 +27,11 @@ def assert_follows_external_scores(scores: pd.DataFrame, data_dir: str):
         assert probability.rank().corr(forms.filter(like="ext_source").mean(axis=1).rank()) < -0.4
 
 
-def test_the_main_job_delivers_both_files_and_a_rerun_replaces_them_with_the_same(spark, small_dir, tmp_path):
+def test_the_main_job_delivers_both_files_in_place_of_earlier_ones(spark, small_dir, tmp_path):
     output = tmp_path / "not" / "yet" / "there"
-    first = scoring.score_applicants(spark, small_dir, str(output), QUICK_MODELS).collect()
-    scores = scoring.score_applicants(spark, small_dir, str(output), QUICK_MODELS)
-    assert_same_rows(scores.collect(), first)
+    write_csv(spark.range(3), str(output / "sub_stacking.csv"))
+    write_csv(spark.range(3), str(output / "sub_LGB.csv"), single_file=True)
+    scores = scoring.score_applicants(spark, small_dir, str(output))
     table = scores.toPandas()
     assert_follows_external_scores(table, small_dir)
     assert table.stack_probability.mean() == pytest.approx(0.09, abs=0.04)
@@ -38,7 +40,7 @@ def test_the_main_job_delivers_both_files_and_a_rerun_replaces_them_with_the_sam
         assert list(delivered.columns) == ["SK_ID_CURR", "TARGET"]
         assert sorted(delivered.itertuples(index=False)) == sorted(zip(table.sk_id_curr, table[probability]))
     sizes = {path.name: len(read_csv_parts(path)) for path in (output / "reports").iterdir()}
-    assert sizes.pop("feature_names") > 500
+    assert sizes.pop("feature_names") > 500 and sizes.pop("settings") > 7
     assert sizes == {
         "missing_after_first_fill": 0,
         "missing_after_second_fill": 0,
@@ -51,25 +53,98 @@ def test_the_main_job_delivers_both_files_and_a_rerun_replaces_them_with_the_sam
 def test_the_second_job_reads_headed_csv_and_can_deliver_single_files(spark, small_dir, tmp_path):
     for name, table in open_catalog(spark, small_dir).load(CREDIT_TABLES).items():
         write_csv(table.toDF(*map(str.upper, table.columns)), str(tmp_path / "csv" / f"{name}.csv"), single_file=True)
-    scores = scoring.score_applicants_extended(
-        spark, str(tmp_path / "csv"), str(tmp_path), QUICK_MODELS, single_file=True
-    )
+    scores = scoring.score_applicants_extended(spark, str(tmp_path / "csv"), str(tmp_path), single_file=True)
     assert_follows_external_scores(scores.toPandas(), small_dir)
     assert len(pd.read_csv(tmp_path / "sub_stacking.csv")) == len(pd.read_csv(tmp_path / "sub_LGB.csv")) == 400
 
 
-def test_the_tuned_job_reports_its_searches_and_scores_odd_tables(spark, odd_dir, tmp_path):
-    scores = scoring.score_applicants_tuned(spark, odd_dir, str(tmp_path), QUICK_MODELS, evaluate=True).toPandas()
+def test_the_tuned_job_scores_odd_tables_and_its_winners_reproduce_it_without_a_search(spark, odd_dir, tmp_path):
+    scores = scoring.score_applicants_tuned(spark, odd_dir, str(tmp_path)).toPandas()
     assert len(scores) == 40
     assert scores.stack_probability.between(0, 1).all() and scores.main_probability.between(0, 1).all()
-    for search, n_trials in (("main", 3), ("neighbours", 8), ("svm", 3)):
+    for search, n_trials in (("main", 40), ("neighbours", 8), ("svm", 3)):
         trials = read_csv_parts(tmp_path / "reports" / f"search_{search}")
         assert (len(trials), trials.is_best.sum()) == (n_trials, 1)
+    again = scoring.score_with_settings(spark, odd_dir, str(tmp_path / "again"), search_dir=str(tmp_path))
+    assert_same_rows(again.drop("n_features").collect(), scores.itertuples(index=False))
+    assert not (tmp_path / "again" / "reports" / "search_main").exists()
+
+
+def test_the_main_job_can_validate_its_stack(spark, tiny_dir, tmp_path):
+    scoring.score_applicants(spark, tiny_dir, str(tmp_path), QUICK_MODELS, evaluate=True)
     assert len(read_csv_parts(tmp_path / "reports" / "stack_validation")) == 3
 
 
+def test_given_settings_are_used_and_reported(spark, small_dir, tmp_path):
+    scores = scoring.score_with_recorded_settings(spark, small_dir, str(tmp_path)).toPandas()
+    names = read_csv_parts(tmp_path / "reports" / "feature_names").feature
+    assert set(scores.pop("n_features")) == {len(names)} and "income_type" not in set(names)
+    assert_follows_external_scores(scores, small_dir)
+    settings = dict(read_csv_parts(tmp_path / "reports" / "settings").itertuples(index=False))
+    assert settings["encoder"] == "onehot" and {n: float(settings[n]) for n in RECORDED_WINNER} == RECORDED_WINNER
+
+
+@pytest.mark.parametrize("setting", [{"encoder": "hashing"}, {"main": {"depth": 3}}, {"neighbours": 0}])
+def test_unknown_settings_are_refused_before_anything_is_read(spark, setting):
+    with pytest.raises(ValueError, match="hashing|depth|neighbour"):
+        scoring.score_with_settings(spark, "no such folder", **setting)
+
+
+def test_changed_forms_are_rescored_in_any_order_without_the_training_table(spark, small_dir, tmp_path):
+    output, later = str(tmp_path / "out"), tmp_path / "later"
+    rescoring.score_first_forms(spark, small_dir, output)
+    later.mkdir()
+    for name in HISTORY_TABLES:
+        shutil.copy(f"{small_dir}/{name}.parquet", later)
+    lines = pd.read_parquet(f"{small_dir}/{EXPORT_LINES}.parquet")
+    is_recent = lines.exported_at > lines.exported_at.median()
+    # The newer exports come first, in a run that stops after storing the forms and before scoring them.
+    intake.StoredApplications(spark, output).merge(spark.read.parquet(f"{small_dir}/{EXPORT_LINES}.parquet").where(
+        f"exported_at > '{lines.exported_at.median()}'"
+    ))
+    lines[~is_recent].to_parquet(later / f"{EXPORT_LINES}.parquet")
+    scores = rescoring.score_changed_forms(spark, str(later), output).collect()
+    assert_same_rows(rescoring.rescore_changed_applicants(spark, small_dir, output).collect(), scores)
+
+    forms = intake.upsert_applications(spark, small_dir)
+    assert {row[:3] for row in scores} == set(map(tuple, forms.select("sk_id_curr", "origin", "source_line_id").collect()))
+    assert all((row.first_probability is None) == (row.origin == "inserted") for row in scores)
+    assert all(row.first_probability == row.probability for row in scores if row.origin == "kept")
+    delivered = read_csv_parts(f"{output}/sub_LGB.csv").set_index("SK_ID_CURR").TARGET
+    assert delivered.to_dict() == {row.sk_id_curr: row.probability for row in scores}
+    inserted = forms.where("origin = 'inserted'").toPandas().set_index("sk_id_curr").filter(like="ext_source")
+    assert delivered[inserted.index].rank().corr(inserted.mean(axis=1).rank()) < -0.4
+
+
+def test_gaps_are_counted_by_side_and_stage_and_both_fills_close_them(spark, odd_dir):
+    report = matrices.matrix_gap_report(spark, odd_dir).toPandas()
+    gaps = report.set_index(["side", "stage", "column_name"]).n_missing.sort_index()
+    for side in ("train", "test"):
+        forms = pd.read_parquet(f"{odd_dir}/application_{side}.parquet").drop(columns=["sk_id_curr", "target"], errors="ignore")
+        assert set(report[report.side == side].n_rows) == {len(forms)}
+        assert gaps[side, "flattened"][forms.columns].to_dict() == forms.isna().sum().to_dict()
+        assert gaps[side, "derived", "days_employed"] == (forms.days_employed == 365243).sum()
+        assert gaps[side, "filled"].sum() == gaps[side, "refilled"].sum() == 0
+        assert len(gaps[side, "derived"]) == len(gaps[side, "filled"]) + 40 and "common_area_avg" not in gaps[side, "filled"]
+    incomplete = (report.n_missing > 0).groupby([report.side, report.stage]).transform("sum")
+    assert report.n_incomplete_columns.tolist() == incomplete.tolist()
+
+
+def test_the_narrowed_matrices_hold_the_nearest_values_in_the_reported_types(spark, tiny_dir, tmp_path):
+    account = matrices.narrow_feature_matrix(spark, tiny_dir, str(tmp_path)).toPandas().set_index(["side", "feature"])
+    for side in ("train", "test"):
+        wide = np.stack(pd.read_parquet(tmp_path / "feature_matrix" / f"side={side}").sort_values("sk_id_curr").features)
+        narrow = pd.read_parquet(tmp_path / "narrow_matrix" / side).sort_values("sk_id_curr").iloc[:, 2:]
+        planned = account.loc[side].loc[narrow.columns]
+        assert np.array_equal(narrow.to_numpy(), wide.astype(np.float32))
+        assert planned.max_value.tolist() == wide.max(axis=0).tolist()
+        assert planned.bytes_after.tolist() == narrow.memory_usage(index=False).tolist()
+        assert planned.to_type[["income_type", "age_bin", "has_car"]].tolist() == ["tinyint", "tinyint", "float"]
+    assert read_csv_parts(tmp_path / "reports" / "matrix_sizes").saved_pct.between(50, 55).all()
+
+
 def test_a_saved_model_scores_without_the_training_table_unless_it_is_incomplete(spark, small_dir, tmp_path):
-    both = scoring.score_with_saved_model(spark, small_dir, str(tmp_path), QUICK_MODELS).toPandas()
+    both = scoring.score_with_saved_model(spark, small_dir, str(tmp_path)).toPandas()
     assert both.fitted_probability.tolist() == both.loaded_probability.tolist()
     assert_follows_external_scores(both, small_dir)
 
@@ -89,13 +164,13 @@ def test_a_saved_model_scores_without_the_training_table_unless_it_is_incomplete
 
 
 def test_evaluation_sets_the_stack_beside_the_main_model(spark, tiny_dir):
-    folds = scoring.evaluate_scoring_models(spark, tiny_dir, models=QUICK_MODELS).toPandas()
+    folds = scoring.evaluate_scoring_models(spark, tiny_dir).toPandas()
     assert folds.groupby("model").n_rows.sum().to_dict() == {"main_boosted": 200, "stack": 200}
     assert (folds.mean_auc > 0.6).all()
 
 
 def test_selection_writes_the_kept_features_most_important_first(spark, small_dir, tmp_path):
-    ranking = matrices.select_features(spark, small_dir, str(tmp_path), QUICK_MODELS).toPandas()
+    ranking = matrices.select_features(spark, small_dir, str(tmp_path)).toPandas()
     assert ranking.importance.is_monotonic_decreasing and 0.72 < ranking.holdout_auc[0] < 0.98
     assert ranking.feature[0].startswith("ext_source") and ranking.set_index("feature").importance["flag_mobile"] == 0
     for side, n_rows in (("train", 2_000), ("test", 400)):
