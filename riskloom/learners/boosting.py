@@ -11,7 +11,7 @@ the table, and has no effect on the model:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
@@ -42,6 +42,7 @@ class BoostedTrees(Unfitted):
 
     There are ``n_trees`` of them, and fewer only if no split gains any more. ``balanced`` gives both classes
     the same total weight. All rows are fitted, unless ``max_rows`` asks for a random sample of at most so many.
+    A feature is cut into at most ``max_bins`` quantile bins, by default as many as in MLlib.
     ``task_values`` is the most rows times features that one task holds.
     """
 
@@ -55,7 +56,7 @@ class BoostedTrees(Unfitted):
     min_leaf_hessian: float = MIN_HESSIAN
     balanced: bool = False
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 32
     max_rows: int | None = None
     task_values: int = 64_000_000
 
@@ -124,8 +125,13 @@ def _fit_all(rows: DataFrame, learners: Sequence[BoostedTrees], conditions: Sequ
     def fit(subset: int, number: int, binned: BinnedRows) -> BoostedTreesModel:
         learner, n_threads = learners[number], min(cores, math.ceil(binned.bins.size / _VALUES_PER_THREAD))
         loss = LogLoss.of(class_sizes[subset], learner.balanced)
+        # Freeing one large buffer makes glibc reuse the many smaller ones, instead of mapping each anew.
+        np.empty(30 << 20, np.uint8)
         with ThreadPoolExecutor(n_threads) as pool:
-            run = pool.map if n_threads > 1 else map
+
+            def run(work: Callable, items: Sequence) -> Iterator:
+                return (pool.map if min(n_threads, len(items)) > 1 else map)(work, items)
+
             block = GradientBlock(binned.bins, binned.labels, learner.max_bins, loss, run)
             return learner._boost(block, binned.edges, loss.start, run)
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from riskloom.learners.binned import to_bins
 from riskloom.learners.blocks import Blocks, deal
 from riskloom.learners.examples import as_matrix, logistic
-from riskloom.learners.trees import CELLS_AT_ONCE
 
 TREES_PER_CHECKPOINT = 32
+_VALUES_AT_ONCE = 1 << 18
 
 
 class LogLoss(NamedTuple):
@@ -42,7 +42,8 @@ class GradientBlock:
     """One task's binned rows, their margins, and the node that each has reached in the growing tree."""
 
     def __init__(self, bins: np.ndarray, labels: np.ndarray, n_bins: int, loss: LogLoss, run: Callable = map):
-        self.bins, self.labels, self.n_bins, self.loss, self.run = bins, labels, n_bins, loss, run
+        self.bins, self.labels, self.n_bins, self.loss, self.run = bins.T.copy(), labels, n_bins, loss, run
+        self._up_to_bin, self._root_counts = np.triu(np.ones((n_bins, n_bins))), None
         self._start_tree(np.full(len(labels), loss.start))
 
     def add(self, tree: np.ndarray, values: np.ndarray) -> None:
@@ -51,24 +52,24 @@ class GradientBlock:
 
     def histograms(self, tree: np.ndarray, nodes: Sequence[int]) -> np.ndarray:
         """Gradient, hessian and row count at or below each bin, by ``[node, which, feature, bin]``."""
-        places = np.full(tree.shape[1], -1)
-        places[nodes] = range(len(nodes))
-        places = places[self._descend(tree)]
-        rows = np.flatnonzero(places >= 0)
-        at_once = min(len(self.bins), max(1, CELLS_AT_ONCE // max(len(rows), 1)))
-        origins = (np.arange(at_once)[:, None] + places[rows] * at_once) * self.n_bins
-        weights = [np.tile(values[rows], at_once) for values in (self.gradients, self.hessians)]
-        sums = np.empty((len(nodes), 3, len(self.bins), self.n_bins))
-
-        def count(first: int) -> None:
-            part = self.bins[first : first + at_once]
-            cells = ((part if len(rows) == len(places) else part.take(rows, axis=1)) + origins[: len(part)]).ravel()
-            for which, values in enumerate([weights[0][: len(cells)], weights[1][: len(cells)], None]):
-                found = np.bincount(cells, values, len(nodes) * at_once * self.n_bins).reshape(len(nodes), at_once, -1)
-                sums[:, which, first : first + at_once] = found[:, : len(part)].cumsum(axis=2)
-
-        list(self.run(count, range(0, len(self.bins), at_once)))
-        return sums
+        reached, width, is_root = self._descend(tree), self.bins.shape[1], tree.shape[1] == 1
+        origins, step = np.arange(width) * self.n_bins, max(1, _VALUES_AT_ONCE // width)
+        is_counted = is_root and self._root_counts is not None
+
+        def add_up(rows: np.ndarray) -> list[np.ndarray]:
+            cells = (self.bins.take(rows, axis=0) + origins).ravel()
+            weights = [self.gradients[rows].repeat(width), self.hessians[rows].repeat(width), None][: 3 - is_counted]
+            return [np.bincount(cells, values, width * self.n_bins) for values in weights]
+
+        members = [np.flatnonzero(reached == node) for node in nodes]
+        pieces = [(n, rows[i : i + step]) for n, rows in enumerate(members) for i in range(0, len(rows), step)]
+        sums = np.zeros((len(nodes), 3, width * self.n_bins))
+        for (number, _), found in zip(pieces, self.run(add_up, [rows for _, rows in pieces])):
+            for total, part in zip(sums[number], found):
+                total += part
+        if is_root:
+            sums[0, 2] = self._root_counts = self._root_counts if is_counted else sums[0, 2]
+        return (sums.reshape(-1, self.n_bins) @ self._up_to_bin).reshape(len(nodes), 3, width, self.n_bins)
 
     def _start_tree(self, margins: np.ndarray) -> None:
         p, steps = logistic(margins), self.loss.weights[self.labels] / self.loss.grid
@@ -80,7 +81,7 @@ class GradientBlock:
         feature, cut, left = tree
         while len(rows := np.flatnonzero((left > 0)[self.node])):
             at = self.node[rows]
-            self.node[rows] = left[at] + (self.bins[feature[at], rows] > cut[at])
+            self.node[rows] = left[at] + (self.bins[rows, feature[at]] > cut[at])
         return self.node
 
 
@@ -98,7 +99,7 @@ class GradientBlocks:
 
     def __init__(self, rows: DataFrame, edges: np.ndarray, loss: LogLoss, count: int):
         def bin_block(batches: Iterator[pa.RecordBatch]) -> dict[str, GradientBlock]:
-            parts = ((to_bins(edges, as_matrix(batch["features"], -1).T), batch["label"].to_numpy()) for batch in batches)
+            parts = ((to_bins(edges, as_matrix(b["features"], -1).T), b["label"].to_numpy()) for b in batches)
             bins, labels = map(np.hstack, zip(*parts))
             return {"rows": GradientBlock(bins, labels, edges.shape[1], loss)}
 

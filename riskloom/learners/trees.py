@@ -15,7 +15,7 @@ import numpy as np
 
 MAX_BINS = 256
 MIN_HESSIAN = 1e-3
-CELLS_AT_ONCE = 1 << 15
+_CELLS_AT_ONCE = 1 << 15
 
 
 class Limits(NamedTuple):
@@ -31,7 +31,7 @@ class Limits(NamedTuple):
 
 def shrink(gradient: np.ndarray, l1: float) -> np.ndarray:
     """Move towards zero by ``l1``, stopping there."""
-    return gradient - np.minimum(np.maximum(gradient, -l1), l1) if l1 else gradient
+    return gradient - gradient.clip(-l1, l1) if l1 else gradient
 
 
 def stacked(trees: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
@@ -55,7 +55,7 @@ def route(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.nda
     feature, cut, inner, flat = feature.ravel(), cut.ravel(), inner.ravel(), values.ravel()
     starts = np.arange(n_rows) * width
     reached = np.empty((len(roots), n_rows), np.min_scalar_type(n_nodes))
-    at_once = max(1, CELLS_AT_ONCE // max(n_rows, 1))
+    at_once = max(1, _CELLS_AT_ONCE // max(n_rows, 1))
     for first in range(0, len(roots), at_once):
         root = roots[first : first + at_once]
         node = root
@@ -75,7 +75,7 @@ def grow_by_gain(histograms: Callable, limits: Limits, run: Callable = map) -> t
     feature, cut, left = tree = np.zeros((3, size), np.int32)
     sums = {0: histograms(tree[:, :1], [0])[0]}
     totals, depths, gains = [sums[0][:, 0, -1].tolist()], [0], {}
-    at_once = max(1, CELLS_AT_ONCE // sums[0].size)
+    at_once = max(1, _CELLS_AT_ONCE // sums[0].size)
 
     def may_split(node: int) -> bool:
         _, hessian, count = totals[node]
@@ -118,7 +118,8 @@ def _best_splits(sums: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarr
     """Each node's highest gain, with the first feature and bin that give it."""
 
     def score(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        return np.square(shrink(gradient, limits.l1)) / (hessian + (limits.l2 + 1e-15))
+        pull = np.square(shrink(gradient, limits.l1))
+        return np.divide(pull, hessian + (limits.l2 + 1e-15), out=pull)
 
     whole = sums[:, :, :1, -1:]
     above = whole - sums
