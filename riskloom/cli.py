@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,7 @@ from riskloom.streaming import applications, histories
 
 log = logging.getLogger(__name__)
 
+DESCRIPTION = "Credit-default scoring on Spark."
 JOB_MODULES = (
     scoring,
     rescoring,
@@ -59,11 +61,11 @@ OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every public function of ``(spark, data_dir)`` in the job modules, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -72,12 +74,14 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, description: str = DESCRIPTION
+) -> argparse.ArgumentParser:
     """A parser with a sub-command per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-default scoring on Spark.")
+    parser = argparse.ArgumentParser(prog="riskloom", description=description)
     parser.add_argument("--master", help="the Spark master; by default that of the Spark configuration")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -88,12 +92,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, description: str = DESCRIPTION
+) -> None:
     """Run one job, and write the table that it returns to ``<output_dir>/results/<job>``."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules, description).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    name, job = arguments["job"], jobs()[arguments["job"]]
+    name, job = arguments["job"], jobs(modules)[arguments["job"]]
     accepted = {key: value for key, value in arguments.items() if key in inspect.signature(job).parameters}
     result = job(build_session(arguments["master"]), **accepted)
     if isinstance(result, DataFrame):

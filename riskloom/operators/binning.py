@@ -71,7 +71,8 @@ class RelativeBands(Fitted):
         parts = group_quantiles(values, ["part"], self.levels).limit(MAX_PARTS + 1).collect()
         if len(parts) > MAX_PARTS:
             raise ValueError(f"{self.per} divides the rows into more than {MAX_PARTS} parts")
-        return BandsByPart(self.source, self.output, [(row.part, row.quantiles) for row in parts], self.labels, self.per)
+        edges = [(row.part, row.quantiles) for row in parts]
+        return BandsByPart(self.source, self.output, edges, self.labels, self.per)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.frozen(df).transform(df)

@@ -31,8 +31,12 @@ def _fields(record: str) -> Column:
     return F.when(F.contains(record, F.lit('"')), split_line(F.col(record))).otherwise(F.split(record, ","))
 
 
+def _excerpt() -> Column:
+    return F.substring("value", 1, 60).alias("value")
+
+
 def _refuse_any(damaged: DataFrame, fault: str) -> None:
-    for file, text in damaged.select("file", F.substring("value", 1, 200)).take(1):
+    for file, text in damaged.select("file", _excerpt()).take(1):
         raise DamagedCsvError(f"{file} has {fault}: {text!r}")
 
 
@@ -57,7 +61,7 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
     joined = pieces.agg(F.max("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
     records = lines.where(F.col("record").isNull()).select(joined.columns).union(joined)
     records = records.withColumn("value", F.regexp_replace("value", r"\r\z", "")).where(F.trim("value") != "")
-    records = checkpoint(records.select("file", "is_header", _fields("value").alias("fields"), F.left("value", F.lit(200)).alias("value")))
+    records = checkpoint(records.select("file", "is_header", _fields("value").alias("fields"), _excerpt()))
     is_sound = F.array_size("fields").eqNullSafe(len(names))
     is_named = F.lower(F.array_join("fields", ",")) == ",".join(names).lower()
     damaged = records.where(~is_sound | (F.col("is_header") & ~is_named))
@@ -85,4 +89,5 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
         }
     )
     record = F.when(F.col("is_odd") | (F.col("before") % 2 == 1), F.shiftright("before", 1))
-    return placed.select("file", F.struct("split", "line").alias("place"), record.alias("record"), "is_odd", "is_header", "value")
+    place = F.struct("split", "line").alias("place")
+    return placed.select("file", place, record.alias("record"), "is_odd", "is_header", "value")

@@ -97,17 +97,16 @@ def test_changed_forms_are_rescored_in_any_order_without_the_training_table(spar
     for name in HISTORY_TABLES:
         shutil.copy(f"{small_dir}/{name}.parquet", later)
     lines = pd.read_parquet(f"{small_dir}/{EXPORT_LINES}.parquet")
-    is_recent = lines.exported_at > lines.exported_at.median()
+    middle = lines.exported_at.median()
     # The newer exports come first, in a run that stops after storing the forms and before scoring them.
-    intake.StoredApplications(spark, output).merge(spark.read.parquet(f"{small_dir}/{EXPORT_LINES}.parquet").where(
-        f"exported_at > '{lines.exported_at.median()}'"
-    ))
-    lines[~is_recent].to_parquet(later / f"{EXPORT_LINES}.parquet")
+    newer = open_catalog(spark, small_dir)[EXPORT_LINES].where(f"exported_at > '{middle}'")
+    intake.StoredApplications(spark, output).merge(newer)
+    lines[lines.exported_at <= middle].to_parquet(later / f"{EXPORT_LINES}.parquet")
     scores = rescoring.score_changed_forms(spark, str(later), output).collect()
     assert_same_rows(rescoring.rescore_changed_applicants(spark, small_dir, output).collect(), scores)
 
     forms = intake.upsert_applications(spark, small_dir)
-    assert {row[:3] for row in scores} == set(map(tuple, forms.select("sk_id_curr", "origin", "source_line_id").collect()))
+    assert_same_rows([row[:3] for row in scores], forms.select("sk_id_curr", "origin", "source_line_id").collect())
     assert all((row.first_probability is None) == (row.origin == "inserted") for row in scores)
     assert all(row.first_probability == row.probability for row in scores if row.origin == "kept")
     delivered = read_csv_parts(f"{output}/sub_LGB.csv").set_index("SK_ID_CURR").TARGET
@@ -120,12 +119,14 @@ def test_gaps_are_counted_by_side_and_stage_and_both_fills_close_them(spark, odd
     report = matrices.matrix_gap_report(spark, odd_dir).toPandas()
     gaps = report.set_index(["side", "stage", "column_name"]).n_missing.sort_index()
     for side in ("train", "test"):
-        forms = pd.read_parquet(f"{odd_dir}/application_{side}.parquet").drop(columns=["sk_id_curr", "target"], errors="ignore")
+        forms = pd.read_parquet(f"{odd_dir}/application_{side}.parquet")
+        forms = forms.drop(columns=["sk_id_curr", "target"], errors="ignore")
         assert set(report[report.side == side].n_rows) == {len(forms)}
         assert gaps[side, "flattened"][forms.columns].to_dict() == forms.isna().sum().to_dict()
         assert gaps[side, "derived", "days_employed"] == (forms.days_employed == 365243).sum()
         assert gaps[side, "filled"].sum() == gaps[side, "refilled"].sum() == 0
-        assert len(gaps[side, "derived"]) == len(gaps[side, "filled"]) + 40 and "common_area_avg" not in gaps[side, "filled"]
+        assert len(gaps[side, "derived"]) == len(gaps[side, "filled"]) + 40
+        assert "common_area_avg" not in gaps[side, "filled"]
     incomplete = (report.n_missing > 0).groupby([report.side, report.stage]).transform("sum")
     assert report.n_incomplete_columns.tolist() == incomplete.tolist()
 
@@ -133,7 +134,8 @@ def test_gaps_are_counted_by_side_and_stage_and_both_fills_close_them(spark, odd
 def test_the_narrowed_matrices_hold_the_nearest_values_in_the_reported_types(spark, tiny_dir, tmp_path):
     account = matrices.narrow_feature_matrix(spark, tiny_dir, str(tmp_path)).toPandas().set_index(["side", "feature"])
     for side in ("train", "test"):
-        wide = np.stack(pd.read_parquet(tmp_path / "feature_matrix" / f"side={side}").sort_values("sk_id_curr").features)
+        wide = pd.read_parquet(tmp_path / "feature_matrix" / f"side={side}").sort_values("sk_id_curr")
+        wide = np.stack(wide.features)
         narrow = pd.read_parquet(tmp_path / "narrow_matrix" / side).sort_values("sk_id_curr").iloc[:, 2:]
         planned = account.loc[side].loc[narrow.columns]
         assert np.array_equal(narrow.to_numpy(), wide.astype(np.float32))
