@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import lookup, stash
+from riskloom.llm.frames import fair_share, stash
 
 
 def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
@@ -13,18 +13,29 @@ def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
 
     ``edges`` has two columns of one orderable type; loops are ignored. Each step rewires edges towards smaller
     nodes without adding any, until only stars are left, so long chains take few steps. Hubs are salted, and
-    every step is written to ``scratch``, where the result lies too.
+    the edges are written to ``scratch`` after every pair of steps, so the result lies there too.
     """
-    node, other, least = F.col("node"), F.col("other"), F.col("least")
-    edges, large = edges.toDF("node", "other").where(node != other), True
+    node, other, least, degree = F.col("node"), F.col("other"), F.col("least"), F.col("degree")
+    edges = edges.toDF("node", "other").where(node != other).select(F.greatest(node, other), F.least(node, other))
     while True:
-        edges = edges.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-        edges = stash(edges.distinct(), scratch)
-        arcs = edges.union(edges.select(other, node))
-        around = arcs.groupBy(node).agg(F.least(F.min(other), node).alias("least"), F.count("*").alias("n_rows"))
-        around = stash(around, scratch)
-        if around.where((least < node) & (F.col("n_rows") > 1)).count() == 0:
-            return around.select(node, least.alias("component"))
-        moving = lookup(arcs.where(other > node) if large else edges, around, "node", other)
-        edges = moving.select(F.when(other == least, node).otherwise(other), least).toDF("node", "other")
-        large = not large
+        edges = stash(edges.toDF("node", "other").distinct(), scratch)
+        arcs = edges.select(F.inline(F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))))
+        share = fair_share(edges.sparkSession, 2 * edges.count())
+        around = arcs.groupBy(node).agg(F.least(F.min(other), node).alias("least"), F.count("*").alias("degree"))
+        # A hub has more than one partition's share of the arcs, so there are fewer hubs than partitions.
+        hub = F.when(degree > share, F.struct(node, least.alias("hub_least"), F.ceil(degree / share).alias("salts")))
+        survey = around.agg(F.count_if((least < node) & (degree > 1)).alias("n_open"), F.collect_list(hub).alias("hubs"))
+        survey = survey.toArrow()
+        if not survey["n_open"][0].as_py():
+            return edges.union(edges.select(other, other).distinct()).toDF("node", "component")
+
+        hubs = edges.sparkSession.createDataFrame(survey).select(F.inline("hubs"))
+        larger = _with_least(arcs, hubs).where(other > node)
+        edges = larger.select(other, F.least(node, least, "hub_least")).toDF("node", "other")
+        edges = _with_least(edges, hubs).select(F.when(other == least, node).otherwise(other), least)
+
+
+def _with_least(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the ``least`` end among each node's arcs, or for a hub among the arcs of the same salt."""
+    salted = arcs.join(F.broadcast(hubs), "node", "left").withColumn("salt", F.pmod(F.xxhash64("other"), "salts"))
+    return salted.withColumn("least", F.min("other").over(Window.partitionBy("node", "salt")))

@@ -96,21 +96,26 @@ def stash(df: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a stashed ``table`` with one row per key, dividing frequent keys among several tasks.
+def fair_share(spark: SparkSession, n_rows: int) -> int:
+    """One shuffle partition's share of so many rows. A key with more rows than that is worth salting."""
+    return max(math.ceil(n_rows / shuffle_partitions(spark)), _MIN_ROWS_PER_SALT)
 
-    The table's column ``n_rows`` says how many of the rows carry each key. A key with more than one partition's
-    share of them is salted by the hash of ``spread``. There are fewer such keys than partitions, which bounds
-    the broadcast of their salt counts.
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column, total: int | None = None) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, dividing frequent keys among several tasks.
+
+    The table's column ``n_rows`` says how many of the rows carry each key; giving their ``total`` saves a pass.
+    A key with more than one partition's share is salted by the hash of ``spread``. There are fewer such keys
+    than partitions, which bounds the broadcast of their salt counts.
     """
-    total = table.agg(F.sum("n_rows")).first()[0] or 0
-    share = max(math.ceil(total / shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_SALT)
+    total = (table.agg(F.sum("n_rows")).first()[0] or 0) if total is None else total
+    share = fair_share(rows.sparkSession, total)
     salts = F.greatest(F.ceil(F.col("n_rows") / share), F.lit(1))
     frequent = table.where(F.col("n_rows") > share).select(key, salts.alias("salt"))
     salted = rows.join(F.broadcast(frequent), key, "left")
     salted = salted.withColumn("salt", F.pmod(F.xxhash64(spread), F.coalesce("salt", F.lit(1))))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    return salted.join(copies, [key, "salt"]).drop("salt")
 
 
 def sample_per_class(df: DataFrame, label: str, draw: Column, limit: int) -> DataFrame:

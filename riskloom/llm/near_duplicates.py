@@ -34,8 +34,10 @@ def _first(documents: str) -> Column:
     return F.min_by(documents, F.struct(F.col(documents)["id"].isNull(), documents))
 
 
-def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add as ``component`` the lightest pivot that a node is linked to, or else the node itself."""
+    lightest = links.groupBy("node").agg(F.min("component").alias("component"))
+    return members.join(lightest, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class NearDuplicates:
                 F.sum("n_rows").alias("class_size"),
                 F.count("*").alias("n_rows"),
             )
-            linked = lookup(linked, stash(classes, scratch), "component", F.col("digest")).drop("n_rows")
+            linked = lookup(linked, classes, "component", F.col("digest"), linked.count()).drop("n_rows")
             return stash(
                 texts.join(linked, "digest", "left").select(
                     "digest",
@@ -126,14 +128,12 @@ class NearDuplicates:
 
     def _components(self, vectors: DataFrame, scratch: str) -> DataFrame:
         def verify(tasks: DataFrame) -> DataFrame:
-            return verified_links(tasks, vectors, self.threshold - _TOLERANCE, self.tile_size, scratch)
+            return verified_links(tasks, vectors, self.threshold - _TOLERANCE, self.tile_size)
 
         followers = stash(self._followers(vectors, scratch), scratch)
-        components = connected_components(verify(stash(_pivot_tasks(followers), scratch)), scratch)
-        remaining = stash(_remaining_tasks(_with_components(followers, components), scratch), scratch)
-        if remaining.count() == 0:
-            return components
-        return connected_components(components.union(verify(remaining)), scratch)
+        links = stash(verify(stash(_pivot_tasks(followers), scratch)), scratch)
+        remaining = stash(_remaining_tasks(_with_classes(followers, links), scratch), scratch)
+        return connected_components(links.union(verify(remaining)), scratch)
 
     def _followers(self, vectors: DataFrame, scratch: str) -> DataFrame:
         """Each bucket's members other than its ``pivot``. One that cannot reach the lightest can reach none."""

@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import lookup, stash
+from riskloom.llm.frames import lookup
 from riskloom.llm.words import from_blobs
 
 # A short text counts as this many shingles, which also bounds the number of texts in a tile.
 _MIN_LOAD = 256
 
 
-def verified_links(tasks: DataFrame, vectors: DataFrame, threshold: float, tile_size: int, scratch: str) -> DataFrame:
+def verified_links(tasks: DataFrame, vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Compare each probe with every member of its group in another class, and link the classes that match.
 
     ``tasks`` has a row per ``group`` and ``node``, with the node's ``component``, ``n_shingles`` and ``is_probe``.
@@ -33,7 +33,7 @@ def verified_links(tasks: DataFrame, vectors: DataFrame, threshold: float, tile_
     as_member = F.transform(F.sequence(F.lit(0), height - 1), lambda other: other * width + col)
     as_probe = F.sequence(row * width, (row + 1) * width - 1)
     tiles = F.when(F.col("is_probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
-    placed = lookup(tasks, stash(shapes, scratch), "group", F.col("node"))
+    placed = lookup(tasks, shapes, "group", F.col("node"), tasks.count())
     placed = placed.join(vectors.select("node", "reach", "shingles", "weights"), "node")
     placed = placed.withColumn("tile", F.explode(tiles)).select(
         "group",

@@ -13,8 +13,8 @@ def test_a_lookup_equals_a_join_and_divides_the_hot_key(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows, sizes = (session.createDataFrame(df.toArrow()) for df in (rows, sizes))
-    found = lookup(rows, sizes, "key", F.col("id"), "left").withColumn("task", F.spark_partition_id()).collect()
-    assert Counter(row[:3] for row in found) == Counter(map(tuple, rows.join(sizes, "key", "left").collect()))
+    found = lookup(rows, sizes, "key", F.col("id")).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in found) == Counter(map(tuple, rows.join(sizes, "key").collect()))
     assert len({row.task for row in found if row.key == -1}) > 1
 
 
