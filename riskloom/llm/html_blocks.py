@@ -7,6 +7,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -76,9 +77,9 @@ def read_page(html: str) -> Page:
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
+def _furniture_words(names: str) -> frozenset[str]:
     described = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names.split())
-    return any(words and words[0] not in QUALIFIERS and not FURNITURE_WORDS.isdisjoint(words) for words in described)
+    return FURNITURE_WORDS.intersection(word for words in described for word in words if words[0] not in QUALIFIERS)
 
 
 @dataclass(slots=True, eq=False)
@@ -92,6 +93,8 @@ class _Element:
     article: _Element | None = None
     is_silent: bool = False
     is_furniture: bool = False
+    is_header: bool = False
+    wraps_title: bool = False
     children: list[int] = field(default_factory=list)
 
 
@@ -109,6 +112,7 @@ class _PageReader(HTMLParser):
         self.blocks: list[str] = []
         self.subtrees: list[Subtree] = []
         self.landmarks: set[tuple[str, bool]] = set()
+        self.wrappers: list[tuple[_Element, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS and not self.current.is_silent:
@@ -143,28 +147,29 @@ class _PageReader(HTMLParser):
         element.is_silent = element.parent.is_silent or tag in NEVER_TEXT or is_hidden
         # The id of a heading is usually made from its words.
         names = f"{attrs.get('class') or ''} {attrs.get('id') or '' if tag not in HEADINGS else ''}"
-        element.is_furniture = (
-            tag in FURNITURE_TAGS
-            or role in FURNITURE_ROLES
-            or (tag == "article" and bool(self.open["article"]))
-            or (not self.open["pre"] and not self.open["code"] and _names_furniture(names))
-        )
+        words = () if self.open["pre"] or self.open["code"] else _furniture_words(names)
+        is_reply = tag == "article" and bool(self.open["article"])
+        element.is_furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_reply or bool(words)
+        element.is_header = tag == "header" or "header" in words
         is_main = tag == "main" or role == "main"
         if is_main or tag == "article":
             element.article = element
         if is_main or tag == "h1":
-            self._acquit_wrappers(element)
+            self._mark_wrappers(element)
 
-    def _acquit_wrappers(self, landmark: _Element) -> None:
-        """Whatever wraps the main element or the titled article is no furniture, nor is a form around the title."""
+    def _mark_wrappers(self, landmark: _Element) -> None:
+        """Whatever wraps the main element or the titled article is no furniture, whatever it is called.
+
+        Without either, the same goes for what wraps the title and also most of the page's text.
+        """
         kind = (landmark.tag, landmark.article is None)
         if kind in self.landmarks:
             return
         self.landmarks.add(kind)
         element = landmark.article or landmark
         while element is not None:
-            if landmark.article is not None or element.tag == "form":
-                element.is_furniture = False
+            element.wraps_title = True
+            element.is_furniture &= landmark.article is None
             element = element.parent
 
     def _end_block(self) -> None:
@@ -184,6 +189,8 @@ class _PageReader(HTMLParser):
                 if len(element.children) > 1 or (element.children and element.tag in BOXES):
                     element.children = [self._record(element, str(element.children), element.first)]
                 element.parent.block.children += element.children
+            if element.wraps_title:
+                self.wrappers.append((element, len(self.blocks)))
             self.open[element.tag].pop()
             self.current = element.parent
 
@@ -197,27 +204,33 @@ class _PageReader(HTMLParser):
         while self.current.parent is not None:
             self._close(self.current)
         self._end_block()
-        excluded, in_article_header = set(), set()
-        for element in self.elements:
-            is_header = element.tag == "header" and element.article is not None and element.parent not in excluded
-            if is_header or element.parent in in_article_header:
-                in_article_header.add(element)
-            is_title = element.tag in HEADINGS and element in in_article_header
-            if (element.is_furniture or element.parent in excluded) and not is_title:
-                excluded.add(element)
-
+        excluded = self._excluded()
         ranks = [self._rank(place, runs, excluded) for place, runs in enumerate(self.runs)]
         best = max([1, *ranks])
         is_main = [rank == best for rank in ranks]
-        ends = [0]
-        for text, wanted in zip(self.blocks, is_main):
-            ends.append(ends[-1] + len(text) * wanted)
+        ends = [0, *accumulate(len(text) * wanted for text, wanted in zip(self.blocks, is_main))]
         subtrees = [
             tree._replace(is_box=False) if tree.is_box and 2 * (ends[tree.end] - ends[tree.first]) > ends[-1] else tree
             for tree in self.subtrees
         ]
         return Page(self.blocks, is_main, subtrees)
 
+    def _excluded(self) -> set[_Element]:
+        """The furniture and all within it, but for the headings in an article's own header."""
+        ends = [0, *accumulate(map(len, self.blocks))]
+        for element, end in self.wrappers:
+            is_page = end - element.first > 1 and 2 * (ends[end] - ends[element.first]) > ends[-1]
+            element.is_furniture &= element.is_header or not is_page
+        excluded, in_article_header = set(), set()
+        for element in self.elements:
+            starts_header = element.is_header and element.article is not None and element.parent not in excluded
+            if starts_header or element.parent in in_article_header:
+                in_article_header.add(element)
+            is_title = element.tag in HEADINGS and element in in_article_header
+            if (element.is_furniture or element.parent in excluded) and not is_title:
+                excluded.add(element)
+        return excluded
+
     def _rank(self, place: int, runs: list, excluded: set) -> int:
         """0 for furniture and lists of links, 1 for unmarked text, 2 within the main element, 3 in an article."""
         shown = [run for run in runs if run[1] not in excluded]

@@ -29,6 +29,9 @@ def main_text(html):
         ("<div class='has-sidebar'><p>a</p><p hidden>h</p><p><a href=x>one</a> | <a href=y>two</a></div>", "a"),
         ("<nav><a>unclosed<article><h1>t</h1><p><a href=x>only a link</a></p><p>t</article>", "t\nonly a link\nt"),
         ("<p>a</p><div class='comments'><article>a reader's comment</article></div>", "a"),
+        ("<div class='sidebar-left'><h1>t</h1><p>the text</p><div class='sidebar'>s</div></div>", "t\nthe text"),
+        ("<header><h1>the site's name</h1><p>its motto</header><p>a</p>", "a"),
+        ("<article><div class='entry-header'><h1>t</h1><p>by me</div><p>a</article>", "t\na"),
         ("</div>plain <![broken text</b>", "plain"),
     ],
 )
@@ -36,14 +39,15 @@ def test_markup_rules(html, text):
     assert main_text(html) == text
 
 
-TOKENS = "<p> </p> <div> </div> <li> <b> </b> <br> <td> <svg> </svg> <main> <h1> <article> <!-- <![ < &# &amp; x <p/>".split()
+TOKENS = "<p> </p> <p/> <div> </div> <li> <b> </b> <br> <td> <svg> </svg> <main> <h1> <article> <!-- <![ < &# x".split()
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from([*TOKENS, " ", "<div hidden>", "<i class=ad>"]) | st.text(max_size=2), max_size=25))
 def test_any_markup_gives_consistent_blocks(tokens):
     page = read_page("".join(tokens))
-    assert len(page.blocks) == len(page.is_main) and all(block and block == " ".join(block.split()) for block in page.blocks)
+    assert len(page.blocks) == len(page.is_main)
+    assert all(block and block == " ".join(block.split()) for block in page.blocks)
     assert all(0 <= tree.first < tree.end <= len(page.blocks) for tree in page.subtrees)
 
 
@@ -57,12 +61,14 @@ def unmarked_page(number, paragraphs):
 
 
 def test_counting_alone_removes_each_hosts_template_and_spares_recurring_article_text(spark):
-    articles = {n: [prose(n), *["A saying that some articles quote"] * (n % 2), "Home"[: 4 * (n == 0)]] for n in range(30)}
+    articles = {n: [prose(n), *["A saying that some articles quote"] * (n % 2)] for n in range(30)}
+    articles[0].append("Home")
     articles |= dict.fromkeys(range(30, 300), [prose("copied")])
     rows = [(n, f"http://BIG.test/{n}", unmarked_page(n, article)) for n, article in articles.items()]
-    strangers = [(1000, "http://other.test/", unmarked_page(0, ["a"])), *[(1001, None, unmarked_page(n, [n])) for n in range(6)]]
-    found = {row.page_id: row for row in MainText(use_markup=False).extract(table(spark, rows + strangers, PAGES)).collect()}
-    assert {n: found[n].text for n in articles} == {n: "\n".join(filter(None, a)) for n, a in articles.items()}
+    rows += [(1000, "http://other.test/", unmarked_page(0, ["a"]))]
+    rows += [(1001, None, unmarked_page(n, [n])) for n in range(6)]
+    found = {row.page_id: row for row in MainText(use_markup=False).extract(table(spark, rows, PAGES)).collect()}
+    assert {n: found[n].text for n in articles} == {n: "\n".join(article) for n, article in articles.items()}
     assert [found[n].n_template_blocks for n in (1, 1000, 1001)] == [5, 0, 0]
 
 
