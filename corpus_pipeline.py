@@ -15,12 +15,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.exact_duplicates import ExactDuplicates
-from riskloom.llm.frames import scratch_folder, stash
+from riskloom.llm.frames import stash
 from riskloom.llm.jobs import TRAINING_MIX, quality_classifier, read_table
 from riskloom.llm.near_duplicates import NearDuplicates
 from riskloom.llm.pieces import PieceCodec
 from riskloom.session import build_session
-from riskloom.sources.folders import exists, new_folder
+from riskloom.sources.folders import exists, new_folder, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

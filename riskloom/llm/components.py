@@ -17,19 +17,20 @@ def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
     """
     node, other, least, degree = F.col("node"), F.col("other"), F.col("least"), F.col("degree")
     edges = edges.toDF("node", "other").where(node != other).select(F.greatest(node, other), F.least(node, other))
+    both_ways = F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))
     while True:
         edges = stash(edges.toDF("node", "other").distinct(), scratch)
-        arcs = edges.select(F.inline(F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))))
+        arcs = edges.select(F.inline(both_ways))
         share = fair_share(edges.sparkSession, 2 * edges.count())
         around = arcs.groupBy(node).agg(F.least(F.min(other), node).alias("least"), F.count("*").alias("degree"))
         # A hub has more than one partition's share of the arcs, so there are fewer hubs than partitions.
         hub = F.when(degree > share, F.struct(node, least.alias("hub_least"), F.ceil(degree / share).alias("salts")))
-        survey = around.agg(F.count_if((least < node) & (degree > 1)).alias("n_open"), F.collect_list(hub).alias("hubs"))
-        survey = survey.toArrow()
-        if not survey["n_open"][0].as_py():
+        n_open = F.count_if((least < node) & (degree > 1))
+        summary = around.agg(n_open.alias("n_open"), F.collect_list(hub).alias("hubs")).toArrow()
+        if not summary["n_open"][0].as_py():
             return edges.union(edges.select(other, other).distinct()).toDF("node", "component")
 
-        hubs = edges.sparkSession.createDataFrame(survey).select(F.inline("hubs"))
+        hubs = edges.sparkSession.createDataFrame(summary).select(F.inline("hubs"))
         larger = _with_least(arcs, hubs).where(other > node)
         edges = larger.select(other, F.least(node, least, "hub_least")).toDF("node", "other")
         edges = _with_least(edges, hubs).select(F.when(other == least, node).otherwise(other), least)

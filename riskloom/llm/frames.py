@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.sources.folders import StagingFolder, shared_folder
+from riskloom.sources.folders import shared_folder
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -69,11 +69,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession) -> StagingFolder:
-    """A new folder under ``spark.checkpoint.dir`` for tables that are needed only within a ``with`` block."""
-    return StagingFolder(spark, shared_folder(spark))
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.functions.columns import column
-from riskloom.llm.frames import lookup, scratch_folder, stash, text_of
+from riskloom.llm.frames import lookup, stash, text_of
 from riskloom.llm.html_blocks import read_page
 from riskloom.llm.lines import join_except
 from riskloom.llm.url_filter import url_host
 from riskloom.llm.words import chunks
 from riskloom.session import ship_package
+from riskloom.sources.folders import scratch_folder
 
 _SUBTREE = pa.struct([("digest", pa.int64()), ("first", pa.int32()), ("end", pa.int32()), ("is_box", pa.bool_())])
-_PAGE = pa.struct([("blocks", pa.list_(pa.string())), ("is_main", pa.list_(pa.bool_())), ("subtrees", pa.list_(_SUBTREE))])
+_PAGE = pa.struct(
+    [("blocks", pa.list_(pa.string())), ("is_main", pa.list_(pa.bool_())), ("subtrees", pa.list_(_SUBTREE))]
+)
 
 
 def _read_pages(html: pa.Array) -> pa.Array:
@@ -87,8 +90,8 @@ class MainText:
         A template has at most a page's mean number of subtrees over the smaller share, however large the host.
         """
         with scratch_folder(parsed.sparkSession) as scratch:
-            hosts = parsed.groupBy("host").agg(F.count("*").alias("n_rows"), F.count_distinct("content").alias("n_pages"))
-            hosts = stash(hosts, scratch)
+            sizes = F.count("*").alias("n_rows"), F.count_distinct("content").alias("n_pages")
+            hosts = stash(parsed.groupBy("host").agg(*sizes), scratch)
             is_box, seen = F.col("is_box"), F.col("seen")
             recurring = (
                 parsed.where(F.col("host") != "")

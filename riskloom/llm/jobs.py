@@ -33,9 +33,9 @@ URL_RULES = (
 TRAINING_MIX = SourceMix(in_turn(5, 2, 1), budgets=(1.0,), max_epochs=3)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``, a file or a folder of parts."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.llm.crf import WordCrf, letters_of
-from riskloom.llm.frames import NOT_SPACE, sample_per_class, scratch_folder, stash, text_of, with_fields
+from riskloom.llm.frames import NOT_SPACE, sample_per_class, stash, text_of, with_fields
 from riskloom.llm.words import Parts, chunks, offsets_of
 from riskloom.session import ship_package
+from riskloom.sources.folders import scratch_folder
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.llm.frames import document_key, lookup, scratch_folder, stash, text_of
+from riskloom.llm.frames import document_key, lookup, stash, text_of
 from riskloom.llm.lines import cut_lines, hashed_lines
+from riskloom.sources.folders import scratch_folder
 
 
 def _trimmed(line: Column) -> Column:

@@ -46,10 +46,8 @@ def cut_lines(docs: DataFrame, key: Column, text_col: str, unwanted: DataFrame)
     a caller that reads only the counts shuffles no text.
     """
     document, length, cuts = (unused_name(docs, stem) for stem in ("document", "length", "cuts"))
-    per_document = (
-        unwanted.groupBy(F.col("document").alias(document))
-        .agg(F.collect_set(F.struct("position", "n_chars")).alias(cuts))
-    )
+    cut = F.struct("position", "n_chars")
+    per_document = unwanted.groupBy(F.col("document").alias(document)).agg(F.collect_set(cut).alias(cuts))
     joined = docs.withColumns({document: key, length: F.length(text_of(text_col))}).join(per_document, document, "left")
     text, untouched = column(text_col).cast("string"), F.col(cuts).isNull()
     with_breaks = F.aggregate(cuts, F.lit(0), lambda total, cut: total + cut["n_chars"] + 1)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.llm.frames import scratch_folder, stash, text_of, unused_name, word_count
+from riskloom.llm.frames import stash, text_of, unused_name, word_count
+from riskloom.sources.folders import scratch_folder
 
 Source = str | None
 Weights = Mapping[Source, float]

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import document_key, keep_documents, lookup, scratch_folder, stash, text_of
+from riskloom.llm.frames import document_key, keep_documents, lookup, stash, text_of
 from riskloom.llm.shingle_weights import ShingleWeights, text_digest
 from riskloom.llm.verification import verified_links
 from riskloom.llm.weighted_minhash import WeightedMinHash
 from riskloom.session import ship_package
+from riskloom.sources.folders import scratch_folder
 
 # Lets a similarity of exactly the threshold pass in spite of rounding.
 _TOLERANCE = 1e-7

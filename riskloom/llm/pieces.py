@@ -58,7 +58,9 @@ class PieceCodec:
         if not 0 <= self.dropout <= 1:
             raise ValueError("dropout must lie between 0 and 1")
 
-    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", verify: bool = False) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", verify: bool = False
+    ) -> DataFrame:
         """Every row with ``piece_ids`` and ``n_pieces``, and with ``verify`` whether they decode ``lossless``.
 
         Columns of these names are replaced, and nothing is shuffled. Texts of any length are encoded whole. An

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.llm.flat_trees import FlatTrees, HistogramBoosting
-from riskloom.llm.frames import sample_per_class, scratch_folder, stash, text_of
+from riskloom.llm.frames import sample_per_class, stash, text_of
 from riskloom.llm.text_statistics import TextCounts
 from riskloom.llm.words import chunks, from_blobs, to_blobs
 from riskloom.session import ship_package
+from riskloom.sources.folders import scratch_folder
 
 THRESHOLD = 0.3
 

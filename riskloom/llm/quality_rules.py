@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.llm.frames import SPACE, document_key, lookup, scratch_folder, stash, text_of, with_fields
+from riskloom.llm.frames import SPACE, document_key, lookup, stash, text_of, with_fields
 from riskloom.llm.lines import cut_lines, hashed_lines
 from riskloom.llm.text_statistics import TextCounts
 from riskloom.llm.words import chunks
 from riskloom.session import ship_package
+from riskloom.sources.folders import scratch_folder
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -124,7 +124,8 @@ class ShingleWeights:
             frequencies = frequencies[shingles.codes]
             weights = (shingles.counts * self.inverse_frequency(frequencies / n_texts)).astype(np.float32)
             sizes = np.bincount(shingles.owners, minlength=len(block))
-            total, shared = (np.bincount(shingles.owners, w, len(block)) for w in (weights, weights * (frequencies > 1)))
+            total = np.bincount(shingles.owners, weights, len(block))
+            shared = np.bincount(shingles.owners, weights * (frequencies > 1), len(block))
             columns = {
                 "digest": block["digest"],
                 "weight": total.astype(np.float64),

@@ -2,8 +2,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import lookup, sample_per_class, scratch_folder, stash
-from riskloom.sources.folders import exists
+from riskloom.llm.frames import lookup, sample_per_class, stash
+from riskloom.sources.folders import exists, scratch_folder
 
 
 def test_a_lookup_equals_a_join_and_divides_the_hot_key(spark):

@@ -76,7 +76,8 @@ def test_the_mix_takes_about_as_many_words_as_there_are(spark, corpus_dir):
 
 def test_sentencepiece_decodes_every_encoding(spark, corpus_dir):
     encoded = with_input(jobs.piece_encodings(spark, corpus_dir), corpus_dir, "documents").dropna(subset="text")
-    decoded = SentencePieceProcessor(model_file=default_model()).decode([ids.tolist() for ids in map(np.array, encoded.piece_ids)])
+    library = SentencePieceProcessor(model_file=default_model())
+    decoded = [library.decode(list(map(int, ids))) for ids in encoded.piece_ids]
     assert decoded == encoded.text.tolist() and encoded.lossless.all()
 
 

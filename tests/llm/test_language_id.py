@@ -32,7 +32,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     expected = np.zeros_like(scores)
     for words in np.split(np.arange(13), np.cumsum(lengths)[:-1]):
         for labels in map(list, product(range(3), repeat=len(words))):
-            expected[words, labels] += np.exp(scores[words, labels].sum() + sum(transitions[move] for move in pairwise(labels)))
+            moves = sum(transitions[move] for move in pairwise(labels))
+            expected[words, labels] += np.exp(scores[words, labels].sum() + moves)
     forward, backward, _ = forward_backward(scores, lengths, transitions)
     found = forward * backward
     assert found / found.sum(axis=1, keepdims=True) == pytest.approx(expected / expected.sum(axis=1, keepdims=True))

@@ -29,10 +29,10 @@ def reshare_until_none_is_above(sizes, weights, budget):
     return capped
 
 
-@given(st.lists(st.tuples(st.integers(0, 100), st.integers(1, 9)), max_size=7), st.integers(0, 1_000))
+@given(st.lists(st.tuples(st.integers(0, 100), st.integers(1, 9)), max_size=7), st.fractions(0, 1_000))
 def test_targets_equal_repeated_resharing(sources, budget):
     sizes, weights = ({str(n): source[which] for n, source in enumerate(sources)} for which in (0, 1))
-    assert share_out(sizes, weights, Fraction(budget), 3) == reshare_until_none_is_above(sizes, weights, Fraction(budget))
+    assert share_out(sizes, weights, budget, 3) == reshare_until_none_is_above(sizes, weights, budget)
 
 
 @pytest.fixture(scope="module")

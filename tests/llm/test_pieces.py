@@ -12,7 +12,9 @@ from riskloom.llm.pieces import PieceCodec, default_model
 from riskloom.llm.words import GOLDEN, scramble
 from tests.llm.corpus import prose, table, with_clashing_columns
 
-PARTS = st.sampled_from(["the", "international", " ", "   ", "\n", "ing", "é", "梦", "😀", "12", "<s>", "an" * 40, "=" * 70])
+PARTS = st.sampled_from(
+    ["the", "international", " ", "   ", "\n", "ing", "é", "梦", "😀", "12", "<s>", "an" * 40, "=" * 70]
+)
 TEXTS = st.lists(st.lists(PARTS | st.text(max_size=3), max_size=8).map("".join), min_size=1, max_size=4)
 
 
@@ -78,19 +80,21 @@ def test_more_dropout_gives_more_pieces(vocabulary):
 
 
 def test_damaged_ids_decode_to_replacement_characters(vocabulary, library):
-    ids = pa.array([[1, *library.encode("hi"), 2], [-5, None, 10**6], [library.piece_to_id("<0xC3>")]], pa.list_(pa.int32()))
+    ids = pa.array([[1, *library.encode("hi"), 2], [-5, None, 10**6], [library.piece_to_id("<0xC3>")]])
     assert vocabulary.decode(ids).to_pylist() == ["hi", "���", "�"]
 
 
 def test_tables_round_trip_and_vary_only_with_seed_and_id(spark):
-    rows = [(1, prose(0)), (1, prose(0)), (2, prose(0)), (None, prose(0)), (3, None), (4, ""), (5, prose(5, 60_000) + "a" * 20_000)]
+    long = prose(5, 60_000) + "a" * 20_000
+    rows = [(1, prose(0)), (1, prose(0)), (2, prose(0)), (None, prose(0)), (3, None), (4, ""), (5, long)]
     docs, codec = with_clashing_columns(table(spark, rows), "piece_ids", "fields"), PieceCodec()
     found = codec.decode(codec.encode(docs, verify=True), text_col="decoded").collect()
     assert all(row.lossless and row.decoded == row.text and row.fields == "mine" for row in found)
     assert [(row.piece_ids, row.n_pieces) for row in found[4:6]] == [(None, 0), ([], 0)]
     assert found[0].piece_ids == found[1].piece_ids != found[2].piece_ids
     alone = table(spark, rows[2:3])
-    assert codec.encode(alone).first().piece_ids == found[2].piece_ids != PieceCodec(seed=1).encode(alone).first().piece_ids
+    assert codec.encode(alone).first().piece_ids == found[2].piece_ids
+    assert PieceCodec(seed=1).encode(alone).first().piece_ids != found[2].piece_ids
     assert codec.decode(codec.encode(table(spark, []))).collect() == []
 
 

@@ -20,7 +20,8 @@ def junk(seed, n_words=60):
 def training(spark):
     docs = [(n, prose(n, 20 + n) if n % 4 else junk(n, 20 + n)) for n in range(200)]
     labels = [(n, int(n % 4 > 0)) for n in range(200)]
-    odd_docs, odd_labels = [(None, "no id"), (300, None), docs[1]], [(None, 1), (300, None), (999, 0), (2, 7), labels[1]]
+    odd_docs = [(None, "no id"), (300, None), docs[1]]
+    odd_labels = [(None, 1), (300, None), (999, 0), (2, 7), labels[1]]
     return table(spark, docs + odd_docs), small_table(spark, labels + odd_labels, LABELS)
 
 

@@ -14,7 +14,9 @@ def brute_force(page_id, url, rules, default):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
     fitting = [
-        (len(h + p), len(h), verdict, h + p) for verdict, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        (len(h + p), len(h), verdict, h + p)
+        for verdict, h, p in rules
+        if f".{host}".endswith(f".{h}") and path.startswith(p)
     ]
     *_, verdict, rule = max(fitting, default=(default, None))
     return page_id, url, host, path, rule, verdict
@@ -55,7 +57,8 @@ def test_odd_urls_and_rules(spark):
 
 
 def test_no_rules_or_no_pages(spark):
-    assert judge_urls(table(spark, [(1, "http://a.test/")], PAGES), rule_table(spark, [])).first()[-2:] == (None, "allow")
+    page = table(spark, [(1, "http://a.test/")], PAGES)
+    assert judge_urls(page, rule_table(spark, [])).first()[-2:] == (None, "allow")
     assert judge_urls(table(spark, [], PAGES), rule_table(spark, [("block", "test", "/")])).collect() == []
     with pytest.raises(ValueError, match="default verdict"):
         judge_urls(table(spark, [], PAGES), rule_table(spark, []), default="skip")
