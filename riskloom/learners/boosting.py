@@ -27,6 +27,7 @@ from riskloom.learners.boosted_model import BoostedTreesModel
 from riskloom.learners.examples import as_arrays
 from riskloom.learners.gradients import GradientBlock, GradientBlocks, LogLoss
 from riskloom.learners.trees import MIN_HESSIAN, Limits, grow_by_gain, shrink, stacked
+from riskloom.operators.lineage import checkpoint
 from riskloom.session import concurrently, share
 from riskloom.stage import Unfitted
 
@@ -108,7 +109,8 @@ def score_left_out(rows: DataFrame, learners: Sequence[BoostedTrees], subsets: S
         scored = rows.where(~subsets[number]).select("label", F.posexplode_outer(margins("features")))
         return scored.selectExpr("pos AS learner", f"{number} AS subset", "label", "col AS margin")
 
-    return reduce(DataFrame.unionByName, map(score, range(len(subsets)), _fit_all(rows, learners, subsets)))
+    scores = map(score, range(len(subsets)), _fit_all(rows, learners, subsets))
+    return checkpoint(reduce(DataFrame.unionByName, scores))
 
 
 def _fit_all(rows: DataFrame, learners: Sequence[BoostedTrees], conditions: Sequence[Column]) -> list[list]:

@@ -56,7 +56,7 @@ class NearestNeighbours(Unfitted):
         copy_number = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("id"))
         rows = rows.select("id", "label", "features", copy_number.alias("copy"))
         rows = checkpoint(rows.where(F.col("copy") <= self.k).drop("copy"))
-        n_rows, width = measure(rows)
+        n_rows, _ = measure(rows)
         n_cells = min(max(n_rows // self.cell_rows, MIN_CELLS), math.isqrt(n_rows))
         centres = random_points(rows, n_cells, self.seed)
         for _ in range(REFINEMENTS):
