@@ -7,6 +7,13 @@ import pytest
 from riskloom.session import build_session
 from tests.support import write_odd_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # On tables this small, the optimising compiler costs more time than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 def sample_dir(name):
     if "TEST_DATA_DIR" not in os.environ:
@@ -16,7 +23,7 @@ def sample_dir(name):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
