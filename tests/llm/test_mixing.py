@@ -1,6 +1,5 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
-from fractions import Fraction
 
 import pytest
 from hypothesis import given
