@@ -58,8 +58,10 @@ class GradientBlock:
 
         def add_up(rows: np.ndarray) -> list[np.ndarray]:
             cells = (self.bins.take(rows, axis=0) + origins).ravel()
-            weights = [self.gradients[rows].repeat(width), self.hessians[rows].repeat(width), None][: 3 - is_counted]
-            return [np.bincount(cells, values, width * self.n_bins) for values in weights]
+            weights = np.empty((2, len(rows), width))
+            weights[0], weights[1] = self.gradients[rows, None], self.hessians[rows, None]
+            wanted = [*weights.reshape(2, -1), None][: 3 - is_counted]
+            return [np.bincount(cells, values, width * self.n_bins) for values in wanted]
 
         members = [np.flatnonzero(reached == node) for node in nodes]
         pieces = [(n, rows[i : i + step]) for n, rows in enumerate(members) for i in range(0, len(rows), step)]
