@@ -60,7 +60,8 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def keep_documents(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key in the column ``document`` of ``kept``, in a single shuffle of the rows."""
     name = unused_name(docs, "document")
-    distinct = docs.withColumn(name, key).dropDuplicates([name])
+    # Stored keys are nullable. Left to the join, that cast would hide the partitioning and cost a second shuffle.
+    distinct = docs.withColumn(name, key.cast(kept.schema["document"].dataType)).dropDuplicates([name])
     return distinct.join(kept.select(F.col("document").alias(name)), name, "left_semi").drop(name)
 
 

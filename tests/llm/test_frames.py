@@ -2,8 +2,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import lookup, sample_per_class, stash
+from riskloom.llm.frames import document_key, keep_documents, lookup, sample_per_class, stash
 from riskloom.sources.folders import exists, scratch_folder
+from tests.support import executed_plan
 
 
 def test_a_lookup_equals_a_join_and_divides_the_hot_key(spark):
@@ -18,6 +19,15 @@ def test_a_lookup_equals_a_join_and_divides_the_hot_key(spark):
     assert len({row.task for row in found if row.key == -1}) > 1
 
 
+def test_keeping_documents_shuffles_each_side_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs, key = session.range(40).selectExpr("id % 20 AS id", "'text' AS text"), document_key("id", F.col("text"))
+    kept = keep_documents(docs, key, stash(docs.where("id < 5").select(key.alias("document"))))
+    assert executed_plan(kept).count("hashpartitioning") == 2
+    assert sorted(row.id for row in kept.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_a_sample_holds_the_smallest_draws_of_each_class(spark):
     rows = spark.range(5_000).selectExpr("id % 4000 AS id", "id % 4000 < 5 AS rare", "xxhash64(id % 4000) AS hash")
     found = sample_per_class(rows, "rare", F.col("hash"), 20).collect()
