@@ -11,15 +11,14 @@ the table, and has no effect on the model:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.learners.binned import BinnedRows, Subset, distributed_edges, fitted_subsets, run_on_binned
@@ -32,7 +31,6 @@ from riskloom.session import concurrently, share
 from riskloom.stage import Unfitted
 
 _BLOCKS_PER_TASK_LOAD = 8
-_VALUES_PER_THREAD = 400_000
 # Boosting ends early when no split gains and a lone leaf would move the margins by less than this.
 _SETTLED = 1e-9
 
@@ -68,14 +66,12 @@ class BoostedTrees(Unfitted):
         """One model per subset of the rows."""
         return [model for [model] in _fit_all(rows, [self], subsets)]
 
-    def _boost(
-        self, rows: GradientBlock | GradientBlocks, edges: np.ndarray, start: float, run: Callable = map
-    ) -> BoostedTreesModel:
+    def _boost(self, rows: GradientBlock | GradientBlocks, edges: np.ndarray, start: float) -> BoostedTreesModel:
         sizes = max(self.min_leaf_rows, 1), self.min_leaf_hessian
         limits = Limits(min(self.max_leaves, 2**self.max_depth), self.max_depth, *sizes, self.l1, self.l2)
         trees = []
         while len(trees) < self.n_trees:
-            tree, (gradient, hessian, n_rows) = grow_by_gain(rows.histograms, limits, run)
+            tree, (gradient, hessian, n_rows) = grow_by_gain(rows.histograms, limits)
             feature, cut, left = tree
             step = shrink(-gradient, self.l1) / np.maximum(hessian + self.l2, MIN_HESSIAN)
             values = np.where(left == 0, self.learning_rate * step, 0.0)
@@ -122,20 +118,14 @@ def _fit_all(rows: DataFrame, learners: Sequence[BoostedTrees], conditions: Sequ
         return concurrently(rows.sparkSession, partial(_fit_over_blocks, rows, learners), subsets)
 
     class_sizes = [subset.class_sizes for subset in subsets]
-    cores = _cores_per_task(rows.sparkSession, len(subsets) * len(learners))
 
     def fit(subset: int, number: int, binned: BinnedRows) -> BoostedTreesModel:
-        learner, n_threads = learners[number], min(cores, math.ceil(binned.bins.size / _VALUES_PER_THREAD))
+        learner = learners[number]
         loss = LogLoss.of(class_sizes[subset], learner.balanced)
         # Freeing one large buffer makes glibc reuse the many smaller ones, instead of mapping each anew.
         np.empty(30 << 20, np.uint8)
-        with ThreadPoolExecutor(n_threads) as pool:
-
-            def run(work: Callable, items: Sequence) -> Iterator:
-                return (pool.map if min(n_threads, len(items)) > 1 else map)(work, items)
-
-            block = GradientBlock(binned.bins, binned.labels, learner.max_bins, loss, run)
-            return learner._boost(block, binned.edges, loss.start, run)
+        block = GradientBlock(binned.bins, binned.labels, learner.max_bins, loss)
+        return learner._boost(block, binned.edges, loss.start)
 
     return run_on_binned(rows, subsets, learners[0].max_bins, len(learners), fit)
 
@@ -148,10 +138,3 @@ def _fit_over_blocks(rows: DataFrame, learners: Sequence[BoostedTrees], subset:
         with closing(GradientBlocks(rows.where(subset.condition), edges, loss, count)) as blocks:
             models.append(learner._boost(blocks, edges, loss.start))
     return models
-
-
-def _cores_per_task(spark: SparkSession, n_tasks: int) -> int:
-    """On a cluster, what ``spark.task.cpus`` grants. In a local session, a share of the cores that would idle."""
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return max(1, spark.sparkContext.defaultParallelism // n_tasks)
-    return int(spark.conf.get("spark.task.cpus", "1"))

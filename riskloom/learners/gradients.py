@@ -6,7 +6,7 @@ the last bit however its rows are divided.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,9 @@ from riskloom.learners.blocks import Blocks, deal
 from riskloom.learners.examples import as_matrix, logistic
 
 TREES_PER_CHECKPOINT = 32
-_VALUES_AT_ONCE = 1 << 18
+# These keep a histogram, and the values being added to it, within the processor's caches.
+_STRIP_WIDTH = 128
+_VALUES_AT_ONCE = 1 << 14
 
 
 class LogLoss(NamedTuple):
@@ -39,52 +41,58 @@ class LogLoss(NamedTuple):
 
 
 class GradientBlock:
-    """One task's binned rows, their margins, and the node that each has reached in the growing tree."""
+    """One task's binned rows, their margins, and the rows in each leaf of the growing tree.
 
-    def __init__(self, bins: np.ndarray, labels: np.ndarray, n_bins: int, loss: LogLoss, run: Callable = map):
-        self.bins, self.labels, self.n_bins, self.loss, self.run = bins.T.copy(), labels, n_bins, loss, run
-        self._up_to_bin, self._root_counts = np.triu(np.ones((n_bins, n_bins))), None
+    The features lie in strips, each value as its cell in its strip's histogram. ``derivatives`` holds a row's
+    gradient and hessian as the real and imaginary part of one number, so that one pass adds both.
+    """
+
+    def __init__(self, bins: np.ndarray, labels: np.ndarray, n_bins: int, loss: LogLoss):
+        self.width, self.labels, self.n_bins, self.loss = len(bins), labels, n_bins, loss
+        strips = np.split(bins, range(_STRIP_WIDTH, len(bins), _STRIP_WIDTH))
+        self.strips = [np.add(strip.T, np.arange(len(strip), dtype=np.uint16) * n_bins, order="C") for strip in strips]
+        self._up_to_bin = np.triu(np.ones((n_bins, n_bins)))
+        self._root_counts = [np.hstack([np.bincount(row, minlength=n_bins) for row in strip]) for strip in strips]
         self._start_tree(np.full(len(labels), loss.start))
 
     def add(self, tree: np.ndarray, values: np.ndarray) -> None:
         """Add a finished tree's leaf values to the margins."""
-        self._start_tree(self.margins + values[self._descend(tree)])
+        for leaf, rows in self._descend(tree).items():
+            self.margins[rows] += values[leaf]
+        self._start_tree(self.margins)
 
     def histograms(self, tree: np.ndarray, nodes: Sequence[int]) -> np.ndarray:
         """Gradient, hessian and row count at or below each bin, by ``[node, which, feature, bin]``."""
-        reached, width, is_root = self._descend(tree), self.bins.shape[1], tree.shape[1] == 1
-        origins, step = np.arange(width) * self.n_bins, max(1, _VALUES_AT_ONCE // width)
-        is_counted = is_root and self._root_counts is not None
-
-        def add_up(rows: np.ndarray) -> list[np.ndarray]:
-            cells = (self.bins.take(rows, axis=0) + origins).ravel()
-            weights = np.empty((2, len(rows), width))
-            weights[0], weights[1] = self.gradients[rows, None], self.hessians[rows, None]
-            wanted = [*weights.reshape(2, -1), None][: 3 - is_counted]
-            return [np.bincount(cells, values, width * self.n_bins) for values in wanted]
-
-        members = [np.flatnonzero(reached == node) for node in nodes]
-        pieces = [(n, rows[i : i + step]) for n, rows in enumerate(members) for i in range(0, len(rows), step)]
-        sums = np.zeros((len(nodes), 3, width * self.n_bins))
-        for (number, _), found in zip(pieces, self.run(add_up, [rows for _, rows in pieces])):
-            for total, part in zip(sums[number], found):
-                total += part
-        if is_root:
-            sums[0, 2] = self._root_counts = self._root_counts if is_counted else sums[0, 2]
-        return (sums.reshape(-1, self.n_bins) @ self._up_to_bin).reshape(len(nodes), 3, width, self.n_bins)
+        leaves, sums = self._descend(tree), np.empty((len(nodes), 3, self.width, self.n_bins))
+        for strip, first in enumerate(range(0, self.width, _STRIP_WIDTH)):
+            for node, out in zip(nodes, sums[:, :, first : first + _STRIP_WIDTH]):
+                np.matmul(self._sum_cells(strip, leaves[node]).reshape(out.shape), self._up_to_bin, out=out)
+        return sums
+
+    def _sum_cells(self, strip: int, rows: np.ndarray) -> np.ndarray:
+        width, is_root = self.strips[strip].shape[1], len(rows) == len(self.labels)
+        size, step = width * self.n_bins, _VALUES_AT_ONCE // width
+        sums = np.zeros(size, complex)
+        counts = self._root_counts[strip] if is_root else np.zeros(size, np.intp)
+        for piece in (rows[first : first + step] for first in range(0, len(rows), step)):
+            cells = self.strips[strip].take(piece, axis=0).ravel().astype(np.intp)
+            np.add.at(sums, cells, self.derivatives[piece].repeat(width))
+            if not is_root:
+                counts += np.bincount(cells, minlength=size)
+        return np.array([sums.real, sums.imag, counts])
 
     def _start_tree(self, margins: np.ndarray) -> None:
         p, steps = logistic(margins), self.loss.weights[self.labels] / self.loss.grid
-        self.gradients = np.rint(steps * (p - self.labels)) * self.loss.grid
-        self.hessians = np.rint(steps * p * (1 - p)) * self.loss.grid
-        self.margins, self.node = margins, np.zeros(len(margins), np.intp)
-
-    def _descend(self, tree: np.ndarray) -> np.ndarray:
-        feature, cut, left = tree
-        while len(rows := np.flatnonzero((left > 0)[self.node])):
-            at = self.node[rows]
-            self.node[rows] = left[at] + (self.bins[rows, feature[at]] > cut[at])
-        return self.node
+        self.derivatives = (np.rint(steps * (p - self.labels)) + 1j * np.rint(steps * p * (1 - p))) * self.loss.grid
+        self.margins, self.leaves = margins, {0: np.arange(len(margins))}
+
+    def _descend(self, tree: np.ndarray) -> dict[int, np.ndarray]:
+        for node, (feature, cut, left) in enumerate(tree.T.tolist()):
+            if left and node in self.leaves:
+                rows, (strip, place) = self.leaves.pop(node), divmod(feature, _STRIP_WIDTH)
+                is_above = self.strips[strip][:, place][rows] > place * self.n_bins + cut
+                self.leaves[left], self.leaves[left + 1] = rows.compress(~is_above), rows.compress(is_above)
+        return self.leaves
 
 
 def _caught_up(trees: Sequence[tuple], rows: GradientBlock) -> GradientBlock:

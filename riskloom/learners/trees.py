@@ -65,32 +65,31 @@ def route(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.nda
     return reached.reshape(*trees, n_rows)
 
 
-def grow_by_gain(histograms: Callable, limits: Limits, run: Callable = map) -> tuple[np.ndarray, np.ndarray]:
+def grow_by_gain(histograms: Callable, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     """Split the most rewarding leaves first. Returns ``[feature, cut, left]`` and ``[gradient, hessian, count]``.
 
     ``histograms(tree so far, nodes)`` gives those three sums over the rows at or below each bin, indexed by
-    ``[node, which, feature, bin]``. It is called once per level, and may sum over a cluster. ``run`` is a ``map``.
+    ``[node, which, feature, bin]``. It is called once per level, and may sum over a cluster.
     """
     size = 2 * limits.max_leaves - 1
     feature, cut, left = tree = np.zeros((3, size), np.int32)
-    sums = {0: histograms(tree[:, :1], [0])[0]}
-    totals, depths, gains = [sums[0][:, 0, -1].tolist()], [0], {}
-    at_once = max(1, _CELLS_AT_ONCE // sums[0].size)
+    [root] = histograms(tree[:, :1], [0])
+    totals, depths, gains, best = [root[:, 0, -1].tolist()], [0], {}, {}
+    # A cut that leaves too few of all the rows on one side does so in every node.
+    cuts = np.flatnonzero((root[2] >= limits.min_leaf_rows) & (root[2] <= totals[0][2] - limits.min_leaf_rows))
+    sums = {0: root.reshape(3, -1).take(cuts, axis=1)}
 
     def may_split(node: int) -> bool:
         _, hessian, count = totals[node]
         large = count >= 2 * limits.min_leaf_rows and hessian >= 2 * limits.min_leaf_hessian
         return large and depths[node] < limits.max_depth and len(totals) < size
 
-    def search(nodes: list[int]) -> dict[int, float]:
-        gain, feature[nodes], cut[nodes] = _best_splits(np.stack([sums[node] for node in nodes], axis=1), limits)
-        return {node: value for node, value in zip(nodes, gain.tolist()) if value > 0}
-
     first = 0
     while True:
-        fresh = list(filter(may_split, range(first, len(totals))))
-        for found in run(search, [fresh[start : start + at_once] for start in range(0, len(fresh), at_once)]):
-            gains |= found
+        for node in filter(may_split, range(first, len(totals))):
+            gain, best[node] = _best_split(sums[node], totals[node], limits)
+            if gain > 0:
+                gains[node] = gain
         first, room = len(totals), (size - len(totals)) // 2
         # Half the room is kept back, in case these leaves' children gain more than the other leaves.
         allowed = room if limits.max_leaves >= 2**limits.max_depth else (room + 1) // 2
@@ -101,7 +100,8 @@ def grow_by_gain(histograms: Callable, limits: Limits, run: Callable = map) -> t
         families = []
         for parent in parents:
             del gains[parent]
-            below, child = sums[parent][:, feature[parent], cut[parent]].tolist(), len(totals)
+            below, child = sums[parent][:, best[parent]].tolist(), len(totals)
+            feature[parent], cut[parent] = divmod(cuts[best[parent]], root.shape[-1])
             left[parent] = child
             totals += [below, [whole - part for whole, part in zip(totals[parent], below)]]
             depths += [depths[parent] + 1] * 2
@@ -110,27 +110,31 @@ def grow_by_gain(histograms: Callable, limits: Limits, run: Callable = map) -> t
         # Only the smaller child's rows are read; its sibling's sums are the parent's minus those.
         counted = histograms(tree[:, : len(totals)], [smaller for _, smaller, _ in families]) if families else []
         for (parent, smaller, larger), part in zip(families, counted):
-            sums[smaller], sums[larger] = part, sums.pop(parent)
-            sums[larger] -= part
+            sums[smaller], sums[larger] = part.reshape(3, -1).take(cuts, axis=1), sums.pop(parent)
+            sums[larger] -= sums[smaller]
 
 
-def _best_splits(sums: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's highest gain, with the first feature and bin that give it."""
+def _best_split(below: np.ndarray, totals: Sequence[float], limits: Limits) -> tuple[float, int]:
+    """A node's highest gain, and the first cut that gives it. ``below`` holds the three sums by cut."""
 
     def score(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         pull = np.square(shrink(gradient, limits.l1))
-        return np.divide(pull, hessian + (limits.l2 + 1e-15), out=pull)
-
-    whole = sums[:, :, :1, -1:]
-    above = whole - sums
-    least = np.minimum(sums[1:], above[1:])
-    scores = score(sums[0], sums[1]) + score(above[0], above[1])
-    scores *= (least[0] >= limits.min_leaf_hessian) & (least[1] >= limits.min_leaf_rows)
-    scores = scores.reshape(len(scores), -1)
-    best = scores.argmax(axis=1)
+        pull /= hessian + (limits.l2 + 1e-15)
+        return pull
+
+    (gradients, hessians, counts), (gradient, hessian, count) = below, totals
+    fits = (counts >= limits.min_leaf_rows) & (counts <= count - limits.min_leaf_rows)
+    fits &= (hessians >= limits.min_leaf_hessian) & (hessians <= hessian - limits.min_leaf_hessian)
+    [cuts] = fits.nonzero()
+    if not len(cuts):
+        return 0.0, 0
+    gradients, hessians = gradients.take(cuts), hessians.take(cuts)
+    scores = score(gradients, hessians)
+    scores += score(gradient - gradients, hessian - hessians)
+    best = scores.argmax()
+    unsplit = max(abs(gradient) - limits.l1, 0) ** 2 / (hessian + (limits.l2 + 1e-15))
     # The factor keeps rounding errors from passing as gains.
-    gain = scores[np.arange(len(best)), best] - score(whole[0], whole[1]).ravel() * (1 + 1e-9)
-    return gain, *np.divmod(best, sums.shape[-1])
+    return scores[best] - unsplit * (1 + 1e-9), cuts[best]
 
 
 def grow_by_gini(bins: np.ndarray, labels: np.ndarray, rows: np.ndarray, max_depth: int, random) -> list[np.ndarray]:

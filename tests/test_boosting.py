@@ -1,6 +1,5 @@
 """Boosted trees, checked by recomputing them one tree at a time."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -119,12 +118,12 @@ def test_every_split_is_the_best_for_its_node_within_the_limits(max_leaves, max_
     random = np.random.default_rng(4)
     bins = random.integers(0, 16, (30, 3_000)).astype(np.uint8)
     labels = (random.normal(size=3_000) + (bins[:3] > 8).sum(axis=0) > 1.5).astype(np.uint8)
-    with ThreadPoolExecutor(3) as pool:
-        block = GradientBlock(bins, labels, 16, LogLoss.of(np.bincount(labels).tolist(), True), pool.map)
-        tree, totals = grow_by_gain(block.histograms, Limits(max_leaves, max_depth, 20, 0, 0, 0), pool.map)
+    block = GradientBlock(bins, labels, 16, LogLoss.of(np.bincount(labels).tolist(), True))
+    tree, totals = grow_by_gain(block.histograms, Limits(max_leaves, max_depth, 20, 0, 0, 0))
 
     def score(rows):
-        return block.gradients[rows].sum() ** 2 / block.hessians[rows].sum() if len(rows) >= 20 else -np.inf
+        total = block.derivatives[rows].sum()
+        return total.real**2 / total.imag if len(rows) >= 20 else -np.inf
 
     reaching = {0: np.arange(3_000)}
     for node, (feature, cut, left) in enumerate(tree.T):
@@ -136,3 +135,16 @@ def test_every_split_is_the_best_for_its_node_within_the_limits(max_leaves, max_
             assert score(reaching[left]) + score(reaching[left + 1]) == pytest.approx(best)
     leaves, sizes = np.unique(route(bins.T, *tree), return_counts=True)
     assert len(leaves) == max_leaves and np.array_equal(sizes, totals[2, leaves])
+
+
+@pytest.mark.parametrize(("width", "n_bins"), [(1, 2), (128, 256), (300, 32), (300, 256)])
+def test_histograms_of_any_width_equal_sums_over_each_nodes_rows(width, n_bins):
+    random = np.random.default_rng(5)
+    bins, labels = random.integers(0, n_bins, (width, 500)).astype(np.uint8), random.integers(0, 2, 500)
+    block = GradientBlock(bins, labels, n_bins, LogLoss.of(np.bincount(labels).tolist(), True))
+    # The second split sends every row to the left, as can happen within one block of a large table.
+    tree = np.array([[width - 1, 0, 0, 0, 0], [n_bins // 2 - 1, n_bins - 1, 0, 0, 0], [1, 3, 0, 0, 0]])
+    is_above, terms = bins[-1] >= n_bins // 2, np.array([block.derivatives.real, block.derivatives.imag, np.ones(500)])
+    found = [*block.histograms(np.zeros((3, 1), int), [0]), *block.histograms(tree, [2, 3, 4])]
+    for sums, is_inside in zip(found, [True, is_above, ~is_above, False], strict=True):
+        assert np.array_equal(sums, np.stack([(terms * is_inside) @ (bins <= cut).T for cut in range(n_bins)], -1))
