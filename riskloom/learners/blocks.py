@@ -19,7 +19,7 @@ from riskloom.session import ship_package
 
 FAN_IN = 16
 MIN_BLOCKS = 8
-MIN_BLOCK_ROWS = 100
+MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 250_000
 MAX_BLOCK_BYTES = 64 << 20
 
@@ -28,7 +28,7 @@ Arrays = dict[str, np.ndarray]
 
 def count_blocks(n_rows: int, row_bytes: int) -> int:
     """How many blocks to use. This follows the data and not the cluster, so a model does not either."""
-    block_rows = max(MIN_BLOCK_ROWS, min(MAX_BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
+    block_rows = max(1, min(MAX_BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
     return max(-(-n_rows // block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS))
 
 
