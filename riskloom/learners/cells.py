@@ -11,8 +11,6 @@ import pyarrow as pa
 
 from riskloom.learners.examples import as_matrix, squared_distances
 
-REFINEMENTS = 2
-
 _DISTANCES_AT_ONCE = 1 << 21
 # Covers the rounding error of distances that are computed by matrix product.
 _SLACK = 1e-9
@@ -63,19 +61,41 @@ class Cells:
         return reaches_plane & (squared - slack <= (radius + self.reaches) ** 2) & (self.sizes > 0)
 
 
+def _squared_to_box(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to the box between the corners ``low`` and ``high``."""
+    outside = points - points.clip(low, high)
+    return np.einsum("ij,ij->i", outside, outside)
+
+
+def _split_by_features(points: np.ndarray, most_rows: int) -> Iterator[np.ndarray]:
+    """Groups of at most so many rows, made by cutting again and again at the mean of the most varied feature."""
+    pending = [np.arange(len(points))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= most_rows:
+            yield rows
+            continue
+        values = points[rows, points[rows].var(axis=0).argmax()]
+        is_low = values <= values.mean()
+        pending += [rows[is_low], rows[~is_low]] if 0 < is_low.sum() < len(rows) else np.array_split(rows, 2)
+
+
 class _Tile:
-    """One task's training rows, divided once more: into about as many leaves as a leaf has rows."""
+    """One task's training rows, divided once more: into about as many leaves as a leaf has rows.
+
+    Leaves are cut along single features. Flags, counts and filled gaps are then often constant within a leaf,
+    which makes its bounding box a far tighter bound than a ball around its centre.
+    """
 
     def __init__(self, points: np.ndarray):
-        centres = points[:: math.isqrt(len(points))].copy()
-        for _ in range(REFINEMENTS):
-            members = nearest_centre(points, centres) == np.arange(len(centres))[:, None]
-            np.divide(members @ points, members.sum(axis=1)[:, None], out=centres, where=members.any(axis=1)[:, None])
-        self.points, self.leaf = points, nearest_centre(points, centres)
-        self.members = [np.flatnonzero(self.leaf == leaf) for leaf in range(len(centres))]
+        self.points, self.members = points, list(_split_by_features(points, math.isqrt(2 * len(points))))
+        sizes, self.leaf = np.array([len(rows) for rows in self.members]), np.empty(len(points), np.intp)
+        self.leaf[np.concatenate(self.members)] = np.repeat(np.arange(len(sizes)), sizes)
+        centres, self.lows, self.highs = (
+            np.array([summary(points[rows], axis=0) for rows in self.members]) for summary in (np.mean, np.min, np.max)
+        )
         reach = np.linalg.norm(points - centres[self.leaf], axis=1)
-        reaches = np.array([reach[rows].max(initial=0) for rows in self.members])
-        self.leaves = Cells(centres, np.bincount(self.leaf, minlength=len(centres)), reaches)
+        self.leaves = Cells(centres, sizes, np.array([reach[rows].max() for rows in self.members]))
 
     def search(self, asking: np.ndarray, radius: np.ndarray, k: int, n_leaves: int | None) -> tuple[np.ndarray, ...]:
         """Up to ``k`` rows per query as ``query, row, distance`` and the place of the row's leaf by nearness.
@@ -89,7 +109,8 @@ class _Tile:
         best = np.full((len(asking), k), np.inf)
 
         def visit(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-            for rows, queries in zip(self.members, map(np.flatnonzero, chosen.T)):
+            for rows, low, high, queries in zip(self.members, self.lows, self.highs, map(np.flatnonzero, chosen.T)):
+                queries = queries[_squared_to_box(asking[queries], low, high) <= limits[queries]]
                 found = squared_distances(asking[queries], self.points[rows])
                 useful = found.min(axis=1, initial=np.inf) <= limits[queries]
                 found, queries = found[useful], queries[useful]
@@ -100,7 +121,8 @@ class _Tile:
 
         first = self.leaves.nearest(squared, 1, k)
         listed = list(visit(first))
-        listed += visit(self.leaves.within(squared, np.sqrt(limits)) & ~first & (places < (n_leaves or np.inf)))
+        in_reach = squared - slack[:, None] <= (np.sqrt(limits)[:, None] + self.leaves.reaches) ** 2
+        listed += visit(in_reach & ~first & (places < (n_leaves or np.inf)))
         query, row, found = map(np.concatenate, zip(*listed))
         query, row = (values[found <= limits[query]] for values in (query, row))
         distance = np.sqrt(((asking[query] - self.points[row]) ** 2).sum(axis=1))

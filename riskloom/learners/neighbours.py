@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constants_sql
-from riskloom.learners.cells import REFINEMENTS, Cells, in_pieces, nearest_centre, search_tile
+from riskloom.learners.cells import Cells, in_pieces, nearest_centre, search_tile
 from riskloom.learners.examples import as_matrix, measure, random_points, random_sample, squared_distances
 from riskloom.operators.lineage import checkpoint
 from riskloom.session import share
 from riskloom.stage import Fitted, Unfitted
 
 MIN_CELLS = 16
+REFINEMENTS = 2
 MIN_TASKS = 8
 DISTANCES_PER_TASK = 200_000_000
 _MEETING = ("cell", "tile", "lane")

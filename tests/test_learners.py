@@ -5,8 +5,9 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from riskloom.learners import cells
 from riskloom.learners.boosting import BoostedTrees
-from riskloom.learners.examples import standardized
+from riskloom.learners.examples import squared_distances, standardized
 from riskloom.learners.forest import RandomForest
 from riskloom.learners.kernel_svm import KernelSvm
 from riskloom.learners.mllib import Logistic, MLlibClassifier
@@ -69,6 +70,22 @@ def test_exact_neighbours_match_brute_force_across_cells_tiles_and_lanes(spark,
     assert np.array_equal(neighbour_ids(model, learner_rows(spark, asking, np.zeros(200))), nearest(known, asking, 9))
 
 
+def test_exact_search_among_flags_measures_few_rows_and_loses_no_neighbour(monkeypatch):
+    random, measured = np.random.default_rng(8), []
+    points = np.c_[2.0 * random.integers(0, 2, (4_200, 10)), random.normal(size=(4_200, 2))]
+    known, asking = points[:4_000], points[4_000:]
+    tile = cells._Tile(known)
+
+    def counted(some, others):
+        measured.append(len(some) * len(others))
+        return squared_distances(some, others)
+
+    monkeypatch.setattr(cells, "squared_distances", counted)
+    _, found, _, _ = tile.search(asking, np.full(200, np.inf), 9, None)
+    assert np.array_equal(found.reshape(200, 9), nearest(known, asking, 9))
+    assert sum(measured) < len(known) * len(asking) / 3
+
+
 @pytest.mark.parametrize("recall", [1.0, 0.92])
 def test_fewer_rows_than_neighbours_all_vote(spark, recall):
     rows = learner_rows(spark, np.array([[0.0], [1.0], [2.0], [9.0]]), np.array([0, 1, 1, 0]))
