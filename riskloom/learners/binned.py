@@ -20,6 +20,7 @@ from riskloom.operators.ordering import order_statistics
 from riskloom.session import concurrently, ship_package
 
 _SLICE_WIDTH = 16
+_OPEN_END = np.finfo(float).max
 
 
 class Subset(NamedTuple):
@@ -76,6 +77,11 @@ def to_bins(edges: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, columns)])
 
 
+def cell_starts(edges: np.ndarray) -> np.ndarray:
+    """Where each feature starts when the used bins of all features are laid end to end, and where the last ends."""
+    return np.concatenate([[0], np.cumsum((edges < _OPEN_END).sum(axis=1) + 1)])
+
+
 def run_on_binned(
     rows: DataFrame, subsets: Sequence[Subset], max_bins: int, n_tasks: int, work: Callable[[int, int, BinnedRows], Any]
 ) -> list[list]:
@@ -121,7 +127,7 @@ def _quantile_ranks(n_rows: int, max_bins: int) -> list[int]:
 
 def _edges_between(quantiles: np.ndarray) -> np.ndarray:
     """Edges half-way between each feature's distinct quantiles. Unused bins end at the largest number."""
-    edges = np.full(quantiles.shape, np.finfo(float).max)
+    edges = np.full(quantiles.shape, _OPEN_END)
     for ends, values in zip(edges, map(np.unique, quantiles)):
         ends[: len(values) - 1] = values[:-1] / 2 + values[1:] / 2
     return edges

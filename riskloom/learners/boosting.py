@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.learners.binned import BinnedRows, Subset, distributed_edges, fitted_subsets, run_on_binned
+from riskloom.learners.binned import BinnedRows, Subset, cell_starts, distributed_edges, fitted_subsets, run_on_binned
 from riskloom.learners.boosted_model import BoostedTreesModel
 from riskloom.learners.examples import as_arrays
-from riskloom.learners.gradients import GradientBlock, GradientBlocks, LogLoss
+from riskloom.learners.gradients import GradientBlocks, IndexedBlock, LogLoss
 from riskloom.learners.trees import MIN_HESSIAN, Limits, grow_by_gain, shrink, stacked
 from riskloom.operators.lineage import checkpoint
 from riskloom.session import concurrently, share
@@ -66,12 +66,12 @@ class BoostedTrees(Unfitted):
         """One model per subset of the rows."""
         return [model for [model] in _fit_all(rows, [self], subsets)]
 
-    def _boost(self, rows: GradientBlock | GradientBlocks, edges: np.ndarray, start: float) -> BoostedTreesModel:
+    def _boost(self, rows: IndexedBlock | GradientBlocks, edges: np.ndarray, start: float) -> BoostedTreesModel:
         sizes = max(self.min_leaf_rows, 1), self.min_leaf_hessian
         limits = Limits(min(self.max_leaves, 2**self.max_depth), self.max_depth, *sizes, self.l1, self.l2)
-        trees = []
+        trees, starts = [], cell_starts(edges)
         while len(trees) < self.n_trees:
-            tree, (gradient, hessian, n_rows) = grow_by_gain(rows.histograms, limits)
+            tree, (gradient, hessian, n_rows) = grow_by_gain(rows.histograms, starts, limits)
             feature, cut, left = tree
             step = shrink(-gradient, self.l1) / np.maximum(hessian + self.l2, MIN_HESSIAN)
             values = np.where(left == 0, self.learning_rate * step, 0.0)
@@ -124,7 +124,7 @@ def _fit_all(rows: DataFrame, learners: Sequence[BoostedTrees], conditions: Sequ
         loss = LogLoss.of(class_sizes[subset], learner.balanced)
         # Freeing one large buffer makes glibc reuse the many smaller ones, instead of mapping each anew.
         np.empty(30 << 20, np.uint8)
-        block = GradientBlock(binned.bins, binned.labels, learner.max_bins, loss)
+        block = IndexedBlock(binned.bins, binned.labels, cell_starts(binned.edges), loss)
         return learner._boost(block, binned.edges, loss.start)
 
     return run_on_binned(rows, subsets, learners[0].max_bins, len(learners), fit)

@@ -6,6 +6,7 @@ the last bit however its rows are divided.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,45 +15,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.learners.binned import to_bins
+from riskloom.learners.binned import cell_starts, to_bins
 from riskloom.learners.blocks import Blocks, deal
 from riskloom.learners.examples import as_matrix, logistic
 
 TREES_PER_CHECKPOINT = 32
-# These keep a histogram, and the values being added to it, within the processor's caches.
-_STRIP_WIDTH = 128
-_VALUES_AT_ONCE = 1 << 14
+# This keeps the values being added to a histogram within the processor's caches.
+_VALUES_AT_ONCE = 1 << 15
+# The count of so many rows and the sum of their hessians, each of so many bits, fit one double together.
+_BATCH_ROWS, _HESSIAN_BITS = 1 << 10, 32
 
 
 class LogLoss(NamedTuple):
-    """The weight of each class, the margin to start from, and the grid of the gradients."""
+    """The weight of each class, the margin to start from, and the grids of the gradients and hessians."""
 
     weights: np.ndarray
     start: float
-    grid: float
+    gradient_grid: float
+    hessian_grid: float
 
     @classmethod
     def of(cls, class_sizes: Sequence[int], balanced: bool) -> LogLoss:
         """The loss of rows with these class sizes. Half a row stands in for an absent class."""
-        sizes, grid = np.maximum(class_sizes, 0.5), 2.0 ** (sum(class_sizes).bit_length() - 52)
-        if balanced:
-            return cls(sizes.sum() / (2 * sizes), 0.0, grid)
-        return cls(np.ones(2), float(np.log(sizes[1] / sizes[0])), grid)
+        sizes = np.maximum(class_sizes, 0.5)
+        weights = sizes.sum() / (2 * sizes) if balanced else np.ones(2)
+        start, grid = 0.0 if balanced else math.log(sizes[1] / sizes[0]), 2.0 ** (sum(class_sizes).bit_length() - 52)
+        _, exponent = math.frexp(weights.max() / 4)
+        return cls(weights, start, grid, max(grid, 2.0 ** (exponent - _HESSIAN_BITS)))
 
 
 class GradientBlock:
-    """One task's binned rows, their margins, and the rows in each leaf of the growing tree.
+    """One task's binned rows at a byte per value, their margins, and the rows in each leaf of the growing tree.
 
-    The features lie in strips, each value as its cell in its strip's histogram. ``derivatives`` holds a row's
-    gradient and hessian as the real and imaginary part of one number, so that one pass adds both.
+    A histogram has a cell for each bin of each feature; ``starts`` holds each feature's first cell and the end.
+    ``derivatives`` holds a row's gradient and hessian as the real and imaginary part of one number, and a count
+    rides above the hessian's bits, so that one pass adds all three.
     """
 
-    def __init__(self, bins: np.ndarray, labels: np.ndarray, n_bins: int, loss: LogLoss):
-        self.width, self.labels, self.n_bins, self.loss = len(bins), labels, n_bins, loss
-        strips = np.split(bins, range(_STRIP_WIDTH, len(bins), _STRIP_WIDTH))
-        self.strips = [np.add(strip.T, np.arange(len(strip), dtype=np.uint16) * n_bins, order="C") for strip in strips]
-        self._up_to_bin = np.triu(np.ones((n_bins, n_bins)))
-        self._root_counts = [np.hstack([np.bincount(row, minlength=n_bins) for row in strip]) for strip in strips]
+    def __init__(self, bins: np.ndarray, labels: np.ndarray, starts: np.ndarray, loss: LogLoss):
+        self.by_row, self.labels, self.starts, self.loss = np.ascontiguousarray(bins.T), labels, starts, loss
+        self._one_row = loss.hessian_grid * _BATCH_ROWS * 2**_HESSIAN_BITS
+        self._step = max(_VALUES_AT_ONCE // len(bins), 1)
         self._start_tree(np.full(len(labels), loss.start))
 
     def add(self, tree: np.ndarray, values: np.ndarray) -> None:
@@ -62,39 +65,93 @@ class GradientBlock:
         self._start_tree(self.margins)
 
     def histograms(self, tree: np.ndarray, nodes: Sequence[int]) -> np.ndarray:
-        """Gradient, hessian and row count at or below each bin, by ``[node, which, feature, bin]``."""
-        leaves, sums = self._descend(tree), np.empty((len(nodes), 3, self.width, self.n_bins))
-        for strip, first in enumerate(range(0, self.width, _STRIP_WIDTH)):
-            for node, out in zip(nodes, sums[:, :, first : first + _STRIP_WIDTH]):
-                np.matmul(self._sum_cells(strip, leaves[node]).reshape(out.shape), self._up_to_bin, out=out)
+        """Gradient, hessian and row count at or below each bin, by ``[node, which, cell]``."""
+        leaves, sums = self._descend(tree), np.zeros((len(nodes), 3, self.starts[-1]))
+        for node, (gradients, hessians, counts) in zip(nodes, sums):
+            for rows in _runs(leaves[node], _BATCH_ROWS):
+                terms = self.derivatives.take(rows) + 1j * self._one_row
+                total = terms.sum()
+                cells = self._sum_cells(node, rows, terms, total)
+                # Every feature's cells add up to the total, so taking it off again restarts the running sum.
+                cells[self.starts[1:-1]] -= total
+                below = cells.cumsum()
+                n_rows = np.floor(below.imag * (1 / self._one_row))
+                gradients += below.real
+                hessians += below.imag - n_rows * self._one_row
+                counts += n_rows
         return sums
 
-    def _sum_cells(self, strip: int, rows: np.ndarray) -> np.ndarray:
-        width, is_root = self.strips[strip].shape[1], len(rows) == len(self.labels)
-        size, step = width * self.n_bins, _VALUES_AT_ONCE // width
-        sums = np.zeros(size, complex)
-        counts = self._root_counts[strip] if is_root else np.zeros(size, np.intp)
-        for piece in (rows[first : first + step] for first in range(0, len(rows), step)):
-            cells = self.strips[strip].take(piece, axis=0).ravel().astype(np.intp)
-            np.add.at(sums, cells, self.derivatives[piece].repeat(width))
-            if not is_root:
-                counts += np.bincount(cells, minlength=size)
-        return np.array([sums.real, sums.imag, counts])
+    def _sum_cells(self, node: int, rows: np.ndarray, terms: np.ndarray, total: complex) -> np.ndarray:
+        sums = np.zeros(self.starts[-1], complex)
+        for piece, values in zip(_runs(rows, self._step), _runs(terms, self._step)):
+            cells = self.by_row.take(piece, axis=0) + self.starts[:-1]
+            np.add.at(sums, cells.ravel(), values.repeat(cells.shape[1]))
+        return sums
 
     def _start_tree(self, margins: np.ndarray) -> None:
-        p, steps = logistic(margins), self.loss.weights[self.labels] / self.loss.grid
-        self.derivatives = (np.rint(steps * (p - self.labels)) + 1j * np.rint(steps * p * (1 - p))) * self.loss.grid
+        p, weights = logistic(margins), self.loss.weights[self.labels]
+        gradients = _rounded(weights * (p - self.labels), self.loss.gradient_grid)
+        self.derivatives = gradients + 1j * _rounded(weights * p * (1 - p), self.loss.hessian_grid)
         self.margins, self.leaves = margins, {0: np.arange(len(margins))}
 
     def _descend(self, tree: np.ndarray) -> dict[int, np.ndarray]:
         for node, (feature, cut, left) in enumerate(tree.T.tolist()):
             if left and node in self.leaves:
-                rows, (strip, place) = self.leaves.pop(node), divmod(feature, _STRIP_WIDTH)
-                is_above = self.strips[strip][:, place][rows] > place * self.n_bins + cut
+                rows = self.leaves.pop(node)
+                is_above = self.by_row[:, feature][rows] > cut
                 self.leaves[left], self.leaves[left + 1] = rows.compress(~is_above), rows.compress(is_above)
         return self.leaves
 
 
+class IndexedBlock(GradientBlock):
+    """The same sums in half the time and four times the memory, for rows that stay in one task for a whole fit.
+
+    Filled gaps make one bin of most features far fuller than the others. Its sums follow from the total, so only
+    the other cells are added. Each row lists those first, and the rows are ordered by how many they have. The
+    root's rows never change, so they are also listed by cell, as gathering is cheaper than scattering.
+    """
+
+    def __init__(self, bins: np.ndarray, labels: np.ndarray, starts: np.ndarray, loss: LogLoss):
+        fullest = np.array([np.bincount(values).argmax() for values in bins], np.uint8)
+        lengths = (bins != fullest[:, None]).sum(axis=0)
+        order = np.argsort(lengths, kind="stable")
+        super().__init__(bins.take(order, axis=1), labels[order], starts, loss)
+        self._lengths, self._fullest = lengths[order], starts[:-1] + fullest
+        self._cells = np.empty(self.by_row.shape, np.min_scalar_type(starts[-1]))
+        for values, cells in zip(_runs(self.by_row, self._step), _runs(self._cells, self._step)):
+            cells[:] = np.take_along_axis(values + starts[:-1], np.argsort(values == fullest, kind="stable"), axis=1)
+        self._root_lists = [list(self._list_by_cell(values.T.copy())) for values in _runs(self.by_row, _BATCH_ROWS)]
+
+    def _list_by_cell(self, bins: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few features at a time: the cells but the fullest, where each starts, and their rows in a batch."""
+        for features in _runs(np.arange(len(bins)), _VALUES_AT_ONCE // bins.shape[1]):
+            rows = bins[features].argsort(kind="stable")
+            cells = np.sort(bins[features], kind="stable") + self.starts[features, None]
+            listed = cells != self._fullest[features, None]
+            firsts = np.flatnonzero(np.diff(cells[listed], prepend=-1))
+            yield cells[listed][firsts], firsts, rows[listed].astype(np.uint16)
+
+    def _sum_cells(self, node: int, rows: np.ndarray, terms: np.ndarray, total: complex) -> np.ndarray:
+        sums = np.zeros(self.starts[-1], complex)
+        if node == 0:
+            for cells, firsts, listed in self._root_lists[rows[0] // _BATCH_ROWS]:
+                sums[cells] = np.add.reduceat(terms.take(listed), firsts)
+        else:
+            for piece, values in zip(_runs(rows, self._step), _runs(terms, self._step)):
+                cells = self._cells.take(piece, axis=0)[:, : self._lengths[piece[-1]]].astype(np.intp)
+                np.add.at(sums, cells.ravel(), values.repeat(cells.shape[1]))
+        sums[self._fullest] += total - np.add.reduceat(sums, self.starts[:-1])
+        return sums
+
+
+def _rounded(values: np.ndarray, grid: float) -> np.ndarray:
+    return np.rint(values * (1 / grid)) * grid
+
+
+def _runs(rows: np.ndarray, length: int) -> list[np.ndarray]:
+    return [rows[first : first + length] for first in range(0, len(rows), length)]
+
+
 def _caught_up(trees: Sequence[tuple], rows: GradientBlock) -> GradientBlock:
     for tree in trees:
         rows.add(*tree)
@@ -111,7 +168,7 @@ class GradientBlocks:
         def bin_block(batches: Iterator[pa.RecordBatch]) -> dict[str, GradientBlock]:
             parts = ((to_bins(edges, as_matrix(b["features"], -1).T), b["label"].to_numpy()) for b in batches)
             bins, labels = map(np.hstack, zip(*parts))
-            return {"rows": GradientBlock(bins, labels, edges.shape[1], loss)}
+            return {"rows": GradientBlock(bins, labels, cell_starts(edges), loss)}
 
         dealt = deal(rows.select("id", "label", "features"), count, seed=0)
         self.blocks = Blocks.pack(dealt, count, bin_block, ["rows"]).checkpoint().persist()

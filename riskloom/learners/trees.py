@@ -65,19 +65,16 @@ def route(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.nda
     return reached.reshape(*trees, n_rows)
 
 
-def grow_by_gain(histograms: Callable, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
+def grow_by_gain(histograms: Callable, starts: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     """Split the most rewarding leaves first. Returns ``[feature, cut, left]`` and ``[gradient, hessian, count]``.
 
     ``histograms(tree so far, nodes)`` gives those three sums over the rows at or below each bin, indexed by
-    ``[node, which, feature, bin]``. It is called once per level, and may sum over a cluster.
+    ``[node, which, starts[feature] + bin]``. It is called once per level, and may sum over a cluster.
     """
     size = 2 * limits.max_leaves - 1
     feature, cut, left = tree = np.zeros((3, size), np.int32)
     [root] = histograms(tree[:, :1], [0])
-    totals, depths, gains, best = [root[:, 0, -1].tolist()], [0], {}, {}
-    # A cut that leaves too few of all the rows on one side does so in every node.
-    cuts = np.flatnonzero((root[2] >= limits.min_leaf_rows) & (root[2] <= totals[0][2] - limits.min_leaf_rows))
-    sums = {0: root.reshape(3, -1).take(cuts, axis=1)}
+    sums, totals, depths, gains, best = {0: root}, [root[:, -1].tolist()], [0], {}, {}
 
     def may_split(node: int) -> bool:
         _, hessian, count = totals[node]
@@ -101,8 +98,8 @@ def grow_by_gain(histograms: Callable, limits: Limits) -> tuple[np.ndarray, np.n
         for parent in parents:
             del gains[parent]
             below, child = sums[parent][:, best[parent]].tolist(), len(totals)
-            feature[parent], cut[parent] = divmod(cuts[best[parent]], root.shape[-1])
-            left[parent] = child
+            feature[parent] = starts.searchsorted(best[parent], "right") - 1
+            cut[parent], left[parent] = best[parent] - starts[feature[parent]], child
             totals += [below, [whole - part for whole, part in zip(totals[parent], below)]]
             depths += [depths[parent] + 1] * 2
             if may_split(child) or may_split(child + 1):
@@ -110,29 +107,26 @@ def grow_by_gain(histograms: Callable, limits: Limits) -> tuple[np.ndarray, np.n
         # Only the smaller child's rows are read; its sibling's sums are the parent's minus those.
         counted = histograms(tree[:, : len(totals)], [smaller for _, smaller, _ in families]) if families else []
         for (parent, smaller, larger), part in zip(families, counted):
-            sums[smaller], sums[larger] = part.reshape(3, -1).take(cuts, axis=1), sums.pop(parent)
+            sums[smaller], sums[larger] = part, sums.pop(parent)
             sums[larger] -= sums[smaller]
 
 
 def _best_split(below: np.ndarray, totals: Sequence[float], limits: Limits) -> tuple[float, int]:
     """A node's highest gain, and the first cut that gives it. ``below`` holds the three sums by cut."""
-
-    def score(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        pull = np.square(shrink(gradient, limits.l1))
-        pull /= hessian + (limits.l2 + 1e-15)
-        return pull
-
-    (gradients, hessians, counts), (gradient, hessian, count) = below, totals
+    (gradients, hessians, counts), (gradient, hessian, count), l2 = below, totals, limits.l2 + 1e-15
     fits = (counts >= limits.min_leaf_rows) & (counts <= count - limits.min_leaf_rows)
     fits &= (hessians >= limits.min_leaf_hessian) & (hessians <= hessian - limits.min_leaf_hessian)
     [cuts] = fits.nonzero()
     if not len(cuts):
         return 0.0, 0
-    gradients, hessians = gradients.take(cuts), hessians.take(cuts)
-    scores = score(gradients, hessians)
-    scores += score(gradient - gradients, hessian - hessians)
+    gradients, hessians = gradients[cuts], hessians[cuts]
+    lower, upper = hessians + l2, hessian - hessians + l2
+    # Both sides' scores go over one denominator, as dividing is the slowest step.
+    scores = np.square(shrink(gradients, limits.l1)) * upper
+    scores += np.square(shrink(gradient - gradients, limits.l1)) * lower
+    scores /= lower * upper
     best = scores.argmax()
-    unsplit = max(abs(gradient) - limits.l1, 0) ** 2 / (hessian + (limits.l2 + 1e-15))
+    unsplit = max(abs(gradient) - limits.l1, 0) ** 2 / (hessian + l2)
     # The factor keeps rounding errors from passing as gains.
     return scores[best] - unsplit * (1 + 1e-9), cuts[best]
 

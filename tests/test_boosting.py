@@ -10,7 +10,7 @@ from riskloom.learners import blocks, gradients
 from riskloom.learners.binned import distributed_edges, fitted_subsets
 from riskloom.learners.boosted_model import BoostedTreesModel
 from riskloom.learners.boosting import BoostedTrees, score_left_out
-from riskloom.learners.gradients import GradientBlock, LogLoss
+from riskloom.learners.gradients import GradientBlock, IndexedBlock, LogLoss
 from riskloom.learners.trees import Limits, grow_by_gain, route
 from tests.support import audit_trees, by_id, learner_rows, pairwise_auc, planted
 
@@ -118,8 +118,8 @@ def test_every_split_is_the_best_for_its_node_within_the_limits(max_leaves, max_
     random = np.random.default_rng(4)
     bins = random.integers(0, 16, (30, 3_000)).astype(np.uint8)
     labels = (random.normal(size=3_000) + (bins[:3] > 8).sum(axis=0) > 1.5).astype(np.uint8)
-    block = GradientBlock(bins, labels, 16, LogLoss.of(np.bincount(labels).tolist(), True))
-    tree, totals = grow_by_gain(block.histograms, Limits(max_leaves, max_depth, 20, 0, 0, 0))
+    block = GradientBlock(bins, labels, 16 * np.arange(31), LogLoss.of(np.bincount(labels).tolist(), True))
+    tree, totals = grow_by_gain(block.histograms, block.starts, Limits(max_leaves, max_depth, 20, 0, 0, 0))
 
     def score(rows):
         total = block.derivatives[rows].sum()
@@ -137,14 +137,35 @@ def test_every_split_is_the_best_for_its_node_within_the_limits(max_leaves, max_
     assert len(leaves) == max_leaves and np.array_equal(sizes, totals[2, leaves])
 
 
-@pytest.mark.parametrize(("width", "n_bins"), [(1, 2), (128, 256), (300, 32), (300, 256)])
-def test_histograms_of_any_width_equal_sums_over_each_nodes_rows(width, n_bins):
+@pytest.mark.parametrize("kind", [GradientBlock, IndexedBlock])
+@pytest.mark.parametrize(
+    ("width", "n_bins", "n_rows"), [(1, 2, 500), (128, 256, 500), (300, 32, 500), (600, 256, 500), (40, 32, 9_000)]
+)
+def test_histograms_of_any_width_equal_sums_over_each_nodes_rows(kind, width, n_bins, n_rows):
     random = np.random.default_rng(5)
-    bins, labels = random.integers(0, n_bins, (width, 500)).astype(np.uint8), random.integers(0, 2, 500)
-    block = GradientBlock(bins, labels, n_bins, LogLoss.of(np.bincount(labels).tolist(), True))
+    sizes = np.append(random.integers(1, n_bins + 1, width - 1), n_bins)
+    bins, labels = random.integers(0, sizes[:, None], (width, n_rows)), random.integers(0, 2, n_rows)
+    # Rows have from none to all of their values filled with the middle bin.
+    bins = np.where(random.random(bins.shape) < 1.2 * random.random(n_rows), sizes[:, None] // 2, bins)
+    loss = LogLoss.of(np.bincount(labels).tolist(), True)
+    block = kind(bins.astype(np.uint8), labels, np.append(0, sizes.cumsum()), loss)
+    assert sorted(zip(*bins.tolist(), labels)) == sorted(zip(*block.by_row.T.tolist(), block.labels))
     # The second split sends every row to the left, as can happen within one block of a large table.
     tree = np.array([[width - 1, 0, 0, 0, 0], [n_bins // 2 - 1, n_bins - 1, 0, 0, 0], [1, 3, 0, 0, 0]])
-    is_above, terms = bins[-1] >= n_bins // 2, np.array([block.derivatives.real, block.derivatives.imag, np.ones(500)])
+    block.add(tree, random.normal(size=5))
+
+    bins, terms = block.by_row.T, np.array([block.derivatives.real, block.derivatives.imag, np.ones(n_rows)])
+    is_above = bins[-1] >= n_bins // 2
     found = [*block.histograms(np.zeros((3, 1), int), [0]), *block.histograms(tree, [2, 3, 4])]
     for sums, is_inside in zip(found, [True, is_above, ~is_above, False], strict=True):
-        assert np.array_equal(sums, np.stack([(terms * is_inside) @ (bins <= cut).T for cut in range(n_bins)], -1))
+        below = [(terms * is_inside) @ (values[:, None] <= np.arange(size)) for values, size in zip(bins, sizes)]
+        assert np.array_equal(sums, np.hstack(below))
+
+
+@pytest.mark.parametrize("kind", [GradientBlock, IndexedBlock])
+@pytest.mark.parametrize("class_sizes", [(5_000, 5_000), (34_999, 5_000), (10**9, 5_000), (10**12, 10**12)])
+def test_counts_stay_exact_when_every_row_has_the_largest_hessian(kind, class_sizes):
+    bins, loss = np.arange(5_000).astype(np.uint8)[None] % 2, LogLoss.of(class_sizes, True)
+    block = kind(bins, np.ones(5_000, int), np.array([0, 2]), loss)
+    [sums], each = block.histograms(np.zeros((3, 1), int), [0]), block.derivatives[0]
+    assert np.array_equal(sums, np.outer([each.real, each.imag, 1], [2_500, 5_000]))
