@@ -6,12 +6,13 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from riskloom.llm.html_tokens import START, TEXT, tokens
+
 # HTML elements by their role in extraction.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_TEXT = frozenset(
@@ -70,9 +71,13 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """Parse any text as HTML in one pass. Unclosed elements end with their parent; stray end tags are ignored."""
     reader = _PageReader()
-    # Marked sections are comments in HTML, but some versions of the standard parser raise on malformed ones.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    for kind, content, attributes in tokens(html):
+        if kind == TEXT:
+            reader.add_text(content)
+        elif kind == START:
+            reader.start_element(content, attributes)
+        else:
+            reader.end_element(content)
     return reader.page()
 
 
@@ -98,11 +103,10 @@ class _Element:
     children: list[int] = field(default_factory=list)
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     """Hashes bottom-up: a subtree's digest covers its tag path and its children's digests, but no attributes."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.current = _Element("")
         self.current.block = self.current
         self.elements: list[_Element] = []
@@ -114,7 +118,7 @@ class _PageReader(HTMLParser):
         self.landmarks: set[tuple[str, bool]] = set()
         self.wrappers: list[tuple[_Element, int]] = []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_element(self, tag: str, attrs: dict) -> None:
         if tag in BLOCKS and not self.current.is_silent:
             self._end_block()
         while tag in BLOCKS and tag != "br" and self.current.block.tag in ("p", *ENDS.get(tag, ())):
@@ -125,19 +129,19 @@ class _PageReader(HTMLParser):
         element = _Element(tag, parent, parent.depth + 1, len(self.blocks), parent.path, parent.block, parent.article)
         if tag in BLOCKS:
             element.block, element.path = element, xxh3_64_intdigest(tag.encode(), parent.path)
-        self._classify(element, dict(attrs))
+        self._classify(element, attrs)
         self.current = element
         self.elements.append(element)
         self.open[tag].append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if not self.open[tag]:
             return
         element = self.open[tag][-1]
         if tag in BLOCKS or tag in NEVER_TEXT or element.depth > self.current.block.depth:
             self._close(element)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self.current.is_silent:
             self.pending.append((data, self.current, bool(self.open["a"])))
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from time import process_time
 
 import pytest
 from hypothesis import given, settings
@@ -33,12 +34,27 @@ def main_text(html):
         ("<header><h1>the site's name</h1><p>its motto</header><p>a</p>", "a"),
         ("<article><div class='entry-header'><h1>t</h1><p>by me</div><p>a</article>", "t\na"),
         ("</div>plain <![broken text</b>", "plain"),
+        ("<P TITLE='a > b' data-x=\"it's\">1 < 2 <3</P><DIV CLASS=ad>buy</DIV>", "1 < 2 <3"),
+        ("<div class=ad data-to=/x/>buy</div><div class='ad'/>a<script/>b", "ab"),
+        ("<!-->a<!-- <p> -- > --!>b<?x y?>c<SCRIPT>'</scripts>'</SCRIPT >d<textarea><!--</textarea>e", "abcde"),
+        ("<p>a</p><script>never closed <p>b", "a"),
     ],
 )
 def test_markup_rules(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("damage", ["<a ", "<!--", "<a b='", '<a b="c', "</", "<![", "<?", "<a b= ", "<title>"])
+def test_a_long_run_of_unfinished_markup_is_read_once(damage):
+    started = process_time()
+    assert main_text("<p>kept</p>" + damage * 30_000) == "kept"
+    assert process_time() - started < 2
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert main_text(f"&#{'0' * 5_000}65;&#{'9' * 5_000};&#x{'f' * 5_000};&#0;&#1114112;") == "A" + "\ufffd" * 4
+
+
 TOKENS = "<p> </p> <p/> <div> </div> <li> <b> </b> <br> <td> <svg> </svg> <main> <h1> <article> <!-- <![ < &# x".split()
 
 
