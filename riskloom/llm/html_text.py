@@ -1,24 +1,24 @@
 """Extracting the main text of web pages by removing each site's template.
 
 Pages are parsed once, into blocks of text and hashed element subtrees. Spark counts the pages of each host that
-hold each subtree, and the blocks under the recurring ones are deleted with built-in functions.
+hold each subtree, and the blocks under the recurring ones are deleted. Every step is linear in a page's size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.functions.columns import column
 from riskloom.llm.frames import lookup, stash, text_of
 from riskloom.llm.html_blocks import read_page
-from riskloom.llm.lines import join_except
 from riskloom.llm.url_filter import url_host
-from riskloom.llm.words import chunks
+from riskloom.llm.words import GOLDEN, chunks, offsets_of
 from riskloom.session import ship_package
 from riskloom.sources.folders import scratch_folder
 
@@ -32,6 +32,24 @@ def _read_pages(html: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array(map(read_page, html[part].to_pylist()), _PAGE) for part in chunks(html)])
 
 
+def _keyed(lists: pa.ListArray) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """The subtrees of a batch of pages, the page of each, and a hash of page and subtree together."""
+    trees, pages = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    salts = (2 * pages + trees.field("is_box").to_numpy(zero_copy_only=False)).astype(np.uint64) * GOLDEN
+    return trees, pages, trees.field("digest").to_numpy().view(np.uint64) + salts
+
+
+def _template_blocks(n_blocks: pa.Array, subtrees: pa.Array, templates: pa.Array) -> pa.Array:
+    """For each block of each page, whether it lies in a subtree of the page's template."""
+    (trees, pages, keys), (_, _, template_keys) = _keyed(subtrees), _keyed(templates)
+    offsets, recurs = offsets_of(n_blocks.to_numpy()), np.isin(keys, template_keys)
+    opened, closed = (
+        np.bincount((offsets[pages] + trees.field(edge).to_numpy())[recurs], minlength=offsets[-1] + 1)
+        for edge in ("first", "end")
+    )
+    return pa.ListArray.from_arrays(offsets, np.cumsum(opened - closed)[:-1] > 0)
+
+
 @dataclass(frozen=True)
 class MainText:
     """A subtree is template if it is on ``min_pages`` pages of a host and on ``min_share`` of them, or more.
@@ -71,17 +89,18 @@ class MainText:
         parsed = stash(parsed.withColumn("content", F.xxhash64(main if self.use_markup else "blocks")))
         matched = lookup(parsed, self._templates(parsed), "host", F.struct("id", "content"))
 
-        found = F.filter("subtrees", lambda tree: F.array_contains("template", tree.dropFields("first", "end")))
-        covered = F.flatten(F.transform(found, lambda tree: F.sequence(tree["first"], tree["end"] - 1)))
-        matched = matched.withColumn("deleted", F.array_distinct(covered))
-        marked = F.transform("is_main", lambda is_main, place: F.when(~is_main, place))
-        unwanted = F.concat("deleted", marked) if self.use_markup else F.col("deleted")
+        deleted = F.arrow_udf(_template_blocks, "array<boolean>")(F.size("blocks"), "subtrees", "template")
+        matched = matched.withColumn("deleted", deleted)
+
+        def stays(_: Column, place: Column) -> Column:
+            return ~F.col("deleted")[place] & (F.col("is_main")[place] | F.lit(not self.use_markup))
+
         return matched.select(
             F.col("id").alias(self.id_col),
             F.col("url").alias(self.url_col),
-            join_except(F.col("blocks"), unwanted).alias("text"),
+            F.array_join(F.filter("blocks", stays), "\n").alias("text"),
             F.size("blocks").cast("long").alias("n_blocks"),
-            F.size("deleted").cast("long").alias("n_template_blocks"),
+            F.size(F.array_remove("deleted", False)).cast("long").alias("n_template_blocks"),
         )
 
     def _templates(self, parsed: DataFrame) -> DataFrame:

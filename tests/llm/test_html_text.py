@@ -88,6 +88,15 @@ def test_counting_alone_removes_each_hosts_template_and_spares_recurring_article
     assert [found[n].n_template_blocks for n in (1, 1000, 1001)] == [5, 0, 0]
 
 
+def test_a_very_wide_and_deep_template_is_removed_from_its_own_host_only(spark):
+    menu = "".join(f"<li>entry {n}" for n in range(20_000))
+    template = f"<ul>{menu}</ul>" + "<div>nested" * 10_000 + "</div>" * 10_000
+    rows = [(n, f"http://{'a' if n else 'b'}.test/", f"{template}<p>{prose(n)}") for n in range(6)]
+    alone, *others = sorted(MainText().extract(table(spark, rows, PAGES)).collect())
+    assert [(row.text, row.n_template_blocks) for row in others] == [(prose(n), 30_000) for n in range(1, 6)]
+    assert (alone.text.count("\n"), alone.n_template_blocks) == (30_000, 0)
+
+
 def test_odd_pages(spark):
     lines = [f"line {n}" for n in range(20_000)]
     cases = [
