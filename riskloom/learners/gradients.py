@@ -20,42 +20,39 @@ from riskloom.learners.blocks import Blocks, deal
 from riskloom.learners.examples import as_matrix, logistic
 
 TREES_PER_CHECKPOINT = 32
-# This keeps the values being added to a histogram within the processor's caches.
+# These keep the values being added to a histogram within the processor's caches.
 _VALUES_AT_ONCE = 1 << 15
-# The count of so many rows and the sum of their hessians, each of so many bits, fit one double together.
-_BATCH_ROWS, _HESSIAN_BITS = 1 << 10, 32
+_BATCH_ROWS = 1 << 11
 
 
 class LogLoss(NamedTuple):
-    """The weight of each class, the margin to start from, and the grids of the gradients and hessians."""
+    """The weight of each class, the margin to start from, and the grid of the gradients."""
 
     weights: np.ndarray
     start: float
-    gradient_grid: float
-    hessian_grid: float
+    grid: float
 
     @classmethod
     def of(cls, class_sizes: Sequence[int], balanced: bool) -> LogLoss:
         """The loss of rows with these class sizes. Half a row stands in for an absent class."""
-        sizes = np.maximum(class_sizes, 0.5)
-        weights = sizes.sum() / (2 * sizes) if balanced else np.ones(2)
-        start, grid = 0.0 if balanced else math.log(sizes[1] / sizes[0]), 2.0 ** (sum(class_sizes).bit_length() - 52)
-        _, exponent = math.frexp(weights.max() / 4)
-        return cls(weights, start, grid, max(grid, 2.0 ** (exponent - _HESSIAN_BITS)))
+        sizes, grid = np.maximum(class_sizes, 0.5), 2.0 ** (sum(class_sizes).bit_length() - 52)
+        if balanced:
+            return cls(sizes.sum() / (2 * sizes), 0.0, grid)
+        return cls(np.ones(2), float(np.log(sizes[1] / sizes[0])), grid)
 
 
 class GradientBlock:
     """One task's binned rows at a byte per value, their margins, and the rows in each leaf of the growing tree.
 
     A histogram has a cell for each bin of each feature; ``starts`` holds each feature's first cell and the end.
-    ``derivatives`` holds a row's gradient and hessian as the real and imaginary part of one number, and a count
-    rides above the hessian's bits, so that one pass adds all three.
+    ``derivatives`` holds a row's gradient and hessian as the real and imaginary part of one number, so that one
+    pass adds both.
     """
 
     def __init__(self, bins: np.ndarray, labels: np.ndarray, starts: np.ndarray, loss: LogLoss):
         self.by_row, self.labels, self.starts, self.loss = np.ascontiguousarray(bins.T), labels, starts, loss
-        self._one_row = loss.hessian_grid * _BATCH_ROWS * 2**_HESSIAN_BITS
         self._step = max(_VALUES_AT_ONCE // len(bins), 1)
+        self._root_counts = np.hstack([np.bincount(values, minlength=n) for values, n in zip(bins, np.diff(starts))])
         self._start_tree(np.full(len(labels), loss.start))
 
     def add(self, tree: np.ndarray, values: np.ndarray) -> None:
@@ -66,32 +63,37 @@ class GradientBlock:
 
     def histograms(self, tree: np.ndarray, nodes: Sequence[int]) -> np.ndarray:
         """Gradient, hessian and row count at or below each bin, by ``[node, which, cell]``."""
-        leaves, sums = self._descend(tree), np.zeros((len(nodes), 3, self.starts[-1]))
-        for node, (gradients, hessians, counts) in zip(nodes, sums):
-            for rows in _runs(leaves[node], _BATCH_ROWS):
-                terms = self.derivatives.take(rows) + 1j * self._one_row
-                total = terms.sum()
-                cells = self._sum_cells(node, rows, terms, total)
-                # Every feature's cells add up to the total, so taking it off again restarts the running sum.
-                cells[self.starts[1:-1]] -= total
-                below = cells.cumsum()
-                n_rows = np.floor(below.imag * (1 / self._one_row))
-                gradients += below.real
-                hessians += below.imag - n_rows * self._one_row
-                counts += n_rows
+        leaves, sums = self._descend(tree), np.empty((len(nodes), 3, self.starts[-1]))
+        for node, out in zip(nodes, sums):
+            terms = self.derivatives.take(leaves[node])
+            derivatives, counts = self._sum_rows(leaves[node], terms) if node else self._sum_root()
+            below = self._running_sums(derivatives, terms.sum())
+            out[0], out[1], out[2] = below.real, below.imag, self._running_sums(counts, len(terms))
         return sums
 
-    def _sum_cells(self, node: int, rows: np.ndarray, terms: np.ndarray, total: complex) -> np.ndarray:
-        sums = np.zeros(self.starts[-1], complex)
-        for piece, values in zip(_runs(rows, self._step), _runs(terms, self._step)):
-            cells = self.by_row.take(piece, axis=0) + self.starts[:-1]
+    def _cells_of(self, rows: np.ndarray) -> np.ndarray:
+        return self.by_row.take(rows, axis=0) + self.starts[:-1]
+
+    def _sum_rows(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums, is_all = np.zeros(self.starts[-1], complex), len(rows) == len(self.labels)
+        counts = self._root_counts.copy() if is_all else np.zeros(len(sums), np.intp)
+        for cells, values in zip(map(self._cells_of, _runs(rows, self._step)), _runs(terms, self._step)):
             np.add.at(sums, cells.ravel(), values.repeat(cells.shape[1]))
-        return sums
+            if not is_all:
+                counts += np.bincount(cells.ravel(), minlength=len(sums))
+        return sums, counts
+
+    def _sum_root(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._sum_rows(np.arange(len(self.labels)), self.derivatives)
+
+    def _running_sums(self, sums: np.ndarray, total: complex) -> np.ndarray:
+        # Every feature's cells add up to the total, so taking it off again restarts the running sum.
+        sums[self.starts[1:-1]] -= total
+        return sums.cumsum()
 
     def _start_tree(self, margins: np.ndarray) -> None:
-        p, weights = logistic(margins), self.loss.weights[self.labels]
-        gradients = _rounded(weights * (p - self.labels), self.loss.gradient_grid)
-        self.derivatives = gradients + 1j * _rounded(weights * p * (1 - p), self.loss.hessian_grid)
+        p, steps = logistic(margins), self.loss.weights[self.labels] / self.loss.grid
+        self.derivatives = (np.rint(steps * (p - self.labels)) + 1j * np.rint(steps * p * (1 - p))) * self.loss.grid
         self.margins, self.leaves = margins, {0: np.arange(len(margins))}
 
     def _descend(self, tree: np.ndarray) -> dict[int, np.ndarray]:
@@ -104,7 +106,7 @@ class GradientBlock:
 
 
 class IndexedBlock(GradientBlock):
-    """The same sums in half the time and four times the memory, for rows that stay in one task for a whole fit.
+    """The same sums, faster but in four times the memory, for rows that stay in one task for a whole fit.
 
     Filled gaps make one bin of most features far fuller than the others. Its sums follow from the total, so only
     the other cells are added. Each row lists those first, and the rows are ordered by how many they have. The
@@ -131,21 +133,19 @@ class IndexedBlock(GradientBlock):
             firsts = np.flatnonzero(np.diff(cells[listed], prepend=-1))
             yield cells[listed][firsts], firsts, rows[listed].astype(np.uint16)
 
-    def _sum_cells(self, node: int, rows: np.ndarray, terms: np.ndarray, total: complex) -> np.ndarray:
-        sums = np.zeros(self.starts[-1], complex)
-        if node == 0:
-            for cells, firsts, listed in self._root_lists[rows[0] // _BATCH_ROWS]:
-                sums[cells] = np.add.reduceat(terms.take(listed), firsts)
-        else:
-            for piece, values in zip(_runs(rows, self._step), _runs(terms, self._step)):
-                cells = self._cells.take(piece, axis=0)[:, : self._lengths[piece[-1]]].astype(np.intp)
-                np.add.at(sums, cells.ravel(), values.repeat(cells.shape[1]))
-        sums[self._fullest] += total - np.add.reduceat(sums, self.starts[:-1])
-        return sums
+    def _cells_of(self, rows: np.ndarray) -> np.ndarray:
+        return self._cells.take(rows, axis=0)[:, : self._lengths[rows[-1]]].astype(np.intp)
 
+    def _sum_root(self) -> tuple[np.ndarray, np.ndarray]:
+        sums = np.zeros(self.starts[-1], complex)
+        for terms, lists in zip(_runs(self.derivatives, _BATCH_ROWS), self._root_lists):
+            for cells, firsts, rows in lists:
+                sums[cells] += np.add.reduceat(terms.take(rows), firsts)
+        return sums, self._root_counts.copy()
 
-def _rounded(values: np.ndarray, grid: float) -> np.ndarray:
-    return np.rint(values * (1 / grid)) * grid
+    def _running_sums(self, sums: np.ndarray, total: complex) -> np.ndarray:
+        sums[self._fullest] += total - np.add.reduceat(sums, self.starts[:-1])
+        return super()._running_sums(sums, total)
 
 
 def _runs(rows: np.ndarray, length: int) -> list[np.ndarray]:
