@@ -142,3 +142,12 @@ def test_flattening_stays_in_the_jvm_and_broadcasts_nothing(spark):
     loans = Branch("loans", spark.range(30).selectExpr("id AS loan", "id % 9 AS id"), Rollup("id", "loan"), [months])
     plan = executed_plan(flatten(spark.range(9), [loans]))
     assert not any(word in plan for word in ("Python", "Arrow", "Broadcast", "Cartesian"))
+
+
+def test_packing_copies_the_standard_statistics_in_one_stretch(spark):
+    rows = spark.range(40).selectExpr("id % 4 AS k", *[f"id * {n} AS {name}" for n, name in enumerate("zebra")])
+    summary = Rollup("k", "p").apply(rows, pack=True)
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("slice(") == 1
+    plain = Rollup("k", "p").apply(rows)
+    expected = [(row.k, [row[name] for name in sorted(plain.columns[1:])]) for row in plain.collect()]
+    assert sorted(summary.collect()) == sorted(expected)
