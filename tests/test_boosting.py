@@ -169,3 +169,18 @@ def test_counts_stay_exact_when_every_row_has_the_largest_hessian(kind, class_si
     block = kind(bins, np.ones(5_000, int), np.array([0, 2]), loss)
     [sums], each = block.histograms(np.zeros((3, 1), int), [0]), block.derivatives[0]
     assert np.array_equal(sums, np.outer([each.real, each.imag, 1], [2_500, 5_000]))
+
+
+def test_a_block_catches_up_on_many_trees_with_one_pass_over_the_loss(monkeypatch):
+    random, passes = np.random.default_rng(6), []
+    bins, labels = random.integers(0, 8, (5, 400)).astype(np.uint8), random.integers(0, 2, 400)
+    loss = LogLoss.of(np.bincount(labels).tolist(), True)
+    stepwise, at_once = (GradientBlock(bins, labels, 8 * np.arange(6), loss) for _ in range(2))
+    trees = [(np.array([[n % 5, 0, 0], [n % 7, 0, 0], [1, 0, 0]]), random.normal(size=3)) for n in range(12)]
+    for tree in trees:
+        stepwise.add(*tree)
+
+    logistic = gradients.logistic
+    monkeypatch.setattr(gradients, "logistic", lambda margins: passes.append(1) or logistic(margins))
+    assert np.array_equal(gradients._caught_up(trees, at_once).derivatives, stepwise.derivatives)
+    assert len(passes) == 1
