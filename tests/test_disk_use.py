@@ -63,3 +63,10 @@ def test_a_neighbour_search_holds_the_copies_of_one_fold_at_a_time(rows, new_che
     monkeypatch.setattr(NearestNeighbours, "_fit", lambda *args: at_start.append(new_checkpoints()) or fit(*args))
     assert all(trial.mean_auc > 0.6 for trial in search_neighbours(rows, [5, 9], folds=2))
     assert at_start == [0, 0] and new_checkpoints() == 0
+
+
+def test_a_cost_search_stores_the_rows_of_few_fits_at_a_time(rows, new_checkpoints, monkeypatch):
+    minimise, stored = KernelSvm._minimise, []
+    monkeypatch.setattr(KernelSvm, "_minimise", lambda *args: stored.append(new_checkpoints()) or minimise(*args))
+    search(rows, lambda cost: KernelSvm(cost, 16, calibration_folds=0, max_passes=3), grid(cost=[0.1, 1.0]), folds=3)
+    assert len(stored) == 6 and max(stored) <= 4
