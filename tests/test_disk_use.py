@@ -70,3 +70,8 @@ def test_a_cost_search_stores_the_rows_of_few_fits_at_a_time(rows, new_checkpoin
     monkeypatch.setattr(KernelSvm, "_minimise", lambda *args: stored.append(new_checkpoints()) or minimise(*args))
     search(rows, lambda cost: KernelSvm(cost, 16, calibration_folds=0, max_passes=3), grid(cost=[0.1, 1.0]), folds=3)
     assert len(stored) == 6 and max(stored) <= 4
+
+
+def test_out_of_fold_scoring_keeps_no_more_than_the_models_and_the_scores(rows, new_checkpoints):
+    scores = Stack({"neighbours": NearestNeighbours()}, folds=2).out_of_fold(rows)
+    assert new_checkpoints() <= 4 and scores.count() == 300
