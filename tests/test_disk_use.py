@@ -75,3 +75,8 @@ def test_a_cost_search_stores_the_rows_of_few_fits_at_a_time(rows, new_checkpoin
 def test_out_of_fold_scoring_keeps_no_more_than_the_models_and_the_scores(rows, new_checkpoints):
     scores = Stack({"neighbours": NearestNeighbours()}, folds=2).out_of_fold(rows)
     assert new_checkpoints() <= 4 and scores.count() == 300
+
+
+def test_a_neighbour_model_keeps_one_copy_of_its_rows(rows, new_checkpoints):
+    model = NearestNeighbours().fit(rows)
+    assert new_checkpoints() == 1 and model.known.count() == 300
