@@ -80,3 +80,10 @@ def test_out_of_fold_scoring_keeps_no_more_than_the_models_and_the_scores(rows,
 def test_a_neighbour_model_keeps_one_copy_of_its_rows(rows, new_checkpoints):
     model = NearestNeighbours().fit(rows)
     assert new_checkpoints() == 1 and model.known.count() == 300
+
+
+def test_fitting_trees_keeps_no_shuffle_of_the_rows(rows, new_checkpoints, new_shuffles):
+    models = BoostedTrees(n_trees=2).fit_subsets(rows, [F.col("id") % 3 != fold for fold in range(3)])
+    # The one that may remain holds the counts of the rows.
+    assert new_shuffles() <= 1 and new_checkpoints() == 0
+    assert [model.n_rows[0, 0] for model in models] == [200] * 3
