@@ -39,3 +39,14 @@ def test_cached_blocks_hold_the_current_margins_and_are_rebuilt_when_lost(spark,
     monkeypatch.setattr(gradients, "TREES_PER_CHECKPOINT", 2)
     assert np.array_equal(replace(learner, task_values=1_000).fit(rows).value, learner.fit(rows).value)
     assert 1 == distinct_margins[0] < distinct_margins[1] < distinct_margins[3]
+
+
+def test_large_nodes_are_summed_for_several_features_at_once_with_the_same_bits(monkeypatch):
+    block = random_block([32, 1, 2, 256, 32, 5, 17, 32], 12_000)
+    tree = np.array([[0, 0, 0], [19, 0, 0], [1, 0, 0]])
+    block.add(tree, np.array([0.0, -0.3, 0.7]))
+    other = pickle.loads(pickle.dumps(block))
+    jointly = [*block.histograms(np.zeros((3, 1), int), [0]), *block.histograms(tree, [1, 2])]
+    monkeypatch.setattr(gradients, "_JOINT_ROWS", 12_001)
+    assert np.array_equal(jointly, [*other.histograms(np.zeros((3, 1), int), [0]), *other.histograms(tree, [1, 2])])
+    assert len(block._groups) == 3
