@@ -50,3 +50,14 @@ def test_large_nodes_are_summed_for_several_features_at_once_with_the_same_bits(
     monkeypatch.setattr(gradients, "_JOINT_ROWS", 12_001)
     assert np.array_equal(jointly, [*other.histograms(np.zeros((3, 1), int), [0]), *other.histograms(tree, [1, 2])])
     assert len(block._groups) == 3
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 30, 200])
+def test_routing_by_columns_reaches_the_same_leaves(n_splits):
+    random, left, leaves = np.random.default_rng(n_splits), np.zeros(2 * n_splits + 3, np.int32), [0]
+    for child in range(1, 2 * n_splits, 2):
+        left[leaves.pop(random.integers(len(leaves)))] = child
+        leaves += [child, child + 1]
+    points = random.integers(0, 6, (500, 7)).astype(float)
+    tree = random.integers(0, 7, len(left)), random.integers(0, 5, len(left)).astype(float), left
+    assert np.array_equal(trees.route_by_columns(points.T, *tree), trees.route(points, *tree))
