@@ -26,3 +26,15 @@ def test_the_gaps_of_all_stages_are_counted_in_one_pass(spark, tmp_path):
         table = step(table)
         expected += [(row.side, stage, *row[1:4]) for row in profile.missing_counts(table, ["side"]).collect()]
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_a_packed_column_is_filled_without_a_function_call_per_element(spark):
+    rows = [(0, [None, 1.0, math.nan, math.inf]), (1, [-math.inf, None, 0.1, 4.0]), (2, [5.0, 6.0, None, None])]
+    table = spark.createDataFrame(rows, "id int, v array<double>")
+    table = table.select("id", packed(F.col("v"), "v", "pqrs"), packed(F.slice("v", 1, 1), "w", "t"))
+    fills = [Fill("p", 0.0, "median", 2.5), Fill("r", 0.5, "min_minus_1", -0.9), *(Fill(n, 0.9, "drop") for n in "qt")]
+    filled = ImputerModel(fills).transform(table)
+    assert all_names(filled) == ["id", "p", "r", "s"]
+    expected = [(0, [2.5, -0.9, None], []), (1, [2.5, 0.1, 4.0], []), (2, [5.0, -0.9, None], [])]
+    assert sorted(filled.collect()) == expected
+    assert "zip_with" not in executed_plan(filled)
