@@ -61,3 +61,23 @@ def test_routing_by_columns_reaches_the_same_leaves(n_splits):
     points = random.integers(0, 6, (500, 7)).astype(float)
     tree = random.integers(0, 7, len(left)), random.integers(0, 5, len(left)).astype(float), left
     assert np.array_equal(trees.route_by_columns(points.T, *tree), trees.route(points, *tree))
+
+
+def test_a_block_travels_in_fewer_bytes_than_it_has_values_and_boosts_on_the_same():
+    block, tree = random_block([32] * 14 + [2] * 14, 20_000), np.array([[0, 0, 0], [19, 0, 0], [1, 0, 0]])
+    travelling = pickle.dumps(block, pickle.HIGHEST_PROTOCOL)
+    assert len(travelling) < 28 * 20_000
+    arrived = pickle.loads(travelling)
+    for each in (block, arrived):
+        each.add(tree, np.array([0.0, -0.3, 0.7]))
+    assert np.array_equal(arrived.histograms(tree, [1, 2]), block.histograms(tree, [1, 2]))
+
+
+def test_rows_follow_a_growing_tree_beyond_the_nodes_that_a_byte_can_number():
+    block, random = random_block([32] * 9, 3_000), np.random.default_rng(1)
+    tree, values = np.zeros((3, 601), np.int32), random.normal(size=601)
+    for node in range(300):
+        tree[:, node] = random.integers(9), random.integers(8, 24), 2 * node + 1
+        block.histograms(tree[:, : 2 * node + 3], [2 * node + 1])
+    block.add(tree, values)
+    assert np.array_equal(block.margins, values[trees.route(block.by_row, *tree)])
