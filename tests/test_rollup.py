@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.functions.packed import unpack
+from riskloom.functions.packed import packed, unpack
 from riskloom.operators import skew
 from riskloom.operators import statistics as stat
 from riskloom.operators.hierarchy import Branch, flatten, link_report
@@ -151,3 +151,19 @@ def test_packing_copies_the_standard_statistics_in_one_stretch(spark):
     plain = Rollup("k", "p").apply(rows)
     expected = [(row.k, [row[name] for name in sorted(plain.columns[1:])]) for row in plain.collect()]
     assert sorted(summary.collect()) == sorted(expected)
+
+
+def test_packed_columns_are_gathered_apart_with_the_same_statistics_as_their_elements(spark):
+    empty = [None, None]
+    rows = [
+        (1, empty, 1.0, [2.0, math.nan]),
+        (1, empty, None, empty),
+        (2, [0.1, None], 3.0, [1.0, -math.inf]),
+        (2, [0.7, 5.0], math.nan, [4.0, 2.0]),
+        (2, [0.2, None], 8.0, empty),
+    ]
+    table = spark.createDataFrame(rows, "k int, u array<double>, c double, v array<double>")
+    table = table.select("k", packed(F.col("u"), "u", "ab"), "c", packed(F.col("v"), "v", "de"))
+    found = Rollup("k", "p").apply(table)
+    assert sorted(found.collect()) == sorted(Rollup("k", "p").apply(unpack(table)).collect())
+    assert found._jdf.queryExecution().sparkPlan().toString().count("partial_collect_list(") == 3
