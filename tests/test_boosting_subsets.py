@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskloom.learners import boosting
+from riskloom.learners.blocks import Blocks
 from tests.support import learner_rows, planted
 
 
@@ -23,3 +24,14 @@ def test_only_the_subsets_that_exceed_a_task_are_fitted_over_blocks(spark, monke
     assert sizes == [400]
     for model, expected in zip(models, learner.fit_subsets(rows, subsets), strict=True):
         assert np.array_equal(model.value, expected.value) and np.array_equal(model.n_rows, expected.n_rows)
+
+
+def test_the_trials_of_a_search_share_one_binning_of_a_large_subset(spark, monkeypatch):
+    rows, subsets, pack, binnings = learner_rows(spark, *planted(400)), [F.col("id") < 300], Blocks.pack, []
+    first = boosting.BoostedTrees(n_trees=2, max_depth=2)
+    trials = [first, replace(first, balanced=True, l1=0.5), replace(first, learning_rate=0.3)]
+    monkeypatch.setattr(Blocks, "pack", lambda *arguments: binnings.append(1) or pack(*arguments))
+    [models] = boosting._fit_all(rows, [replace(trial, task_values=1_700) for trial in trials], subsets)
+    assert len(binnings) == 1
+    for model, expected in zip(models, boosting._fit_all(rows, trials, subsets)[0], strict=True):
+        assert model.start == expected.start and np.array_equal(model.value, expected.value)
